@@ -1,0 +1,64 @@
+"""Classifiers. Each is fitted on Spark and scores with plain expressions, so that no UDF sees the rows."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from rainfare.functions.expressions import array, double, finite, listed, literals, quoted
+from rainfare.models.training import INTERCEPT, LinearModel
+from rainfare.operators.profile import describe_moments
+
+# Degrees of freedom of the Student distribution in naive Bayes. Its heavy tails keep one wild value from deciding.
+TAIL_DEGREES = 4
+
+
+def fit_logistic(train: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-4) -> Column:
+    """The probability that the 0/1 ``label`` is 1, by MLlib's logistic regression on features without gaps.
+
+    If train does not hold both classes there is nothing to tell apart, and Laplace's rule gives a constant.
+    """
+    n, positives = train.selectExpr("count(*)", f"count_if({quoted(label)} = 1)").first()
+    if positives in (0, n):
+        return F.lit((positives + 1) / (n + 2))
+    vectors = train.select(label, array_to_vector(F.expr(f"array({listed(features)})")).alias("features"))
+    fitted = LogisticRegression(labelCol=label, regParam=penalty, tol=1e-5).fit(vectors)
+    log_odds = LinearModel({INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.toArray()))})
+    return 1 / (1 + F.exp(-log_odds.prediction()))
+
+
+def classify_by_naive_bayes(
+    df: DataFrame, train: DataFrame, features: Sequence[str], label: str, classes: Sequence[str]
+) -> DataFrame:
+    """Add to each row of ``df`` the likeliest of ``classes`` as ``predicted``, and its ``probability``.
+
+    A missing feature simply gives no evidence, which MLlib's classifiers cannot express. Both columns are null if
+    ``train`` holds none of the classes.
+    """
+    summary = describe_moments(train.where(f"{quoted(label)} IN ({literals(classes)})"), features, by=[label])
+    fitted = {(row[label], row.measure): row for row in summary.collect()}
+    sizes = {name: row.n_present + row.n_missing for (name, _), row in sorted(fitted.items())}
+    if not sizes:
+        return df.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS probability")
+
+    varying = [feature for feature in features if all(fitted[name, feature].std for name in sizes)]
+    scores = array(
+        " + ".join([double(math.log(size)), *(_log_density(fitted[name, feature]) for feature in varying)])
+        for name, size in sizes.items()
+    )
+    total = " + ".join(f"exp(_scores[{i}] - array_max(_scores))" for i in range(len(sizes)))
+    return df.selectExpr("*", f"{scores} AS _scores").selectExpr(
+        *map(quoted, df.columns),
+        f"array({literals(sizes)})[array_position(_scores, array_max(_scores)) - 1] AS predicted",
+        f"1 / ({total}) AS probability",
+    )
+
+
+def _log_density(feature: Row) -> str:
+    """The log of Student's density, up to a constant, at the row's value of a feature; 0 if the value is missing."""
+    z = f"({finite(quoted(feature.measure))} - {double(feature.mean)}) / {double(feature.std)}"
+    shape = f"ln(hypot(1, {z} / sqrt({TAIL_DEGREES})))"
+    return f"coalesce(-{TAIL_DEGREES + 1} * {shape} - ln({double(feature.std)}), 0D)"

@@ -1,0 +1,39 @@
+"""Straight-line fits inside an aggregation, for any number of groups."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from rainfare.functions.expressions import named, quoted
+
+
+def fit_lines(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """The least-squares line of ``y`` on ``x`` in each group. Both must be finite in every row.
+
+    Returns ``n``, ``slope``, ``intercept``, ``correlation``, ``r2`` and ``rmse``. All but ``n`` are null if ``x`` is
+    constant, and the correlation and ``r2`` also if ``y`` is.
+    """
+    x, y = quoted(x), quoted(y)
+    moments = df.groupBy(*map(quoted, by)).agg(
+        *named(
+            n="count(*)",
+            mean_x=f"avg({x})",
+            mean_y=f"avg({y})",
+            var_x=f"if(min({x}) < max({x}), var_pop({x}), 0D)",
+            var_y=f"if(min({y}) < max({y}), var_pop({y}), 0D)",
+            covariance=f"covar_pop({x}, {y})",
+        )
+    )
+    return moments.selectExpr(
+        "*",
+        "try_divide(covariance, var_x) AS slope",
+        "try_divide(covariance, sqrt(var_x) * sqrt(var_y)) AS correlation",
+    ).selectExpr(
+        *map(quoted, by),
+        "n",
+        "slope",
+        "mean_y - slope * mean_x AS intercept",
+        "correlation",
+        "correlation * correlation AS r2",
+        "if(slope IS NULL, NULL, sqrt(greatest(var_y - slope * covariance, 0D))) AS rmse",
+    )
