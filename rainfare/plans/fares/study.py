@@ -22,7 +22,8 @@ from rainfare.plans.trips.rides import FARE, IMPUTABLE_RULES, KEY, RULES, TIME,
 from rainfare.sources.folders import OutputFolder
 from rainfare.sources.tables import small_table
 
-MODELS = ("ols", "batch_gd", "sgd", "minibatch_gd", *PENALIZED_FITS)
+DESCENTS = ("batch_gd", "sgd", "minibatch_gd")
+MODELS = ("ols", *DESCENTS, *PENALIZED_FITS)
 
 MINIBATCH_GRID = {"learning_rate": (0.01, 0.03, 0.1, 0.3), "epochs": (5, MINIBATCH_EPOCHS, 40)}
 
@@ -43,6 +44,40 @@ class Fitted:
         return self.path[-1]
 
 
+@dataclass(frozen=True)
+class TrainedModels:
+    """The seven models and what they were trained on. Without train rides there are none."""
+
+    training: Training | None
+    fitted: Mapping[str, Fitted]
+
+    def unscaled(self) -> dict[str, LinearModel]:
+        """Every model in the form that scores rides. One that could not be trained predicts null."""
+        trained = {name: self.training.model(model.coefficients) for name, model in self.fitted.items()}
+        return dict.fromkeys(MODELS, LinearModel()) | trained
+
+    def weights(self, spark: SparkSession) -> DataFrame:
+        rows = [
+            (name, term, weight, raw_weight)
+            for name, model in self.fitted.items()
+            for weight, (term, raw_weight) in zip(model.coefficients, self.unscaled()[name].weights.items())
+        ]
+        return small_table(spark, rows, "model string, term string, weight double, raw_weight double").coalesce(1)
+
+    def settings(self, spark: SparkSession) -> DataFrame:
+        rows = [(name, *setting) for name, model in self.fitted.items() for setting in model.settings.items()]
+        return small_table(spark, rows, "model string, setting string, value double").coalesce(1)
+
+    def loss_curves(self, spark: SparkSession) -> DataFrame:
+        rows = [
+            (name, step, mean_squared_error(self.training.train, point), mean_squared_error(self.training.test, point))
+            for name, model in self.fitted.items()
+            if name in DESCENTS
+            for step, point in enumerate(model.path)
+        ]
+        return small_table(spark, rows, "model string, step int, train_mse double, test_mse double").coalesce(1)
+
+
 def fare_model_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the rides, tune and train seven linear models on the train rides, and rank them on the test rides.
 
@@ -51,16 +86,14 @@ def fare_model_study(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     trips = read_trips(spark, data_dir)
     examples = imputed_examples(trips)
-    training = Training.gather(examples, FARE_DESIGN, folds=FOLDS, batches=BATCHES)
-    fitted = train_models(examples, training) if training else {}
-    models = {name: training.model(fitted[name].coefficients) if training else LinearModel() for name in MODELS}
-
+    trained = train_models(examples)
+    models = trained.unscaled()
     penalized = with_residuals_of_each(examples, {name: models[name] for name in PENALIZED_FITS}, FARE)
     saved = OutputFolder(spark, output_dir).save_all(
         cleaning_report=lambda: _cleaning_report(trips),
-        weights=lambda: _weights(spark, training, fitted),
-        settings=lambda: _settings(spark, fitted),
-        loss_curves=lambda: _loss_curves(spark, training, fitted),
+        weights=lambda: trained.weights(spark),
+        settings=lambda: trained.settings(spark),
+        loss_curves=lambda: trained.loss_curves(spark),
         residuals=lambda: penalized.select("model", KEY, "subset", "prediction", "residual"),
         comparison=lambda: rank_models(examples, models),
     )
@@ -77,8 +110,11 @@ def imputed_examples(trips: DataFrame) -> DataFrame:
     return with_features(replace_invalid(kept, IMPUTABLE_RULES, medians).dropna(subset=list(IMPUTABLE_RULES)))
 
 
-def train_models(examples: DataFrame, training: Training) -> dict[str, Fitted]:
+def train_models(examples: DataFrame) -> TrainedModels:
     """Tune and fit all of ``MODELS`` without looking at the test rides. Only stochastic descent reads rows again."""
+    training = Training.gather(examples, FARE_DESIGN, folds=FOLDS, batches=BATCHES)
+    if training is None:
+        return TrainedModels(None, {})
     train = training.train
     best_fit = least_squares(train)
     error_limit = UNDERFIT_FACTOR * root_mean_squared_error(train, best_fit)
@@ -103,7 +139,7 @@ def train_models(examples: DataFrame, training: Training) -> dict[str, Fitted]:
 
     settings = {"learning_rate": stochastic_rate(training), "epochs": STOCHASTIC_EPOCHS}
     models["sgd"] = Fitted(stochastic_descent(examples, training, **settings), settings)
-    return models
+    return TrainedModels(training, models)
 
 
 def rank_models(examples: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
@@ -135,27 +171,3 @@ def _cleaning_report(trips: DataFrame) -> DataFrame:
         "count(*) AS n_trips", f"count_if({kept}) AS n_kept", f"count_if({kept} AND n_bad = 1) AS n_values_imputed"
     )
     return counts.selectExpr("*", "try_divide(n_trips - n_kept, n_trips) AS removed_share")
-
-
-def _weights(spark: SparkSession, training: Training | None, fitted: Mapping[str, Fitted]) -> DataFrame:
-    rows = [
-        (name, term, weight, raw_weight)
-        for name, model in fitted.items()
-        for weight, (term, raw_weight) in zip(model.coefficients, training.model(model.coefficients).weights.items())
-    ]
-    return small_table(spark, rows, "model string, term string, weight double, raw_weight double").coalesce(1)
-
-
-def _settings(spark: SparkSession, fitted: Mapping[str, Fitted]) -> DataFrame:
-    rows = [(name, setting, value) for name, model in fitted.items() for setting, value in model.settings.items()]
-    return small_table(spark, rows, "model string, setting string, value double").coalesce(1)
-
-
-def _loss_curves(spark: SparkSession, training: Training | None, fitted: Mapping[str, Fitted]) -> DataFrame:
-    rows = [
-        (name, step, mean_squared_error(training.train, point), mean_squared_error(training.test, point))
-        for name, model in fitted.items()
-        if len(model.path) > 1
-        for step, point in enumerate(model.path)
-    ]
-    return small_table(spark, rows, "model string, step int, train_mse double, test_mse double").coalesce(1)
