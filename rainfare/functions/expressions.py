@@ -30,7 +30,8 @@ def double(value: float | None) -> str:
 def literal(value: Scalar) -> str:
     """A Python value as a constant."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Left as it is, "${name}" would be replaced by the session setting of that name.
+        return "'" + value.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{") + "'"
     if isinstance(value, float):
         return double(value)
     return "NULL" if value is None else f"({value})"

@@ -184,13 +184,18 @@ FARE_BATCH_SCORING = f"""
            CASE WHEN scorable THEN prediction END AS predicted_fare
     FROM {scored(f"(SELECT * REPLACE (CASE WHEN in_city AND n_bad = 0 THEN subset END AS subset) FROM {RIDES})")}"""
 
-_DESCENT_GRID = f"""SELECT *, 2 * learning_rate AS step, unnest([10, 100, 1000]) AS iterations, {_UNPENALIZED}
-                    FROM (SELECT *, {_LEARNING_RATES} FROM folds)"""
 
-FARE_DESCENT_SEARCH = f"""{_fits(USABLE, _DESCENT_GRID)}
+def _descent_grid(source: str) -> str:
+    return f"""SELECT *, 2 * learning_rate AS step, unnest([10, 100, 1000]) AS iterations, {_UNPENALIZED}
+               FROM (SELECT *, {_LEARNING_RATES} FROM {source})"""
+
+
+FARE_DESCENT_SEARCH = f"""{_fits(USABLE, _descent_grid("folds"))}
     SELECT learning_rate, iterations, avg(rmse) AS cv_rmse,
-           row_number() OVER (ORDER BY cv_rmse, iterations, learning_rate) = 1 AS is_best
-    FROM (SELECT *, sqrt({_HELD_OUT_MSE}) AS rmse FROM fits) GROUP BY learning_rate, iterations"""
+           cv_rmse IS NOT NULL AND row_number() OVER (ORDER BY cv_rmse, iterations, learning_rate) = 1 AS is_best
+    FROM ({_descent_grid("whole")})
+    LEFT JOIN (SELECT *, sqrt({_HELD_OUT_MSE}) AS rmse FROM fits) USING (learning_rate, iterations)
+    GROUP BY learning_rate, iterations"""
 
 FARE_RESIDUAL_BANDS = f"""
     SELECT subset, floor(prediction / 5)::BIGINT AS band, count(*) AS n, avg(residual) AS mean_residual,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainfare.operators.cleaning import nan_to_null
 from rainfare.plans.weather.observations import KEY, read_observations
 from rainfare.sources.csv_files import read_csv, write_csv
 from rainfare.sources.deliveries import infer_column_types, load_delivery
@@ -23,7 +24,10 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all observations as CSV files under ``observations`` and return them as read back."""
+    """Export all observations as CSV files under ``observations`` and return them as read back.
+
+    Null, NaN and empty text are written as empty fields. Every other value comes back equal.
+    """
     path = OutputFolder(spark, output_dir).path("observations")
-    write_csv(read_observations(spark, data_dir), path)
+    write_csv(nan_to_null(read_observations(spark, data_dir)), path)
     return read_csv(spark, path, WEATHER_OBS)

@@ -17,13 +17,13 @@ _DIALECT = {
 }
 
 # How a value of each type is prepared for writing. The writer's own time format would drop microseconds.
-_AS_FIELD = {"double": "nanvl({}, NULL)", "string": "nullif({}, '')", "timestamp_ntz": "string({})"}
+_AS_FIELD = {"string": "nullif({}, '')", "timestamp_ntz": "string({})"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of RFC 4180 files with headers, in place of earlier output.
 
-    Null, NaN and empty text all become empty fields. Every other value comes back equal from ``read_csv``.
+    Null and empty text both become empty fields. Every other value comes back equal from ``read_csv``.
     """
     fields = [f"{_AS_FIELD.get(kind, '{}').format(quoted(name))} AS {quoted(name)}" for name, kind in df.dtypes]
     df.selectExpr(*fields).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -20,6 +22,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text of ``explain("formatted")``."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
@@ -28,7 +37,8 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows, in any order."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 

@@ -3,12 +3,17 @@ from collections.abc import Iterator
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import Phase, settings
 from pyspark.sql import SparkSession
 
 from rainfare.session import build_session, session_settings
 from rainfare.sources.tables import SCHEMAS
 from tests.tables import add_file, awkward_rows, write_tables
 
+# Every example runs Spark jobs, so there are few of them, each holds many values, and none is shrunk.
+settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True, phases=[Phase.generate])
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

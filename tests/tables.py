@@ -1,5 +1,6 @@
 """Small tables for the tests. Every row here, and every place name in them, is made up."""
 
+import hashlib
 import math
 from collections.abc import Iterable
 from datetime import date, datetime
@@ -51,6 +52,11 @@ def write_tables(data_dir: Path, **rows: Iterable[dict]) -> str:
     return str(data_dir)
 
 
+def is_test(key: int) -> bool:
+    """Whether the row with this key belongs to the test subset."""
+    return hashlib.md5(f"1:{key}".encode()).hexdigest() < "33333333"
+
+
 def trip(key: int, **changes: object) -> dict:
     """A faultless ride within the city."""
     return {
