@@ -41,7 +41,7 @@ _PLAIN_LETTERS = {
 } | {"đ": "d", "ł": "l", "ø": "o"}
 
 _FIRST_INNER_CAPITAL = r"(?s)\A(.\P{Lu}*+)(\p{Lu})"
-_CASE_CHANGE = r"(?<=\p{Ll})(?=\p{Lu})|(?<=\p{Lu})(?=\p{Lu}\p{Ll})"
+_LETTER_BEFORE_NEW_WORD = r"\p{Ll}(?=\p{Lu})|\p{Lu}(?=\p{Lu}\p{Ll})"
 _WORD = r"[\p{L}\p{N}]+"
 _MARKS = r"[\p{M}'’]"
 _REMARK = r'(?s)(?<=.)[,("].*'
@@ -57,30 +57,35 @@ def search_text(column: str, country: str) -> Column:
     return F.concat(spaced_name(column), F.lit(f", {country}"))
 
 
-def spelling_key(column: str) -> Column:
-    """The name without case, accents, spaces or punctuation."""
-    return _key(_words(quoted(column)))
+def name_words(column: str) -> Column:
+    """The words of a name in lower case and without accents, cut at spaces, punctuation and changes of case."""
+    return F.expr(_words(quoted(column)))
 
 
-def abbreviated_key(column: str) -> Column:
-    """The spelling key with every known word in its short form: ``Mount Tarvo`` gives ``mttarvo``."""
-    return _key(_replaced(_words(quoted(column)), ABBREVIATIONS))
+def locality_words(column: str) -> Column:
+    """The words that name the place itself, without a remark such as ``, old site`` or closing site words."""
+    words = _words(f"regexp_replace({quoted(column)}, {literal(_REMARK)}, '')")
+    site_words = literal(rf"(?: (?:{'|'.join(SITE_WORDS)})\b)++$")
+    return F.expr(f"split(regexp_replace(array_join({words}, ' '), {site_words}, ''), ' ')")
 
 
-def expanded_key(column: str) -> Column:
-    """The spelling key with every known short form written out: ``Mt. Tarvo`` gives ``mounttarvo``."""
-    return _key(_replaced(_words(quoted(column)), {short: word for word, short in ABBREVIATIONS.items()}))
+def spelling_key(words_column: str) -> Column:
+    """The words run together, so that spacing does not matter."""
+    return _key(quoted(words_column))
 
 
-def locality_key(column: str) -> Column:
-    """The abbreviated key of the place alone, without a remark such as ``, old site`` or closing site words."""
-    words = _words(f"regexp_replace({quoted(column)}, {literal(_REMARK)}, '')")
-    site_words = literal(f"(?: (?:{'|'.join(SITE_WORDS)})\\b)++$")
-    return _key(_replaced(f"split(regexp_replace(array_join({words}, ' '), {site_words}, ''), ' ')", ABBREVIATIONS))
+def abbreviated_key(words_column: str) -> Column:
+    """The spelling key with every known word in its short form: ``Mount Tarvo`` gives ``mttarvo``."""
+    return _key(_replaced(quoted(words_column), ABBREVIATIONS))
+
+
+def expanded_key(words_column: str) -> Column:
+    """The spelling key with every known short form written out: ``Mt. Tarvo`` gives ``mounttarvo``."""
+    return _key(_replaced(quoted(words_column), {short: word for word, short in ABBREVIATIONS.items()}))
 
 
 def _words(name: str) -> str:
-    lowered = f"lower(regexp_replace({name}, {literal(_CASE_CHANGE)}, ' '))"
+    lowered = f"lower(regexp_replace({name}, {literal(_LETTER_BEFORE_NEW_WORD)}, '$0 '))"
     plain = f"translate({lowered}, '{''.join(_PLAIN_LETTERS)}', '{''.join(_PLAIN_LETTERS.values())}')"
     return f"regexp_extract_all(regexp_replace({plain}, {literal(_MARKS)}, ''), {literal(_WORD)}, 0)"
 

@@ -6,6 +6,7 @@ None of them runs a Spark job per step.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +23,24 @@ STOCHASTIC_DECAY = 0.5
 
 # The expected number of rows in one shard of stochastic descent, which a task holds in memory.
 SHARD_ROWS = 20_000
+RUNS_PER_SHARD = 256
 
 
-def gradient(moments: Moments, coefficients: np.ndarray) -> np.ndarray:
-    """The gradient of the mean squared error, not halved, over the rows behind ``moments``."""
-    error = np.append(coefficients[1:], -1.0)
-    bias = coefficients[0] + error @ moments.mean
-    return 2 * np.append(bias, moments.covariance[:-1] @ error + bias * moments.mean[:-1])
+def _gradient_terms(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
+    """``curvature`` and ``pull``, such that the gradient of the MSE, not halved, is ``curvature @ w - pull``."""
+    mean = np.append(1.0, moments.mean)
+    products = 2 * (np.pad(moments.covariance, (1, 0)) + np.outer(mean, mean))
+    return products[:-1, :-1], products[:-1, -1]
 
 
 def batch_descent(
     moments: Moments, learning_rate: float, iterations: int, tolerance: float | None = None
 ) -> np.ndarray:
     """Classic descent over all rows. With ``tolerance``, it stops once a step moves no coefficient by more."""
-    path = [np.zeros(len(moments.mean))]
+    curvature, pull = _gradient_terms(moments)
+    path = [np.zeros(len(pull))]
     for _ in range(iterations):
-        step = learning_rate * gradient(moments, path[-1])
+        step = learning_rate * (curvature @ path[-1] - pull)
         path.append(path[-1] - step)
         if tolerance is not None and np.abs(step).max() <= tolerance:
             break
@@ -49,15 +52,16 @@ def minibatch_descent(batches: Sequence[Moments], learning_rate: float, epochs:
 
     A step is weighted by its batch's size so that all rows count alike, and shortened where it would overshoot.
     """
-    mean_size = sum(batch.n for batch in batches) / len(batches)
-    longest = [0.5 / (1 + np.sum(np.diag(batch.covariance)[:-1] + batch.mean[:-1] ** 2)) for batch in batches]
+    curvatures, pulls = zip(*map(_gradient_terms, batches))
+    longest = 1 / np.linalg.eigvalsh(curvatures)[:, -1]
+    sizes = np.array([batch.n for batch in batches])
     random = np.random.default_rng(seed)
-    path = [np.zeros(len(batches[0].mean))]
+    path = [np.zeros(len(pulls[0]))]
     for epoch in range(epochs):
+        rates = np.minimum(learning_rate * MINIBATCH_DECAY**epoch * sizes / sizes.mean(), longest)
         coefficients = path[-1]
         for i in random.permutation(len(batches)):
-            rate = learning_rate * MINIBATCH_DECAY**epoch * batches[i].n / mean_size
-            coefficients = coefficients - min(rate, longest[i]) * gradient(batches[i], coefficients)
+            coefficients = coefficients - rates[i] * (curvatures[i] @ coefficients - pulls[i])
         path.append(coefficients)
     return np.array(path)
 
@@ -85,32 +89,33 @@ def stochastic_descent(
     size = len(design.terms) + 1
     rates = [learning_rate * STOCHASTIC_DECAY**epoch for epoch in range(epochs)]
 
-    def epoch_maps(shard: pa.Table) -> pa.Table:
-        """Maps that act on ``(coefficients, 1)``, so that a row's error is their product with ``(1, x, -y)``."""
-        shard = shard.sort_by([(name, "ascending") for name in shard.column_names])
-        values = [column.to_numpy() for column in shard.columns[2:]]
-        rows = np.column_stack([np.ones(len(shard)), *values[:-1], -values[-1]])
-        random = np.random.default_rng(seed)
-        maps = []
-        for rate in rates:
-            errors = random.permutation(rows)
-            inputs = errors * (np.arange(size) < size - 1)
+    def epoch_map(rows: np.ndarray, rate: float) -> np.ndarray:
+        """The map of ``(coefficients, 1)`` made by one update for each of the ``rows``, which read ``(1, x, -y)``.
+
+        Consecutive runs of rows advance side by side and their maps are then chained. A row of zeros changes nothing.
+        """
+        padded = np.pad(rows, [(0, -len(rows) % RUNS_PER_SHARD), (0, 0)])
+        maps = np.repeat(np.eye(size)[:, :, None], RUNS_PER_SHARD, axis=2)
+        for row in padded.reshape(RUNS_PER_SHARD, -1, size).transpose(1, 2, 0).copy():
             # The implicit form of the update (Toulis and Airoldi, 2017) cannot overshoot, even on an extreme row.
-            steps = inputs * (2 * rate / (1 + 2 * rate * np.sum(inputs**2, axis=1, keepdims=True)))
-            updates = np.eye(size) - steps[:, :, None] * errors[:, None, :]
-            while len(updates) > 1:
-                paired = len(updates) // 2 * 2
-                updates = np.concatenate([updates[1:paired:2] @ updates[:paired:2], updates[paired:]])
-            maps.append(updates[0])
-        entries = np.ravel(maps)
-        return pa.table({"entry": np.arange(entries.size), "weighted": entries * len(shard)})
+            step = row[:-1] * (2 * rate / (1 + 2 * rate * np.sum(row[:-1] ** 2, axis=0)))
+            maps[:-1] -= step[:, None] * np.einsum("ir,ijr->jr", row, maps)
+        return reduce(np.matmul, maps.transpose(2, 0, 1)[::-1])
+
+    def shard_maps(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(name, "ascending") for name in shard.column_names[1:]])
+        *features, label = (column.to_numpy() for column in shard.columns[2:])
+        rows = np.column_stack([np.ones(len(shard)), *features, -label])
+        random = np.random.default_rng(seed)
+        entries = np.ravel([epoch_map(rows[random.permutation(len(rows))], rate) for rate in rates])
+        return pa.table({"entry": np.arange(entries.size), "weighted": entries * len(rows)})
 
     train = training.scaler.apply(examples.where(subset_of(design.key) == TRAIN))
     sharded = train.withColumn("_shard", bucket_of(design.key, math.ceil(training.train.n / shard_rows), seed))
     totals = (
         sharded.selectExpr("_shard", quoted(design.key), *(f"double({quoted(name)})" for name in design.columns))
         .groupBy("_shard")
-        .applyInArrow(epoch_maps, "entry long, weighted double")
+        .applyInArrow(shard_maps, "entry long, weighted double")
         .groupBy("entry")
         .agg(*named(total="sum(weighted)"))
     )

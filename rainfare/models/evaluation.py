@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.expressions import literals, named, quoted
+from rainfare.functions.expressions import array, literal, named, quoted, struct
 from rainfare.models.training import LinearModel
 
 
@@ -16,11 +16,9 @@ def with_residuals(df: DataFrame, model: LinearModel, label: str) -> DataFrame:
 
 
 def with_residuals_of_each(df: DataFrame, models: Mapping[str, LinearModel], label: str) -> DataFrame:
-    """Like ``with_residuals`` for several models in one scan: a row for every input row and ``model``."""
-    predictions = F.array(*(model.prediction() for model in models.values()))
-    return df.select("*", F.posexplode(predictions).alias("model", "prediction")).withColumns(
-        {"model": F.expr(f"array({literals(models)})[model]"), "residual": F.expr(f"{quoted(label)} - prediction")}
-    )
+    """Add ``<name>_residual`` for each of several models."""
+    actual = F.col(quoted(label))
+    return df.withColumns({f"{name}_residual": actual - model.prediction() for name, model in models.items()})
 
 
 def regression_metrics(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -28,14 +26,24 @@ def regression_metrics(scored: DataFrame, label: str, by: Sequence[str] = ()) ->
 
     ``r2`` is measured against the group's own mean. It can be negative, and is null if the label is constant.
     """
-    actual, mse = quoted(label), "avg(residual * residual)"
-    return scored.groupBy(*map(quoted, by)).agg(
-        *named(
-            n="count(*)",
-            bias="avg(residual)",
-            mse=mse,
-            rmse=f"sqrt({mse})",
-            mae="avg(abs(residual))",
-            r2=f"if(min({actual}) < max({actual}), 1 - try_divide({mse}, var_pop({actual})), NULL)",
-        )
-    )
+    return scored.groupBy(*map(quoted, by)).agg(*named(**_metrics("residual", label)))
+
+
+def compare_models(df: DataFrame, models: Mapping[str, LinearModel], label: str, by: Sequence[str] = ()) -> DataFrame:
+    """The ``regression_metrics`` of each ``model`` in each group, from one scan."""
+    rows = array(struct(model=literal(name), **_metrics(f"{name}_residual", label)) for name in models)
+    scores = with_residuals_of_each(df, models, label).groupBy(*map(quoted, by)).agg(*named(scores=rows))
+    return scores.selectExpr(*map(quoted, by), "inline(scores)")
+
+
+def _metrics(residual: str, label: str) -> dict[str, str]:
+    error, actual = quoted(residual), quoted(label)
+    mse = f"(sum({error} * {error}) / count(*))"
+    return {
+        "n": "count(*)",
+        "bias": f"sum({error}) / count(*)",
+        "mse": mse,
+        "rmse": f"sqrt({mse})",
+        "mae": f"sum(abs({error})) / count(*)",
+        "r2": f"if(min({actual}) < max({actual}), 1 - try_divide({mse}, var_pop({actual})), NULL)",
+    }

@@ -10,10 +10,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.expressions import double, finite, named, quoted
+from rainfare.functions.expressions import array, double, finite, named, quoted
 from rainfare.operators.joins import lookup_join
 from rainfare.operators.quantiles import describe_groups
-from rainfare.operators.reshape import stack_measures
+from rainfare.operators.reshape import count_measure_values, stack_measures
 from rainfare.sources.folders import checkpointed
 
 Rules = Mapping[str, str]
@@ -83,18 +83,13 @@ def impute_by_group(df: DataFrame, columns: Sequence[str], by: str, fit_on: Data
     values filled in each row.
     """
     group = quoted(by)
-    values = stack_measures(fit_on, columns, keep=[by]).where("value IS NOT NULL")
     # Every count also goes to the null group, which thereby stands for all rows together.
-    counts = (
-        values.groupBy(group, "measure", "value")
-        .count()
-        .selectExpr(f"explode(array_distinct(array({group}, NULL))) AS {group}", "measure", "value", "count")
-    )
-    medians = checkpointed(
-        describe_groups(counts, [by, "measure"], {"median": 0.5}, weight="count")
-        .groupBy(group)
-        .agg(*named(_medians=f"array({', '.join(f'max(if(measure = {i}, median, NULL))' for i in range(len(columns)))})"))
+    counts = checkpointed(count_measure_values(fit_on, columns, [by])).selectExpr(
+        f"explode(array_distinct(array({group}, NULL))) AS {group}", "measure", "value", "n"
     )
+    in_column_order = array(f"max(if(measure = {i}, median, NULL))" for i in range(len(columns)))
+    described = describe_groups(counts, [by, "measure"], {"median": 0.5}, weight="n")
+    medians = checkpointed(described.groupBy(group).agg(*named(_medians=in_column_order)))
     everywhere = medians.where(f"{group} IS NULL").first()
     overall = everywhere["_medians"] if everywhere else [None] * len(columns)
 

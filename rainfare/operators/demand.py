@@ -1,33 +1,36 @@
 """Counting events by clock time.
 
-Everything here starts from counts per date and hour. The calendar bounds their number, however many events there are.
+Everything here starts from counts by calendar parts. The calendar bounds their number, however many events there are.
 """
 
 from pyspark.sql import DataFrame
 
+from rainfare.functions.clock import calendar_part
 from rainfare.functions.expressions import literals, named, quoted
-from rainfare.operators.frequencies import with_share
+from rainfare.operators.frequencies import count_values, with_share
 from rainfare.operators.quantiles import QUARTILES
 from rainfare.operators.reshape import fill_grid
 
 HOURS = range(24)
 
 
-def hourly_counts(df: DataFrame, time: str) -> DataFrame:
-    """The number of rows ``n`` for each ``date`` and ``hour`` that has any. Rows without a time are left out."""
-    time = quoted(time)
-    timed = df.where(f"{time} IS NOT NULL")
-    return timed.groupBy(*named(date=f"date({time})", hour=f"hour({time})")).agg(*named(n="count(*)"))
+def count_by_clock(df: DataFrame, time: str, *parts: str) -> DataFrame:
+    """The number of rows ``n`` for each combination of calendar parts that has any. Rows need a time to count."""
+    timed = df.where(f"{quoted(time)} IS NOT NULL")
+    return count_values(timed.withColumns({part: calendar_part(time, part) for part in parts}), *parts)
 
 
 def peak_hours(hourly: DataFrame) -> DataFrame:
-    """All 24 hours of the day with their count, share and rank. Tied hours share a rank."""
+    """From counts by ``hour``, all 24 hours of the day with their count, share and rank. Tied hours share a rank."""
     counts = fill_grid(hourly.groupBy("hour").agg(*named(n="sum(n)")), {"hour": HOURS}, zeros=["n"])
     return with_share(counts).selectExpr("*", "rank() OVER (ORDER BY n DESC) AS demand_rank")
 
 
 def daily_counts(hourly: DataFrame) -> DataFrame:
-    """Every date from the first to the last with its weekday, count and busiest hour, the earliest on a tie."""
+    """From counts by ``date`` and ``hour``, every date from the first to the last with its weekday and count.
+
+    ``peak_hour`` is the day's busiest hour, the earliest on a tie, and null on an empty day.
+    """
     busy_days = hourly.groupBy("date").agg(*named(n="sum(n)", peak_hour="min_by(hour, struct(-n, hour))"))
     # Each busy day also brings the empty days between it and the next.
     spans = busy_days.selectExpr("*", "coalesce(date_sub(lead(date) OVER (ORDER BY date), 1), date) AS last_day")

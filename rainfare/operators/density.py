@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.expressions import Scalar, literals, named, quoted
+from rainfare.functions.expressions import Scalar, named, quoted
 from rainfare.operators.quantiles import describe_groups
-from rainfare.operators.reshape import name_measures, stack_measures
+from rainfare.operators.reshape import count_measure_values, fill_rows, keep_declared, name_measures, stack_measures
 from rainfare.sources.folders import checkpointed
 from rainfare.sources.tables import small_table
 
@@ -33,8 +33,8 @@ def density_curves(
     Equal values are counted first and evaluated once, which suits readings of limited precision.
     """
     keys = ["measure", by]
-    values = _present_values(df, columns, by, groups)
-    masses = checkpointed(values.groupBy(*map(quoted, keys), "value").agg(*named(mass="count(*)")))
+    counts = count_measure_values(keep_declared(df, {by: groups}), columns, [by])
+    masses = checkpointed(counts.withColumnRenamed("n", "mass"))
     curves = _lay_out_curves(describe_groups(masses, keys, {}, weight="mass"), keys, points)
     return name_measures(_sum_kernels(masses, curves, keys, points), columns)
 
@@ -44,7 +44,7 @@ def binned_density_curves(
 ) -> DataFrame:
     """The same curves to within 1% of their peak, from two scans, for columns whose values hardly ever repeat."""
     keys = ["measure", by]
-    values = _present_values(df, columns, by, groups)
+    values = stack_measures(keep_declared(df, {by: groups}), columns, keep=[by]).where("value IS NOT NULL")
     summary = values.groupBy(*map(quoted, keys)).agg(
         *named(n_present="count(*)", std="stddev_samp(value)", minimum="min(value)", maximum="max(value)")
     )
@@ -57,11 +57,6 @@ def binned_density_curves(
     return name_measures(_sum_kernels(masses, curves, keys, points), columns)
 
 
-def _present_values(df: DataFrame, columns: Sequence[str], by: str, groups: Sequence[Scalar]) -> DataFrame:
-    declared = df.where(f"{quoted(by)} IN ({literals(groups)})")
-    return stack_measures(declared, columns, keep=[by]).where("value IS NOT NULL")
-
-
 def _lay_out_curves(summary: DataFrame, keys: list[str], points: int) -> DataFrame:
     """The bandwidth and grid of each curve: one row per column and declared group at most."""
     margin = f"{MARGIN_BANDWIDTHS} * bandwidth"
@@ -92,10 +87,10 @@ def _sum_kernels(masses: DataFrame, curves: DataFrame, keys: list[str], points:
         .agg(*named(kernels="sum(mass * exp(-z * z / 2))"))
     )
     grid = curves.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
-    return grid.join(F.broadcast(sums), [*keys, "point_no"], "left").selectExpr(
+    return fill_rows(sums, grid, [*keys, "point_no"], zeros=["kernels"]).selectExpr(
         *map(quoted, keys),
         "point_no",
         "n",
         f"{x} AS x",
-        "coalesce(kernels, 0) / (n * bandwidth * sqrt(2 * pi())) AS density",
+        "kernels / (n * bandwidth * sqrt(2 * pi())) AS density",
     )

@@ -1,15 +1,17 @@
 """Frequency tables: counts of values, two-way tables and the rate of a binary target."""
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.bins import Bins
-from rainfare.functions.expressions import Scalar, double, listed, literal, literals, named, quoted
-from rainfare.operators.profile import by_measure, describe_measures
+from rainfare.functions.expressions import Scalar, listed, literal, named, quoted
+from rainfare.operators.quantiles import describe_groups
 from rainfare.operators.ranking import number_rows
-from rainfare.operators.reshape import fill_grid, name_measures, stack_measures
+from rainfare.operators.reshape import count_measure_values, fill_grid, keep_declared, name_measures
+from rainfare.sources.folders import checkpointed
 
 
 def count_values(df: DataFrame, *columns: str) -> DataFrame:
@@ -35,8 +37,8 @@ def category_shares(df: DataFrame, column: str, categories: Sequence[Scalar]) ->
 
 def count_values_by_group(df: DataFrame, columns: Sequence[str], by: str, groups: Sequence[Scalar]) -> DataFrame:
     """The count of every finite ``value`` of discrete numeric columns in each declared group."""
-    values = stack_measures(df.where(f"{quoted(by)} IN ({literals(groups)})"), columns, keep=[by])
-    return name_measures(count_values(values.where("value IS NOT NULL"), "measure", "value", by), columns)
+    counts = count_measure_values(keep_declared(df, {by: groups}), columns, [by])
+    return name_measures(counts, columns).select("measure", "value", quoted(by), "n")
 
 
 def conditional_shares(df: DataFrame, first: str, second: str, categories: Sequence[Scalar]) -> DataFrame:
@@ -78,17 +80,16 @@ def target_rates(counts: DataFrame, bins: Bins, groups: Mapping[str, Sequence[Sc
 def target_rate_by_quantile(df: DataFrame, columns: Sequence[str], target: str, parts: int = 10) -> DataFrame:
     """The mean of a 0/1 ``target`` in each of ``parts`` equally filled, right-closed ranges of every column.
 
-    Equal values always share a range, so a frequent value leaves some ranges empty; those have no row.
+    Equal values always share a range, so a frequent value leaves some ranges empty; those have no row. Rows
+    without a target are left out.
     """
-    cuts = {f"edge_{k}": k / parts for k in range(1, parts)}
-    edges = by_measure(describe_measures(df, columns, cuts, method="nearest_rank"))
-    bin_id = " + ".join(
-        f"int(value > array({', '.join(double(edges[name][cut]) for name in columns)})[measure])" for cut in cuts
-    )
+    counts = checkpointed(count_measure_values(df.where(f"{quoted(target)} IS NOT NULL"), columns, [target]))
+    cuts = {f"edge_{k}": Fraction(k, parts) for k in range(1, parts)}
+    # One row of edges per column, whatever the size of the table.
+    edges = describe_groups(counts, ["measure"], cuts, method="nearest_rank", weight="n").select("measure", *cuts)
     rates = (
-        stack_measures(df, columns, keep=[target])
-        .where("value IS NOT NULL")
-        .groupBy("measure", *named(bin_id=bin_id))
-        .agg(*named(lo="min(value)", hi="max(value)", n="count(*)", positive_rate=f"avg({quoted(target)})"))
+        counts.join(F.broadcast(edges), "measure")
+        .groupBy("measure", *named(bin_id=" + ".join(f"int(value > {edge})" for edge in cuts)))
+        .agg(*named(lo="min(value)", hi="max(value)", n="sum(n)", positive_rate=f"sum(n * {quoted(target)}) / sum(n)"))
     )
     return name_measures(rates, columns)

@@ -40,13 +40,13 @@ def geocode_leniently(names: DataFrame, column: str, gazetteer: DataFrame, count
         and ``n_candidates``, the places that matched under the winning key. A miss has nulls and no candidates.
     """
     probes = _keyed(
-        names,
+        names.withColumns({"words": places.name_words(column), "locality": places.locality_words(column)}),
         column,
         (places.search_text(column, country), "exact"),
-        (places.spelling_key(column), "spelling"),
-        (places.abbreviated_key(column), "abbreviation"),
-        (places.expanded_key(column), "abbreviation"),
-        (places.locality_key(column), "locality"),
+        (places.spelling_key("words"), "spelling"),
+        (places.abbreviated_key("words"), "abbreviation"),
+        (places.expanded_key("words"), "abbreviation"),
+        (places.abbreviated_key("locality"), "locality"),
     )
     matches = lookup_join(probes, checkpointed(_index_places(gazetteer, country)), "key")
     choice = "struct(greatest(doubt, entry.doubt) AS doubt, entry.place AS place, n_candidates)"
@@ -71,12 +71,12 @@ def _index_places(gazetteer: DataFrame, country: str) -> DataFrame:
         "struct(match_rank, place_id, search_text, lat, lon) AS place",
     )
     entries = _keyed(
-        candidates,
+        candidates.withColumn("words", places.name_words("name")),
         "place",
         (F.col("search_text"), "exact"),
-        (places.spelling_key("name"), "spelling"),
-        (places.abbreviated_key("name"), "abbreviation"),
-        (places.expanded_key("name"), "abbreviation"),
+        (places.spelling_key("words"), "spelling"),
+        (places.abbreviated_key("words"), "abbreviation"),
+        (places.expanded_key("words"), "abbreviation"),
     )
     return entries.groupBy("key").agg(*named(entry="min(struct(doubt, place))", n_candidates="count(*)"))
 

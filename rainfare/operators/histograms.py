@@ -3,11 +3,10 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rainfare.functions.expressions import double, finite, is_finite, named, quoted
 from rainfare.operators.lines import fit_lines
-from rainfare.operators.reshape import name_measures, stack_measures
+from rainfare.operators.reshape import fill_rows, name_measures, per_measure, stack_measures
 from rainfare.sources.tables import small_table
 
 HISTOGRAM_BINS = 50
@@ -29,14 +28,14 @@ def histograms(df: DataFrame, ranges: Mapping[str, Range], bins: int = HISTOGRAM
     values has none.
     """
     columns = list(ranges)
-    low, high = (f"array({', '.join(map(double, ends))})[measure]" for ends in zip(*ranges.values()))
+    low, high = map(per_measure, zip(*ranges.values()))
     bin_id = f"if({low} < {high}, int(least(floor({bins} * (value - {low}) / ({high} - {low})), {bins - 1})), 0)"
     values = stack_measures(df, columns).where("value IS NOT NULL")
     counts = values.groupBy("measure", *named(bin_id=bin_id)).agg(*named(n="count(*)"))
 
     layout = [(measure, *edges) for measure, ends in enumerate(ranges.values()) for edges in _bin_edges(*ends, bins)]
     all_bins = small_table(df.sparkSession, layout, "measure int, bin_id int, lo double, hi double")
-    return name_measures(all_bins.join(F.broadcast(counts), ["measure", "bin_id"], "left").fillna(0, ["n"]), columns)
+    return name_measures(fill_rows(counts, all_bins, ["measure", "bin_id"], zeros=["n"]), columns)
 
 
 def _bin_edges(low: float | None, high: float | None, bins: int) -> list[tuple[int, float, float]]:

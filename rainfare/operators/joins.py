@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.expressions import named, quoted
+from rainfare.session import shuffle_partitions
 from rainfare.sources.tables import small_table
 
 BROADCAST_BYTES = 64 * 1024**2
@@ -46,9 +47,8 @@ def _frequent_keys(facts: DataFrame, key: str) -> DataFrame:
     There are fewer such keys than shuffle partitions, and together they need fewer than twice as many tasks.
     """
     spark = facts.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = facts.groupBy(*named(_key_hash=f"xxhash64({quoted(key)})")).count()
-    fair_share = counts.selectExpr(f"sum(count) / {partitions}").scalar()
+    fair_share = counts.selectExpr(f"sum(count) / {shuffle_partitions(spark)}").scalar()
     frequent = counts.select("_key_hash", F.ceil(F.col("count") / fair_share).alias("_tasks")).where("_tasks > 1")
     return small_table(spark, frequent.collect(), frequent.schema)
 

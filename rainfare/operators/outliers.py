@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rainfare.functions.expressions import double, finite, literal, quoted
+from rainfare.functions.expressions import array, double, finite, literal, quoted, struct
 from rainfare.operators.profile import by_measure, describe_measures
-from rainfare.operators.reshape import name_measures, stack_measures
+from rainfare.operators.reshape import name_measures, per_measure, stack_measures
 from rainfare.operators.scaling import Scaler
 
 FENCE_FACTOR = 1.5
@@ -34,19 +34,25 @@ def box_plots(df: DataFrame, quartiles: Mapping[str, Row], factor: float = FENCE
 
     The whiskers are the outermost finite values on or between the fences; ``n_low`` and ``n_high`` count the rest.
     """
-    plots = []
-    for name, box in quartiles.items():
+
+    def plot(name: str, box: Row) -> str:
         value = finite(f"double({quoted(name)})")
         low, high = map(double, Fences.around(box, factor))
-        plots.append(
-            f"""struct({literal(name)} AS measure, count({value}) AS n,
-                       {double(box.q1)} AS q1, {double(box.q2)} AS q2, {double(box.q3)} AS q3,
-                       {low} AS fence_low, {high} AS fence_high,
-                       min(if({value} >= {low}, {value}, NULL)) AS whisker_low,
-                       max(if({value} <= {high}, {value}, NULL)) AS whisker_high,
-                       count_if({value} < {low}) AS n_low, count_if({value} > {high}) AS n_high)"""
+        return struct(
+            measure=literal(name),
+            n=f"count({value})",
+            q1=double(box.q1),
+            q2=double(box.q2),
+            q3=double(box.q3),
+            fence_low=low,
+            fence_high=high,
+            whisker_low=f"min(if({value} >= {low}, {value}, NULL))",
+            whisker_high=f"max(if({value} <= {high}, {value}, NULL))",
+            n_low=f"count_if({value} < {low})",
+            n_high=f"count_if({value} > {high})",
         )
-    return df.selectExpr(f"inline(array({', '.join(plots)}))")
+
+    return df.selectExpr(f"inline({array(plot(name, box) for name, box in quartiles.items())})")
 
 
 def replace_lone_outliers(df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR) -> DataFrame:
@@ -72,8 +78,6 @@ def replace_lone_outliers(df: DataFrame, columns: Sequence[str], factor: float =
 def zscore_outliers(df: DataFrame, columns: Sequence[str], keep: Sequence[str], limit: float = Z_LIMIT) -> DataFrame:
     """One row per value that lies more than ``limit`` population deviations from the mean of its column."""
     scaler = Scaler.fit(df, columns)
-    mean, deviation = (f"array({', '.join(map(double, part))})[measure]" for part in (scaler.means, scaler.deviations))
-    scored = stack_measures(df, columns, keep).selectExpr(
-        *map(quoted, keep), "measure", "value AS observed", f"(value - {mean}) / {deviation} AS z"
-    )
+    z = f"(value - {per_measure(scaler.means)}) / {per_measure(scaler.deviations)}"
+    scored = stack_measures(df, columns, keep).selectExpr("*", f"{z} AS z").withColumnRenamed("value", "observed")
     return name_measures(scored.where(f"abs(z) > {double(limit)}"), columns)

@@ -4,8 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 
-from rainfare.functions.expressions import finite, literal, named, quoted
-from rainfare.operators.quantiles import QUARTILES, Method, describe_groups
+from rainfare.functions.expressions import array, finite, literal, named, quoted, struct
+from rainfare.operators.cleaning import nan_to_null
+from rainfare.operators.quantiles import QUARTILES, describe_groups
 from rainfare.operators.reshape import fill_grid, name_measures, numeric_columns, stack_measures
 from rainfare.sources.tables import small_table
 
@@ -33,19 +34,14 @@ def describe_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
 
 def describe_measures(
-    df: DataFrame,
-    columns: Sequence[str],
-    percentiles: Mapping[str, float] = QUARTILES,
-    *,
-    method: Method = "linear",
-    rank_error: float = 0.0,
+    df: DataFrame, columns: Sequence[str], percentiles: Mapping[str, float] = QUARTILES, rank_error: float = 0.0
 ) -> DataFrame:
     """One row per numeric column: counts, mean, sample ``std``, minimum, percentiles and maximum.
 
-    NaN and the infinities count as missing. ``method`` and ``rank_error`` are those of ``describe_groups``.
+    NaN and the infinities count as missing. The percentiles are exact unless a ``rank_error`` is allowed.
     """
     values = stack_measures(df, columns)
-    summary = describe_groups(values, ["measure"], percentiles, method=method, rank_error=rank_error)
+    summary = describe_groups(values, ["measure"], percentiles, rank_error=rank_error)
     filled = fill_grid(name_measures(summary, columns), {"measure": columns}, zeros=["n_present", "n_missing"])
     return filled.selectExpr(
         "measure", "n_present", "n_missing", "mean", "std", "minimum", *map(quoted, percentiles), "maximum"
@@ -59,8 +55,8 @@ def by_measure(summary: DataFrame) -> dict[str, Row]:
 
 def describe_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per text or date column: counts, distinct values and the most frequent one, the lowest on a tie."""
-    texts = ", ".join(f"string({quoted(name)})" for name in columns)
-    counts = df.selectExpr(f"posexplode(array({texts})) AS (measure, value)").groupBy("measure", "value").count()
+    texts = array(f"string({quoted(name)})" for name in columns)
+    counts = df.selectExpr(f"posexplode({texts}) AS (measure, value)").groupBy("measure", "value").count()
     summary = counts.groupBy("measure").agg(
         *named(
             n_present="sum(count) FILTER (WHERE value IS NOT NULL)",
@@ -92,14 +88,18 @@ def describe_table(df: DataFrame) -> DataFrame:
 
 def describe_schema(df: DataFrame) -> DataFrame:
     """The place, name and type of every column, with its counts of present and missing values."""
-    rows = []
-    for place, (name, kind) in enumerate(df.dtypes, start=1):
-        count = f"count({finite(quoted(name)) if kind == 'double' else quoted(name)})"
-        rows.append(
-            f"struct({place} AS ordinal, {literal(name)} AS column_name, {literal(kind)} AS data_type,"
-            f" {count} AS n_present, count(*) - {count} AS n_missing)"
+
+    def row(place: int, name: str, kind: str) -> str:
+        present = f"count({finite(quoted(name)) if kind == 'double' else quoted(name)})"
+        return struct(
+            ordinal=literal(place),
+            column_name=literal(name),
+            data_type=literal(kind),
+            n_present=present,
+            n_missing=f"count(*) - {present}",
         )
-    return df.selectExpr(f"inline(array({', '.join(rows)}))")
+
+    return df.selectExpr(f"inline({array(row(place, *column) for place, column in enumerate(df.dtypes, start=1))})")
 
 
 def count_duplicates(df: DataFrame) -> DataFrame:
@@ -107,15 +107,10 @@ def count_duplicates(df: DataFrame) -> DataFrame:
 
     Null equals null and NaN counts as null. ``count(DISTINCT ...)`` would skip every row that holds a null.
     """
-    values = [f"nanvl({quoted(name)}, NULL)" if kind == "double" else quoted(name) for name, kind in df.dtypes]
-    rows = df.selectExpr(*(f"{value} AS c{i}" for i, value in enumerate(values)))
-    return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .selectExpr(
-            "coalesce(sum(count), 0) AS n_rows",
-            "count(*) AS n_distinct",
-            "coalesce(sum(count - 1), 0) AS n_duplicates",
-            "count_if(count > 1) AS n_repeated",
-        )
+    rows = nan_to_null(df).groupBy(*map(quoted, df.columns)).agg(*named(_copies="count(*)"))
+    return rows.selectExpr(
+        "coalesce(sum(_copies), 0) AS n_rows",
+        "count(*) AS n_distinct",
+        "coalesce(sum(_copies - 1), 0) AS n_duplicates",
+        "count_if(_copies > 1) AS n_repeated",
     )

@@ -13,7 +13,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from rainfare.functions.expressions import double, listed, named, quoted
+from rainfare.functions.expressions import double, listed, named, quoted, scattered
 from rainfare.operators.joins import lookup_join
 from rainfare.sources.folders import checkpointed
 
@@ -42,7 +42,7 @@ _TOTALS = ("n_present", "n_missing", "mean", "std", "minimum", "maximum")
 def describe_groups(
     values: DataFrame,
     by: Sequence[str],
-    percentiles: Mapping[str, float],
+    percentiles: Mapping[str, float | Fraction],
     *,
     method: Method = "linear",
     rank_error: float = 0.0,
@@ -76,7 +76,7 @@ def describe_groups(
     holds_position = " OR ".join(f"(below - 1 < {at} AND {at} < below + held)" for at in positions.values())
     settled = f"low <=> high OR held <= greatest(2, {double(rank_error)} * n_present)"
 
-    # The first cell stays in any case, so that a group without present values keeps its counts.
+    # A group without present values keeps its one cell, which carries its counts.
     cells = checkpointed(cells.where(f"{holds_position} OR n_present = 0"))
     while not (coarse := cells.where(f"NOT ({settled})")).isEmpty():
         finer = _finer_cells(values, coarse, by, totals).where(holds_position)
@@ -84,7 +84,7 @@ def describe_groups(
     return _read_positions(cells, [*by, *totals], positions)
 
 
-def _position(fraction: float, method: Method) -> str:
+def _position(fraction: float | Fraction, method: Method) -> str:
     """Where a percentile lies among a group's sorted values, counted from 0."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"A percentile's fraction must lie within 0..1, got {fraction}")
@@ -104,8 +104,7 @@ def _cell(value: str) -> str:
 def _first_cells(values: DataFrame, by: Sequence[str], tallies: Mapping[str, str]) -> DataFrame:
     """One row per occupied cell, carrying its group's totals. Missing values form a last cell of their own."""
     keys = list(map(quoted, by))
-    # Spark's fast aggregation map hashes a double by its low bits, which are zero in a cell until it is multiplied.
-    cells = values.groupBy(*keys, *named(cell_key="cell * pi()")).agg(
+    cells = values.groupBy(*keys, *named(cell_key=scattered("cell"))).agg(
         *named(
             held="sum(times)",
             low="min(value)",

@@ -1,13 +1,13 @@
 """Changing the shape of tables: choosing columns by type, stacking them, and filling out small results."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainfare.functions.expressions import Scalar, finite, literals, quoted
+from rainfare.functions.expressions import Scalar, array, double, finite, literals, named, quoted, scattered
 from rainfare.sources.tables import small_table
 
 # Types that hold measurements. Bytes are left out because they hold encoded flags.
@@ -26,22 +26,46 @@ def stack_measures(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     by than its name; ``name_measures`` puts the name back once the rows are few.
     """
     kept = list(map(quoted, keep))
-    values = ", ".join(f"double({quoted(name)})" for name in columns)
-    stacked = df.selectExpr(*kept, f"posexplode(array({values})) AS (measure, value)")
+    values = array(f"double({quoted(name)})" for name in columns)
+    stacked = df.selectExpr(*kept, f"posexplode({values}) AS (measure, value)")
     return stacked.selectExpr(*kept, "measure", f"{finite('value')} AS value")
 
 
+def count_measure_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How often, as ``n``, each finite ``value`` of each stacked ``measure`` occurs in each group.
+
+    Readings have few different values, so this shrinks a table to a size at which further passes cost little.
+    """
+    values = stack_measures(df, columns, keep=by).where("value IS NOT NULL")
+    counts = values.groupBy(*map(quoted, by), "measure", "value", *named(scattered=scattered("value")))
+    return counts.agg(*named(n="count(*)")).drop("scattered")
+
+
+def per_measure(constants: Iterable[float | None]) -> str:
+    """The expression for a constant that differs from one stacked ``measure`` to the next."""
+    return f"{array(map(double, constants))}[measure]"
+
+
 def name_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the places that ``stack_measures`` put in ``measure`` by the names of the columns."""
     return df.withColumn("measure", F.expr(f"string(array({literals(columns)})[measure])"))
 
 
-def fill_grid(df: DataFrame, grid: Mapping[str, Sequence[Scalar]], zeros: Sequence[str] = ()) -> DataFrame:
-    """Give an aggregated result exactly one row for every combination of the declared key values.
+def keep_declared(df: DataFrame, declared: Mapping[str, Sequence[Scalar]]) -> DataFrame:
+    """The rows that have one of the declared values in each of the given columns."""
+    return df.where(" AND ".join(f"{quoted(name)} IN ({literals(values)})" for name, values in declared.items()))
+
+
+def fill_rows(df: DataFrame, layout: DataFrame, keys: Sequence[str], zeros: Sequence[str] = ()) -> DataFrame:
+    """Give an aggregated result exactly the rows of ``layout``. An absent row has 0 in ``zeros`` and null elsewhere.
 
-    A row that was absent has 0 in the ``zeros`` columns and null in the others. Rows with undeclared keys are left
-    out, so the grid bounds what is broadcast.
+    The join reuses the shuffle of the aggregation. Broadcasting the result would put that whole aggregation under the
+    broadcast's time limit wherever adaptive execution is off, as it is in a stream.
     """
-    cells = small_table(df.sparkSession, product(*grid.values()), StructType([df.schema[key] for key in grid]))
-    declared = df.where(" AND ".join(f"{quoted(key)} IN ({literals(values)})" for key, values in grid.items()))
-    return cells.join(F.broadcast(declared), list(grid), "left").fillna(0, list(zeros))
+    return layout.join(df.hint("shuffle_hash"), list(keys), "left").fillna(0, list(zeros))
+
+
+def fill_grid(df: DataFrame, grid: Mapping[str, Sequence[Scalar]], zeros: Sequence[str] = ()) -> DataFrame:
+    """``fill_rows`` with one row for every combination of the declared key values, and none for other values."""
+    layout = small_table(df.sparkSession, product(*grid.values()), StructType([df.schema[key] for key in grid]))
+    return fill_rows(keep_declared(df, grid), layout, list(grid), zeros)

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rainfare.functions.expressions import double, finite, listed, literal, literals, named, quoted
+from rainfare.functions.expressions import array, double, finite, listed, literal, literals, named, quoted, struct
+from rainfare.operators.cleaning import nan_to_null
 from rainfare.operators.quantiles import QUARTILES
 
 # 2^14 registers give a standard error of 0.8% in 8 kB per column.
@@ -14,32 +14,33 @@ DISTINCT_SKETCH_BITS = 14
 # The inverse of the rank error of a quantile sketch.
 QUANTILE_ACCURACY = 5_000
 
+# One task merges the sketches of all the others, so a very large table is read by no more tasks than this.
+SKETCH_TASKS = 10_000
+
 
 def estimate_distinct(df: DataFrame) -> DataFrame:
     """For each column, the exact count of values other than null and NaN, and an estimate of the different ones."""
-    hashes = []
-    for name, kind in df.dtypes:
-        value = f"nanvl({quoted(name)}, NULL)" if kind == "double" else quoted(name)
-        hashes.append(f"if({value} IS NULL, NULL, xxhash64({quoted(name)}))")
-    rows = [
-        f"""struct({literal(name)} AS column_name, count(c{i}) AS n_present,
-                   hll_sketch_estimate(hll_sketch_agg(c{i}, {DISTINCT_SKETCH_BITS})) AS distinct_estimate)"""
-        for i, name in enumerate(df.columns)
-    ]
-    hashed = df.selectExpr(*(f"{value} AS c{i}" for i, value in enumerate(hashes)))
-    return hashed.selectExpr(f"inline(array({', '.join(rows)}))")
+    # Hashing in a projection of its own keeps that work in compiled code, which the sketches cannot run in.
+    hashes = nan_to_null(df).selectExpr(
+        *(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, df.columns))
+    )
+
+    def row(name: str) -> str:
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {DISTINCT_SKETCH_BITS}))"
+        return struct(column_name=literal(name), n_present=f"count({quoted(name)})", distinct_estimate=estimate)
+
+    return hashes.coalesce(SKETCH_TASKS).selectExpr(f"inline({array(map(row, df.columns))})")
 
 
 def estimate_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``q1``, ``q2`` and ``q3`` of each column's finite values, in one pass however many of them differ."""
-    fractions = f"array({literals(QUARTILES.values())})"
-    rows = [
-        f"""struct({literal(name)} AS measure,
-                   percentile_approx({finite(f"double({quoted(name)})")}, {fractions}, {QUANTILE_ACCURACY}) AS cuts)"""
-        for name in columns
-    ]
-    sketched = df.selectExpr(f"inline(array({', '.join(rows)}))")
-    return sketched.selectExpr("measure", *(f"cuts[{i}] AS {name}" for i, name in enumerate(QUARTILES)))
+
+    def row(name: str) -> str:
+        value = finite(f"double({quoted(name)})")
+        cuts = f"percentile_approx({value}, array({literals(QUARTILES.values())}), {QUANTILE_ACCURACY})"
+        return struct(measure=literal(name), **{quartile: f"{cuts}[{i}]" for i, quartile in enumerate(QUARTILES)})
+
+    return df.coalesce(SKETCH_TASKS).selectExpr(f"inline({array(map(row, columns))})")
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -49,11 +50,11 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     counts just those, so the many rare ones are never shuffled.
     """
     fingerprint = f"xxhash64({listed(columns)})"
-    candidates = df.selectExpr(f"{fingerprint} AS fingerprint").freqItems(["fingerprint"], min_share / 2).first()[0]
+    fingerprints = df.selectExpr(f"{fingerprint} AS fingerprint").coalesce(SKETCH_TASKS)
+    candidates = fingerprints.freqItems(["fingerprint"], min_share / 2).first()[0]
     is_candidate = f"{fingerprint} IN ({literals(candidates or [None])})"
-    counts = df.groupBy(*named(candidate=f"if({is_candidate}, struct({listed(columns)}), NULL)")).agg(
-        F.count("*").alias("n")
-    )
+    candidate = f"if({is_candidate}, struct({listed(columns)}), NULL)"
+    counts = df.groupBy(*named(candidate=candidate)).agg(*named(n="count(*)"))
     totalled = counts.selectExpr("*", "sum(n) OVER () AS n_total")
     frequent = totalled.where(f"candidate IS NOT NULL AND n / n_total >= {double(min_share)}")
     return frequent.select("candidate.*", "n_total", "n")

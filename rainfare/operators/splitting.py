@@ -3,11 +3,12 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.expressions import listed, named, quoted
 from rainfare.functions.hashing import SEED, TEST, TEST_FRACTION, TRAIN, subset_of
+from rainfare.session import shuffle_partitions
 from rainfare.sources.folders import checkpointed
 
 # The copies of one row are numbered in blocks of this size, which different tasks can take.
@@ -37,33 +38,31 @@ def split_exactly(df: DataFrame, test_fraction: float = TEST_FRACTION, seed: int
         raise ValueError(f"test_fraction must lie within 0..1, got {test_fraction}")
     columns = list(map(quoted, df.columns))
     distinct = checkpointed(df.groupBy(*columns).agg(*named(_copies="count(*)")))
-    n_rows = distinct.selectExpr("sum(_copies)").first()[0] or 0
+    n_rows, most_copies = distinct.selectExpr("coalesce(sum(_copies), 0)", "max(_copies)").first()
     n_test = math.ceil(Fraction(str(test_fraction)) * n_rows)
     if n_test == 0:
         return df.withColumn("subset", F.lit(TRAIN))
 
     lot = f"shiftrightunsigned(xxhash64({seed:d}, {listed(df.columns)}, _copy), {64 - _LOT_BITS})"
-    lots = _number_copies(distinct).selectExpr("*", f"{lot} AS _lot")
-    # The content and the copy number break ties between equal lots.
-    ticket = F.struct("_lot", "_copy", *columns)
-    last = _nth_lowest(lots, ["_lot", "_copy", *columns], n_test)
-    last_ticket = F.struct(*(F.lit(last[name]).cast(lots.schema[name].dataType).alias(name) for name in last.asDict()))
-    return lots.select(*columns, F.when(ticket <= last_ticket, TEST).otherwise(TRAIN).alias("subset"))
+    lots = _number_copies(distinct, most_copies).selectExpr("*", f"{lot} AS _lot")
+    # The copy number and the content break ties between equal lots.
+    order = ["_lot", "_copy", *columns]
+    last_test_row = _nth_lowest(lots, order, n_test).select(F.struct(*order)).scalar()
+    return lots.select(*columns, F.when(F.struct(*order) <= last_test_row, TEST).otherwise(TRAIN).alias("subset"))
 
 
-def _number_copies(distinct: DataFrame) -> DataFrame:
+def _number_copies(distinct: DataFrame, most_copies: int) -> DataFrame:
     """Repeat each row ``_copies`` times. Only the blocks after a row's first are shuffled."""
-    first_blocks = distinct.selectExpr("*", "0L AS _start")
-    later_blocks = (
-        distinct.where(f"_copies > {COPIES_PER_BLOCK}")
-        .selectExpr("*", f"explode(sequence({COPIES_PER_BLOCK}L, _copies - 1, {COPIES_PER_BLOCK}L)) AS _start")
-        .repartition(distinct.sparkSession.sparkContext.defaultParallelism, "_start")
-    )
+    blocks = distinct.selectExpr("*", "0L AS _start")
+    if most_copies > COPIES_PER_BLOCK:
+        starts = f"explode(sequence({COPIES_PER_BLOCK}L, _copies - 1, {COPIES_PER_BLOCK}L)) AS _start"
+        later = distinct.where(f"_copies > {COPIES_PER_BLOCK}").selectExpr("*", starts)
+        blocks = blocks.union(later.repartition(shuffle_partitions(later.sparkSession), *map(quoted, later.columns)))
     numbers = f"sequence(_start, least(_start + {COPIES_PER_BLOCK}, _copies) - 1)"
-    return first_blocks.union(later_blocks).selectExpr("*", f"explode({numbers}) AS _copy")
+    return blocks.selectExpr("*", f"explode({numbers}) AS _copy")
 
 
-def _nth_lowest(lots: DataFrame, order: list[str], rank: int) -> Row:
+def _nth_lowest(lots: DataFrame, order: list[str], rank: int) -> DataFrame:
     """The row at ``rank``, from 1, found by counting lots in ever narrower ranges."""
     for shift in range(_LOT_BITS - RANGE_BITS, 0, -RANGE_BITS):
         prefix = F.shiftright("_lot", shift)
@@ -74,4 +73,4 @@ def _nth_lowest(lots: DataFrame, order: list[str], rank: int) -> Row:
         lots = lots.where(prefix == chosen)
         if held <= SORTABLE_ROWS:
             break
-    return lots.select(*order).orderBy(*order).offset(rank - 1).first()
+    return lots.select(*order).orderBy(*order).offset(rank - 1).limit(1)

@@ -90,7 +90,7 @@ def fare_stochastic_descent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace train and test error against iteration for three learning rates, to judge how descent converges."""
+    """Trace train and test error against iteration for three learning rates, to see how descent converges."""
     return loss_curves(spark, read_training(spark, data_dir))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainfare.functions.expressions import named
 from rainfare.functions.hashing import TEST, TRAIN, subset_of
 from rainfare.models.descent import batch_descent, minibatch_descent, stochastic_descent, stochastic_rate
-from rainfare.models.evaluation import regression_metrics, with_residuals_of_each
+from rainfare.models.evaluation import compare_models, with_residuals_of_each
 from rainfare.models.linear import least_squares, mean_squared_error, root_mean_squared_error
 from rainfare.models.selection import FOLDS, Trial, best_trial, grid_points
 from rainfare.models.training import LinearModel, Training
@@ -94,7 +94,7 @@ def fare_model_study(spark: SparkSession, data_dir: str, output_dir: str | None
         weights=lambda: trained.weights(spark),
         settings=lambda: trained.settings(spark),
         loss_curves=lambda: trained.loss_curves(spark),
-        residuals=lambda: penalized.select("model", KEY, "subset", "prediction", "residual"),
+        residuals=lambda: penalized.select(KEY, "subset", FARE, *(f"{name}_residual" for name in PENALIZED_FITS)),
         comparison=lambda: rank_models(examples, models),
     )
     return saved["comparison"]
@@ -144,7 +144,7 @@ def train_models(examples: DataFrame) -> TrainedModels:
 
 def rank_models(examples: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """Score all models on both subsets in one scan, and rank them by test RMSE, then test MAE, then name."""
-    metrics = regression_metrics(with_residuals_of_each(examples, models, FARE), FARE, by=["model", "subset"])
+    metrics = compare_models(examples, models, FARE, by=["subset"])
 
     def of(subset: str, metric: str) -> str:
         return f"max({metric}) FILTER (WHERE subset = '{subset}')"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.functions.expressions import finite, literals, named
 from rainfare.functions.geo import is_located
-from rainfare.functions.places import spelling_key
-from rainfare.models.classifiers import classify_by_naive_bayes
+from rainfare.functions.places import name_words, spelling_key
+from rainfare.models.naive_bayes import classify_by_naive_bayes
 from rainfare.operators.frequencies import count_values
 from rainfare.operators.joins import lookup_join
 from rainfare.plans.stations.coordinates import POSITION
@@ -49,13 +49,9 @@ def assign_climates(obs: DataFrame, coordinates: DataFrame, climates: DataFrame)
     readings = obs.where("station IS NOT NULL").groupBy("station").agg(*means)
     stations = checkpointed(readings.join(coordinates, "station", "full").join(climates, "station", "left"))
 
-    spellings = (
-        climates.where(_IS_CLIMATE)
-        .groupBy(spelling_key("station").alias("spelling"))
-        .agg(*named(listed_as="if(min(climate) = max(climate), min(climate), NULL)"))
-    )
-    unlisted = stations.where("climate IS NULL").withColumn("spelling", spelling_key("station"))
-    unlisted = lookup_join(unlisted, checkpointed(spellings), "spelling")
+    unanimous = named(listed_as="if(min(climate) = max(climate), min(climate), NULL)")
+    spellings = checkpointed(_with_spelling(climates.where(_IS_CLIMATE)).groupBy("spelling").agg(*unanimous))
+    unlisted = lookup_join(_with_spelling(stations.where("climate IS NULL")), spellings, "spelling")
     has_profile = f"coalesce({', '.join(map(finite, features))}) IS NOT NULL"
     return classify_by_naive_bayes(unlisted, stations, features, "climate", CLIMATES).selectExpr(
         "station",
@@ -63,3 +59,7 @@ def assign_climates(obs: DataFrame, coordinates: DataFrame, climates: DataFrame)
         f"if(listed_as IS NULL, if({has_profile}, 'profile', 'majority'), 'spelling') AS basis",
         "if(listed_as IS NULL, probability, 1D) AS confidence",
     )
+
+
+def _with_spelling(stations: DataFrame) -> DataFrame:
+    return stations.withColumn("words", name_words("station")).withColumn("spelling", spelling_key("words"))

@@ -7,7 +7,7 @@ They learn from the rides as the study cleans them, so rides with an imputed val
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.functions.hashing import TRAIN
-from rainfare.models.evaluation import regression_metrics, with_residuals_of_each
+from rainfare.models.evaluation import compare_models
 from rainfare.models.linear import elastic_net, lasso, ridge
 from rainfare.models.selection import FOLDS
 from rainfare.models.training import Training
@@ -89,5 +89,4 @@ def study_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train all seven models on the cleaned rides and give every metric of each, on train and on test."""
     examples = _examples(spark, data_dir)
-    scored = with_residuals_of_each(examples, study.train_models(examples).unscaled(), FARE)
-    return regression_metrics(scored, FARE, by=["model", "subset"])
+    return compare_models(examples, study.train_models(examples).unscaled(), FARE, by=["subset"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainfare.functions.bins import Bins
 from rainfare.functions.hashing import TRAIN, subset_of
 from rainfare.operators.cleaning import fit_replacements, keep_valid, nan_to_null, replace_invalid
+from rainfare.operators.demand import count_by_clock
 from rainfare.operators.frequencies import count_values, order_by_frequency, with_share
 from rainfare.operators.profile import describe_measures, describe_schema
 from rainfare.operators.quantiles import TAIL_PERCENTILES
@@ -35,7 +36,7 @@ FARE_BINS = Bins((0, 5, 10, 20, 50, math.inf))
 
 
 def trip_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all rides as CSV files under ``trips``, with null and NaN as empty fields, and return them as read back."""
+    """Export all rides as CSV files under ``trips`` and return them as read back. NaN comes back as null."""
     path = OutputFolder(spark, output_dir).path("trips")
     write_csv(nan_to_null(read_trips(spark, data_dir)), path)
     return read_csv(spark, path, TRIPS)
@@ -86,8 +87,7 @@ def usable_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_demand_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rides in each hour of each weekday that has any, with its share of all timed rides."""
-    timed = with_time_features(read_trips(spark, data_dir).where(RULES[TIME]))
-    return with_share(count_values(timed, "weekday", "hour"))
+    return with_share(count_by_clock(read_trips(spark, data_dir), TIME, "weekday", "hour"))
 
 
 def passenger_count_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.functions.clock import CALENDAR_PARTS, calendar_part
-from rainfare.operators.demand import daily_counts, hourly_counts, peak_hours, weekday_distribution
+from rainfare.operators.demand import count_by_clock, daily_counts, peak_hours, weekday_distribution
 from rainfare.plans.trips.rides import KEY, TIME, read_trips
 
 _PICKUP_NAMES = {part: f"pickup_{part}" for part in CALENDAR_PARTS}
 
 
+def _daily_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_counts(count_by_clock(read_trips(spark, data_dir), TIME, "date", "hour"))
+
+
 def trip_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the date, year, month, weekday and hour from every ride's local pickup time."""
     parts = [calendar_part(TIME, part).alias(name) for part, name in _PICKUP_NAMES.items()]
@@ -17,15 +21,15 @@ def trip_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 24 hours of the day by their number of rides."""
-    return peak_hours(hourly_counts(read_trips(spark, data_dir), TIME)).withColumnsRenamed(_PICKUP_NAMES)
+    return peak_hours(count_by_clock(read_trips(spark, data_dir), TIME, "hour")).withColumnsRenamed(_PICKUP_NAMES)
 
 
 def trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rides of every calendar day, including days with none, and name each day's busiest hour."""
-    return daily_counts(hourly_counts(read_trips(spark, data_dir), TIME)).withColumnsRenamed(_PICKUP_NAMES)
+    return _daily_rides(spark, data_dir).withColumnsRenamed(_PICKUP_NAMES)
 
 
 def weekday_demand_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the number of rides per day for each weekday. A day without rides counts as 0."""
-    daily = daily_counts(hourly_counts(read_trips(spark, data_dir), TIME))
+    daily = _daily_rides(spark, data_dir)
     return weekday_distribution(daily).withColumnsRenamed({**_PICKUP_NAMES, "total": "n_trips"})

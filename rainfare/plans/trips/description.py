@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.models.moments import collect_moments
-from rainfare.operators.demand import daily_counts, hourly_counts, peak_hours
+from rainfare.operators.demand import count_by_clock, daily_counts, peak_hours
 from rainfare.operators.density import binned_density_curves
 from rainfare.operators.histograms import histograms, scatter_cells, value_ranges
 from rainfare.operators.outliers import box_plots, zscore_outliers
@@ -51,7 +51,7 @@ def trip_descriptive_report(spark: SparkSession, data_dir: str, output_dir: str
     figures = ("mean", "std", "minimum", "q1", "q2", "q3", "maximum")
     summary = output.save("summary", describe_measures(rides, MEASURES).selectExpr(*counts, *figures))
     measures = by_measure(summary)
-    hourly = checkpointed(hourly_counts(rides, TIME))
+    hourly = checkpointed(count_by_clock(rides, TIME, "date", "hour"))
     output.save_all(
         box_plots=lambda: box_plots(rides, {name: measures[name] for name in RECORDED_MEASURES}),
         histograms=lambda: histograms(rides, {name: (row.minimum, row.maximum) for name, row in measures.items()}),

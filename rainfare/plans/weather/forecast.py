@@ -1,15 +1,16 @@
 """Predicting next-day rain, the task that the rest of the weather study prepares for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rainfare.functions.expressions import finite, literals
+from rainfare.functions.categories import category_order
+from rainfare.functions.expressions import array
 from rainfare.functions.hashing import TEST
-from rainfare.models.classifiers import fit_logistic
-from rainfare.operators.scaling import Scaler
 from rainfare.plans.weather.observations import (
     COMPASS_POINTS,
     KEY,
-    MEASURES,
     TARGET,
     WIND_DIRECTIONS,
     examples,
@@ -21,8 +22,29 @@ from rainfare.plans.weather.observations import (
 from rainfare.plans.weather.preparation import CLIMATE_INDICATORS, with_climate_indicators
 from rainfare.sources.folders import checkpointed
 
-# Standardized measures are clipped to this many deviations, so that one absurd reading cannot sway the fit.
-CLIP = 5
+# The lowest possible, a typical and the highest possible reading of each measure, in its own unit. A reading that is
+# missing or impossible counts as typical, so a row's features need no pass over the other rows.
+READINGS = {
+    "min_temp": (-60, 12, 60),
+    "max_temp": (-60, 23, 60),
+    "rainfall": (0, 0, 2000),
+    "evaporation": (0, 5, 150),
+    "sunshine": (0, 8, 24),
+    "wind_gust_speed": (0, 40, 400),
+    "wind_speed_9am": (0, 14, 400),
+    "wind_speed_3pm": (0, 18, 400),
+    "humidity_9am": (0, 70, 100),
+    "humidity_3pm": (0, 50, 100),
+    "pressure_9am": (850, 1017, 1100),
+    "pressure_3pm": (850, 1015, 1100),
+    "cloud_9am": (0, 4, 9),
+    "cloud_3pm": (0, 4, 9),
+    "temp_9am": (-60, 17, 60),
+    "temp_3pm": (-60, 22, 60),
+}
+
+# A light ridge penalty, and a tolerance beyond which further iterations hardly change the probabilities.
+FIT_SETTINGS = {"regParam": 1e-3, "tol": 3e-3}
 
 
 def rain_tomorrow_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,30 +53,36 @@ def rain_tomorrow_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_rain(obs: DataFrame, climates: DataFrame) -> DataFrame:
-    """Fit on the train rows and score the test rows. Each id counts once, and only if its target is Yes or No."""
-    known = examples(obs).where(f"{TARGET} IS NOT NULL").distinct()
-    inputs = checkpointed(_model_inputs(with_climate(known, climates)))
-    scaled = Scaler.fit(train_rows(inputs), MEASURES).apply(inputs)
-    # A missing input becomes 0: the train mean of a measure, and the centre of a circle or of a yes-or-no flag.
-    features = [name for name in inputs.columns if name not in (KEY, "subset", "rained")]
-    clipped = [f"least(greatest(coalesce({name}, 0D), -{CLIP}), {CLIP}) AS {name}" for name in features]
-    rows = scaled.selectExpr(KEY, "subset", "rained", *clipped)
-    probability = fit_logistic(train_rows(rows), features, "rained")
-    return rows.where(f"subset = '{TEST}'").select(KEY, "rained", probability.alias("rain_probability"))
-
-
-def _model_inputs(rows: DataFrame) -> DataFrame:
-    """Each row's own readings as numbers. Rainfall is on a log scale, and months and winds are points on a circle."""
-    turns = {"month": "month(obs_date) / 12"}
-    for name in WIND_DIRECTIONS:
-        turns[name] = f"nullif(array_position(array({literals(COMPASS_POINTS)}), {name}), 0) / {len(COMPASS_POINTS)}"
-    return with_climate_indicators(rows).selectExpr(
-        KEY,
-        "subset",
-        f"{TARGET} AS rained",
-        *(name for name in MEASURES if name != "rainfall"),
-        f"if(rainfall < 0, NULL, log1p({finite('rainfall')})) AS rainfall",
-        "rain_today - 0.5D AS rain_today",
-        *CLIMATE_INDICATORS,
-        *(f"{axis}(2 * pi() * {turn}) AS {name}_{axis}" for name, turn in turns.items() for axis in ("sin", "cos")),
-    )
+    """Fit on the train rows and score the test rows. Each id counts once, and only if its target is Yes or No.
+
+    If train lacks wet or dry days there is nothing to tell apart, and Laplace's rule of succession gives a constant.
+    """
+    known = examples(obs).withColumnRenamed(TARGET, "rained").where("rained IS NOT NULL")
+    compass = {name: category_order(name, COMPASS_POINTS) for name in WIND_DIRECTIONS}
+    numeric = with_climate_indicators(with_climate(known, climates)).withColumns(compass).drop("station", "climate")
+    # MLlib plans its input several times over, and would repeat the shuffle each time.
+    rows = checkpointed(numeric.distinct()).withColumn("features", _features())
+    train, test = train_rows(rows), rows.where(f"subset = '{TEST}'")
+
+    n_train, n_wet = train.selectExpr("count(*)", "count_if(rained = 1)").first()
+    if n_wet in (0, n_train):
+        return test.select(KEY, "rained", F.lit((n_wet + 1) / (n_train + 2)).alias("rain_probability"))
+    scored = LogisticRegression(labelCol="rained", **FIT_SETTINGS).fit(train).transform(test)
+    return scored.select(KEY, "rained", vector_to_array("probability")[1].alias("rain_probability"))
+
+
+def _features() -> Column:
+    """A row's own readings as a vector. Rainfall is on a log scale, and months and winds are points on a circle."""
+    readings = {
+        name: f"if({name} >= {low} AND {name} <= {high}, {name}, {typical})"
+        for name, (low, typical, high) in READINGS.items()
+    }
+    readings["rainfall"] = f"log1p({readings['rainfall']})"
+    cycles = {"month(obs_date)": 12, **dict.fromkeys(WIND_DIRECTIONS, len(COMPASS_POINTS))}
+    circles = [
+        f"coalesce({axis}(2 * pi() * {place} / {length}), 0D)"
+        for place, length in cycles.items()
+        for axis in ("sin", "cos")
+    ]
+    flags = ["coalesce(rain_today, 0D)", *CLIMATE_INDICATORS]
+    return array_to_vector(F.expr(array([*readings.values(), *circles, *flags])))

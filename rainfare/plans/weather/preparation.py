@@ -74,8 +74,9 @@ def weather_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rainfall_range_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every observation the number and label of its rainfall range, or nulls if its rainfall is in none."""
-    binned = read_observations(spark, data_dir).select(KEY, "rainfall", RAINFALL_BINS.bin_id("rainfall").alias("bin_id"))
-    return nan_to_null(binned).withColumn("bin_label", RAINFALL_BINS.label())
+    rainfall = nan_to_null(read_observations(spark, data_dir).select(KEY, "rainfall"))
+    binned = rainfall.withColumn("bin_id", RAINFALL_BINS.bin_id("rainfall"))
+    return binned.withColumn("bin_label", RAINFALL_BINS.label())
 
 
 def weather_impute_by_climate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,5 +68,5 @@ def rainfall_trim_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_rate_by_measure_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every measure as a predictor by showing the rate of next-day rain across its deciles."""
-    known = encode_flags(read_observations(spark, data_dir)).where(f"{TARGET} IS NOT NULL")
-    return target_rate_by_quantile(known, MEASURES, TARGET).withColumnRenamed("positive_rate", "rain_rate")
+    encoded = encode_flags(read_observations(spark, data_dir))
+    return target_rate_by_quantile(encoded, MEASURES, TARGET).withColumnRenamed("positive_rate", "rain_rate")

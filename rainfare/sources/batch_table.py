@@ -27,6 +27,19 @@ class BatchTable:
         """Store the rows of one batch and return them as read back."""
         return self.output.save(f"{self.name}/batch={batch_id}", rows)
 
+    def write_new(self, rows: DataFrame, batch_id: int, key: str) -> DataFrame:
+        """Store one copy of each row whose key no earlier batch holds.
+
+        The range of the batch's keys is pushed down to the stored files, so where keys rise over time most of them
+        are skipped by their statistics.
+        """
+        fresh = rows.distinct()
+        if batch_id > 0:
+            low, high = rows.agg(F.min(key), F.max(key)).first()
+            stored = self._history().where((F.col("batch") < batch_id) & F.col(key).between(low, high))
+            fresh = fresh.join(stored.select(key), key, "left_anti")
+        return self.write(fresh, batch_id)
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the batch after the last one. They may be derived from this table."""
         last = self._history().agg(F.max("batch")).first()[0]

@@ -28,20 +28,23 @@ def present(field: str) -> str:
     return f"if({field} IN ({literals(MISSING_TOKENS)}), NULL, {field})"
 
 
+def _has_form(field: str, type_name: str) -> str:
+    return f"{field} RLIKE " + literal(rf"\A{FORMS[type_name]}\z")
+
+
 def typed(field: str, type_name: str) -> str:
     """The field as a value of the type, or null if it is missing or does not fit."""
     if type_name == "string":
         return present(field)
-    form = literal(rf"\A{FORMS[type_name]}\z")
-    return f"if({field} RLIKE {form}, try_cast({field} AS {type_name}), NULL)"
+    return f"if({_has_form(field, type_name)}, try_cast({field} AS {type_name}), NULL)"
 
 
 def narrowest_type(field: str) -> str:
     """The place in ``INFERRED_TYPES`` of the first type that fits the field, or null if it is missing."""
     return f"""CASE WHEN {present(field)} IS NULL THEN NULL
-                    WHEN {typed(field, "bigint")} IS NOT NULL THEN 0
-                    WHEN {typed(field, "double")} IS NOT NULL THEN 1
-                    ELSE 2 END"""
+                    WHEN NOT {_has_form(field, "double")} THEN 2
+                    WHEN contains({field}, '.') OR try_cast({field} AS bigint) IS NULL THEN 1
+                    ELSE 0 END"""
 
 
 def widest_type(narrowest: str) -> str:

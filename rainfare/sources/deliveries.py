@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rainfare.functions.expressions import literal, literals, named, quoted
+from rainfare.session import session_settings
 from rainfare.sources.csv_fields import narrowest_type, present, typed, widest_type
 from rainfare.sources.folders import OutputFolder
 
@@ -26,6 +27,10 @@ _FIELDS = f"""
              field -> if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field))
     END"""
 
+# Fused into one method, the checks on a wide record outgrow what the JVM will compile and run at half the speed.
+# With this limit Spark falls back to many small methods.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def _is_header(columns: Sequence[str]) -> str:
     return f"fields = array({literals(columns)})"
@@ -93,8 +98,12 @@ def load_delivery(input_dir: str, output: OutputFolder, schema: StructType, requ
     The typed table goes to ``delivery/outcome=loaded`` and the quarantine to ``delivery/outcome=bad``. A rerun
     replaces both.
     """
-    lines = output.spark.read.schema("raw_line string").text(input_dir)
-    return Delivery(output.save("delivery", check_lines(lines, schema, required), split_by=["outcome"]))
+    # A carriage return belongs to the line ending only just before the line feed; elsewhere it is text.
+    lines = output.spark.read.text(input_dir, lineSep="\n").selectExpr(
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line"
+    )
+    with session_settings(output.spark, _COMPILABLE_METHODS):
+        return Delivery(output.save("delivery", check_lines(lines, schema, required), split_by=["outcome"]))
 
 
 def infer_column_types(lines: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -1,9 +1,5 @@
 """Weather results that follow the observations as they arrive."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,35 +27,20 @@ def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "weather_obs")
 
 
-def _first_of_each(stream: DataFrame, key: str) -> DataFrame:
-    """Pass on the first row of every key, however much later its copies come.
+def stream_weather_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append each labelled observation once to the table ``prepared``, with its flags encoded and its climate.
 
-    Unlike an aggregation, ``dropDuplicates`` on a stream shuffles every row. Dropping the copies that lie close
-    together first keeps a flood of one row from piling up in a single task.
+    A copy may come at any later time, so the stream's own ``dropDuplicates`` would have to keep every id as state for
+    ever. Each batch is checked against the ids in the table instead, reading only those within the batch's range.
     """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
-
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
-
-
-def stream_weather_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each labelled observation once to the table ``prepared``, with its flags encoded and its climate."""
     output = OutputFolder(spark, output_dir)
-    fresh = _first_of_each(nan_to_null(encode_flags(labelled(_arriving(spark, data_dir)))), KEY)
-    table = BatchTable(output, "prepared", StructType([*fresh.schema, STATION_CLIMATES["climate"]]))
+    encoded = nan_to_null(encode_flags(labelled(_arriving(spark, data_dir))))
+    table = BatchTable(output, "prepared", StructType([*encoded.schema, STATION_CLIMATES["climate"]]))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # The join may read the batch twice, which must not run the stateful step twice.
-        batch.persist()
-        try:
-            table.write(with_climate(batch, read_climates(batch.sparkSession, data_dir)), batch_id)
-        finally:
-            batch.unpersist()
-
-    catch_up(fresh, output, append, large_state=True)
+        table.write_new(with_climate(batch, read_climates(batch.sparkSession, data_dir)), batch_id, KEY)
+
+    catch_up(encoded, output, append)
     return table.rows().select(KEY, "obs_date", "station", "rainfall", *FLAGS, "climate")
 
 

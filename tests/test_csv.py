@@ -3,6 +3,7 @@
 import csv
 from collections import Counter
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -26,7 +27,7 @@ GOOD_LINES = {
     '4,,"",NaN': (4, None, None, None),
     '-9223372036854775808,"null", NA,null': (-(2**63), None, " NA", None),
     '6,,"' + 'x"",' * 20_000 + '",0': (6, None, 'x",' * 20_000, 0.0),
-    '7,,"""",1': (7, None, '"', 1.0),
+    '7,,"""\r",1': (7, None, '"\r', 1.0),
     "8,,\\\0#é ,1": (8, None, "\\\0#é ", 1.0),
 }
 BAD_LINES = {
@@ -80,10 +81,8 @@ def test_quoting_is_undone_as_the_standard_library_does_it(spark, records):
 def test_one_field_decides_the_type_of_a_column(spark):
     lines = ["a,b,c,d,e,f", "1,1,1,1,NA,1", " -2 ,NA,2.5,two,,99999999999999999999", "too,short"]
     types = infer_column_types(small_table(spark, zip(lines), "raw_line string"), list("abcdef"))
-    assert_same_rows(
-        types,
-        zip("abcdef", ["bigint", "double", "double", "string", "double", "double"], [2, 1, 2, 2, 0, 2], [0, 1, 0, 0, 2, 0]),
-    )
+    expected = [("bigint", 2, 0), ("double", 1, 1), ("double", 2, 0), ("string", 2, 0), ("double", 0, 2)]
+    assert sorted(rows_of(types)) == [(name, *row) for name, row in zip("abcdef", [*expected, ("double", 2, 0)])]
 
 
 def test_reading_infers_numbers_through_mixed_missing_tokens(spark, tmp_path):
@@ -93,7 +92,14 @@ def test_reading_infers_numbers_through_mixed_missing_tokens(spark, tmp_path):
     assert_same_rows(table, [(1, None, "a, b"), (2, None, None), (3, 0.5, "7")])
 
 
-@given(extra=st.lists(st.tuples(st.text() | st.text(' ,"\\\r\n#\0\ufeff'), st.floats(), st.dates(), st.datetimes())))
+def test_every_short_text_of_special_characters_reads_back(spark, tmp_path):
+    texts = ["".join(letters) for length in (1, 2, 3, 4) for letters in product(' ,"\\\r\n#\0\ufeffa', repeat=length)]
+    table = small_table(spark, zip(texts, texts), "first string, last string")
+    write_csv(table, str(tmp_path / "table"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "table"), table.schema), table)
+
+
+@given(extra=st.lists(st.tuples(st.text(), st.floats(), st.dates(), st.datetimes()), min_size=40))
 def test_written_files_read_back_without_loss(spark, tmp_path_factory, extra):
     texts = [*AWKWARD_NAMES, "\r", "a\r", "\r\n", '"', '""', "\\", '\\"', "\t", "\0", "null", None]
     edges = [(text, number, date(1582, 10, 10), None) for text in texts for number in (NAN, -INF, 5e-324, 0.1 + 0.2)]

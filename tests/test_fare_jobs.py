@@ -66,8 +66,11 @@ def test_the_study_ranks_seven_sound_models_and_saves_them(spark, awkward_dir, t
     assert pd.read_parquet(tmp_path / "cleaning_report").n_kept.tolist() == [n_kept]
     assert set(pd.read_parquet(tmp_path / "loss_curves").model) == {"batch_gd", "sgd", "minibatch_gd"}
     assert set(pd.read_parquet(tmp_path / "settings").model) == {row.model for row in ranking} - {"ols"}
-    residual_counts = pd.read_parquet(tmp_path / "residuals").model.value_counts().to_dict()
-    assert residual_counts == dict.fromkeys(["ridge", "lasso", "elastic_net"], n_kept)
+    saved = pd.read_parquet(tmp_path / "residuals")
+    assert len(saved) == n_kept
+    for row in ranking:
+        if row.model in ("ridge", "lasso", "elastic_net"):
+            assert saved[f"{row.model}_residual"][saved.subset == "test"].abs().mean() == pytest.approx(row.test_mae)
 
     metrics = {row.model: row for row in study_model_metrics(spark, awkward_dir).where("subset = 'test'").collect()}
     assert [metrics[row.model].rmse for row in ranking] == pytest.approx([row.test_rmse for row in ranking])

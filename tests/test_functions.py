@@ -94,13 +94,15 @@ def test_only_the_first_inner_capital_gets_a_space(evaluate):
     assert spaced[""] == ""
 
 
-def test_place_keys(evaluate):
-    assert evaluate(places.spelling_key("x"), ["ÎleTarvo's Øy", " ILE TARVOS OY", "--"], "string") == [
-        "iletarvosoy",
-        "iletarvosoy",
-        None,
-    ]
-    assert evaluate(places.abbreviated_key("x"), ["MountTarvoCreek", "Mountain"], "string") == ["mttarvock", "mountain"]
-    assert evaluate(places.expanded_key("x"), ["Mt. Tarvo Ck"], "string") == ["mounttarvocreek"]
+def test_names_are_cut_into_plain_words(evaluate):
+    names = ["ÎleTarvo's Øy", " ILE-TARVOS OY", "HQTarvo", "--"]
+    assert evaluate(places.name_words("x"), names, "string") == [*[["ile", "tarvos", "oy"]] * 2, ["hq", "tarvo"], []]
     sites = ["TarvoMET", "Tarvo Airport AWS", "Tarvo, old site", 'Tarvo "top" gauge']
-    assert evaluate(places.locality_key("x"), [*sites, "Airport"], "string") == [*["tarvo"] * 4, "ap"]
+    assert evaluate(places.locality_words("x"), [*sites, "Airport"], "string") == [*[["tarvo"]] * 4, ["airport"]]
+
+
+def test_place_keys(evaluate):
+    words = [["mount", "tarvo", "ck"], ["mountain"], []]
+    assert evaluate(places.spelling_key("x"), words, "array<string>") == ["mounttarvock", "mountain", None]
+    assert evaluate(places.abbreviated_key("x"), words, "array<string>") == ["mttarvock", "mountain", None]
+    assert evaluate(places.expanded_key("x"), words, "array<string>") == ["mounttarvocreek", "mountain", None]

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 
 from rainfare.functions.hashing import bucket_of, subset_of
 from rainfare.models import descent, linear
-from rainfare.models.classifiers import classify_by_naive_bayes
+from rainfare.models.naive_bayes import classify_by_naive_bayes
 from rainfare.models.selection import Trial, best_trial, cross_validate
 from rainfare.models.training import Design, LinearModel, Training
 from rainfare.sources.tables import small_table
@@ -49,7 +49,8 @@ def test_least_squares_equals_numpy(rows, training):
     x, y = _train_matrix(rows)
     coefficients = linear.least_squares(training.train)
     assert coefficients == pytest.approx(np.linalg.lstsq(x, y)[0])
-    assert linear.mean_squared_error(training.train, coefficients) == pytest.approx(np.mean((x @ coefficients - y) ** 2))
+    error = np.mean((x @ coefficients - y) ** 2)
+    assert linear.mean_squared_error(training.train, coefficients) == pytest.approx(error)
 
 
 def test_collinear_features_share_their_weight_and_constants_have_none(spark, rows):
@@ -127,7 +128,8 @@ def test_naive_bayes_skips_missing_features_and_outvotes_a_wild_one(spark):
     members = [("low", 0.0)] * 6 + [("high", 10.0)] * 3
     train = [(name, *(centre + (i + j) % 3 for j in range(3))) for i, (name, centre) in enumerate(members)]
     unknown = [(None, 11.0, None, NAN), (None, 11.0, 11.0, -1e6), (None, None, None, None)]
-    train, unknown = (small_table(spark, part, "kind string, x double, y double, z double") for part in (train, unknown))
+    schema = "kind string, x double, y double, z double"
+    train, unknown = small_table(spark, train, schema), small_table(spark, unknown, schema)
     guesses = classify_by_naive_bayes(unknown, train, ["x", "y", "z"], "kind", ["low", "high", "unseen"]).collect()
     assert [row.predicted for row in guesses] == ["high", "high", "low"]
     assert guesses[2].probability == pytest.approx(6 / 9)

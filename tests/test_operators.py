@@ -13,6 +13,7 @@ from rainfare.operators.ranking import number_rows
 from rainfare.operators.scaling import Scaler
 from rainfare.operators.splitting import split_exactly
 from rainfare.plans.weather.preparation import weather_split_exact
+from rainfare.plans.weather.sql import EXAMPLES
 from rainfare.session import session_settings
 from rainfare.sources.tables import small_table
 from tests.comparison import assert_same_rows, physical_plan, rows_of, run_sql
@@ -82,7 +83,7 @@ def test_an_exact_split_gives_test_the_odd_row(spark, n, fraction, n_test):
 
 
 def test_the_exact_weather_split_is_even_across_stations(spark, medium_dir):
-    labelled = run_sql("SELECT obs_id, station FROM weather_obs WHERE rain_tomorrow IS NOT NULL", medium_dir).to_pandas()
+    labelled = run_sql(f"SELECT obs_id, station FROM {EXAMPLES}", medium_dir).to_pandas()
     split = weather_split_exact(spark, medium_dir).toArrow().to_pandas()
     assert sorted(split.obs_id) == sorted(labelled.obs_id)
     assert (split.subset == "test").sum() == math.ceil(len(labelled) / 5)

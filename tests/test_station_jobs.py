@@ -54,7 +54,8 @@ def test_map_points_get_their_counts_by_name(spark, tmp_path):
 def test_a_second_refresh_changes_nothing(spark, awkward_dir, tmp_path):
     station_coords_refresh(spark, awkward_dir, str(tmp_path))
     stored = len(pd.read_parquet(tmp_path / "station_coords"))
-    assert_matches_sql(station_coords_refresh(spark, awkward_dir, str(tmp_path)), sql.STATION_COORDS_REFRESH, awkward_dir)
+    again = station_coords_refresh(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(again, sql.STATION_COORDS_REFRESH, awkward_dir)
     assert len(pd.read_parquet(tmp_path / "station_coords")) == stored
 
 
@@ -116,13 +117,13 @@ def test_climates_of_held_out_stations_are_recovered(spark, medium_dir):
 
 
 def test_every_unlisted_station_gets_a_climate_and_a_basis(spark, tmp_path):
-    listed = {"A1": ("Arid", -25), "A2": ("Arid", -26), "A3": ("Arid", -27), "T1": ("Tropical", -12), "T2": ("Tropical", -13)}
-    latitudes = {name: lat for name, (_, lat) in listed.items()} | {"North": -11}
+    listed = {"A1": "Arid", "A2": "Arid", "A3": "Arid", "T1": "Tropical", "T2": "Tropical"}
+    latitudes = {"A1": -25, "A2": -26, "A3": -27, "T1": -12, "T2": -13, "North": -11}
     data_dir = write_tables(
         tmp_path,
         weather_obs=_observations("t1 ", "Unknown", "A1", None),
         station_coords=[{"station": name, "lat": lat} for name, lat in latitudes.items()],
-        station_climates=[{"station": name, "climate": climate} for name, (climate, _) in listed.items()],
+        station_climates=[{"station": name, "climate": climate} for name, climate in listed.items()],
     )
     assert_same_rows(
         station_climate_assignment(spark, data_dir).drop("confidence"),
