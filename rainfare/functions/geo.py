@@ -1,5 +1,6 @@
 """Points, boxes and distances in degrees of latitude and longitude."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -55,3 +56,19 @@ def manhattan_km(start: Point, end: Point) -> Column:
     lat1, lon1, lat2, lon2 = map(quoted, (*start, *end))
     degrees = f"abs({lat2} - {lat1}) + abs({lon2} - {lon1}) * cos(radians(({lat1} + {lat2}) / 2))"
     return F.expr(f"{double(KM_PER_DEGREE)} * ({degrees})")
+
+
+def great_circle_km(start: Point, end: Point) -> Column:
+    """Kilometres as the crow flies, by the haversine formula."""
+    lat1, lon1, lat2, lon2 = (f"radians({quoted(axis)})" for axis in (*start, *end))
+    haversine = f"pow(sin(({lat2} - {lat1}) / 2), 2) + cos({lat1}) * cos({lat2}) * pow(sin(({lon2} - {lon1}) / 2), 2)"
+    return F.expr(f"{double(KM_PER_DEGREE)} * degrees(2 * asin(sqrt({haversine})))")
+
+
+def street_grid_km(start: Point, end: Point, bearing: float) -> Column:
+    """The Manhattan distance along streets that are turned ``bearing`` degrees clockwise from north."""
+    lat1, lon1, lat2, lon2 = map(quoted, (*start, *end))
+    north, east = f"({lat2} - {lat1})", f"({lon2} - {lon1}) * cos(radians(({lat1} + {lat2}) / 2))"
+    sine, cosine = double(math.sin(math.radians(bearing))), double(math.cos(math.radians(bearing)))
+    degrees = f"abs({north} * {cosine} + {east} * {sine}) + abs({east} * {cosine} - {north} * {sine})"
+    return F.expr(f"{double(KM_PER_DEGREE)} * ({degrees})")

@@ -6,9 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rainfare.plans.audit import counts
-from rainfare.plans.fares import descents, diagnostics, fitting, penalties
+from rainfare.plans.fares import descents, diagnostics, fitting, penalties, rates
 from rainfare.plans.fares import study as fare_study
-from rainfare.plans.stations import coordinates, lookups, statistics
+from rainfare.plans.stations import continuity, coordinates, lookups, statistics
 from rainfare.plans.steps import fares as fare_steps
 from rainfare.plans.steps import stations as station_steps
 from rainfare.plans.steps import trips as trip_steps
@@ -23,9 +23,9 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(weather_study, files, profiling, preparation, climates, rain, forecast),
-    *(coordinates, lookups, statistics),
+    *(coordinates, lookups, statistics, continuity),
     *(cleaning, description, demand, geography),
-    *(fare_study, fitting, descents, penalties, diagnostics),
+    *(fare_study, fitting, descents, penalties, diagnostics, rates),
     counts,
     *(weather_streams, trip_streams),
     *(weather_steps, station_steps, trip_steps, fare_steps),

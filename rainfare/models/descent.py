@@ -28,8 +28,7 @@ RUNS_PER_SHARD = 256
 
 def _gradient_terms(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
     """``curvature`` and ``pull``, such that the gradient of the MSE, not halved, is ``curvature @ w - pull``."""
-    mean = np.append(1.0, moments.mean)
-    products = 2 * (np.pad(moments.covariance, (1, 0)) + np.outer(mean, mean))
+    products = 2 * moments.mean_products
     return products[:-1, :-1], products[:-1, -1]
 
 

@@ -1,12 +1,17 @@
-"""Scoring linear models over rows."""
+"""Scoring models over rows."""
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.expressions import array, literal, named, quoted, struct
-from rainfare.models.training import LinearModel
+from rainfare.functions.hashing import TRAIN, subset_of
+from rainfare.models.linear import COLLINEAR_BELOW
+from rainfare.models.moments import collect_moments
+from rainfare.models.training import LinearModel, Training
+from rainfare.operators.reshape import fill_grid
 
 
 def with_residuals(df: DataFrame, model: LinearModel, label: str) -> DataFrame:
@@ -36,6 +41,45 @@ def compare_models(df: DataFrame, models: Mapping[str, LinearModel], label: str,
     return scores.selectExpr(*map(quoted, by), "inline(scores)")
 
 
+def standard_errors(examples: DataFrame, training: Training, coefficients: np.ndarray) -> np.ndarray:
+    """The standard errors of standardized least-squares coefficients, from one more scan of the train rows.
+
+    This is White's estimator, which holds even if the errors are larger on some rows than on others.
+    """
+    design = training.design
+    train = examples.where(subset_of(design.key) == TRAIN)
+    scaled = training.scaler.apply(with_residuals(train, training.model(coefficients), design.label))
+    scores = scaled.selectExpr("residual", *(f"{name} * residual AS {name}" for name in map(quoted, design.features)))
+    spread = collect_moments(scores, scores.columns, origin={}).covariance
+    inverse = np.linalg.pinv(training.train.mean_products[:-1, :-1], COLLINEAR_BELOW)
+    return np.sqrt(np.abs(np.diag(inverse @ spread @ inverse)) / training.train.n)
+
+
+def threshold_table(scored: DataFrame, label: str, probability: str, steps: int = 20) -> DataFrame:
+    """What happens if rows are called positive from each of ``steps`` evenly spaced probabilities upwards.
+
+    These are the points of the ROC and precision-recall curves, from counts in bands and without sorting any rows.
+    """
+    band = f"least(int(floor({quoted(probability)} * {steps})), {steps - 1})"
+    outcomes = named(positives=f"count_if({quoted(label)} = 1)", negatives=f"count_if({quoted(label)} = 0)")
+    counts = scored.groupBy(*named(band=band)).agg(*outcomes)
+    from_here = "OVER (ORDER BY band DESC)"
+    confusion = fill_grid(counts, {"band": range(steps)}, zeros=["positives", "negatives"]).selectExpr(
+        f"band / {steps} AS threshold",
+        f"sum(positives) {from_here} AS true_positives",
+        f"sum(negatives) {from_here} AS false_positives",
+        f"sum(positives) OVER () - sum(positives) {from_here} AS false_negatives",
+        f"sum(negatives) OVER () - sum(negatives) {from_here} AS true_negatives",
+    )
+    return confusion.selectExpr(
+        "*",
+        "try_divide(true_positives, true_positives + false_positives) AS precision",
+        "try_divide(true_positives, true_positives + false_negatives) AS recall",
+        "try_divide(false_positives, false_positives + true_negatives) AS false_positive_rate",
+        "try_divide(2 * true_positives, 2 * true_positives + false_positives + false_negatives) AS f1",
+    )
+
+
 def _metrics(residual: str, label: str) -> dict[str, str]:
     error, actual = quoted(residual), quoted(label)
     mse = f"(sum({error} * {error}) / count(*))"

@@ -92,6 +92,12 @@ class Moments:
         """Pearson's coefficients, with 0 in the rows and columns of constants."""
         return np.clip(self.covariance / np.outer(self.scale, self.scale), -1.0, 1.0)
 
+    @property
+    def mean_products(self) -> np.ndarray:
+        """The mean product of every two columns, with a column of ones put first."""
+        mean = np.append(1.0, self.mean)
+        return np.pad(self.covariance, (1, 0)) + np.outer(mean, mean)
+
     def rescaled(self, centre: np.ndarray, scale: np.ndarray) -> "Moments":
         """The moments of ``(column - centre) / scale``."""
         mean, low, high = ((values - centre) / scale for values in (self.mean, self.low, self.high))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from rainfare.functions.expressions import double, finite, is_finite, named, quoted
-from rainfare.operators.lines import fit_lines
+from rainfare.operators.correlations import fit_lines
 from rainfare.operators.reshape import fill_rows, name_measures, per_measure, stack_measures
 from rainfare.sources.tables import small_table
 

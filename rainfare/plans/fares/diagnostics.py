@@ -1,37 +1,23 @@
 """How good the least-squares fare model is, where it errs, and what it rests on."""
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rainfare.functions.clock import month_start
-from rainfare.functions.expressions import is_finite, literals, named
-from rainfare.functions.geo import is_located
+from rainfare.functions.expressions import double, named
 from rainfare.functions.hashing import SUBSETS, TEST
-from rainfare.models.evaluation import regression_metrics, with_residuals
+from rainfare.models.evaluation import regression_metrics, standard_errors, with_residuals
 from rainfare.models.linear import explained_by_others, least_squares, root_mean_squared_error
-from rainfare.models.moments import collect_moments
-from rainfare.operators.cleaning import count_broken
-from rainfare.operators.lines import fit_lines
+from rainfare.models.moments import Moments, collect_moments
+from rainfare.models.training import Training
 from rainfare.operators.reshape import fill_grid
 from rainfare.plans.fares.examples import FARE_DESIGN, fit_fare_model, read_examples, read_training
-from rainfare.plans.trips.rides import (
-    DROPOFF,
-    FARE,
-    KEY,
-    PICKUP,
-    RULES,
-    TIME,
-    TIME_FEATURES,
-    in_city,
-    read_trips,
-    usable,
-    with_distance,
-)
+from rainfare.plans.trips.rides import FARE, KEY, TIME_FEATURES
 from rainfare.sources.tables import small_table
 
 BAND_DOLLARS = 5
 SEGMENTS = (*TIME_FEATURES, "passengers")
-CLEANING_STAGES = ("raw", "in_city", "valid")
+CURVE_PARTS = (1, 2, 4, 8, 16, 32)
 
 # Above this R² a feature is as good as a sum of the others, and its inflation factor is only rounding noise.
 COLLINEAR_R2 = 0.999999
@@ -112,25 +98,27 @@ def fare_feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "feature string, n bigint, r2 double, vif double")
 
 
-def fare_cleaning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each cleaning stage changes the fitted line of fare on distance.
+def fare_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the fare model on 1/32 of the train rides, then twice as many and so on, to see if more rides would help.
 
-    ``raw`` has every ride with a finite fare and ends, ``in_city`` those within the city, and ``valid`` the usable
-    ones. A ride is counted in each stage that it reaches, so one scan fits all three lines.
+    Errors that stay apart point to overfitting; errors that meet early mean that only better features can help.
     """
-    raw = read_trips(spark, data_dir).where(is_finite(FARE)).where(is_located(PICKUP) & is_located(DROPOFF))
-    reached = F.when(~in_city(), 1).when(count_broken(RULES) > 0, 2).otherwise(3)
-    staged = (
-        with_distance(raw)
-        .withColumn("reached", reached)
-        .selectExpr("distance", FARE, f"explode(slice(array({literals(CLEANING_STAGES)}), 1, reached)) AS stage")
-    )
-    lines = fit_lines(staged, "distance", FARE, by=["stage"])
-    return fill_grid(lines, {"stage": CLEANING_STAGES}, zeros=["n"]).drop("correlation")
+    rows = []
+    if training := read_training(spark, data_dir, folds=CURVE_PARTS[-1]):
+        for parts in sorted({min(parts, len(training.folds)) for parts in CURVE_PARTS}):
+            used = Moments.pooled(training.folds[:parts])
+            errors = (root_mean_squared_error(rides, least_squares(used)) for rides in (used, training.test))
+            rows.append((used.n, *errors))
+    return small_table(spark, rows, "n_train bigint, train_rmse double, test_rmse double")
 
 
-def fare_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a base fare and a price per kilometre for every month of usable rides, to see how the relation drifts."""
-    rides = with_distance(usable(read_trips(spark, data_dir))).withColumn("month_start", month_start(TIME))
-    lines = fit_lines(rides, "distance", FARE, by=["month_start"])
-    return lines.selectExpr("month_start", "n", "intercept AS base_fare", "slope AS fare_per_km", "r2")
+def fare_weight_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each standardized weight of the fare model a 95% interval, to tell real effects from noise."""
+    rows = []
+    examples = read_examples(spark, data_dir)
+    if training := Training.gather(examples, FARE_DESIGN):
+        coefficients = least_squares(training.train)
+        rows = zip(FARE_DESIGN.terms, coefficients, standard_errors(examples, training, coefficients))
+    margin = f"{double(NormalDist().inv_cdf(0.975))} * standard_error"
+    weights = small_table(spark, rows, "term string, weight double, standard_error double")
+    return weights.selectExpr("*", f"weight - {margin} AS low", f"weight + {margin} AS high")

@@ -231,10 +231,11 @@ _VARIES = "min(distance) < max(distance)"
 _SLOPE = f"CASE WHEN {_VARIES} THEN regr_slope(fare_amount, distance) END"
 _INTERCEPT = f"CASE WHEN {_VARIES} THEN regr_intercept(fare_amount, distance) END"
 _R2 = f"CASE WHEN {_VARIES} AND min(fare_amount) < max(fare_amount) THEN regr_r2(fare_amount, distance) END"
+_LINE = f"""count(*) AS n, {_SLOPE} AS slope, {_INTERCEPT} AS intercept, {_R2} AS r2,
+            CASE WHEN {_VARIES} THEN sqrt(var_pop(fare_amount) * greatest(1 - r2, 0)) END AS rmse"""
 
 FARE_CLEANING_EFFECT = " UNION ALL ".join(
-    f"""SELECT '{stage}' AS stage, count(*) AS n, {_SLOPE} AS slope, {_INTERCEPT} AS intercept, {_R2} AS r2,
-               CASE WHEN {_VARIES} THEN sqrt(var_pop(fare_amount) * greatest(1 - r2, 0)) END AS rmse
+    f"""SELECT '{stage}' AS stage, {_LINE}
         FROM {RIDES} WHERE {" AND ".join(f"isfinite({name})" for name in ["fare_amount", *COORDINATES])} AND {kept}"""
     for stage, kept in [("raw", "true"), ("in_city", "in_city"), ("valid", "in_city AND n_bad = 0")]
 )
@@ -243,3 +244,21 @@ FARE_RATE_BY_MONTH = f"""
     SELECT date_trunc('month', pickup_datetime)::DATE AS month_start, count(*) AS n,
            {_INTERCEPT} AS base_fare, {_SLOPE} AS fare_per_km, {_R2} AS r2
     FROM {USABLE} GROUP BY month_start"""
+
+_EAST = "(dropoff_longitude - pickup_longitude) * cos(radians((pickup_latitude + dropoff_latitude) / 2))"
+_NORTH = "(dropoff_latitude - pickup_latitude)"
+_TURN = f"atan2({_EAST}, {_NORTH}) - radians(29)"
+_UNIT_VECTORS = ", ".join(
+    f"""[cos(radians({end}_latitude)) * cos(radians({end}_longitude)),
+         cos(radians({end}_latitude)) * sin(radians({end}_longitude)), sin(radians({end}_latitude))]"""
+    for end in ("pickup", "dropoff")
+)
+
+FARE_DISTANCE_COMPARISON = " UNION ALL ".join(
+    f"""SELECT '{metric}' AS metric, {_LINE} FROM (SELECT fare_amount, {km} AS distance FROM {USABLE})"""
+    for metric, km in {
+        "manhattan": "distance",
+        "street_grid": f"111.195 * sqrt(pow({_EAST}, 2) + pow({_NORTH}, 2)) * (abs(sin({_TURN})) + abs(cos({_TURN})))",
+        "great_circle": f"111.195 * degrees(2 * asin(list_distance({_UNIT_VECTORS}) / 2))",
+    }.items()
+)

@@ -63,3 +63,26 @@ STATION_RAINFALL_PERCENTILES = f"""
                {sql.figures({"p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99})}
         FROM {sql.stacked("weather_obs", ["rainfall"])} WHERE station IS NOT NULL GROUP BY station
     )"""
+
+STATION_REPORTING_GAPS = """
+    WITH days AS (SELECT DISTINCT station, obs_date FROM weather_obs WHERE station IS NOT NULL AND obs_date IS NOT NULL)
+    SELECT day.station, min(day.obs_date) AS first_date, max(day.obs_date) AS last_date, count(*) AS n_days,
+           last_date - first_date + 1 - n_days AS n_missed_days,
+           coalesce(max(day.obs_date - earlier.obs_date - 1), 0)::INTEGER AS longest_gap
+    FROM days day ASOF LEFT JOIN days earlier ON day.station = earlier.station AND day.obs_date > earlier.obs_date
+    GROUP BY day.station"""
+
+STATION_FLAG_CONFLICTS = """
+    WITH agreed AS (
+        SELECT station, obs_date - 1 AS obs_date, min(rain_today) AS next_day FROM weather_obs
+        WHERE rain_today IN ('Yes', 'No') GROUP BY 1, 2 HAVING count(DISTINCT rain_today) = 1
+    ), checked AS (
+        SELECT station,
+               if(rain_today IN ('Yes', 'No') AND isfinite(rainfall),
+                  (rain_today = 'Yes') <> (rainfall > 1), NULL) AS today,
+               if(rain_tomorrow IN ('Yes', 'No'), rain_tomorrow <> next_day, NULL) AS tomorrow
+        FROM weather_obs LEFT JOIN agreed USING (station, obs_date) WHERE station IS NOT NULL
+    )
+    SELECT station, count(today) AS n_today_checked, count(*) FILTER (today) AS n_today_conflicts,
+           count(tomorrow) AS n_tomorrow_checked, count(*) FILTER (tomorrow) AS n_tomorrow_conflicts
+    FROM checked GROUP BY station"""

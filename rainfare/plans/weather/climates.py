@@ -79,3 +79,18 @@ def climate_rain_rate_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rates = target_rates(counts, RAINFALL_BINS, {"subset": SUBSETS, "climate": CLIMATES})
     return rates.selectExpr("subset", "climate", "bin_id", "n", "bin_share", "positive_rate AS rain_rate")
+
+
+def climate_rain_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the wet and dry seasons of each climate: the rate of next-day rain by calendar month, on the train rows."""
+    # Counting first leaves at most twelve rows per station, so the join is small and has no skew.
+    counts = (
+        read_train(spark, data_dir)
+        .dropna(subset=["obs_date", TARGET])
+        .groupBy("station", *named(month="month(obs_date)"))
+        .agg(*named(n="count(*)", n_rain=f"sum({TARGET})"))
+        .join(read_climates(spark, data_dir), "station")
+        .groupBy("climate", "month")
+        .agg(*named(n="sum(n)", rain_rate="sum(n_rain) / sum(n)"))
+    )
+    return fill_grid(counts, {"climate": CLIMATES, "month": range(1, 13)}, zeros=["n"])

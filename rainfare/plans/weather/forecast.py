@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rainfare.functions.categories import category_order
 from rainfare.functions.expressions import array
 from rainfare.functions.hashing import TEST
+from rainfare.models.evaluation import threshold_table
 from rainfare.plans.weather.observations import (
     COMPASS_POINTS,
     KEY,
@@ -52,6 +53,11 @@ def rain_tomorrow_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_rain(read_observations(spark, data_dir), read_climates(spark, data_dir))
 
 
+def rain_forecast_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the hits and false alarms on the test rows for each probability at which a rain warning could be given."""
+    return threshold_table(rain_tomorrow_classifier(spark, data_dir), "rained", "rain_probability")
+
+
 def forecast_rain(obs: DataFrame, climates: DataFrame) -> DataFrame:
     """Fit on the train rows and score the test rows. Each id counts once, and only if its target is Yes or No.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.functions.expressions import double, is_finite
+from rainfare.operators.correlations import pairwise_correlations
 from rainfare.operators.frequencies import (
     conditional_shares,
     count_target_by_bin,
@@ -70,3 +71,8 @@ def rain_rate_by_measure_decile(spark: SparkSession, data_dir: str) -> DataFrame
     """Screen every measure as a predictor by showing the rate of next-day rain across its deciles."""
     encoded = encode_flags(read_observations(spark, data_dir))
     return target_rate_by_quantile(encoded, MEASURES, TARGET).withColumnRenamed("positive_rate", "rain_rate")
+
+
+def weather_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the measures and both rain flags on the train rows, to find predictors and those that repeat others."""
+    return pairwise_correlations(read_train(spark, data_dir), sorted([*MEASURES, *FLAGS]))

@@ -1,6 +1,7 @@
 """The results of the weather jobs, stated in DuckDB SQL."""
 
 import math
+from itertools import combinations
 
 from rainfare.plans import sql
 
@@ -149,6 +150,19 @@ CLIMATE_RAIN_RATE_BY_BIN = " UNION ALL ".join(
     for climate in ("Arid", "Temperate", "Tropical")
 )
 
+CLIMATE_RAIN_BY_MONTH = f"""
+    SELECT climate, month, count(rain_tomorrow) AS n, avg(rain_tomorrow) AS rain_rate
+    FROM (SELECT climate, unnest(range(1, 13))::INTEGER AS month FROM {CLIMATES})
+    LEFT JOIN (SELECT *, month(obs_date) AS month FROM {_TRAIN_IN_CLIMATES}) USING (climate, month)
+    GROUP BY climate, month"""
+
+WEATHER_CORRELATION_MATRIX = f"WITH train AS MATERIALIZED {TRAIN} " + " UNION ALL ".join(
+    f"""SELECT '{a}' AS variable_a, '{b}' AS variable_b, count(*) AS n,
+               CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS correlation
+        FROM train WHERE isfinite({a}) AND isfinite({b})"""
+    for a, b in combinations(sorted([*MEASURES, "rain_today", "rain_tomorrow"]), 2)
+)
+
 RAIN_RATE_BY_RAINFALL_BIN = rain_rates(TRAIN)
 
 RAIN_TRANSITION_TABLES = two_way_tables(TRAIN, "rain_today", "rain_tomorrow")

@@ -1,5 +1,7 @@
 """The fare jobs that SQL cannot state, and what the fare jobs save."""
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,8 @@ import pytest
 from rainfare.operators.scaling import Scaler
 from rainfare.plans.fares import sql
 from rainfare.plans.fares.descents import fare_minibatch_descent, fare_stochastic_descent
+from rainfare.plans.fares.diagnostics import fare_learning_curve, fare_weight_intervals
+from rainfare.plans.fares.examples import FARE_DESIGN
 from rainfare.plans.fares.fitting import fare_feature_table, fare_model_from_csv
 from rainfare.plans.fares.penalties import fare_penalty_search
 from rainfare.plans.fares.study import fare_model_study
@@ -15,10 +19,12 @@ from rainfare.plans.steps.sql import STUDY_METRICS, STUDY_RIDES
 from rainfare.plans.trips.sql import USABLE
 from tests.comparison import assert_same_rows, run_sql
 
+TERM_COLUMNS = [f"x{i}" for i in range(6)]
+
 
 def _matrix(rides: str, data_dir: str, subset: str = "train") -> tuple[np.ndarray, np.ndarray]:
     rows = run_sql(f"FROM {sql.standardized(rides)} WHERE subset = '{subset}'", data_dir).to_pandas()
-    return rows[[f"x{i}" for i in range(6)]].to_numpy(), rows.fare_amount.to_numpy()
+    return rows[TERM_COLUMNS].to_numpy(), rows.fare_amount.to_numpy()
 
 
 @pytest.mark.parametrize(
@@ -43,7 +49,10 @@ def test_descents_end_near_least_squares_and_repeat(spark, request, job, rides,
     assert_same_rows(job(spark, data_dir), path)
 
 
-@pytest.mark.parametrize("job", [fare_minibatch_descent, fare_stochastic_descent, study_model_metrics])
+@pytest.mark.parametrize(
+    "job",
+    [fare_minibatch_descent, fare_stochastic_descent, study_model_metrics, fare_learning_curve, fare_weight_intervals],
+)
 def test_nothing_is_trained_without_rides(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
@@ -107,3 +116,25 @@ def test_a_model_from_csv_files_equals_the_model_from_the_table(spark, small_dir
     lines = pd.read_parquet(tmp_path / "out/line_counts").groupby("outcome").n_lines.sum()
     assert (lines.sum(), lines["used"], lines["skipped"]) == (len(trips) + 2, train["n"] + test["n"], 1)
     assert len(pd.read_parquet(tmp_path / "out/model")) == 6
+
+
+def test_the_learning_curve_refits_on_growing_parts_of_train(spark, small_dir):
+    train = run_sql(f"FROM {sql.standardized(USABLE)} WHERE subset = 'train'", small_dir).to_pandas()
+    part = train.trip_key.map(lambda key: int(hashlib.md5(f"1:{key}".encode()).hexdigest()[-4:], 16) % 32)
+    test_x, test_y = _matrix(USABLE, small_dir, "test")
+    expected = []
+    for parts in (1, 2, 4, 8, 16, 32):
+        x, y = train[part < parts][TERM_COLUMNS].to_numpy(), train[part < parts].fare_amount.to_numpy()
+        weights = np.linalg.lstsq(x, y)[0]
+        errors = [np.mean((x @ weights - y) ** 2), np.mean((test_x @ weights - test_y) ** 2)]
+        expected.append((len(y), *np.sqrt(errors)))
+    assert_same_rows(fare_learning_curve(spark, small_dir), expected)
+
+
+def test_weight_intervals_equal_the_sandwich_formula_over_rows(spark, awkward_dir):
+    x, y = _matrix(USABLE, awkward_dir)
+    weights = np.linalg.lstsq(x, y)[0]
+    errors = np.linalg.norm(np.linalg.pinv(x) * (y - x @ weights), axis=1)
+    margins = 1.959963984540054 * errors
+    expected = zip(FARE_DESIGN.terms, weights, errors, weights - margins, weights + margins)
+    assert_same_rows(fare_weight_intervals(spark, awkward_dir), expected)

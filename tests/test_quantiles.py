@@ -11,7 +11,7 @@ FRACTIONS = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "p70": 0.7, "p99_9": 0.99
 _random = np.random.default_rng(7)
 HARD_GROUPS = {
     "continuous": _random.lognormal(size=20_000),
-    "mostly zero": np.where(_random.random(5_000) < 0.7, 0.0, _random.exponential(9, 5_000).round(1)),
+    "mostly zero": np.where(_random.random(5_000) < 0.7, 0.0, np.ceil(_random.exponential(90, 5_000)) / 10),
     "neighbouring doubles": 1 + _random.integers(0, 900, 3_000) * np.finfo(float).eps,
     "a cluster within a cluster": np.append(-74 + _random.random(3_000) * 1e-11, [-74.0009, -73.9991, -74 + 1e-8]),
     "all magnitudes": _random.choice([-1, 1], 2_000) * 10.0 ** _random.uniform(-320, 305, 2_000),

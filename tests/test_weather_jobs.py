@@ -9,7 +9,7 @@ from rainfare.functions.hashing import subset_of
 from rainfare.plans.stations.coordinates import station_geocode_export
 from rainfare.plans.weather import sql
 from rainfare.plans.weather.files import weather_csv_export, weather_csv_load
-from rainfare.plans.weather.forecast import forecast_rain, rain_tomorrow_classifier
+from rainfare.plans.weather.forecast import forecast_rain, rain_forecast_thresholds, rain_tomorrow_classifier
 from rainfare.plans.weather.observations import read_climates, read_observations
 from rainfare.plans.weather.preparation import weather_prepare
 from rainfare.plans.weather.rain import rain_rate_by_rainfall_bin
@@ -78,6 +78,18 @@ def test_the_forecast_beats_the_base_rate_on_held_out_rows(spark, medium_dir):
     assert log_loss(scored.rain_probability) < log_loss(base_rate)
 
 
+def test_forecast_thresholds_count_hits_and_false_alarms(spark, small_dir):
+    scored = rain_tomorrow_classifier(spark, small_dir).toArrow().to_pandas()
+    wet = scored.rained == 1
+    rows = sorted(rain_forecast_thresholds(spark, small_dir).collect())
+    assert [row.threshold for row in rows] == [step / 20 for step in range(20)]
+    for row in rows:
+        warned = scored.rain_probability >= row.threshold
+        assert row[1:5] == ((warned & wet).sum(), (warned & ~wet).sum(), (~warned & wet).sum(), (~warned & ~wet).sum())
+        assert (row.recall, row.false_positive_rate) == pytest.approx((warned[wet].mean(), warned[~wet].mean()))
+        assert row.precision == (pytest.approx(wet[warned].mean()) if warned.any() else None)
+
+
 def test_the_forecast_scores_each_test_id_once_and_never_sees_its_label(spark, awkward_dir):
     obs, climates = read_observations(spark, awkward_dir), read_climates(spark, awkward_dir)
     scored = forecast_rain(obs, climates).collect()
