@@ -15,15 +15,23 @@ _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: Literal["left", "inner"] = "left") -> DataFrame:
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: Literal["left", "inner"] = "left",
+    broadcast_bytes: int | None = None,
+) -> DataFrame:
     """Attach the columns of ``lookup``, which has one or a few rows per key, to ``facts``.
 
-    The lookup is measured first. Up to ``BROADCAST_BYTES`` it is broadcast and the facts are not shuffled at all.
-    Beyond that, or if the session has turned broadcasts off, both sides are shuffled and frequent keys are spread
-    over several tasks.
+    The lookup is measured first. Up to ``broadcast_bytes`` it is broadcast and the facts are not shuffled at all.
+    Beyond that both sides are shuffled, and frequent keys are spread over several tasks. The limit is
+    ``BROADCAST_BYTES`` by default, or 0 if the session has turned automatic broadcasts off.
     """
-    broadcasts_allowed = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if broadcasts_allowed and measured_bytes(lookup) <= BROADCAST_BYTES:
+    if broadcast_bytes is None:
+        turned_off = facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        broadcast_bytes = 0 if turned_off else BROADCAST_BYTES
+    if broadcast_bytes > 0 and measured_bytes(lookup) <= broadcast_bytes:
         joined = facts.join(F.broadcast(lookup), key, how)
     else:
         joined = _salted_join(facts, lookup, key, how)

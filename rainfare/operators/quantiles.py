@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from rainfare.functions.expressions import double, listed, named, quoted, scattered
-from rainfare.operators.joins import lookup_join
+from rainfare.operators.joins import BROADCAST_BYTES, lookup_join
 from rainfare.sources.folders import checkpointed
 
 Method = Literal["linear", "nearest_rank"]
@@ -33,9 +33,19 @@ TAIL_PERCENTILES = {
     "p99_99": 0.9999,
 }
 
-# The first pass cuts each power of two into this many cells, and later passes cut a cell into as many again.
+# The first pass cuts each power of two into 2^14 cells, and a later pass cuts a cell into as many again.
 CELL_BITS = 14
 
+# First cells are never narrower than this. It keeps values with two decimals apart, and spares continuous values the
+# many fine cells that would crowd around zero.
+FIRST_CELL_WIDTH = 2**-8
+
+# A cell with no more values than this is cut at every different value, which settles it.
+SORTABLE_VALUES = 250_000
+
+# Values beyond this share one first cell, because splitting them would overflow.
+_LARGEST_CELL = 2.0**960
+
 _TOTALS = ("n_present", "n_missing", "mean", "std", "minimum", "maximum")
 
 
@@ -95,10 +105,15 @@ def _position(fraction: float | Fraction, method: Method) -> str:
 
 
 def _cell(value: str) -> str:
-    """The nearest number with ``CELL_BITS`` binary places, by Veltkamp's splitting. It keeps the order of values."""
-    bounded = f"if(abs({value}) > 1e290, sign({value}) * 1e290, {value})"
-    scaled = f"({bounded} * {double(2 ** (52 - CELL_BITS) + 1)})"
-    return f"({scaled} - ({scaled} - {bounded}))"
+    """The centre of a value's first cell. Cells keep the order of values, and the doubles have only so many of them.
+
+    Away from zero this is the nearest number with ``CELL_BITS`` binary places, found by Veltkamp's splitting.
+    """
+    width, even_below = double(FIRST_CELL_WIDTH), double(FIRST_CELL_WIDTH * 2**CELL_BITS)
+    scaled = f"({value} * {double(2 ** (52 - CELL_BITS) + 1)})"
+    return f"""CASE WHEN abs({value}) < {even_below} THEN rint({value} / {width}) * {width}
+                    WHEN abs({value}) < {double(_LARGEST_CELL)} THEN {scaled} - ({scaled} - {value})
+                    ELSE sign({value}) * {double(_LARGEST_CELL)} END"""
 
 
 def _first_cells(values: DataFrame, by: Sequence[str], tallies: Mapping[str, str]) -> DataFrame:
@@ -107,6 +122,7 @@ def _first_cells(values: DataFrame, by: Sequence[str], tallies: Mapping[str, str
     cells = values.groupBy(*keys, *named(cell_key=scattered("cell"))).agg(
         *named(
             held="sum(times)",
+            centre="min(cell)",
             low="min(value)",
             high="max(value)",
             offsets="sum(times * (value - cell))",
@@ -121,14 +137,13 @@ def _first_cells(values: DataFrame, by: Sequence[str], tallies: Mapping[str, str
         f"sum(held) {so_far} - held AS below",
         f"sum(if(low IS NULL, 0, held)) {group} AS n_present",
         f"sum(if(low IS NULL, held, 0)) {group} AS n_missing",
-        f"sum(held * {_cell('low')} + offsets) {group} AS total",
+        f"sum(held * centre + offsets) {group} AS total",
         f"min(low) {group} AS minimum",
         f"max(high) {group} AS maximum",
         *(f"sum({quoted(name + '_in_cell')}) {group} AS {quoted(name)}" for name in tallies),
     )
     centred = totalled.selectExpr("*", "if(minimum < maximum, total / n_present, minimum) AS mean")
-    gap = f"({_cell('low')} - mean)"
-    spread = f"sum(squares + 2 * offsets * {gap} + held * {gap} * {gap}) {group}"
+    spread = f"sum(squares + (2 * offsets + held * (centre - mean)) * (centre - mean)) {group}"
     std = f"CASE WHEN minimum < maximum THEN sqrt(abs({spread}) / (n_present - 1)) WHEN n_present > 1 THEN 0D END"
     return centred.selectExpr("*", f"{std} AS std").selectExpr(
         *keys, *_TOTALS, *map(quoted, tallies), "below", "held", "low", "high"
@@ -136,22 +151,26 @@ def _first_cells(values: DataFrame, by: Sequence[str], tallies: Mapping[str, str
 
 
 def _finer_cells(values: DataFrame, coarse: DataFrame, by: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    """Cut each of the ``coarse`` cells into equal parts and count its values again."""
+    """Cut each of the ``coarse`` cells into parts and count its values again."""
     carried = list(map(quoted, [*by, *totals]))
     parents = coarse.selectExpr(
         f"xxhash64({listed(by)}, {_cell('low')}) AS slot",
         f"struct({listed(by)}) AS parent_group",
         "below AS parent_below",
+        "held AS parent_held",
         "low AS parent_low",
         "high AS parent_high",
         *map(quoted, totals),
     )
     slotted = values.selectExpr(*map(quoted, by), "value", "times", f"xxhash64({listed(by)}, cell) AS slot")
-    members = lookup_join(slotted, parents, "slot", "inner").where(
+    members = lookup_join(slotted, parents, "slot", "inner", BROADCAST_BYTES).where(
         f"value >= parent_low AND value <= parent_high AND parent_group = struct({listed(by)})"
     )
-    part = f"floor((value - parent_low) / (parent_high - parent_low) * {2**CELL_BITS})"
-    parts = members.groupBy(*carried, "parent_below", *named(part=part)).agg(
+    equal_part = f"floor((value - parent_low) / (parent_high - parent_low) * {2**CELL_BITS})"
+    part = f"if(parent_held <= {SORTABLE_VALUES}, value, {equal_part})"
+    # Cutting at every power of two as well keeps the passes few where values span many orders of magnitude.
+    cuts = named(part=part, side="sign(value)", magnitude="floor(log2(abs(value)))")
+    parts = members.groupBy(*carried, "parent_below", *cuts).agg(
         *named(held="sum(times)", low="min(value)", high="max(value)")
     )
     so_far = f"OVER (PARTITION BY {listed(by)}, parent_below ORDER BY low ROWS UNBOUNDED PRECEDING)"

@@ -1,9 +1,12 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rainfare.operators import quantiles
 from rainfare.operators.quantiles import describe_groups
 
 FRACTIONS = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "p70": 0.7, "p99_9": 0.999, "highest": 1.0}
@@ -39,8 +42,12 @@ def test_percentiles_are_exact_on_hard_distributions(spark):
     _assert_exact(spark, HARD_GROUPS)
 
 
-def test_percentiles_are_exact_when_nothing_is_broadcast(spark, no_broadcasts):
+def test_percentiles_are_exact_when_cells_are_too_full_to_sort_and_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 10)
+    monkeypatch.setattr(quantiles, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(quantiles, "checkpointed", passes := Mock(wraps=quantiles.checkpointed))
     _assert_exact(spark, HARD_GROUPS)
+    assert 3 <= passes.call_count <= 6
 
 
 @given(groups=st.lists(st.lists(st.floats(-1e100, 1e100), min_size=1, max_size=30), min_size=10, max_size=20))
