@@ -55,7 +55,7 @@ class LinearModel:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = [(position, *pair) for position, pair in enumerate(self.weights.items())]
-        return small_table(spark, rows, "position int, term string, weight double").coalesce(1)
+        return small_table(spark, rows, "position int, term string, weight double")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":

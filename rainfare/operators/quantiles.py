@@ -100,7 +100,7 @@ def _position(fraction: float | Fraction, method: Method) -> str:
         raise ValueError(f"A percentile's fraction must lie within 0..1, got {fraction}")
     if method == "linear":
         return f"({double(fraction)} * (n_present - 1))"
-    top, bottom = Fraction(str(fraction)).as_integer_ratio()
+    top, bottom = Fraction(fraction).limit_denominator().as_integer_ratio()
     return f"(({top} * n_present - 1) DIV {bottom})" if top else "0L"
 
 

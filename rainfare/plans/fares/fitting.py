@@ -84,7 +84,7 @@ def fare_model_from_csv(spark: SparkSession, input_dir: str, output_dir: str | N
     lines["unusable", "outside the city or with an absurd value"] = lines.pop(("loaded", None), 0) - n_used
     lines["used", None] = n_used
     report = [(outcome, reason, n) for (outcome, reason), n in lines.items()]
-    output.save("line_counts", small_table(spark, report, "outcome string, reason string, n_lines bigint").coalesce(1))
+    output.save("line_counts", small_table(spark, report, "outcome string, reason string, n_lines bigint"))
     return small_table(
         spark,
         [(n_lines, train.n, test.n, test.rmse, test.mae, test.r2)],

@@ -62,11 +62,11 @@ class TrainedModels:
             for name, model in self.fitted.items()
             for weight, (term, raw_weight) in zip(model.coefficients, self.unscaled()[name].weights.items())
         ]
-        return small_table(spark, rows, "model string, term string, weight double, raw_weight double").coalesce(1)
+        return small_table(spark, rows, "model string, term string, weight double, raw_weight double")
 
     def settings(self, spark: SparkSession) -> DataFrame:
         rows = [(name, *setting) for name, model in self.fitted.items() for setting in model.settings.items()]
-        return small_table(spark, rows, "model string, setting string, value double").coalesce(1)
+        return small_table(spark, rows, "model string, setting string, value double")
 
     def loss_curves(self, spark: SparkSession) -> DataFrame:
         rows = [
@@ -75,7 +75,7 @@ class TrainedModels:
             if name in DESCENTS
             for step, point in enumerate(model.path)
         ]
-        return small_table(spark, rows, "model string, step int, train_mse double, test_mse double").coalesce(1)
+        return small_table(spark, rows, "model string, step int, train_mse double, test_mse double")
 
 
 def fare_model_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

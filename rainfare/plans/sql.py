@@ -15,7 +15,8 @@ def finite(value: str) -> str:
 
 
 def not_nan(value: str) -> str:
-    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+    """DuckDB answers ``isnan`` from Parquet statistics, which leave NaN out, so the other cases are named."""
+    return f"CASE WHEN isfinite({value}) OR isinf({value}) THEN {value} END"
 
 
 def subset(key: str) -> str:

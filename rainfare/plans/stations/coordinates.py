@@ -66,7 +66,7 @@ def station_geocode_export(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output = OutputFolder(spark, output_dir)
     found = checkpointed(look_up(station_names(labelled(read_observations(spark, data_dir))), data_dir))
-    write_csv(found.select("station", "place.lat", "place.lon"), output.path("coordinates"))
+    write_csv(found.select("station", "place.lat", "place.lon"), output, "coordinates")
     output.save("not_found", found.where("place IS NULL").select("station", "search_text"))
     return found.select("station", "search_text", "place.lat", "place.lon")
 

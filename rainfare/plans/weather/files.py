@@ -28,6 +28,5 @@ def weather_csv_export(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Null, NaN and empty text are written as empty fields. Every other value comes back equal.
     """
-    path = OutputFolder(spark, output_dir).path("observations")
-    write_csv(nan_to_null(read_observations(spark, data_dir)), path)
+    path = write_csv(nan_to_null(read_observations(spark, data_dir)), OutputFolder(spark, output_dir), "observations")
     return read_csv(spark, path, WEATHER_OBS)

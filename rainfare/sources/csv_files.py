@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from rainfare.functions.expressions import listed, named, quoted
 from rainfare.sources.csv_fields import narrowest_type, typed, widest_type
+from rainfare.sources.folders import OutputFolder
 
 # Files that may hold quoted line breaks cannot be split among tasks, so each one is kept small.
 ROWS_PER_FILE = 1_000_000
@@ -22,13 +23,15 @@ _DIALECT = {
 _AS_FIELD = {"string": "nullif({}, '')", "timestamp_ntz": "string({})"}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of RFC 4180 files with headers, in place of earlier output.
+def write_csv(df: DataFrame, output: OutputFolder, name: str) -> str:
+    """Save a table as RFC 4180 files with headers, in place of an earlier run's, and return their folder.
 
     Null and empty text both become empty fields. Every other value comes back equal from ``read_csv``.
     """
-    fields = [f"{_AS_FIELD.get(kind, '{}').format(quoted(name))} AS {quoted(name)}" for name, kind in df.dtypes]
+    path = output.claim(name)
+    fields = [f"{_AS_FIELD.get(kind, '{}').format(quoted(column))} AS {quoted(column)}" for column, kind in df.dtypes]
     df.selectExpr(*fields).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

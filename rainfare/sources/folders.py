@@ -37,21 +37,37 @@ def checkpointed(df: DataFrame) -> DataFrame:
 class OutputFolder:
     """The tables that one job writes, each in a subfolder of its own name.
 
-    Saving a table replaces the earlier table of that name and touches nothing else in the folder. Without a path,
-    the job gets a new folder inside the shared one.
+    Saving a table replaces the one that an earlier run saved under that name, and never anything else. Without a
+    path, the job gets a new folder inside the shared one.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.root = path or f"{shared_folder(spark)}/rainfare-{uuid.uuid4().hex}"
+        # PySpark has no file API of its own. Hadoop's reaches every store that Spark can write to.
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path at which to write a table, or a part of one. A marker beside it records that it is a job's own.
+
+        Raises:
+            FileExistsError: Something without a marker is already there, and writing would destroy it.
+        """
+        table = name.split("/")[0]
+        marker = self._hadoop_path(self.path(f"_{table}.rainfare"))
+        if not self._files.exists(marker):
+            if self._files.exists(self._hadoop_path(self.path(table))):
+                raise FileExistsError(f"{self.path(table)} was not written by a job; choose another output folder")
+            self._files.create(marker).close()
+        return self.path(name)
+
     def holds(self, name: str) -> bool:
         """Whether any data file has been committed to the table. ``name`` may hold wildcards."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/part-*")
-        return bool(pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern))
+        return bool(self._files.globStatus(self._hadoop_path(f"{self.path(name)}/part-*")))
 
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -62,7 +78,7 @@ class OutputFolder:
         With ``split_by``, each value gets a table of its own, such as ``<name>/subset=train``. They are written in
         one pass and committed together, so they always come from the same run.
         """
-        df.write.parquet(self.path(name), mode="overwrite", partitionBy=list(split_by))
+        df.write.parquet(self.claim(name), mode="overwrite", partitionBy=list(split_by))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def save_all(self, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:

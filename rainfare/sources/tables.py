@@ -96,10 +96,13 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the files of a table as they arrive, with its declared schema."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+        # By default, a file that is moved in with a modification time over a week old is silently skipped.
+        maxFileAge="36500d",
+    )
     # A file stream refuses a plain path to a single file; a pattern matches a file and a folder alike.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -109,4 +112,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct).coalesce(1)

@@ -1,6 +1,6 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from rainfare.session import session_settings
 from rainfare.sources.folders import OutputFolder
 
+# Every state partition commits a file per batch, so state that declared ranges or the calendar bound gets only a few,
+# however many the cluster uses for its shuffles.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 # State that grows with the data lives in RocksDB, off the heap, and only its changes are checkpointed.
-LARGE_STATE_SETTINGS = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,7 +27,7 @@ def catch_up(
     output: OutputFolder,
     handle_batch: Callable[[DataFrame, int], object],
     mode: Literal["append", "update", "complete"] = "append",
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Pass everything that has arrived to ``handle_batch``, one micro-batch at a time, and return when it is done.
 
@@ -37,7 +41,7 @@ def catch_up(
         .trigger(availableNow=True)
     )
     # A query copies the session's settings when it starts, so they are needed for just that long.
-    with session_settings(stream.sparkSession, LARGE_STATE_SETTINGS if large_state else {}):
+    with session_settings(stream.sparkSession, settings or {}):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -14,7 +14,7 @@ from rainfare.plans.trips.rides import FARE, GOOD_FARE, KEY, RULES, TIME, screen
 from rainfare.sources.batch_table import BatchTable
 from rainfare.sources.folders import OutputFolder
 from rainfare.sources.tables import stream_table
-from rainfare.streaming.runner import catch_up
+from rainfare.streaming.runner import SMALL_STATE, catch_up
 
 
 def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str, output_dir: str | N
         .agg(*named(n="count(*)", mean_fare=f"avg({GOOD_FARE})"))
     )
     table = BatchTable(output, "hourly_demand", hours.schema)
-    catch_up(hours, output, table.write, mode="update")
+    catch_up(hours, output, table.write, mode="update", settings=SMALL_STATE)
     return table.latest("hour_start")
 
 

@@ -20,7 +20,7 @@ from rainfare.plans.weather.rain import count_rain_by_range, rain_rates
 from rainfare.sources.batch_table import BatchTable
 from rainfare.sources.folders import OutputFolder
 from rainfare.sources.tables import STATION_CLIMATES, STATION_COORDS, read_table, small_table, stream_table
-from rainfare.streaming.runner import catch_up
+from rainfare.streaming.runner import LARGE_STATE, SMALL_STATE, catch_up
 
 
 def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_rain_rate_by_bin(spark: SparkSession, data_dir: str, output_dir: str
     def publish(totals: DataFrame, _batch_id: int) -> None:
         output.save("rain_rates", rain_rates(totals).drop("bin_label"))
 
-    catch_up(counts, output, publish, mode="complete")
+    catch_up(counts, output, publish, mode="complete", settings=SMALL_STATE)
     if not output.holds("rain_rates"):
         publish(small_table(spark, [], counts.schema), 0)
     return output.load("rain_rates")
@@ -78,7 +78,7 @@ def stream_station_frequency(spark: SparkSession, data_dir: str, output_dir: str
             changed = changed.join(read_table(changed.sparkSession, data_dir, lookup), "station", "left")
         table.write(changed, batch_id)
 
-    catch_up(totals, output, upsert, mode="update", large_state=True)
+    catch_up(totals, output, upsert, mode="update", settings=LARGE_STATE)
     return table.latest("station")
 
 
@@ -88,5 +88,5 @@ def stream_weather_monthly_profile(spark: SparkSession, data_dir: str, output_di
     dated = _arriving(spark, data_dir).where("obs_date IS NOT NULL").withColumn("month_start", month_start("obs_date"))
     profile = describe_moments(dated, MEASURES, by=["month_start"])
     table = BatchTable(output, "monthly_profile", profile.schema)
-    catch_up(profile, output, table.write, mode="update")
+    catch_up(profile, output, table.write, mode="update", settings=SMALL_STATE)
     return table.latest("month_start", "measure")

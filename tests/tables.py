@@ -38,11 +38,13 @@ def as_arrow(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema=to_arrow_schema(SCHEMAS[name]))
 
 
-def add_file(data_dir: Path, name: str, table: pa.Table) -> None:
+def add_file(data_dir: Path, name: str, table: pa.Table) -> Path:
     """Let one more file arrive in a table's folder."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(table, file)
+    return file
 
 
 def write_tables(data_dir: Path, **rows: Iterable[dict]) -> str:

@@ -92,21 +92,19 @@ def test_reading_infers_numbers_through_mixed_missing_tokens(spark, tmp_path):
     assert_same_rows(table, [(1, None, "a, b"), (2, None, None), (3, 0.5, "7")])
 
 
-def test_every_short_text_of_special_characters_reads_back(spark, tmp_path):
+def test_every_short_text_of_special_characters_reads_back(spark):
     texts = ["".join(letters) for length in (1, 2, 3, 4) for letters in product(' ,"\\\r\n#\0\ufeffa', repeat=length)]
     table = small_table(spark, zip(texts, texts), "first string, last string")
-    write_csv(table, str(tmp_path / "table"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "table"), table.schema), table)
+    assert_same_rows(read_csv(spark, write_csv(table, OutputFolder(spark), "table"), table.schema), table)
 
 
 @given(extra=st.lists(st.tuples(st.text(), st.floats(), st.dates(), st.datetimes()), min_size=40))
-def test_written_files_read_back_without_loss(spark, tmp_path_factory, extra):
+def test_written_files_read_back_without_loss(spark, extra):
     texts = [*AWKWARD_NAMES, "\r", "a\r", "\r\n", '"', '""', "\\", '\\"', "\t", "\0", "null", None]
     edges = [(text, number, date(1582, 10, 10), None) for text in texts for number in (NAN, -INF, 5e-324, 0.1 + 0.2)]
     rows = [*edges, (None, None, None, None), *extra]
     table = small_table(spark, rows, "text string, number double, day date, time timestamp_ntz")
-    path = str(tmp_path_factory.mktemp("export") / "table")
-    write_csv(table, path)
+    path = write_csv(table, OutputFolder(spark), "table")
     read_back = [(text, repr(number), *times) for text, number, *times in rows_of(read_csv(spark, path, table.schema))]
     assert Counter(read_back) == Counter((text or None, repr(number), *times) for text, number, *times in rows)
 

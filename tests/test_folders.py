@@ -31,6 +31,14 @@ def test_unnamed_outputs_get_new_folders_inside_the_shared_one(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    (tmp_path / "model").mkdir()
+    (tmp_path / "model/notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        OutputFolder(spark, str(tmp_path)).save("model", spark.range(1))
+    assert (tmp_path / "model/notes.txt").read_text() == "kept"
+
+
 def test_a_failure_among_tables_saved_together_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         OutputFolder(spark).save_all(good=lambda: spark.range(1), bad=lambda: spark.range(1 // 0))

@@ -1,5 +1,7 @@
 """Streams give the same result however their rows arrive, and survive being stopped."""
 
+import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rainfare.jobs import JOBS
+from rainfare.sources import tables
 from rainfare.sources.folders import OutputFolder
 from rainfare.streaming import sql
-from rainfare.streaming.trips import stream_fare_scoring
+from rainfare.streaming.trips import stream_fare_scoring, stream_hourly_demand
 from tests.comparison import assert_matches_sql, run_sql
 from tests.tables import add_file
 
@@ -83,3 +86,17 @@ def test_scoring_resumes_with_the_first_model_and_scores_each_ride_once(spark, a
 def test_a_stream_may_start_before_any_file_has_arrived(spark, empty_dir, tmp_path, name):
     (tmp_path / f"{STREAMS[name]}.parquet").mkdir()
     assert_matches_sql(JOBS[name](spark, str(tmp_path)), getattr(sql, name.upper()), empty_dir)
+
+
+def test_one_run_takes_many_batches_and_files_of_any_age(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    data, output = tmp_path / "data", tmp_path / "out"
+    early, late = _halves("trips", awkward_dir)
+    add_file(data, "trips", early)
+    stream_hourly_demand(spark, str(data), str(output))
+
+    a_year_ago = time.time() - 365 * 86_400
+    for part in (late[:100], late[100:]):
+        os.utime(add_file(data, "trips", part), (a_year_ago, a_year_ago))
+    assert_matches_sql(stream_hourly_demand(spark, str(data), str(output)), sql.STREAM_HOURLY_DEMAND, awkward_dir)
+    assert pd.read_parquet(output / "hourly_demand").batch.nunique() == 3
