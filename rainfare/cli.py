@@ -29,18 +29,17 @@ def build_parser() -> argparse.ArgumentParser:
         for folder, required in folders_of(job).items():
             if required:
                 command.add_argument("--" + folder.replace("_", "-"), required=True, help=_FOLDER_HELP[folder])
-        command.add_argument("--output-dir", help="folder for the job's tables; without it, the first rows are shown")
+        command.add_argument("--output-dir", help="folder in which to keep the job's tables")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job. One that saves no tables of its own has its result saved under its name."""
+    """Run the job and show its first rows. One that saves no tables of its own has its result saved under its name."""
     options = vars(build_parser().parse_args(argv))
     job = JOBS[options["job"]]
     folders = {folder: options[folder] for folder in folders_of(job)}
     spark = build_session()
     result = job(spark, **folders)
-    if options["output_dir"] is None:
-        result.show(truncate=False)
-    elif "output_dir" not in folders:
-        OutputFolder(spark, options["output_dir"]).save(options["job"], result)
+    if options["output_dir"] and "output_dir" not in folders:
+        result = OutputFolder(spark, options["output_dir"]).save(options["job"], result)
+    result.show(truncate=False)

@@ -1,36 +1,17 @@
 """The catalogue of jobs, by name."""
 
+import importlib
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from rainfare.plans.audit import counts
-from rainfare.plans.fares import descents, diagnostics, fitting, penalties, rates
-from rainfare.plans.fares import study as fare_study
-from rainfare.plans.stations import continuity, coordinates, lookups, statistics
-from rainfare.plans.steps import fares as fare_steps
-from rainfare.plans.steps import stations as station_steps
-from rainfare.plans.steps import trips as trip_steps
-from rainfare.plans.steps import weather as weather_steps
-from rainfare.plans.trips import cleaning, demand, description, geography
-from rainfare.plans.weather import climates, files, forecast, preparation, profiling, rain
-from rainfare.plans.weather import study as weather_study
-from rainfare.streaming import trips as trip_streams
-from rainfare.streaming import weather as weather_streams
+from rainfare import plans, streaming
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (
-    *(weather_study, files, profiling, preparation, climates, rain, forecast),
-    *(coordinates, lookups, statistics, continuity),
-    *(cleaning, description, demand, geography),
-    *(fare_study, fitting, descents, penalties, diagnostics, rates),
-    counts,
-    *(weather_streams, trip_streams),
-    *(weather_steps, station_steps, trip_steps, fare_steps),
-)
-
 
 def folders_of(job: Job) -> dict[str, bool]:
     """The folders that a job takes after the session, and whether each is required."""
@@ -38,17 +19,14 @@ def folders_of(job: Job) -> dict[str, bool]:
     return {folder.name: folder.default is folder.empty for folder in folders}
 
 
-def _is_job(member: object) -> bool:
-    """A job is a public function of a session and the folder that its input lies in."""
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
-        return False
-    parameters = list(inspect.signature(member).parameters)
-    return parameters[:1] == ["spark"] and not {"data_dir", "input_dir"}.isdisjoint(parameters)
+def _jobs_in(package: ModuleType) -> Iterator[Job]:
+    """A job is a public function of a session and its input folder, other than the ``read_`` helpers."""
+    for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+        for name, member in vars(importlib.import_module(found.name)).items():
+            if inspect.isfunction(member) and member.__module__ == found.name and not name.startswith(("_", "read_")):
+                parameters = inspect.signature(member).parameters
+                if "spark" in parameters and ("data_dir" in parameters or "input_dir" in parameters):
+                    yield member
 
 
-JOBS: dict[str, Job] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if _is_job(member) and member.__module__ == module.__name__
-}
+JOBS: dict[str, Job] = {job.__name__: job for package in (plans, streaming) for job in _jobs_in(package)}

@@ -19,12 +19,15 @@ from rainfare.models.training import Training
 
 # After each epoch, the learning rate is multiplied by this.
 MINIBATCH_DECAY = 0.8
-STOCHASTIC_DECAY = 0.5
+STOCHASTIC_DECAY = 0.4
 
 # The expected number of rows in one shard of stochastic descent, which a task holds in memory.
 SHARD_ROWS = 20_000
 RUNS_PER_SHARD = 256
 
+# The first learning rate times the rows of a shard. At this value the first epoch all but forgets where it started.
+FIRST_EPOCH_TRAVEL = 16
+
 
 def _gradient_terms(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
     """``curvature`` and ``pull``, such that the gradient of the MSE, not halved, is ``curvature @ w - pull``."""
@@ -67,7 +70,7 @@ def minibatch_descent(batches: Sequence[Moments], learning_rate: float, epochs:
 
 def stochastic_rate(training: Training, shard_rows: int = SHARD_ROWS) -> float:
     """A first learning rate that lets one shard's updates converge within an epoch, and no larger."""
-    return 16 * math.ceil(training.train.n / shard_rows) / training.train.n
+    return FIRST_EPOCH_TRAVEL * math.ceil(training.train.n / shard_rows) / training.train.n
 
 
 def stochastic_descent(

@@ -30,9 +30,14 @@ def with_share(counts: DataFrame, within: Sequence[str] = (), name: str = "share
     return counts.selectExpr("*", f"try_divide(n, sum(n) OVER ({group})) AS {quoted(name)}")
 
 
+def count_declared(df: DataFrame, declared: Mapping[str, Sequence[Scalar]]) -> DataFrame:
+    """The number of rows ``n`` for every combination of the declared values of some columns, 0 if it has none."""
+    return fill_grid(count_values(keep_declared(df, declared), *declared), declared, zeros=["n"])
+
+
 def category_shares(df: DataFrame, column: str, categories: Sequence[Scalar]) -> DataFrame:
     """The count and share of every declared category, also of the empty ones. Other values are left out."""
-    return with_share(fill_grid(count_values(df, column), {column: categories}, zeros=["n"]))
+    return with_share(count_declared(df, {column: categories}))
 
 
 def count_values_by_group(df: DataFrame, columns: Sequence[str], by: str, groups: Sequence[Scalar]) -> DataFrame:
@@ -47,9 +52,9 @@ def conditional_shares(df: DataFrame, first: str, second: str, categories: Seque
     ``share`` is the part of the rows with ``given_value`` in ``given_column`` that have ``other_value`` in the other
     column. A pair that never occurs counts 0, while a category that never occurs in a column has no rows.
     """
-    pairs = fill_grid(count_values(df, first, second), {first: categories, second: categories}, zeros=["n"])
+    pairs = count_declared(df, {first: categories, second: categories})
     a, b = quoted(first), quoted(second)
-    margins = pairs.coalesce(1).selectExpr(
+    margins = pairs.selectExpr(
         "*", f"sum(n) OVER (PARTITION BY {a}) AS first_total", f"sum(n) OVER (PARTITION BY {b}) AS second_total"
     )
     return margins.where("first_total > 0 AND second_total > 0").selectExpr(

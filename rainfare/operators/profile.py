@@ -1,6 +1,7 @@
 """Profiles of a table: what its columns hold, and how many of its rows repeat."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 
@@ -78,10 +79,9 @@ def describe_table(df: DataFrame) -> DataFrame:
     measures = numeric_columns(df)
     labels = [name for name in df.columns if name not in measures]
     layout = [(name, place, kind) for place, (name, kind) in enumerate(df.dtypes, start=1)]
-    halves = [
-        describe(df, names) for describe, names in [(describe_measures, measures), (describe_labels, labels)] if names
-    ]
-    summary = halves[0] if len(halves) == 1 else halves[0].unionByName(halves[1], allowMissingColumns=True)
+    halves = [(describe_measures, measures), (describe_labels, labels)]
+    summaries = [describe(df, names) for describe, names in halves if names]
+    summary = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), summaries)
     columns = small_table(df.sparkSession, layout, "measure string, ordinal int, data_type string")
     return columns.hint("broadcast").join(summary, "measure").withColumnRenamed("measure", "column_name")
 

@@ -68,4 +68,4 @@ def fill_rows(df: DataFrame, layout: DataFrame, keys: Sequence[str], zeros: Sequ
 def fill_grid(df: DataFrame, grid: Mapping[str, Sequence[Scalar]], zeros: Sequence[str] = ()) -> DataFrame:
     """``fill_rows`` with one row for every combination of the declared key values, and none for other values."""
     layout = small_table(df.sparkSession, product(*grid.values()), StructType([df.schema[key] for key in grid]))
-    return fill_rows(keep_declared(df, grid), layout, list(grid), zeros)
+    return fill_rows(df, layout, list(grid), zeros)

@@ -13,7 +13,7 @@ from rainfare.operators.frequencies import (
     target_rates,
     with_share,
 )
-from rainfare.operators.reshape import fill_grid, numeric_columns
+from rainfare.operators.reshape import fill_grid, keep_declared, numeric_columns
 from rainfare.plans.weather.observations import (
     CLIMATES,
     CLOUD_MEASURES,
@@ -44,6 +44,10 @@ def _with_climate_order(df: DataFrame) -> DataFrame:
     return df.withColumn("climate_order", category_order("climate", CLIMATES))
 
 
+def _declared_climates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keep_declared(read_climates(spark, data_dir), {"climate": CLIMATES})
+
+
 def climate_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of every continuous measure in each climate on the train rows."""
     return densities_by_climate(with_climate(read_train(spark, data_dir), read_climates(spark, data_dir)))
@@ -59,7 +63,7 @@ def climate_shares_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     # Counting first leaves one row per station, so the join is small and has no skew.
     counts = (
         count_values(read_observations(spark, data_dir), "station")
-        .join(read_climates(spark, data_dir), "station")
+        .join(_declared_climates(spark, data_dir), "station")
         .groupBy("climate")
         .agg(*named(n="sum(n)", n_stations="count(*)"))
     )
@@ -73,7 +77,7 @@ def climate_rain_rate_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     # Counting first leaves at most twelve rows per station, so the join is small and has no skew.
     counts = (
         count_target_by_bin(rows, "rainfall", RAINFALL_BINS, TARGET, by=["station", "subset"])
-        .join(read_climates(spark, data_dir), "station")
+        .join(_declared_climates(spark, data_dir), "station")
         .groupBy("subset", "climate", "bin_id")
         .agg(*named(n="sum(n)", n_positive="sum(n_positive)", n_negative="sum(n_negative)"))
     )
@@ -89,7 +93,7 @@ def climate_rain_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset=["obs_date", TARGET])
         .groupBy("station", *named(month="month(obs_date)"))
         .agg(*named(n="count(*)", n_rain=f"sum({TARGET})"))
-        .join(read_climates(spark, data_dir), "station")
+        .join(_declared_climates(spark, data_dir), "station")
         .groupBy("climate", "month")
         .agg(*named(n="sum(n)", rain_rate="sum(n_rain) / sum(n)"))
     )

@@ -102,7 +102,7 @@ def test_stochastic_descent_equals_a_loop_over_the_rows_of_each_shard(rows, exam
     shards = np.ravel(examples.where(subset_of("key") == "train").orderBy("key").select(bucket_of("key", 3)).collect())
     orders = {shard: np.random.default_rng(1) for shard in range(3)}
     expected = [np.zeros(4)]
-    for rate in (0.004, 0.002):
+    for rate in (0.004, 0.004 * descent.STOCHASTIC_DECAY):
         average = np.zeros(4)
         for shard, order in orders.items():
             coefficients = expected[-1].copy()
