@@ -63,7 +63,7 @@ def finite(expression: str) -> str:
 
 
 def scattered(number: str) -> str:
-    """A grouping key for a double that halves the time of an aggregation over short numbers such as 17.0.
+    """A grouping key for a double that speeds up an aggregation over short numbers such as 17.0.
 
     Spark's fast aggregation map places a double by its lowest bits, which in such numbers are all zero.
     """

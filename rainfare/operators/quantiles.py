@@ -3,8 +3,8 @@
 Spark's ``percentile`` holds all the distinct values of a group in one task's memory, and a sort moves every row.
 Here the values are counted into narrow cells instead, with the count, minimum and maximum of each. Running counts
 show which cells hold the wanted positions. If such a cell holds different values, one more pass cuts it into finer
-cells, and so on. Instrument readings settle in one pass and continuous values in two or three, and only cell
-counts are ever shuffled.
+cells, and so on. Instrument readings settle in one pass and continuous values in two or three. Only cell counts are
+shuffled, unless so many cells need another pass that they cannot be broadcast.
 """
 
 from collections.abc import Mapping, Sequence
