@@ -21,6 +21,7 @@ _LINE_END, _STOP, _FILLER = b"\n.*"
 # So many single letters in a row are read as one word.
 _SPELLED_OUT = 4
 _STEM_BYTES = range(4, 9)
+_MIN_TOXIC_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -69,43 +70,49 @@ class Sentences:
         return np.add.reduceat(word_values[self.codes], offsets_of(self.lengths)[:-1], dtype=np.float64)
 
     def highest(self, values: np.ndarray, n_texts: int, default: float) -> np.ndarray:
-        """For each text, the highest of its sentences' values, or the ``default`` if it has none."""
-        firsts, _ = runs(self.owners)
+        """For each text, the mean of the two highest values of its sentences, or the ``default`` if it has none."""
+        firsts, counts = runs(self.owners)
+        ordered = values[np.lexsort((-values, self.owners))]
         highest = np.full(n_texts, default)
-        highest[self.owners[firsts]] = np.maximum.reduceat(values, firsts)
+        highest[self.owners[firsts]] = (ordered[firsts] + ordered[firsts + (counts > 1)]) / 2
         return highest
 
+    def original(self) -> "Sentences":
+        """Without sentences that came before, and without texts that are mostly made of those."""
+        fingerprints = self.sums(np.random.default_rng(1).integers(2**40, size=len(self.vocabulary)))
+        is_new = np.zeros(len(fingerprints), bool)
+        is_new[np.unique(fingerprints, return_index=True)[1]] = True
+        balance = np.bincount(self.owners, np.where(is_new, self.lengths, -self.lengths))
+        chosen = np.flatnonzero(is_new & (balance[self.owners] > 0))
+        codes = self.codes[ranges(offsets_of(self.lengths)[chosen], self.lengths[chosen])]
+        return Sentences(self.vocabulary, codes, self.lengths[chosen], self.owners[chosen])
+
 
 def blamed_words(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     """Flag the words of the vocabulary that explain why the ``toxic`` texts are so, and thus which sentences are.
 
-    Most sentences of a toxic document are harmless. Words and word beginnings that clean texts all but never have are
-    taken greedily, first those in the most toxic texts that are not explained yet, while chance cannot account for them.
+    Most sentences of a toxic document are harmless. A word is blamed if it, or the words that begin like it, stand in
+    toxic texts almost always and more often than chance would have it for any word. Copies are no further evidence.
     """
+    sentences = sentences.original()
     entries = distinct(sentences.codes.astype(np.int64) << 32 | np.repeat(sentences.owners, sentences.lengths))
-    words, texts = entries >> 32, entries & 2**32 - 1
+    words, in_toxic = entries >> 32, toxic[entries & 2**32 - 1]
+    blamed = np.zeros(len(sentences.vocabulary), bool)
+    if in_toxic.all() or not in_toxic.any():
+        return blamed
+
     data, offsets = unpack(sentences.vocabulary)
-    beginnings, sizes = eight_bytes(data)[offsets[:-1]], np.diff(offsets)
-    groupings = [np.arange(len(sizes))]
-    groupings += [factorize((beginnings & np.uint64(256**size - 1)) * (sizes >= size))[0] for size in _STEM_BYTES]
-
-    cues, holders, first_cues = [], [], offsets_of([len(sizes)] * len(groupings))
-    for grouping, first in zip(groupings, first_cues):
-        pairs = distinct(grouping[words].astype(np.int64) << 32 | texts)
-        cue, text = pairs >> 32, pairs & 2**32 - 1
-        n_toxic, n_all = np.bincount(cue, toxic[text]), np.bincount(cue)
-        telling = ((n_toxic >= 2) & (n_toxic >= 0.95 * n_all))[cue] & toxic[text]
-        cues.append(first + cue[telling])
-        holders.append(text[telling])
-    (codes, cues), holders = factorize(np.concatenate(cues)), np.concatenate(holders)
-
-    # A long text holds any word by chance, so it says less about one.
-    surprise = -np.log(np.minimum(1, 4 * (np.bincount(texts, minlength=len(toxic)) + 1) / (len(texts) + 1)))
-    unexplained, taken = np.ones(len(toxic)), np.zeros(first_cues[-1], bool)
-    while len(cues):
-        gains = np.bincount(codes, (unexplained * surprise)[holders]) * ~taken[cues]
-        if gains.max() <= surprise.max():
-            break
-        taken[cues[gains.argmax()]] = True
-        unexplained[holders[codes == gains.argmax()]] /= 4
-    return np.any([taken[first + grouping] for grouping, first in zip(groupings, first_cues)], axis=0)
+    beginnings = eight_bytes(data)[offsets[:-1]]
+    stems = (factorize((beginnings & np.uint64(256**size - 1)) * (np.diff(offsets) >= size))[0] for size in _STEM_BYTES)
+    uses, toxic_uses = (np.bincount(words, weights, len(blamed)) for weights in (None, in_toxic))
+    for cues in (np.arange(len(blamed)), *stems):
+        blamed |= _beyond_chance(np.bincount(cues, toxic_uses), np.bincount(cues, uses), in_toxic.mean())[cues]
+    return blamed & (toxic_uses >= _MIN_TOXIC_SHARE * uses) & (uses > 0)
+
+
+def _beyond_chance(hits: np.ndarray, trials: np.ndarray, rate: float) -> np.ndarray:
+    """Whether Chernoff's bound makes so many hits unlikely even among all the cues that have as many trials."""
+    shares = np.clip(hits / np.maximum(trials, 1), 1e-9, 1 - 1e-9)
+    surprise = trials * (shares * np.log(shares / rate) + (1 - shares) * np.log((1 - shares) / (1 - rate)))
+    rivals = len(trials) - np.searchsorted(np.sort(trials), trials)
+    return (shares >= max(_MIN_TOXIC_SHARE, (3 + rate) / 4)) & (surprise >= np.log(rivals))

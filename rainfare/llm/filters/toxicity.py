@@ -2,7 +2,7 @@
 
 The kernel of two sentences is the sum of the word kernel over all their pairs of words, so an insult still matches
 with letters inserted or left out. Its Nyström landmarks are single words. A sentence's margin is then a sum over its
-words, and a task works out each distinct word only once. A document is as toxic as its worst sentence.
+words, and a task works out each distinct word only once. A document is as toxic as its two worst sentences.
 """
 
 from dataclasses import dataclass, replace
