@@ -184,7 +184,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, memory_byte
     """Turn a shard's segments into the runs of windows that repeat, and the surviving windows of spread anchors."""
     text, owners, segments = Tape(np.uint16, memory_bytes), Tape(np.int64, memory_bytes), SpillQueue(memory_bytes)
     for batch in batches:
-        yield batch.filter(batch["data"].is_null())
+        yield pa.record_batch(batch.filter(batch["data"].is_null()).columns, _SEGMENT_COLUMNS)
         batch = batch.filter(batch["data"].is_valid())
         for piece in slices(unpack(batch["data"])[1], max(1, memory_bytes // 32)):
             data, offsets = unpack(batch["data"][piece])

@@ -9,13 +9,24 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rainfare.llm.core.words import map_texts
 
+# Markup that is cut off runs to the end of the page, as in a browser, so that no input fails or takes quadratic time.
+_MARKUP = re.compile(
+    r"""<!-(?=-).*?(?:-->|\Z)
+    | <(?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_HUGE_REFERENCE = re.compile("&#[0-9]{100,}")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+
 # Elements by the part that they play in HTML.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | {"p", "pre"}
@@ -26,8 +37,7 @@ _BLOCKS = _PARAGRAPHS | set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _IMPLIED = {"html", "head", "body"}
 _NEVER_CONTENT = set(
-    "aside audio button canvas dialog footer header iframe menu nav noscript object script select style svg template "
-    "textarea title video".split()
+    "aside audio button canvas dialog footer header iframe menu nav noscript object select svg template video".split()
 )
 # The open elements that a start tag ends.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -103,28 +113,40 @@ class _Node:
                 waiting += reversed(node.children)
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Builds the tree of visible block elements, closing open ones where a browser would."""
 
     def __init__(self) -> None:
-        super().__init__()
-        self.root = self._block = _Node("body", None)
+        self._root = self._block = _Node("body", None)
         self._open: list[_Node] = []
         self._open_tags: Counter[str] = Counter()
         self._hidden_depth, self._link_chars = 0, 0
         self._pieces: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> _Node:
+        done = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[done : markup.start()])
+            done, (_, closes, tag, attributes) = markup.end(), markup.groups()
+            if tag and not closes:
+                self._start(tag.lower(), attributes)
+            if tag and (closes or attributes[-2:] in ("/", " /", '"/')):
+                self._end(tag.lower())
+        self._add_text(html[done:])
+        self._end_text()
+        return self._root
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag == "br":
             if not self._hidden_depth:
-                self.end_text()
+                self._end_text()
             while tag != "br" and (self._block.tag == "p" or self._block.tag in _ENDS.get(tag, ())):
-                self.handle_endtag(self._block.tag)
+                self._end(self._block.tag)
         if tag in _VOID or tag in _IMPLIED:
             return
         node = _Node(tag, self._block, hidden=tag in _NEVER_CONTENT, suspect=tag == "form")
-        if attrs:
-            self._read_attributes(node, dict(attrs))
+        if attributes:
+            self._read_attributes(node, attributes)
         self._open.append(node)
         self._open_tags[tag] += 1
         self._hidden_depth += node.hidden
@@ -135,12 +157,13 @@ class _TreeBuilder(HTMLParser):
             self._mark_wrappers(node)
 
     @staticmethod
-    def _read_attributes(node: _Node, values: dict[str, str | None]) -> None:
+    def _read_attributes(node: _Node, attributes: str) -> None:
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         if names := " ".join(filter(None, map(values.get, ("class", "id", "role")))):
             node.hints = frozenset(map(str.lower, _HINT_WORD.findall(names)))
             node.suspect |= not node.hints.isdisjoint(_CLUTTER_WORDS)
         node.hidden |= "hidden" in values or values.get("aria-hidden") == "true"
-        node.hidden |= bool(_HIDING_STYLE.search(values.get("style") or "")) or node.suspect and node.tag not in _BLOCKS
+        node.hidden |= bool(_HIDING_STYLE.search(values.get("style", ""))) or node.suspect and node.tag not in _BLOCKS
 
     @staticmethod
     def _mark_wrappers(node: _Node | None) -> None:
@@ -148,26 +171,26 @@ class _TreeBuilder(HTMLParser):
         while node and not node.holds_title and node.hints.isdisjoint(("banner", "header", "masthead")):
             node.holds_title, node = True, node.parent
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _HEADINGS and self._block.tag in _HEADINGS:
             tag = self._block.tag
         while self._open_tags[tag]:
             node = self._open.pop()
             if node is self._block:
                 if not self._hidden_depth:
-                    self.end_text()
+                    self._end_text()
                 self._block = node.parent
             self._open_tags[node.tag] -= 1
             self._hidden_depth -= node.hidden
             if node.tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if not self._hidden_depth:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+    def _add_text(self, text: str) -> None:
+        if text and not self._hidden_depth:
+            self._pieces.append(unescape(_HUGE_REFERENCE.sub("&#0", text)) if "&" in text else text)
+            self._link_chars += len(self._pieces[-1].strip()) if self._open_tags["a"] else 0
 
-    def end_text(self) -> None:
+    def _end_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self._block.children.append(_Node("", self._block, text=text, chars=len(text), link_chars=self._link_chars))
         self._pieces, self._link_chars = [], 0
@@ -207,11 +230,7 @@ def _continues(sibling: _Node, best: _Node) -> bool:
 
 def main_text(html: str | None) -> str:
     """The article of one page, a block to a line."""
-    builder = _TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
-    builder.end_text()
-    best = _best_container(builder.root)
+    best = _best_container(_TreeBuilder().read(html or ""))
     kept = [node for node in best.parent.children if node is best or _continues(node, best)] if best.parent else [best]
     return "\n".join(node.text for top in kept for node in top.walk(skip_menus=True) if node.text)
 

@@ -1,5 +1,7 @@
 """Each corpus operator as a job over the tables of a data folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,13 +74,14 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages under ``archives``, read them back, and say of each record what it holds or repeats.
+    """Archive all pages in a new folder under ``archives``, read them back, and say what each record holds or repeats.
 
     The table ``index`` tells where each record lies, and ``quarantine`` which bytes could not be read.
     """
     output = OutputFolder(spark, output_dir)
-    write_archives(read_as_stored(spark, data_dir, "pages"), output.path("archives"))
-    index = output.save("index", index_entries(read_archives(spark, output.path("archives"))))
+    folder = output.claim(f"archives/{uuid.uuid4().hex}")
+    write_archives(read_as_stored(spark, data_dir, "pages"), folder)
+    index = output.save("index", index_entries(read_archives(spark, folder)))
     output.save("quarantine", quarantined(index))
     return resolve_revisits(index)
 
