@@ -5,7 +5,8 @@ it. Equal windows have equal anchors, so routing by anchor brings them to one sh
 document has cannot repeat. Anchors that the same blocks of documents share take the same route, so that a copied
 passage travels in one piece. In each shard, suffixes with a common prefix of ``min_bytes`` are the repeats.
 
-A very frequent anchor is spread over several shards. What survives in each goes to a second search, window by window.
+A very frequent anchor is spread over several shards. What survives in each goes to a second search, in which every
+window is its own anchor.
 """
 
 import math
@@ -87,7 +88,8 @@ def remove_repeats(
     search = partial(_search_shard, min_bytes=min_bytes, memory_bytes=memory_bytes)
     searched = segments.repartition(exchange.n_blocks, "route").mapInArrow(search, _SEGMENT)
     rerouted = searched.withColumn("route", F.expr("if(data IS NULL, xxhash64(block, offset), xxhash64(data)) & -2"))
-    repeats = rerouted.repartition(exchange.n_blocks, "route").mapInArrow(search, _SEGMENT)
+    counted = rerouted.repartition(exchange.n_blocks, "route").selectExpr("*", "count(*) OVER (PARTITION BY route) AS n")
+    repeats = counted.where("n > 1 OR data IS NULL").drop("n").mapInArrow(search, _SEGMENT)
 
     spans = "array<struct<start: long, end: long>>"
     cleaned = blocks.cogroup(repeats.select("block", "offset", "windows").groupBy("block")).applyInArrow(
