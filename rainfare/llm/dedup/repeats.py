@@ -36,6 +36,7 @@ OCCURRENCES_PER_SHARD = 1024
 
 _SEGMENT_WINDOWS = 2048
 _HASHED_AT_ONCE = 16 * _SEGMENT_WINDOWS
+_PROFILED_BLOCKS = 4
 _NO_ROUTE = -1
 # In a shard's text, 0 ends the text, 1 ends a segment, and the bytes follow.
 _SEPARATOR, _FIRST_BYTE = 1, 2
@@ -155,11 +156,15 @@ def _route(*parts: np.ndarray) -> np.ndarray:
 def _choose_routes(
     blocks: np.ndarray, counts: np.ndarray, starts: np.ndarray, lengths: np.ndarray, per_shard: int
 ) -> np.ndarray:
-    """Route an anchor by the first two blocks that hold it, and a frequent one by the sending block as well."""
+    """Route an anchor by the first two blocks that hold it, and a frequent one by the sending block as well.
+
+    Passages that nearly all blocks hold have the same first two, and are told apart by their counts in a few blocks.
+    """
     needed = np.ceil(np.add.reduceat(counts, starts, dtype=np.int64) / per_shard)
     shards = np.repeat(1 << np.ceil(np.log2(needed)).astype(np.int64), lengths)
-    first, second = np.repeat(blocks[starts], lengths), np.repeat(blocks[starts + 1], lengths)
-    return _route(first, second, shards, blocks % shards) | (shards > 1)
+    profiles = np.add.reduceat(_route(blocks, counts) * (blocks < _PROFILED_BLOCKS), starts)
+    homes = np.repeat(_route(blocks[starts], blocks[starts + 1], profiles), lengths)
+    return _route(homes, shards, blocks % shards) | (shards > 1)
 
 
 def _cut_segments(block: _Block, answers: pa.Table, exchange: KeyExchange, size: int) -> pa.Table:
