@@ -224,7 +224,7 @@ def near_duplicates(
     members = checkpointed(candidates.join(weights, "id"))
     confirmed = link_groups(members, texts, confirm, part_documents * _SHINGLES_PER_DOCUMENT)
 
-    followers = copies.join(confirmed.toDF("original", "component"), "original", "left")
+    followers = spread_join(copies, confirmed.toDF("original", "component"), "original", "id", "left")
     components = connected_components(confirmed.union(followers.select("id", F.coalesce("component", "original"))))
     return signed.join(components, "id", "left").selectExpr(
         f"id AS {quoted(id_column)}",
