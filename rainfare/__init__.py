@@ -1 +1,8 @@
 """Profile, clean, explore and model weather observations and metered rides on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that they need, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
