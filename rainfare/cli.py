@@ -41,5 +41,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     result = job(spark, **folders)
     if options["output_dir"] and "output_dir" not in folders:
-        result = OutputFolder(spark, options["output_dir"]).save(options["job"], result)
+        result = OutputFolder(spark, options["output_dir"], options["job"]).save(options["job"], result)
     result.show(truncate=False)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rainfare.functions.expressions import array, double, finite, named, quoted
 from rainfare.operators.joins import lookup_join
 from rainfare.operators.quantiles import describe_groups
-from rainfare.operators.reshape import count_measure_values, stack_measures
+from rainfare.operators.reshape import FLOATING_TYPES, count_measure_values, stack_measures
 from rainfare.sources.folders import checkpointed
 
 Rules = Mapping[str, str]
@@ -22,8 +22,8 @@ Strategy = Literal["median", "mean", "mode"]
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make null the only kind of missing number. Spark counts NaN as a value, and as larger than any other."""
-    kinds = {quoted(name): kind for name, kind in df.dtypes}
-    return df.selectExpr(*(f"nanvl({name}, NULL) AS {name}" if kinds[name] == "double" else name for name in kinds))
+    floating = {quoted(name): kind in FLOATING_TYPES for name, kind in df.dtypes}
+    return df.selectExpr(*(f"nanvl({name}, NULL) AS {name}" if floating[name] else name for name in floating))
 
 
 def keep_below(df: DataFrame, column: str, limit: float) -> DataFrame:

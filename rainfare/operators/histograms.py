@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from rainfare.functions.expressions import double, finite, is_finite, named, quoted
-from rainfare.operators.correlations import fit_lines
 from rainfare.operators.reshape import fill_rows, name_measures, per_measure, stack_measures
+from rainfare.sources.folders import checkpointed
 from rainfare.sources.tables import small_table
 
 HISTOGRAM_BINS = 50
@@ -21,17 +21,17 @@ def value_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
     return dict(zip(columns, map(tuple, limits)))
 
 
-def histograms(df: DataFrame, ranges: Mapping[str, Range], bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histograms(df: DataFrame, ranges: Mapping[str, Range], bins: int = HISTOGRAM_BINS, **figures: str) -> DataFrame:
     """Count each column's finite values in ``bins`` equal parts of its range, as found by ``value_ranges``.
 
     Empty bins have a row and the last bin includes the maximum. A constant column has one bin, and a column without
-    values has none.
+    values has none. ``figures`` are further aggregates of ``value`` to take for each bin.
     """
     columns = list(ranges)
     low, high = map(per_measure, zip(*ranges.values()))
     bin_id = f"if({low} < {high}, int(least(floor({bins} * (value - {low}) / ({high} - {low})), {bins - 1})), 0)"
     values = stack_measures(df, columns).where("value IS NOT NULL")
-    counts = values.groupBy("measure", *named(bin_id=bin_id)).agg(*named(n="count(*)"))
+    counts = values.groupBy("measure", *named(bin_id=bin_id)).agg(*named(n="count(*)", **figures))
 
     layout = [(measure, *edges) for measure, ends in enumerate(ranges.values()) for edges in _bin_edges(*ends, bins)]
     all_bins = small_table(df.sparkSession, layout, "measure int, bin_id int, lo double, hi double")
@@ -48,10 +48,19 @@ def _bin_edges(low: float | None, high: float | None, bins: int) -> list[tuple[i
 def scatter_cells(df: DataFrame, x: str, y: str, x_width: float, y_width: float) -> DataFrame:
     """Count the rows with a finite ``x`` and ``y`` in cells of the given size, numbered from the origin.
 
-    Every row also carries Pearson's ``correlation`` of the two columns, null if either is constant.
+    Every row also carries Pearson's ``correlation`` of the two columns, null if either is constant. It is pooled from
+    the moments of the cells, so the table is read once.
     """
-    points = df.where(f"{is_finite(quoted(x))} AND {is_finite(quoted(y))}")
-    cells = points.groupBy(
-        *named(x_cell=f"floor({quoted(x)} / {double(x_width)})", y_cell=f"floor({quoted(y)} / {double(y_width)})")
-    ).agg(*named(n="count(*)"))
-    return cells.withColumn("correlation", fit_lines(points, x, y).select("correlation").scalar())
+    points = df.selectExpr(f"double({quoted(x)}) AS x", f"double({quoted(y)}) AS y")
+    moments = {f"{figure}_{axis}": f"{figure}({axis})" for axis in "xy" for figure in ("avg", "var_pop", "min", "max")}
+    cells = checkpointed(
+        points.where(f"{is_finite('x')} AND {is_finite('y')}")
+        .groupBy(*named(x_cell=f"floor(x / {double(x_width)})", y_cell=f"floor(y / {double(y_width)})"))
+        .agg(*named(n="count(*)", covariance="covar_pop(x, y)", **moments))
+    )
+    centre = cells.selectExpr("sum(n * avg_x) / sum(n)", "sum(n * avg_y) / sum(n)").first()
+    dx, dy = (f"(avg_{axis} - {double(mean)})" for axis, mean in zip("xy", centre))
+    spread = f"sqrt(sum(n * (var_pop_x + {dx} * {dx}))) * sqrt(sum(n * (var_pop_y + {dy} * {dy})))"
+    both_vary = "min(min_x) < max(max_x) AND min(min_y) < max(max_y)"
+    correlation = cells.selectExpr(f"if({both_vary}, try_divide(sum(n * (covariance + {dx} * {dy})), {spread}), NULL)")
+    return cells.select("x_cell", "y_cell", "n", correlation.scalar().alias("correlation"))

@@ -6,10 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rainfare.functions.expressions import array, double, finite, literal, quoted, struct
+from rainfare.functions.expressions import array, double, finite, literal, named, quoted, struct
+from rainfare.operators.histograms import histograms
 from rainfare.operators.profile import by_measure, describe_measures
-from rainfare.operators.reshape import name_measures, per_measure, stack_measures
+from rainfare.operators.reshape import fill_rows, name_measures, per_measure, stack_measures
 from rainfare.operators.scaling import Scaler
+from rainfare.sources.folders import checkpointed
+from rainfare.sources.tables import small_table
 
 FENCE_FACTOR = 1.5
 Z_LIMIT = 3.0
@@ -46,25 +49,52 @@ def box_plots(df: DataFrame, quartiles: Mapping[str, Row], factor: float = FENCE
             q3=double(box.q3),
             fence_low=low,
             fence_high=high,
-            whisker_low=f"min(if({value} >= {low}, {value}, NULL))",
-            whisker_high=f"max(if({value} <= {high}, {value}, NULL))",
-            n_low=f"count_if({value} < {low})",
-            n_high=f"count_if({value} > {high})",
+            **_whiskers(value, low, high),
         )
 
     return df.selectExpr(f"inline({array(plot(name, box) for name, box in quartiles.items())})")
 
 
-def replace_lone_outliers(df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR) -> DataFrame:
+def _whiskers(value: str, low: str, high: str) -> dict[str, str]:
+    return {
+        "whisker_low": f"min(if({value} >= {low}, {value}, NULL))",
+        "whisker_high": f"max(if({value} <= {high}, {value}, NULL))",
+        "n_low": f"count_if({value} < {low})",
+        "n_high": f"count_if({value} > {high})",
+    }
+
+
+def histograms_and_box_plots(df: DataFrame, summary: Mapping[str, Row]) -> tuple[DataFrame, DataFrame]:
+    """Both tables for the columns of a ``describe_measures`` summary, from one scan: box plots are pooled from bins."""
+    fences = {name: Fences.around(row) for name, row in summary.items()}
+    figures = _whiskers("value", *map(per_measure, zip(*fences.values())))
+    bins = checkpointed(histograms(df, {name: (row.minimum, row.maximum) for name, row in summary.items()}, **figures))
+    counts = {name: f"sum({name})" for name in ("n", "n_low", "n_high")}
+    pooled = bins.groupBy("measure").agg(
+        *named(whisker_low="min(whisker_low)", whisker_high="max(whisker_high)", **counts)
+    )
+    boxes = small_table(
+        df.sparkSession,
+        [(name, row.q1, row.q2, row.q3, *fences[name]) for name, row in summary.items()],
+        "measure string, q1 double, q2 double, q3 double, fence_low double, fence_high double",
+    )
+    plots = fill_rows(pooled, boxes, ["measure"], zeros=list(counts))
+    return bins.drop(*figures), plots.select("measure", "n", *boxes.columns[1:], *figures)
+
+
+def replace_lone_outliers(
+    df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR, among: str = "true"
+) -> DataFrame:
     """Flag values beyond their fences in ``<column>_atypical``, and replace a row's only such value by the median.
 
-    Several atypical values in a row support one another, as on a long and costly ride, so they all stay.
+    Several atypical values in a row support one another, as on a long and costly ride, so they all stay. Only the rows
+    that meet the condition ``among`` set the fences and are treated.
     """
-    quartiles = by_measure(describe_measures(df, columns))
+    quartiles = by_measure(describe_measures(df.where(among), columns))
     flags = {}
     for name in columns:
         low, high = map(double, Fences.around(quartiles[name], factor))
-        flags[name] = f"({quoted(name)} < {low} OR {quoted(name)} > {high}) IS TRUE"
+        flags[name] = f"(({quoted(name)} < {low} OR {quoted(name)} > {high}) AND ({among})) IS TRUE"
     alone = " + ".join(f"int({flag})" for flag in flags.values()) + " = 1"
     return df.withColumns(
         {f"{name}_atypical": F.expr(flag) for name, flag in flags.items()}

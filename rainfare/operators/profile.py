@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Row
 from rainfare.functions.expressions import array, finite, literal, named, quoted, struct
 from rainfare.operators.cleaning import nan_to_null
 from rainfare.operators.quantiles import QUARTILES, describe_groups
-from rainfare.operators.reshape import fill_grid, name_measures, numeric_columns, stack_measures
+from rainfare.operators.reshape import FLOATING_TYPES, NUMERIC_TYPES, fill_grid, name_measures, stack_measures
 from rainfare.sources.tables import small_table
 
+_MEASURE_TYPES = {*NUMERIC_TYPES, *FLOATING_TYPES, "smallint", "decimal"}
+
 
 def describe_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Counts, mean, sample ``std`` and range of the finite values, for every group and ``measure`` that has rows.
@@ -76,7 +78,7 @@ def describe_table(df: DataFrame) -> DataFrame:
 
     The two halves read different columns, so together they make one scan of a columnar table.
     """
-    measures = numeric_columns(df)
+    measures = [name for name, kind in df.dtypes if kind.split("(")[0] in _MEASURE_TYPES]
     labels = [name for name in df.columns if name not in measures]
     layout = [(name, place, kind) for place, (name, kind) in enumerate(df.dtypes, start=1)]
     halves = [(describe_measures, measures), (describe_labels, labels)]
@@ -90,7 +92,7 @@ def describe_schema(df: DataFrame) -> DataFrame:
     """The place, name and type of every column, with its counts of present and missing values."""
 
     def row(place: int, name: str, kind: str) -> str:
-        present = f"count({finite(quoted(name)) if kind == 'double' else quoted(name)})"
+        present = f"count({finite(quoted(name)) if kind in FLOATING_TYPES else quoted(name)})"
         return struct(
             ordinal=literal(place),
             column_name=literal(name),

@@ -12,6 +12,7 @@ from rainfare.sources.tables import small_table
 
 # Types that hold measurements. Bytes are left out because they hold encoded flags.
 NUMERIC_TYPES = ("int", "bigint", "double")
+FLOATING_TYPES = ("float", "double")
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:

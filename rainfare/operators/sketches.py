@@ -1,21 +1,18 @@
 """Approximate answers from mergeable sketches of a fixed size, where exact ones would shuffle most of a table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rainfare.functions.expressions import array, double, finite, listed, literal, literals, named, quoted, struct
+from rainfare.functions.expressions import array, double, listed, literal, literals, named, quoted, struct
 from rainfare.operators.cleaning import nan_to_null
-from rainfare.operators.quantiles import QUARTILES
 
 # 2^14 registers give a standard error of 0.8% in 8 kB per column.
 DISTINCT_SKETCH_BITS = 14
 
-# The inverse of the rank error of a quantile sketch.
-QUANTILE_ACCURACY = 5_000
-
-# One task merges the sketches of all the others, so a very large table is read by no more tasks than this.
-SKETCH_TASKS = 10_000
+# Sketches are merged in two levels, first within lots of tasks, so that no task merges those of all the others.
+_LOT = "spark_partition_id() div 1000"
 
 
 def estimate_distinct(df: DataFrame) -> DataFrame:
@@ -24,34 +21,28 @@ def estimate_distinct(df: DataFrame) -> DataFrame:
     hashes = nan_to_null(df).selectExpr(
         *(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, df.columns))
     )
+    counts = {f"n{i}": f"count({quoted(name)})" for i, name in enumerate(df.columns)}
+    sketches = {f"s{i}": f"hll_sketch_agg({quoted(name)}, {DISTINCT_SKETCH_BITS})" for i, name in enumerate(df.columns)}
+    lots = hashes.selectExpr("*", f"{_LOT} AS _lot").groupBy("_lot").agg(*named(**counts, **sketches))
 
-    def row(name: str) -> str:
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {DISTINCT_SKETCH_BITS}))"
-        return struct(column_name=literal(name), n_present=f"count({quoted(name)})", distinct_estimate=estimate)
-
-    return hashes.coalesce(SKETCH_TASKS).selectExpr(f"inline({array(map(row, df.columns))})")
-
-
-def estimate_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``q1``, ``q2`` and ``q3`` of each column's finite values, in one pass however many of them differ."""
-
-    def row(name: str) -> str:
-        value = finite(f"double({quoted(name)})")
-        cuts = f"percentile_approx({value}, array({literals(QUARTILES.values())}), {QUANTILE_ACCURACY})"
-        return struct(measure=literal(name), **{quartile: f"{cuts}[{i}]" for i, quartile in enumerate(QUARTILES)})
+    def row(i: int, name: str) -> str:
+        estimate = f"hll_sketch_estimate(hll_union_agg(s{i}))"
+        return struct(column_name=literal(name), n_present=f"coalesce(sum(n{i}), 0)", distinct_estimate=estimate)
 
-    return df.coalesce(SKETCH_TASKS).selectExpr(f"inline({array(map(row, columns))})")
+    return lots.selectExpr(f"inline({array(row(*column) for column in enumerate(df.columns))})")
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The combinations of ``columns`` that hold at least ``min_share`` of the rows, with ``n`` and ``n_total``.
 
-    A first pass keeps ``2 / min_share`` candidates, which are sure to include all the frequent combinations. A second
+    A first pass keeps ``4 / min_share`` candidates, which are sure to include all the frequent combinations. A second
     counts just those, so the many rare ones are never shuffled.
     """
-    fingerprint = f"xxhash64({listed(columns)})"
-    fingerprints = df.selectExpr(f"{fingerprint} AS fingerprint").coalesce(SKETCH_TASKS)
-    candidates = fingerprints.freqItems(["fingerprint"], min_share / 2).first()[0]
+    fingerprint, kept = f"xxhash64({listed(columns)})", math.ceil(4 / min_share)
+    lots = df.selectExpr(f"{fingerprint} AS fingerprint", f"{_LOT} AS lot").groupBy("lot")
+    leaders = lots.agg(*named(top=f"approx_top_k(fingerprint, {kept}, {8 * kept})")).selectExpr("inline(top)")
+    totals = leaders.groupBy("item").agg(*named(n="sum(count)")).orderBy("n", ascending=False)
+    candidates = [row.item for row in totals.take(kept)]
     is_candidate = f"{fingerprint} IN ({literals(candidates or [None])})"
     candidate = f"if({is_candidate}, struct({listed(columns)}), NULL)"
     counts = df.groupBy(*named(candidate=candidate)).agg(*named(n="count(*)"))

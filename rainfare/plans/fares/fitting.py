@@ -29,7 +29,7 @@ def fare_feature_table(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Saves the tables ``features/subset=train`` and ``features/subset=test``, and the statistics as ``scaler``.
     """
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "fare_feature_table")
     examples = read_examples(spark, data_dir)
     scaler = Scaler.fit(examples.where(f"subset = '{TRAIN}'"), FARE_DESIGN.features)
     output.save("scaler", scaler.to_table(spark))
@@ -57,7 +57,7 @@ def fare_batch_scoring(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Saves the least-squares ``model``, and the ``predictions`` that it gives once loaded back.
     """
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "fare_batch_scoring")
     rides = with_features(read_trips(spark, data_dir))
     model = save_model(fit_fare_model(usable(rides)), output)
     input_rules = {name: rule for name, rule in RULES.items() if name != FARE}
@@ -71,7 +71,7 @@ def fare_model_from_csv(spark: SparkSession, input_dir: str, output_dir: str | N
 
     Saves the ``delivery``, the ``model``, and ``line_counts``, which says how many lines were left out and why.
     """
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "fare_model_from_csv")
     delivery = load_delivery(input_dir, output, TRIPS, required=TRIPS.names)
     examples = with_features(usable(delivery.rows))
     scored = with_residuals(examples, save_model(fit_fare_model(examples), output), FARE)

@@ -64,7 +64,7 @@ def station_geocode_export(spark: SparkSession, data_dir: str, output_dir: str |
 
     Saves ``coordinates`` as CSV, where a miss has empty fields, and the names of the misses as ``not_found``.
     """
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "station_geocode_export")
     found = checkpointed(look_up(station_names(labelled(read_observations(spark, data_dir))), data_dir))
     write_csv(found.select("station", "place.lat", "place.lon"), output, "coordinates")
     output.save("not_found", found.where("place IS NULL").select("station", "search_text"))
@@ -74,23 +74,34 @@ def station_geocode_export(spark: SparkSession, data_dir: str, output_dir: str |
 def station_coords_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a stored copy of the station positions up to date, looking up only new and unresolved names.
 
-    The copy is kept as ``station_coords``, and a run that finds nothing new writes no rows to it. ``outcome`` tells
-    how a row relates to the table in ``data_dir``: ``kept``, ``updated`` or ``inserted``.
+    The copy is kept as ``station_coords``, and a run that finds nothing new writes no rows to it. A position in the
+    table in ``data_dir`` always wins over a stored one, and ``outcome`` tells how a row relates to that table now:
+    ``kept``, ``updated`` or ``inserted``.
     """
-    store = BatchTable(OutputFolder(spark, output_dir), "station_coords", STORED_COORDS)
-    given = read_table(spark, data_dir, "station_coords")
-    store.append(given.join(store.rows(), "station", "left_anti").withColumn("outcome", F.lit("kept")))
-
-    known = store.latest("station").join(station_names(read_observations(spark, data_dir)), "station", "full")
-    looked_up = look_up(known.where(~is_located(POSITION)), data_dir)
-    is_new = "outcome IS NULL"
-    has_news = "place IS NOT NULL AND (outcome = 'kept' OR NOT (place.lat <=> lat AND place.lon <=> lon))"
-    store.append(
-        looked_up.where(f"{is_new} OR {has_news}").selectExpr(
-            "station", "place.lat", "place.lon", "if(outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome"
-        )
+    output = OutputFolder(spark, output_dir, "station_coords_refresh")
+    store = BatchTable(output, "station_coords", STORED_COORDS, keys=("station",))
+    given = read_table(spark, data_dir, "station_coords").withColumn("listed", F.lit(True))
+    was_found = (F.col("outcome") != "kept") & is_located(POSITION)
+    stored = store.latest().select("station", F.struct(*POSITION, "outcome").alias("stored"), was_found.alias("found"))
+    stations = given.join(station_names(read_observations(spark, data_dir)), "station", "full")
+    stations = checkpointed(stations.join(stored, "station", "left").withColumn("located", is_located(POSITION)))
+
+    is_settled = "(located OR found) IS TRUE"
+    settled = stations.where(is_settled).selectExpr("*", "if(located, NULL, (stored.lat, stored.lon)) AS match")
+    looked_up = look_up(stations.where(f"NOT {is_settled}"), data_dir).selectExpr(
+        *stations.columns, "if(place IS NULL, NULL, (place.lat, place.lon)) AS match"
     )
-    return store.latest("station")
+    current = settled.union(looked_up).selectExpr(
+        "station",
+        "if(match IS NULL, lat, match.lat) AS lat",
+        "if(match IS NULL, lon, match.lon) AS lon",
+        "CASE WHEN listed IS NULL THEN 'inserted' WHEN match IS NULL THEN 'kept' ELSE 'updated' END AS outcome",
+        "stored",
+    )
+    changed = checkpointed(current.where("NOT stored <=> (lat, lon, outcome)").drop("stored"))
+    if not changed.isEmpty():
+        store.append(changed)
+    return store.latest().join(stations, "station", "semi")
 
 
 def station_coords_review(spark: SparkSession, data_dir: str) -> DataFrame:

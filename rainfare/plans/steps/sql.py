@@ -10,7 +10,7 @@ from rainfare.plans.weather import sql as weather
 
 _COMPASS = "string_split('N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW', ' ')"
 _WINDS = ["wind_gust_dir", "wind_dir_9am", "wind_dir_3pm"]
-_HUMIDITY_EDGES = [0, 20, 40, 60, 80, 100]
+_HUMIDITY_EDGES = [float("-inf"), 20, 40, 60, 80, 100]
 _FARE_EDGES = [0, 5, 10, 20, 50, math.inf]
 
 # Weather observations

@@ -37,7 +37,8 @@ FARE_BINS = Bins((0, 5, 10, 20, 50, math.inf))
 
 def trip_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all rides as CSV files under ``trips`` and return them as read back. NaN comes back as null."""
-    path = write_csv(nan_to_null(read_trips(spark, data_dir)), OutputFolder(spark, output_dir), "trips")
+    output = OutputFolder(spark, output_dir, "trip_csv_export")
+    path = write_csv(nan_to_null(read_trips(spark, data_dir)), output, "trips")
     return read_csv(spark, path, TRIPS)
 
 

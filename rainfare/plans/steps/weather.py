@@ -1,5 +1,7 @@
 """Single steps on the weather observations."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.functions.bins import Bins
@@ -32,7 +34,7 @@ from rainfare.plans.weather.observations import (
     trim_rainfall,
 )
 
-HUMIDITY_BINS = Bins((0, 20, 40, 60, 80, 100))
+HUMIDITY_BINS = Bins((-math.inf, 20, 40, 60, 80, 100))
 
 
 def labelled_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def trip_csv_load(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Absurd but well-typed values and repeated keys stay. Saves ``delivery``, with the typed rows and the quarantine.
     """
-    return load_delivery(input_dir, OutputFolder(spark, output_dir), TRIPS, required=[KEY]).rows
+    output = OutputFolder(spark, output_dir, "trip_csv_load")
+    return load_delivery(input_dir, output, TRIPS, required=[KEY]).rows
 
 
 def clean(trips: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def trips_clean(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Saves the rides as ``trips_clean``, and the share removed and the values imputed as ``cleaning_report``.
     """
     trips = read_trips(spark, data_dir)
-    saved = OutputFolder(spark, output_dir).save_all(
+    output = OutputFolder(spark, output_dir, "trips_clean")
+    saved = output.save_all(
         trips_clean=lambda: clean(trips), cleaning_report=lambda: cleaning_counts(trips)
     )
     return saved["trips_clean"]

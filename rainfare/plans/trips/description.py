@@ -8,9 +8,9 @@ from rainfare.models.moments import collect_moments
 from rainfare.operators.demand import count_by_clock, daily_counts, peak_hours
 from rainfare.operators.density import binned_density_curves
 from rainfare.operators.histograms import histograms, scatter_cells, value_ranges
-from rainfare.operators.outliers import box_plots, zscore_outliers
+from rainfare.operators.outliers import box_plots, histograms_and_box_plots, zscore_outliers
 from rainfare.operators.profile import by_measure, describe_measures
-from rainfare.operators.sketches import estimate_quartiles
+from rainfare.operators.reshape import keep_declared
 from rainfare.plans.trips.rides import (
     FARE,
     KEY,
@@ -33,6 +33,8 @@ from rainfare.sources.tables import small_table
 # The size of a cell in the scatter of fare against distance.
 CELL_KM, CELL_DOLLARS = 1.0, 2.0
 
+QUARTILE_RANK_ERROR = 0.001
+
 
 def _fare_distance_cells(rides: DataFrame) -> DataFrame:
     cells = scatter_cells(rides, "distance", FARE, CELL_KM, CELL_DOLLARS)
@@ -45,16 +47,16 @@ def trip_descriptive_report(spark: SparkSession, data_dir: str, output_dir: str
     Saves that as ``summary``, along with ``box_plots``, ``histograms``, ``fare_by_distance``, ``trips_by_hour`` and
     ``trips_by_day``. The plots take their quartiles and ranges from the summary and do not look for them again.
     """
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "trip_descriptive_report")
     rides = with_distance(read_trips(spark, data_dir))
     counts = ("measure", "n_present", "n_missing", "try_divide(n_missing, n_present + n_missing) AS missing_share")
     figures = ("mean", "std", "minimum", "q1", "q2", "q3", "maximum")
     summary = output.save("summary", describe_measures(rides, MEASURES).selectExpr(*counts, *figures))
-    measures = by_measure(summary)
+    bins, plots = histograms_and_box_plots(rides, by_measure(summary))
     hourly = checkpointed(count_by_clock(rides, TIME, "date", "hour"))
     output.save_all(
-        box_plots=lambda: box_plots(rides, {name: measures[name] for name in RECORDED_MEASURES}),
-        histograms=lambda: histograms(rides, {name: (row.minimum, row.maximum) for name, row in measures.items()}),
+        box_plots=lambda: keep_declared(plots, {"measure": RECORDED_MEASURES}),
+        histograms=lambda: bins,
         fare_by_distance=lambda: _fare_distance_cells(rides),
         trips_by_hour=lambda: peak_hours(hourly),
         trips_by_day=lambda: daily_counts(hourly),
@@ -69,9 +71,9 @@ def trip_boxplot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_trip_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fences of every ride measure from sketched quartiles, and count exactly the values beyond them."""
+    """Find the fences of every ride measure from estimated quartiles, and count exactly the values beyond them."""
     rides = with_distance(read_trips(spark, data_dir))
-    plots = box_plots(rides, by_measure(estimate_quartiles(rides, MEASURES)))
+    plots = box_plots(rides, by_measure(describe_measures(rides, MEASURES, rank_error=QUARTILE_RANK_ERROR)))
     return plots.selectExpr("measure", "n", "q1", "q2", "q3", "fence_low", "fence_high", "n_low + n_high AS n_outliers")
 
 

@@ -13,7 +13,7 @@ from rainfare.operators.frequencies import (
     target_rates,
     with_share,
 )
-from rainfare.operators.reshape import fill_grid, keep_declared, numeric_columns
+from rainfare.operators.reshape import count_measure_values, fill_grid, keep_declared, name_measures, numeric_columns
 from rainfare.plans.weather.observations import (
     CLIMATES,
     CLOUD_MEASURES,
@@ -36,8 +36,11 @@ def densities_by_climate(train: DataFrame) -> DataFrame:
 
 def clouds_by_climate(train: DataFrame) -> DataFrame:
     """The count of each cloud cover value, even one beyond 8 oktas, by measure and climate."""
-    counts = _with_climate_order(count_values_by_group(train, CLOUD_MEASURES, "climate", CLIMATES))
-    return counts.selectExpr("measure", "value AS oktas", "climate", "climate_order", "n")
+    return _cloud_table(count_values_by_group(train, CLOUD_MEASURES, "climate", CLIMATES))
+
+
+def _cloud_table(counts: DataFrame) -> DataFrame:
+    return _with_climate_order(counts).selectExpr("measure", "value AS oktas", "climate", "climate_order", "n")
 
 
 def _with_climate_order(df: DataFrame) -> DataFrame:
@@ -55,7 +58,14 @@ def climate_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_cloud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the morning and afternoon cloud cover values in each climate on the train rows."""
-    return clouds_by_climate(with_climate(read_train(spark, data_dir), read_climates(spark, data_dir)))
+    # Counting first leaves a few rows per station, so the join is small and has no skew.
+    counts = (
+        count_measure_values(read_train(spark, data_dir), CLOUD_MEASURES, ["station"])
+        .join(_declared_climates(spark, data_dir), "station")
+        .groupBy("measure", "value", "climate")
+        .agg(*named(n="sum(n)"))
+    )
+    return _cloud_table(name_measures(counts, CLOUD_MEASURES))
 
 
 def climate_shares_ordered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.operators.cleaning import nan_to_null
 from rainfare.plans.weather.observations import KEY, read_observations
+from rainfare.sources.csv_fields import COMMON_MISSING_TOKENS
 from rainfare.sources.csv_files import read_csv, write_csv
 from rainfare.sources.deliveries import infer_column_types, load_delivery
 from rainfare.sources.folders import OutputFolder
@@ -13,9 +14,11 @@ from rainfare.sources.tables import WEATHER_OBS, read_table
 def weather_csv_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of delivered weather CSV files into a typed table and set the bad lines aside.
 
-    Repeated lines and ids stay. Saves ``delivery``, which holds the typed rows and the quarantine.
+    All the usual spellings of a missing value count, such as ``nan`` and ``#N/A``. Repeated lines and ids stay. Saves
+    ``delivery``, which holds the typed rows and the quarantine.
     """
-    return load_delivery(input_dir, OutputFolder(spark, output_dir), WEATHER_OBS, required=[KEY]).rows
+    output = OutputFolder(spark, output_dir, "weather_csv_load")
+    return load_delivery(input_dir, output, WEATHER_OBS, required=[KEY], missing_tokens=COMMON_MISSING_TOKENS).rows
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,5 +31,6 @@ def weather_csv_export(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Null, NaN and empty text are written as empty fields. Every other value comes back equal.
     """
-    path = write_csv(nan_to_null(read_observations(spark, data_dir)), OutputFolder(spark, output_dir), "observations")
+    output = OutputFolder(spark, output_dir, "weather_csv_export")
+    path = write_csv(nan_to_null(read_observations(spark, data_dir)), output, "observations")
     return read_csv(spark, path, WEATHER_OBS)

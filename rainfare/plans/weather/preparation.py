@@ -24,7 +24,7 @@ from rainfare.plans.weather.observations import (
     train_rows,
     with_climate,
 )
-from rainfare.sources.folders import OutputFolder
+from rainfare.sources.folders import OutputFolder, checkpointed
 
 CLIMATE_INDICATORS = {f"is_{climate.lower()}": climate for climate in CLIMATES}
 
@@ -44,7 +44,7 @@ def weather_prepare(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The saved tables have all the input columns; the result shows those that the study goes on with.
     """
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "weather_prepare")
     prepared = save_prepared(read_observations(spark, data_dir), read_climates(spark, data_dir), output)
     return prepared.select(KEY, "obs_date", "station", "rainfall", *FLAGS, "climate", "subset")
 
@@ -82,7 +82,8 @@ def rainfall_range_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_impute_by_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the missing measures of the labelled rows with the train median of the station's climate."""
     rows = with_climate(examples(read_observations(spark, data_dir)), read_climates(spark, data_dir))
-    rows = rows.selectExpr(KEY, "subset", "climate", *MEASURES)
+    # The medians and the result both need these rows, and would each repeat the join.
+    rows = checkpointed(rows.selectExpr(KEY, "subset", "climate", *MEASURES))
     return impute_by_group(rows, MEASURES, "climate", fit_on=train_rows(rows))
 
 

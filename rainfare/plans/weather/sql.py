@@ -189,14 +189,14 @@ RAIN_RATE_BY_MEASURE_DECILE = f"""
 _FIELD = '("([^"]|"")*"|[^",]*)'
 INTEGER_FORM = " *[+-]?[0-9]+ *"
 DECIMAL_FORM = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
-_MISSING = "('', 'NA', 'N/A', 'NaN', 'null')"
+MISSING = ("", "NA", "N/A", "NaN", "null")
 
 
-def csv_records(lines: str, table: str) -> str:
+def csv_records(lines: str, table: str, missing: tuple[str, ...] = MISSING) -> str:
     """The well-formed records among ``lines``, other than headers: their ``fields``, null if missing, and ``names``."""
     unquoted = """if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)"""
     return f"""(
-        SELECT file_name, names, list_transform(texts, lambda text: if(text IN {_MISSING}, NULL, text)) AS fields
+        SELECT file_name, names, list_transform(texts, lambda text: if(text IN {missing}, NULL, text)) AS fields
         FROM (
             SELECT file_name, (SELECT list(column_name) FROM (DESCRIBE {table})) AS names,
                    list_transform(regexp_extract_all(raw_line || ',', '{_FIELD},', 1), lambda field: {unquoted}) texts

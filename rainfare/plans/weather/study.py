@@ -29,7 +29,7 @@ def weather_study_from_csv(
         data_dir: The folder that holds the table ``station_climates``.
         output_dir: Where the results go. A rerun replaces each of them.
     """
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "weather_study_from_csv")
     climates = read_climates(spark, data_dir)
     obs = load_delivery(input_dir, output, WEATHER_OBS, required=[KEY]).rows
     train = train_rows(save_prepared(obs, climates, output))

@@ -10,54 +10,70 @@ from rainfare.functions.expressions import listed, named
 from rainfare.sources.folders import OutputFolder
 from rainfare.sources.tables import small_table
 
+# Every so many batches, a table with keys stores all its current rows.
+SNAPSHOT_EVERY = 16
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table partitioned by the number of the batch that wrote each row.
+    """A table partitioned by the number of the batch that wrote each row, and within that by ``split_by``.
 
-    A batch that is written again replaces only itself, so a retry adds nothing. An upsert writes just the changed
-    rows and is resolved on reading, so its cost follows the size of the change and not of the table.
+    A batch that is written again replaces only itself, so a retry adds nothing. With ``keys``, a batch is an upsert:
+    it writes just the changed rows and is resolved on reading, which goes back no further than the last snapshot.
     """
 
     output: OutputFolder
     name: str
     schema: StructType
+    keys: tuple[str, ...] = ()
+    split_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of one batch and return them as read back."""
-        return self.output.save(f"{self.name}/batch={batch_id}", rows)
-
-    def write_new(self, rows: DataFrame, batch_id: int, key: str) -> DataFrame:
-        """Store one copy of each row whose key no earlier batch holds.
-
-        The range of the batch's keys is pushed down to the stored files, so where keys rise over time most of them
-        are skipped by their statistics.
-        """
-        fresh = rows.distinct()
-        if batch_id > 0:
-            low, high = rows.agg(F.min(key), F.max(key)).first()
-            stored = self._history().where((F.col("batch") < batch_id) & F.col(key).between(low, high))
-            fresh = fresh.join(stored.select(key), key, "left_anti")
-        return self.write(fresh, batch_id)
+        """Store the rows of one batch and return what was stored, as read back."""
+        if self.keys and batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+            earlier = self._since_snapshot([number for number in self._batches() if number < batch_id])
+            rows = self._newest(rows.withColumn("batch", F.lit(batch_id)).unionByName(earlier))
+        return self.output.save(f"{self.name}/batch={batch_id}", rows, self.split_by)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the batch after the last one. They may be derived from this table."""
-        last = self._history().agg(F.max("batch")).first()[0]
-        return self.write(rows, 0 if last is None else last + 1)
+        return self.write(rows, max(self._batches(), default=-1) + 1)
+
+    def unseen(self, rows: DataFrame, batch_id: int, key: str, low: int | None, high: int | None) -> DataFrame:
+        """The rows whose key, which lies from ``low`` to ``high``, no batch before ``batch_id`` holds.
+
+        That range is pushed down to the stored files, so where keys rise over time most of them are skipped by their
+        statistics.
+        """
+        stored = self._read([number for number in self._batches() if number < batch_id])
+        return rows.join(stored.where(F.col(key).between(low, high)).select(key), key, "left_anti")
 
     def rows(self) -> DataFrame:
         """The table read as appends: the rows of all batches."""
-        return self._history().drop("batch")
+        return self._read(self._batches()).drop("batch")
 
-    def latest(self, *keys: str) -> DataFrame:
+    def latest(self) -> DataFrame:
         """The table read as upserts: for every key, the row from the last batch that holds it."""
-        others = [name for name in self.schema.names if name not in keys]
-        newest = self._history().groupBy(*keys).agg(*named(newest=f"max_by(struct({listed(others)}), batch)"))
-        return newest.select(*keys, "newest.*")
+        return self._newest(self._since_snapshot(self._batches()))
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        others = [name for name in self.schema.names if name not in self.keys]
+        newest = history.groupBy(*self.keys).agg(*named(newest=f"max_by(struct({listed(others)}), batch)"))
+        return newest.select(*self.keys, "newest.*")
+
+    def _batches(self) -> list[int]:
+        return sorted(int(name.removeprefix("batch=")) for name in self.output.find(f"{self.name}/batch=*"))
+
+    def _since_snapshot(self, batches: list[int]) -> DataFrame:
+        """A snapshot that a failure cut short does not count."""
+        snapshots = (number for number in reversed(batches) if number % SNAPSHOT_EVERY == 0)
+        first = next((number for number in snapshots if self.output.find(f"{self.name}/batch={number}/_SUCCESS")), 0)
+        return self._read([number for number in batches if number >= first])
 
-    def _history(self) -> DataFrame:
-        spark = self.output.spark
+    def _read(self, batches: list[int]) -> DataFrame:
+        spark, root = self.output.spark, self.output.path(self.name)
         schema = StructType([*self.schema.fields, StructField("batch", LongType())])
-        if not self.output.holds(f"{self.name}/batch=*"):
+        if not batches:
             return small_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(self.output.path(self.name))
+        folders = (f"{root}/batch={number}" for number in batches)
+        return spark.read.schema(schema).option("basePath", root).parquet(*folders)

@@ -4,11 +4,20 @@ Spark's casts are generous: they take ``nan`` and ``5d`` for numbers and ``2020-
 cast only after it has matched the form of its type. The functions here take and return SQL expressions as text.
 """
 
+from collections.abc import Mapping, Sequence
+
 from rainfare.functions.expressions import literal, literals
 
 # The ways in which deliveries write a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 
+# Those together with the other ways in which common tools write one.
+COMMON_MISSING_TOKENS = (
+    *MISSING_TOKENS,
+    *("n/a", "nan", "-NaN", "-nan", "NULL", "None", "<NA>", "#NA", "#N/A", "#N/A N/A"),
+    *("1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # The form that the text of each type must have. Spaces around numbers are allowed.
@@ -18,31 +27,32 @@ FORMS = {
     "date": _DAY,
     "timestamp_ntz": _DAY + " [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
+FORMS_WITH_INFINITY = FORMS | {"double": f"(?:{FORMS['double']}| *+[+-]?(?i:inf|infinity) *+)"}
 
 # The types that inference chooses from, narrowest first.
 INFERRED_TYPES = ("bigint", "double", "string")
 
 
-def present(field: str) -> str:
+def present(field: str, missing: Sequence[str] = MISSING_TOKENS) -> str:
     """The text of the field, or null if it stands for a missing value."""
-    return f"if({field} IN ({literals(MISSING_TOKENS)}), NULL, {field})"
+    return f"if({field} IN ({literals(missing or [None])}), NULL, {field})"
 
 
-def _has_form(field: str, type_name: str) -> str:
-    return f"{field} RLIKE " + literal(rf"\A{FORMS[type_name]}\z")
+def _has_form(field: str, type_name: str, forms: Mapping[str, str]) -> str:
+    return f"{field} RLIKE " + literal(rf"\A{forms[type_name]}\z")
 
 
-def typed(field: str, type_name: str) -> str:
+def typed(field: str, type_name: str, missing: Sequence[str] = MISSING_TOKENS, forms: Mapping[str, str] = FORMS) -> str:
     """The field as a value of the type, or null if it is missing or does not fit."""
     if type_name == "string":
-        return present(field)
-    return f"if({_has_form(field, type_name)}, try_cast({field} AS {type_name}), NULL)"
+        return present(field, missing)
+    return f"if({_has_form(field, type_name, forms)}, try_cast({present(field, missing)} AS {type_name}), NULL)"
 
 
-def narrowest_type(field: str) -> str:
+def narrowest_type(field: str, missing: Sequence[str] = MISSING_TOKENS, forms: Mapping[str, str] = FORMS) -> str:
     """The place in ``INFERRED_TYPES`` of the first type that fits the field, or null if it is missing."""
-    return f"""CASE WHEN {present(field)} IS NULL THEN NULL
-                    WHEN NOT {_has_form(field, "double")} THEN 2
+    return f"""CASE WHEN {present(field, missing)} IS NULL THEN NULL
+                    WHEN NOT {_has_form(field, "double", forms)} THEN 2
                     WHEN contains({field}, '.') OR try_cast({field} AS bigint) IS NULL THEN 1
                     ELSE 0 END"""
 

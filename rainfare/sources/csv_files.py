@@ -1,10 +1,12 @@
 """CSV files through Spark's own reader and writer, set up so that nothing is lost on the way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rainfare.functions.expressions import listed, named, quoted
-from rainfare.sources.csv_fields import narrowest_type, typed, widest_type
+from rainfare.sources.csv_fields import COMMON_MISSING_TOKENS, FORMS_WITH_INFINITY, narrowest_type, typed, widest_type
 from rainfare.sources.folders import OutputFolder
 
 # Files that may hold quoted line breaks cannot be split among tasks, so each one is kept small.
@@ -35,20 +37,29 @@ def write_csv(df: DataFrame, output: OutputFolder, name: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files made by ``write_csv``. Only an empty field is missing, and a field that does not fit is an error."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
+    """Read files like those of ``write_csv``, with either line ending. Only an empty field is missing.
+
+    A header that names other columns than the schema, or in another order, is an error, as is a field that does not fit.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.schema(schema).csv(path)
 
 
-def read_csv_inferring(spark: SparkSession, path: str) -> DataFrame:
-    """Read files with a header and one record per line, giving each column the narrowest type that fits all of it.
+def read_csv_inferring(
+    spark: SparkSession, path: str, missing_tokens: Sequence[str] = COMMON_MISSING_TOKENS, multi_line: bool = True
+) -> DataFrame:
+    """Read files with a header, giving each column the narrowest type that fits all of it. ``inf`` is a number.
 
     Spark's own inference knows one missing-value token at a time, so a mix of ``NA`` and ``N/A`` turns numbers
-    into text.
+    into text. If no field holds a line break, turn ``multi_line`` off so that large files are split among tasks.
     """
-    text = spark.read.options(**_DIALECT).csv(path)
+    text = spark.read.options(**_DIALECT, multiLine=multi_line).csv(path)
     fields = text.selectExpr(f"posexplode(array({listed(text.columns)})) AS (position, field)")
-    types = dict(fields.groupBy("position").agg(*named(type=widest_type(narrowest_type("field")))).collect())
+    narrowest = narrowest_type("field", missing_tokens, FORMS_WITH_INFINITY)
+    types = dict(fields.groupBy("position").agg(*named(type=widest_type(narrowest))).collect())
     return text.selectExpr(
-        *(f"{typed(name, types.get(i, 'string'))} AS {name}" for i, name in enumerate(map(quoted, text.columns)))
+        *(
+            f"{typed(name, types.get(i, 'string'), missing_tokens, FORMS_WITH_INFINITY)} AS {name}"
+            for i, name in enumerate(map(quoted, text.columns))
+        )
     )

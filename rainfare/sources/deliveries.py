@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from rainfare.functions.expressions import literal, literals, named, quoted
 from rainfare.session import session_settings
-from rainfare.sources.csv_fields import narrowest_type, present, typed, widest_type
+from rainfare.sources.csv_fields import MISSING_TOKENS, narrowest_type, present, typed, widest_type
 from rainfare.sources.folders import OutputFolder
 
 # One RFC 4180 field: quoted, with inner quotes doubled, or free of quotes and commas.
@@ -36,7 +36,9 @@ def _is_header(columns: Sequence[str]) -> str:
     return f"fields = array({literals(columns)})"
 
 
-def check_lines(lines: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
+def check_lines(
+    lines: DataFrame, schema: StructType, required: Sequence[str] = (), missing: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
     """Parse every ``raw_line`` as one record of ``schema`` and give it an ``outcome``.
 
     * ``loaded`` lines have their values in the columns of the schema.
@@ -45,13 +47,14 @@ def check_lines(lines: DataFrame, schema: StructType, required: Sequence[str] =
       of fields, a ``required`` field that is missing, or a field that does not fit its type.
     """
     field = {name: f"get(fields, {i})" for i, name in enumerate(schema.names)}
+    text = {name: present(field[name], missing) for name in field}
     types = {column.name: column.dataType.simpleString() for column in schema}
     faults = {
         "fields IS NULL": "'broken quoting'",
         f"size(fields) != {len(schema)}": f"concat('expected {len(schema)} fields, found ', size(fields))",
-        **{f"{present(field[name])} IS NULL": literal(f"{name} is missing") for name in required},
+        **{f"{text[name]} IS NULL": literal(f"{name} is missing") for name in required},
         **{
-            f"{quoted(name)} IS NULL AND {present(field[name])} IS NOT NULL": literal(f"{name} is not a valid {kind}")
+            f"{quoted(name)} IS NULL AND {text[name]} IS NOT NULL": literal(f"{name} is not a valid {kind}")
             for name, kind in types.items()
             if kind != "string"
         },
@@ -59,7 +62,7 @@ def check_lines(lines: DataFrame, schema: StructType, required: Sequence[str] =
     first_fault = " ".join(f"WHEN {condition} THEN {reason}" for condition, reason in faults.items())
     return (
         lines.selectExpr("raw_line", f"{_FIELDS} AS fields")
-        .selectExpr("*", *(f"{typed(field[name], kind)} AS {quoted(name)}" for name, kind in types.items()))
+        .selectExpr("*", *(f"{typed(field[name], kind, missing)} AS {quoted(name)}" for name, kind in types.items()))
         .selectExpr("*", f"raw_line = '' OR {_is_header(schema.names)} AS skipped", f"CASE {first_fault} END AS fault")
         .selectExpr(
             *map(quoted, schema.names),
@@ -92,7 +95,13 @@ class Delivery:
         return self.lines.groupBy("outcome", "reason").agg(*named(n_lines="count(*)"))
 
 
-def load_delivery(input_dir: str, output: OutputFolder, schema: StructType, required: Sequence[str] = ()) -> Delivery:
+def load_delivery(
+    input_dir: str,
+    output: OutputFolder,
+    schema: StructType,
+    required: Sequence[str] = (),
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+) -> Delivery:
     """Load a folder of CSV files in one pass and without a shuffle.
 
     The typed table goes to ``delivery/outcome=loaded`` and the quarantine to ``delivery/outcome=bad``. A rerun
@@ -102,8 +111,9 @@ def load_delivery(input_dir: str, output: OutputFolder, schema: StructType, requ
     lines = output.spark.read.text(input_dir, lineSep="\n").selectExpr(
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line"
     )
+    checked = check_lines(lines, schema, required, missing_tokens)
     with session_settings(output.spark, _COMPILABLE_METHODS):
-        return Delivery(output.save("delivery", check_lines(lines, schema, required), split_by=["outcome"]))
+        return Delivery(output.save("delivery", checked, split_by=["outcome"]))
 
 
 def infer_column_types(lines: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

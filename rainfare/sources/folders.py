@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,15 +35,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(location)
+
+
 class OutputFolder:
     """The tables that one job writes, each in a subfolder of its own name.
 
-    Saving a table replaces the one that an earlier run saved under that name, and never anything else. Without a
-    path, the job gets a new folder inside the shared one.
+    Saving a table replaces the one that an earlier run of the same ``job`` saved under that name, and never anything
+    else. Without a path, the job gets a new folder inside the shared one.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str | None = None, job: str = "unnamed") -> None:
+        self.spark, self.job = spark, job
         self.root = path or f"{shared_folder(spark)}/rainfare-{uuid.uuid4().hex}"
         # PySpark has no file API of its own. Hadoop's reaches every store that Spark can write to.
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -52,22 +58,33 @@ class OutputFolder:
         return f"{self.root}/{name}"
 
     def claim(self, name: str) -> str:
-        """The path at which to write a table, or a part of one. A marker beside it records that it is a job's own.
+        """The path at which to write a table, or a part of one. A marker beside it records which job owns it.
 
         Raises:
-            FileExistsError: Something without a marker is already there, and writing would destroy it.
+            FileExistsError: Something that is not this job's is already there, and writing would destroy it.
         """
-        table = name.split("/")[0]
-        marker = self._hadoop_path(self.path(f"_{table}.rainfare"))
+        marker = self._own_marker(name)
         if not self._files.exists(marker):
-            if self._files.exists(self._hadoop_path(self.path(table))):
-                raise FileExistsError(f"{self.path(table)} was not written by a job; choose another output folder")
             self._files.create(marker).close()
         return self.path(name)
 
     def holds(self, name: str) -> bool:
-        """Whether any data file has been committed to the table. ``name`` may hold wildcards."""
-        return bool(self._files.globStatus(self._hadoop_path(f"{self.path(name)}/part-*")))
+        """Whether any data file has been committed to this job's table. ``name`` may hold wildcards."""
+        return bool(self.find(f"{name}/part-*"))
+
+    def find(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a pattern inside one of this job's tables."""
+        self._own_marker(pattern)
+        found = self._files.globStatus(self._hadoop_path(self.path(pattern)))
+        return [entry.getPath().getName() for entry in found or ()]
+
+    def _own_marker(self, name: str) -> JavaObject:
+        table = name.split("/")[0]
+        marker = self._hadoop_path(self.path(f"_{table}.{self.job}.rainfare"))
+        taken = self._hadoop_path(self.path(f"{{{table},_{table}.*rainfare}}"))
+        if not self._files.exists(marker) and self._files.globStatus(taken):
+            raise FileExistsError(f"{self.path(table)} was not written by {self.job}; choose another output folder")
+        return marker
 
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

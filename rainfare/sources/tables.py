@@ -17,6 +17,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from rainfare.sources.folders import is_folder
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
@@ -95,14 +97,16 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the files of a table as they arrive, with its declared schema."""
+    """Read the files of a table as they arrive, with its declared schema. It may be partitioned by any column."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(
         maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
         # By default, a file that is moved in with a modification time over a week old is silently skipped.
         maxFileAge="36500d",
     )
-    # A file stream refuses a plain path to a single file; a pattern matches a file and a folder alike.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    # A file stream takes a single file only as a pattern, and finds partitions only under a plain path.
+    path = f"{data_dir}/{name}.parquet"
+    arriving = reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}")
+    return arriving.select(*SCHEMAS[name].names)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

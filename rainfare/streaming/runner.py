@@ -31,13 +31,13 @@ def catch_up(
 ) -> None:
     """Pass everything that has arrived to ``handle_batch``, one micro-batch at a time, and return when it is done.
 
-    Progress and state are kept under ``checkpoint`` in the output folder. After a failure the last batch comes again
-    under the same number, so the handler must replace what it wrote for that number and not add to it.
+    Progress and state are kept under ``<job>_checkpoint`` in the output folder. After a failure the last batch comes
+    again under the same number, so the handler must replace what it wrote for that number and not add to it.
     """
     writer = (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode(mode)
-        .option("checkpointLocation", output.path("checkpoint"))
+        .option("checkpointLocation", output.claim(f"{output.job}_checkpoint"))
         .trigger(availableNow=True)
     )
     # A query copies the session's settings when it starts, so they are needed for just that long.

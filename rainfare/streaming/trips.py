@@ -22,32 +22,29 @@ def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trip_screening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each arriving ride either to the table ``accepted`` or, with its outcome, to ``quarantine``."""
-    output = OutputFolder(spark, output_dir)
-    screened = screen(_arriving(spark, data_dir))
-    accepted = BatchTable(output, "accepted", screened.schema)
-    quarantine = BatchTable(output, "quarantine", screened.schema)
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        accepted.write(batch.where("accepted"), batch_id)
-        quarantine.write(batch.where("NOT accepted"), batch_id)
+    """Append each arriving ride, with its outcome, to the accepted or the quarantined part of the table ``screened``.
 
-    catch_up(screened, output, route)
-    return accepted.rows().union(quarantine.rows()).select(KEY, "n_bad", "outcome", "accepted")
+    The parts are the partitions ``accepted=true`` and ``accepted=false``, which one pass writes and commits together.
+    """
+    output = OutputFolder(spark, output_dir, "stream_trip_screening")
+    screened = screen(_arriving(spark, data_dir))
+    table = BatchTable(output, "screened", screened.schema, split_by=("accepted",))
+    catch_up(screened, output, table.write)
+    return table.rows().select(KEY, "n_bad", "outcome", "accepted")
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``hourly_demand`` current: the rides and their mean fare in each clock hour, revised by late rides."""
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "stream_hourly_demand")
     hours = (
         _arriving(spark, data_dir)
         .where(RULES[TIME])
         .groupBy(hour_start(TIME).alias("hour_start"))
         .agg(*named(n="count(*)", mean_fare=f"avg({GOOD_FARE})"))
     )
-    table = BatchTable(output, "hourly_demand", hours.schema)
+    table = BatchTable(output, "hourly_demand", hours.schema, keys=("hour_start",))
     catch_up(hours, output, table.write, mode="update", settings=SMALL_STATE)
-    return table.latest("hour_start")
+    return table.latest()
 
 
 def _error_sums(predictions: DataFrame) -> DataFrame:
@@ -62,7 +59,7 @@ def stream_fare_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     The first run that finds train rides fits and saves the ``model``, and every later run keeps it. Each batch appends
     to ``predictions`` and to ``daily_errors``, whose sums give the result without reading the predictions again.
     """
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "stream_fare_scoring")
     model = LinearModel.from_table(output.load("model")) if output.holds("model") else LinearModel()
     if not model.weights:
         model = save_model(fit_fare_model(read_examples(spark, data_dir)), output)
@@ -91,13 +88,13 @@ def stream_fare_refit(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The stream's state is a single row of sums. After each batch the model is solved from it and saved in ``models``.
     """
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "stream_fare_refit")
     sums = sum_moments(with_features(usable(_arriving(spark, data_dir))), FARE_DESIGN.columns, FARE_DESIGN.origin)
 
     def as_table(model: LinearModel, n: int) -> DataFrame:
         return model.to_table(spark).selectExpr("term", "weight", f"bigint({n}) AS n")
 
-    models = BatchTable(output, "models", as_table(LinearModel(), 0).schema)
+    models = BatchTable(output, "models", as_table(LinearModel(), 0).schema, keys=("term",))
 
     def refit(totals: DataFrame, batch_id: int) -> None:
         for row in totals.collect():
@@ -106,4 +103,4 @@ def stream_fare_refit(spark: SparkSession, data_dir: str, output_dir: str | None
                 models.write(as_table(training.model(least_squares(training.train)), moments.n), batch_id)
 
     catch_up(sums, output, refit, mode="complete")
-    return models.latest("term")
+    return models.latest()

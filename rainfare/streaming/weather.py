@@ -18,7 +18,7 @@ from rainfare.plans.weather.observations import (
 )
 from rainfare.plans.weather.rain import count_rain_by_range, rain_rates
 from rainfare.sources.batch_table import BatchTable
-from rainfare.sources.folders import OutputFolder
+from rainfare.sources.folders import OutputFolder, checkpointed
 from rainfare.sources.tables import STATION_CLIMATES, STATION_COORDS, read_table, small_table, stream_table
 from rainfare.streaming.runner import LARGE_STATE, SMALL_STATE, catch_up
 
@@ -33,12 +33,16 @@ def stream_weather_prepare(spark: SparkSession, data_dir: str, output_dir: str |
     A copy may come at any later time, so the stream's own ``dropDuplicates`` would have to keep every id as state for
     ever. Each batch is checked against the ids in the table instead, reading only those within the batch's range.
     """
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "stream_weather_prepare")
     encoded = nan_to_null(encode_flags(labelled(_arriving(spark, data_dir))))
     table = BatchTable(output, "prepared", StructType([*encoded.schema, STATION_CLIMATES["climate"]]))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table.write_new(with_climate(batch, read_climates(batch.sparkSession, data_dir)), batch_id, KEY)
+        # Climates and earlier copies are looked up for the bare ids, so that whole rows are shuffled only once.
+        ids = checkpointed(batch.select(KEY, "station").distinct())
+        located = with_climate(ids, read_climates(batch.sparkSession, data_dir)).drop("station")
+        fresh = table.unseen(located, batch_id, KEY, *ids.selectExpr(f"min({KEY})", f"max({KEY})").first())
+        table.write(batch.dropDuplicates([KEY]).join(fresh.hint("merge"), KEY), batch_id)
 
     catch_up(encoded, output, append)
     return table.rows().select(KEY, "obs_date", "station", "rainfall", *FLAGS, "climate")
@@ -46,7 +50,7 @@ def stream_weather_prepare(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_rain_rate_by_bin(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``rain_rates``, the table of next-day rain by rainfall range over all labelled observations, current."""
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "stream_rain_rate_by_bin")
     counts = count_rain_by_range(encode_flags(labelled(_arriving(spark, data_dir))))
 
     def publish(totals: DataFrame, _batch_id: int) -> None:
@@ -63,7 +67,7 @@ def stream_station_frequency(spark: SparkSession, data_dir: str, output_dir: str
 
     A batch writes only the stations that it touches, with their new totals.
     """
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "stream_station_frequency")
     totals = (
         labelled(_arriving(spark, data_dir))
         .where("station IS NOT NULL")
@@ -71,7 +75,7 @@ def stream_station_frequency(spark: SparkSession, data_dir: str, output_dir: str
         .agg(*named(frequency="count(*)", first_date="min(obs_date)", last_date="max(obs_date)"))
     )
     details = [STATION_COORDS["lat"], STATION_COORDS["lon"], STATION_CLIMATES["climate"]]
-    table = BatchTable(output, "stations", StructType([*totals.schema, *details]))
+    table = BatchTable(output, "stations", StructType([*totals.schema, *details]), keys=("station",))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         for lookup in ("station_coords", "station_climates"):
@@ -79,14 +83,14 @@ def stream_station_frequency(spark: SparkSession, data_dir: str, output_dir: str
         table.write(changed, batch_id)
 
     catch_up(totals, output, upsert, mode="update", settings=LARGE_STATE)
-    return table.latest("station")
+    return table.latest()
 
 
 def stream_weather_monthly_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``monthly_profile`` current, with the missing values and range of every measure by month of observation."""
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "stream_weather_monthly_profile")
     dated = _arriving(spark, data_dir).where("obs_date IS NOT NULL").withColumn("month_start", month_start("obs_date"))
     profile = describe_moments(dated, MEASURES, by=["month_start"])
-    table = BatchTable(output, "monthly_profile", profile.schema)
+    table = BatchTable(output, "monthly_profile", profile.schema, keys=("month_start", "measure"))
     catch_up(profile, output, table.write, mode="update", settings=SMALL_STATE)
-    return table.latest("month_start", "measure")
+    return table.latest()

@@ -3,6 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from rainfare.session import session_settings
+from rainfare.sources import batch_table
 from rainfare.sources.batch_table import BatchTable
 from rainfare.sources.folders import OutputFolder, shared_folder
 from rainfare.sources.tables import small_table
@@ -39,6 +40,15 @@ def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "model/notes.txt").read_text() == "kept"
 
 
+def test_a_job_neither_replaces_nor_adopts_the_table_of_another(spark, tmp_path):
+    owner, other = (OutputFolder(spark, str(tmp_path), job) for job in ("first", "second"))
+    owner.save("model", spark.range(3))
+    for attempt in (lambda: other.save("model", spark.range(1)), lambda: other.holds("model")):
+        with pytest.raises(FileExistsError):
+            attempt()
+    assert owner.load("model").count() == 3
+
+
 def test_a_failure_among_tables_saved_together_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         OutputFolder(spark).save_all(good=lambda: spark.range(1), bad=lambda: spark.range(1 // 0))
@@ -48,13 +58,23 @@ def test_batches_append_upsert_and_replace_themselves(spark):
     def rows(*pairs):
         return small_table(spark, pairs, "key string, total int")
 
-    table = BatchTable(OutputFolder(spark), "totals", rows().schema)
-    assert table.latest("key").collect() == []
+    table = BatchTable(OutputFolder(spark), "totals", rows().schema, keys=("key",))
+    assert table.latest().collect() == []
     table.write(rows(("a", 1), ("b", 1)), 9)
     table.append(rows(("a", 99)))
     table.write(rows(("a", None), ("c", 3)), 10)
     assert table.rows().count() == 4
-    assert_same_rows(table.latest("key"), [("a", None), ("b", 1), ("c", 3)])
+    assert_same_rows(table.latest(), [("a", None), ("b", 1), ("c", 3)])
+
+
+def test_upserts_are_read_back_no_further_than_the_last_snapshot(spark, monkeypatch):
+    monkeypatch.setattr(batch_table, "SNAPSHOT_EVERY", 3)
+    batches = [small_table(spark, [(key, i)], "key string, total int") for i, key in enumerate("abbcbbdb")]
+    table = BatchTable(OutputFolder(spark), "totals", batches[0].schema, keys=("key",))
+    for number in (0, 1, 2, 3, 4, 5, 6, 6, 7):
+        table.write(batches[number], number)
+    assert_same_rows(table.latest(), [("a", 0), ("b", 7), ("c", 3), ("d", 6)])
+    assert {path.split("/")[-2] for path in table.latest().inputFiles()} == {"batch=6", "batch=7"}
 
 
 def test_settings_are_put_back(spark):

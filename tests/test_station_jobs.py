@@ -68,6 +68,19 @@ def test_a_later_refresh_resolves_open_names_and_leaves_settled_ones(spark, tmp_
     assert_same_rows(station_coords_refresh(spark, str(data), output), expected)
 
 
+def test_a_refresh_follows_corrections_to_the_given_table(spark, tmp_path):
+    def refresh(folder, *positions):
+        given = [dict(zip(("station", "lat", "lon"), position)) for position in positions]
+        places = [_place(1, "Velm, Australia"), _place(2, "Sorn, Australia")]
+        data = write_tables(tmp_path / folder, station_coords=given, weather_obs=_observations("Velm"), gazetteer=places)
+        return station_coords_refresh(spark, data, str(tmp_path / "out"))
+
+    refresh("before", ("Tarvo", -30, 140), ("Sorn", -9, 120), ("Gone", -5, 150))
+    result = refresh("after", ("Tarvo", -12, 130), ("Velm", -20, 135), ("Sorn", None, None))
+    expected = [("Tarvo", -12.0, 130.0, "kept"), ("Velm", -20.0, 135.0, "kept"), ("Sorn", -2.0, 140.0, "updated")]
+    assert_same_rows(result, expected)
+
+
 def test_free_text_finds_the_most_plausible_place(spark, tmp_path):
     gazetteer = [
         _place(1, "Tarvo, Australia", match_rank=3),

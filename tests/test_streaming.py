@@ -100,3 +100,30 @@ def test_one_run_takes_many_batches_and_files_of_any_age(spark, awkward_dir, tmp
         os.utime(add_file(data, "trips", part), (a_year_ago, a_year_ago))
     assert_matches_sql(stream_hourly_demand(spark, str(data), str(output)), sql.STREAM_HOURLY_DEMAND, awkward_dir)
     assert pd.read_parquet(output / "hourly_demand").batch.nunique() == 3
+
+
+def _add_partitions(spark, data: Path, table: str, rows: pa.Table, column: str, arrival: int) -> None:
+    rows = spark.createDataFrame(rows, tables.SCHEMAS[table]).selectExpr("*", f"{arrival} AS arrival").coalesce(1)
+    rows.write.parquet(str(data / f"{table}.parquet"), mode="append", partitionBy=column)
+
+
+@pytest.mark.parametrize("column", ["arrival", "passenger_count"])
+def test_a_stream_takes_in_new_partitions_of_an_extra_or_a_declared_column(spark, awkward_dir, tmp_path, column):
+    for arrival, half in enumerate(_halves("trips", awkward_dir)):
+        _add_partitions(spark, tmp_path, "trips", half, column, arrival)
+        result = JOBS["stream_trip_screening"](spark, str(tmp_path), str(tmp_path / "out"))
+    assert_matches_sql(result, sql.STREAM_TRIP_SCREENING, awkward_dir)
+
+
+def test_all_streams_read_partitioned_tables_and_share_an_output_folder(spark, awkward_dir, tmp_path):
+    for lookup in ("station_coords", "station_climates"):
+        add_file(tmp_path, lookup, run_sql(f"FROM {lookup}", awkward_dir))
+    for table in ("weather_obs", "trips"):
+        _add_partitions(spark, tmp_path, table, run_sql(f"FROM {table}", awkward_dir), "arrival", 0)
+    for name in (*STREAMS, "stream_fare_scoring"):
+        result = JOBS[name](spark, str(tmp_path), str(tmp_path / "out"))
+        assert_matches_sql(result, getattr(sql, name.upper()), awkward_dir)
+
+
+def test_a_stream_reads_a_table_that_is_a_single_file(spark, small_dir):
+    assert_matches_sql(stream_hourly_demand(spark, small_dir), sql.STREAM_HOURLY_DEMAND, small_dir)
