@@ -7,6 +7,7 @@ None of them runs a Spark job per step.
 import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,9 @@ def batch_descent(
     return np.array(path)
 
 
-def minibatch_descent(batches: Sequence[Moments], learning_rate: float, epochs: int, seed: int = SEED) -> np.ndarray:
+def minibatch_descent(
+    batches: Sequence[Moments], learning_rate: float, epochs: int, decay: float = MINIBATCH_DECAY, seed: int = SEED
+) -> np.ndarray:
     """Each epoch takes one step per batch, in a new random order and at a lower rate than the epoch before.
 
     A step is weighted by its batch's size so that all rows count alike, and shortened where it would overshoot.
@@ -60,7 +63,7 @@ def minibatch_descent(batches: Sequence[Moments], learning_rate: float, epochs:
     random = np.random.default_rng(seed)
     path = [np.zeros(len(pulls[0]))]
     for epoch in range(epochs):
-        rates = np.minimum(learning_rate * MINIBATCH_DECAY**epoch * sizes / sizes.mean(), longest)
+        rates = np.minimum(learning_rate * decay**epoch * sizes / sizes.mean(), longest)
         coefficients = path[-1]
         for i in random.permutation(len(batches)):
             coefficients = coefficients - rates[i] * (curvatures[i] @ coefficients - pulls[i])
@@ -73,23 +76,27 @@ def stochastic_rate(training: Training, shard_rows: int = SHARD_ROWS) -> float:
     return FIRST_EPOCH_TRAVEL * math.ceil(training.train.n / shard_rows) / training.train.n
 
 
-def stochastic_descent(
+def schedule(learning_rate: float, epochs: int, decay: float = STOCHASTIC_DECAY) -> list[float]:
+    """The rate of each epoch, rounded so that schedules which pass through the same rate have it in common."""
+    return [float(f"{learning_rate * decay**epoch:.12g}") for epoch in range(epochs)]
+
+
+def stochastic_descents(
     examples: DataFrame,
     training: Training,
-    learning_rate: float,
-    epochs: int,
+    schedules: Sequence[Sequence[float]],
     shard_rows: int = SHARD_ROWS,
     seed: int = SEED,
-) -> np.ndarray:
+) -> list[np.ndarray]:
     """Single-row updates within random shards of the train rows, averaged after each epoch (Zinkevich et al., 2010).
 
     Under squared error a run of updates is a linear map of the coefficients that does not depend on where they start.
-    Each shard therefore works out its map for every epoch in advance and Spark averages the maps, so all epochs
-    together take one shuffle. The number of shards grows with the rows, and the result is the same on every run.
+    Each shard therefore works out its map for every rate in advance and Spark averages the maps, so the paths of all
+    ``schedules`` together take one shuffle. The number of shards grows with the rows, and every run gives the same.
     """
     design = training.design
     size = len(design.terms) + 1
-    rates = [learning_rate * STOCHASTIC_DECAY**epoch for epoch in range(epochs)]
+    rates = list(dict.fromkeys(chain(*schedules)))
 
     def epoch_map(rows: np.ndarray, rate: float) -> np.ndarray:
         """The map of ``(coefficients, 1)`` made by one update for each of the ``rows``, which read ``(1, x, -y)``.
@@ -123,7 +130,6 @@ def stochastic_descent(
     )
     averaged = np.array([total for _, total in sorted(totals.collect())]) / training.train.n
 
-    path = [np.eye(size)[-1]]
-    for epoch_map in averaged.reshape(epochs, size, size):
-        path.append(epoch_map @ path[-1])
-    return np.array(path)[:, :-1]
+    by_rate = dict(zip(rates, averaged.reshape(-1, size, size)))
+    paths = (accumulate(each, lambda point, rate: by_rate[rate] @ point, initial=np.eye(size)[-1]) for each in schedules)
+    return [np.array(list(path))[:, :-1] for path in paths]

@@ -41,6 +41,20 @@ def compare_models(df: DataFrame, models: Mapping[str, LinearModel], label: str,
     return scores.selectExpr(*map(quoted, by), "inline(scores)")
 
 
+def residual_bands(scored: DataFrame, width: float, by: Sequence[str] = ()) -> DataFrame:
+    """Summarize ``residual`` in each group and each occupied ``band`` of ``prediction``, numbered from 0."""
+    bands = scored.groupBy(*map(quoted, by), *named(band=f"floor(prediction / {literal(width)})")).agg(
+        *named(
+            n="count(residual)",
+            mean_residual="avg(residual)",
+            std_residual="stddev_pop(residual)",
+            min_residual="min(residual)",
+            max_residual="max(residual)",
+        )
+    )
+    return bands.where("n > 0")
+
+
 def standard_errors(examples: DataFrame, training: Training, coefficients: np.ndarray) -> np.ndarray:
     """The standard errors of standardized least-squares coefficients, from one more scan of the train rows.
 

@@ -13,8 +13,10 @@ from rainfare.models.moments import Moments
 # Directions with less variance than this, relative to the largest, count as exactly collinear.
 COLLINEAR_BELOW = 1e-12
 
-MAX_SWEEPS = 20_000
-SWEEP_TOLERANCE = 1e-13
+# How far, relative to their terms, the optimality conditions of a penalized fit may be off through rounding.
+OPTIMALITY_TOLERANCE = 1e-13
+# A feature enters or leaves the active set a few times at most. Far more steps mean that the search is going in circles.
+STEPS_PER_FEATURE = 100
 
 
 def least_squares(moments: Moments, without: Collection[int] = ()) -> np.ndarray:
@@ -41,21 +43,42 @@ def lasso(moments: Moments, alpha: float) -> np.ndarray:
 def elastic_net(moments: Moments, alpha: float, l1_ratio: float = 0.5) -> np.ndarray:
     """Minimize ``MSE / 2 + alpha * (l1_ratio * sum(|w|) + (1 - l1_ratio) * sum(w^2) / 2)``.
 
-    Uses coordinate descent with covariance updates (Friedman, Hastie and Tibshirani, 2010).
+    The weights meet the optimality conditions however collinear the features are.
+
+    Raises:
+        ArithmeticError: No such weights were found.
     """
     if alpha == 0:
         return least_squares(moments)
-    gram, target = moments.covariance[:-1, :-1], moments.covariance[:-1, -1]
-    l1, l2 = alpha * l1_ratio, alpha * (1 - l1_ratio)
-    weights = np.zeros(len(target))
-    for _ in range(MAX_SWEEPS):
-        before = weights.copy()
-        for i in np.flatnonzero(moments.varies[:-1]):
-            pull = target[i] - gram[i] @ weights + gram[i, i] * weights[i]
-            weights[i] = (pull - np.clip(pull, -l1, l1)) / (gram[i, i] + l2)
-        if np.allclose(weights, before, rtol=SWEEP_TOLERANCE, atol=SWEEP_TOLERANCE):
-            break
-    return _with_intercept(moments, weights)
+    gram = moments.covariance[:-1, :-1] + alpha * (1 - l1_ratio) * np.eye(len(moments.mean) - 1)
+    return _with_intercept(moments, _solve_on_active_sets(gram, moments.covariance[:-1, -1], alpha * l1_ratio))
+
+
+def _solve_on_active_sets(gram: np.ndarray, target: np.ndarray, l1: float) -> np.ndarray:
+    """With the signs of the weights fixed, the minimum solves a linear system (Osborne et al., 2000).
+
+    A step towards it stops where a weight reaches zero and drops that feature. At the minimum, the unused feature that
+    pulls hardest beyond the penalty enters. Coordinate descent would crawl along collinear features instead.
+    """
+    weights, signs = np.zeros(len(target)), np.zeros(len(target))
+    for _ in range(STEPS_PER_FEATURE * (len(target) + 1)):
+        pull, active = target - gram @ weights, signs != 0
+        excess = np.where(active, np.abs(pull - l1 * signs), np.abs(pull) - l1)
+        unmet = ~(excess <= OPTIMALITY_TOLERANCE * (np.abs(target) + np.abs(gram) @ np.abs(weights)))
+        if not unmet.any():
+            return weights
+        if not unmet[active].any():
+            entering = np.argmax(excess * unmet)
+            signs[entering] = np.sign(pull[entering])
+
+        used = np.flatnonzero(signs)
+        block = gram[np.ix_(used, used)]
+        step = np.linalg.solve(block + COLLINEAR_BELOW * np.diag(np.diag(block)), (pull - l1 * signs)[used])
+        reach = np.divide(-weights[used], step, out=np.full(len(used), np.inf), where=step * signs[used] < 0)
+        length = min(1.0, reach.min())
+        weights[used] += length * step
+        weights[used[reach <= length]] = signs[used[reach <= length]] = 0
+    raise ArithmeticError("The penalized fit does not meet its optimality conditions")
 
 
 def mean_squared_error(moments: Moments | None, coefficients: np.ndarray) -> float | None:

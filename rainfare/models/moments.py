@@ -4,11 +4,12 @@ Under squared error, every fit, gradient and loss of a linear model depends on t
 One scan therefore serves all folds, penalties, learning rates and iterations, where refitting would scan for each.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 
 from rainfare.functions.expressions import array, double, named, quoted
@@ -107,3 +108,26 @@ class Moments:
 def collect_moments(df: DataFrame, columns: Sequence[str], origin: Mapping[str, float]) -> Moments | None:
     """The moments of a whole table; ``None`` if it is empty."""
     return Moments.from_row(sum_moments(df, columns, origin).first())
+
+
+def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
+    """Numeric Arrow columns side by side."""
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float)
+
+
+def sum_products(df: DataFrame, size: int, vectors: Callable[[np.ndarray], np.ndarray] = np.asarray) -> np.ndarray:
+    """The sum of the outer products of the ``vectors``, of ``size`` entries each, that a table's numeric rows give.
+
+    Beyond a dozen entries this is more aggregates than Spark can compile, but only one matrix product per batch.
+    """
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            rows = vectors(as_matrix(batch.columns))
+            total += rows.T @ rows
+        cells = np.flatnonzero(total)
+        yield pa.record_batch([cells, total.ravel()[cells]], ["cell", "product"])
+
+    cells, sums = df.mapInArrow(multiply, "cell long, product double").groupBy("cell").sum("product").toArrow().columns
+    return np.bincount(cells.to_numpy(), sums.to_numpy(), size * size).reshape(size, size).astype(float)

@@ -4,6 +4,7 @@ The folds' moments add up, so holding one fold out and scoring on it takes no fu
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -26,6 +27,23 @@ class Trial(NamedTuple):
     cv_rmse: float | None
 
 
+@dataclass(frozen=True, eq=False)
+class Fitted:
+    """A trained model: its path of standardized coefficients, which ends with the final ones, and its settings."""
+
+    path: np.ndarray
+    settings: Mapping[str, float] = field(default_factory=dict)
+
+    @property
+    def coefficients(self) -> np.ndarray:
+        return self.path[-1]
+
+
+def closest_fit(runs: Sequence[Fitted], train: Moments) -> Fitted:
+    """The run that ends with the lowest train error, the earliest on a tie."""
+    return min(runs, key=lambda run: np.nan_to_num(root_mean_squared_error(train, run.coefficients), nan=np.inf))
+
+
 def grid_points(grid: Grid) -> list[dict[str, float]]:
     """Every combination of the values in the grid, with the last setting changing fastest."""
     return [dict(zip(grid, values)) for values in product(*grid.values())]

@@ -5,10 +5,17 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.models.descent import batch_descent, minibatch_descent, stochastic_descent, stochastic_rate
+from rainfare.models.descent import (
+    STOCHASTIC_DECAY,
+    batch_descent,
+    minibatch_descent,
+    schedule,
+    stochastic_descents,
+    stochastic_rate,
+)
 from rainfare.models.linear import mean_squared_error
 from rainfare.models.moments import Moments
-from rainfare.models.selection import FOLDS, Trial, best_trial, grid_search
+from rainfare.models.selection import FOLDS, Fitted, Grid, Trial, best_trial, closest_fit, grid_points, grid_search
 from rainfare.models.training import Training
 from rainfare.plans.fares.examples import FARE_DESIGN, read_examples, read_training
 from rainfare.sources.tables import small_table
@@ -25,6 +32,11 @@ BATCHES = 32
 MINIBATCH_EPOCHS = 20
 STOCHASTIC_EPOCHS = 5
 
+MINIBATCH_GRID = {"learning_rate": (0.01, 0.03, 0.1, 0.3), "epochs": (MINIBATCH_EPOCHS,), "decay": (0.8, 0.9, 0.95)}
+TRIAL_GRID = {"learning_rate": (0.001, 0.01, 0.1), "epochs": (1, 3, 10)}
+
+_WEIGHT_COLUMNS = ", ".join(["intercept double", *(f"w_{name} double" for name in FARE_DESIGN.features)])
+
 
 def converged_weights(spark: SparkSession, training: Training | None) -> DataFrame:
     """The standardized weights at which classic descent stops, and the iterations that it took."""
@@ -54,24 +66,39 @@ def search_descent(training: Training) -> list[Trial]:
     return grid_search(fit, training.folds, DESCENT_GRID)
 
 
+def minibatch_runs(training: Training, grid: Grid = MINIBATCH_GRID) -> list[Fitted]:
+    """Mini-batch descent at every point of the grid."""
+    return [Fitted(minibatch_descent(training.batches, **point), point) for point in grid_points(grid)]
+
+
+def stochastic_runs(examples: DataFrame, training: Training, grid: Grid | None = None) -> list[Fitted]:
+    """Stochastic descent at every point of the grid, from one shuffle.
+
+    The rates and decays of the default grid are powers of one number, so its 45 epochs have only 11 different rates.
+    """
+    rates = [stochastic_rate(training) * STOCHASTIC_DECAY**power for power in range(3)]
+    decays = [STOCHASTIC_DECAY**power for power in (1, 0.5, 0)]
+    points = grid_points(grid or {"learning_rate": rates, "epochs": (STOCHASTIC_EPOCHS,), "decay": decays})
+    return list(map(Fitted, stochastic_descents(examples, training, [schedule(**point) for point in points]), points))
+
+
 def minibatch_epochs(examples: DataFrame) -> DataFrame:
-    """The standardized coefficients and the train error after each epoch of mini-batch descent."""
+    """The standardized coefficients and the train error after each epoch of the best mini-batch descent tried."""
     training = Training.gather(examples, FARE_DESIGN, batches=BATCHES)
-    path = minibatch_descent(training.batches, LEARNING_RATE, MINIBATCH_EPOCHS) if training else []
+    path = closest_fit(minibatch_runs(training), training.train).path if training else []
     return _epoch_table(examples.sparkSession, training, path)
 
 
 def stochastic_epochs(examples: DataFrame) -> DataFrame:
-    """The standardized coefficients and the train error after each epoch of stochastic descent."""
+    """The standardized coefficients and the train error after each epoch of the best stochastic descent tried."""
     training = Training.gather(examples, FARE_DESIGN)
-    path = stochastic_descent(examples, training, stochastic_rate(training), STOCHASTIC_EPOCHS) if training else []
+    path = closest_fit(stochastic_runs(examples, training), training.train).path if training else []
     return _epoch_table(examples.sparkSession, training, path)
 
 
 def _epoch_table(spark: SparkSession, training: Training | None, path: Sequence[np.ndarray]) -> DataFrame:
     rows = [(i, training.train.n, *point, mean_squared_error(training.train, point)) for i, point in enumerate(path)]
-    weights = ", ".join(f"w_{name} double" for name in FARE_DESIGN.features)
-    return small_table(spark, rows, f"epoch int, n_train bigint, intercept double, {weights}, train_mse double")
+    return small_table(spark, rows, f"epoch int, n_train bigint, {_WEIGHT_COLUMNS}, train_mse double")
 
 
 def fare_batch_descent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +130,24 @@ def fare_descent_search(spark: SparkSession, data_dir: str) -> DataFrame:
         for trial in trials
     ]
     return small_table(spark, rows, "learning_rate double, iterations int, cv_rmse double, is_best boolean")
+
+
+def fare_descent_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try three learning rates and three numbers of epochs with stochastic and mini-batch descent, and mark the best.
+
+    Test errors are reported but choose nothing. All eighteen trials together read the rides twice.
+    """
+    examples, rows = read_examples(spark, data_dir), []
+    if training := Training.gather(examples, FARE_DESIGN, batches=BATCHES):
+        trials = {
+            "sgd": stochastic_runs(examples, training, TRIAL_GRID),
+            "minibatch": minibatch_runs(training, TRIAL_GRID),
+        }
+        for method, runs in trials.items():
+            best = closest_fit(runs, training.train)
+            for run in runs:
+                errors = [mean_squared_error(rides, run.coefficients) for rides in (training.train, training.test)]
+                figures = (value if np.isfinite(value or 0) else None for value in (*run.coefficients, *errors))
+                rows.append((method, *run.settings.values(), training.train.n, *figures, run is best))
+    trial = "method string, learning_rate double, epochs int, n_train bigint"
+    return small_table(spark, rows, f"{trial}, {_WEIGHT_COLUMNS}, train_mse double, test_mse double, is_best boolean")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.functions.expressions import double, named
 from rainfare.functions.hashing import SUBSETS, TEST
-from rainfare.models.evaluation import regression_metrics, standard_errors, with_residuals
+from rainfare.models.evaluation import regression_metrics, residual_bands, standard_errors, with_residuals
 from rainfare.models.linear import explained_by_others, least_squares, root_mean_squared_error
 from rainfare.models.moments import Moments, collect_moments
 from rainfare.models.training import Training
@@ -51,17 +51,7 @@ def fare_train_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_residual_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the residuals in bands of 5 dollars of predicted fare, to reveal bias or a growing spread."""
-    scored = scored_examples(read_examples(spark, data_dir))
-    bands = scored.groupBy("subset", *named(band=f"floor(prediction / {BAND_DOLLARS})")).agg(
-        *named(
-            n="count(residual)",
-            mean_residual="avg(residual)",
-            std_residual="stddev_pop(residual)",
-            min_residual="min(residual)",
-            max_residual="max(residual)",
-        )
-    )
-    return bands.where("n > 0")
+    return residual_bands(scored_examples(read_examples(spark, data_dir)), BAND_DOLLARS, by=["subset"])
 
 
 def fare_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,15 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rainfare.models.evaluation import residual_bands
 from rainfare.models.linear import elastic_net, lasso, ridge, root_mean_squared_error
 from rainfare.models.selection import FOLDS, Fit, Grid, Trial, best_trial, grid_points, grid_search
 from rainfare.models.training import Training
-from rainfare.plans.fares.examples import read_training
+from rainfare.plans.fares.diagnostics import BAND_DOLLARS
+from rainfare.plans.fares.examples import read_examples, read_training
+from rainfare.plans.trips.rides import FARE
 from rainfare.sources.folders import OutputFolder
 from rainfare.sources.tables import small_table
 
@@ -18,6 +22,7 @@ RIDGE_GRID = {"alpha": (0.0, 0.01, 1.0, 100.0, 10_000.0, 1_000_000.0)}
 LASSO_GRID = {"alpha": (0.0, 0.001, 0.01, 0.1, 1.0, 10.0)}
 ELASTIC_NET_GRID = {**LASSO_GRID, "l1_ratio": (0.2, 0.5, 0.8)}
 SEARCH_GRID = {"alpha": (0.0, 0.01, 0.1, 1.0, 10.0, 100.0)}
+RESIDUAL_STRENGTHS = (0.01, 0.1, 1.0, 10.0, 100.0)
 
 
 def penalty_path(spark: SparkSession, training: Training | None, fit: Fit, grid: Grid) -> DataFrame:
@@ -76,5 +81,21 @@ def fare_penalty_search(spark: SparkSession, data_dir: str, output_dir: str | No
             raw = training.model(coefficients).weights
             rows += [(name, best.settings["alpha"], term, weight, raw[term]) for term, weight in zip(raw, coefficients)]
     weights = small_table(spark, rows, "model string, alpha double, term string, weight double, raw_weight double")
-    OutputFolder(spark, output_dir).save("best_weights", weights.coalesce(1))
+    output = OutputFolder(spark, output_dir, "fare_penalty_search")
+    output.save("best_weights", weights.coalesce(1))
     return penalty_trials(spark, searches)
+
+
+def fare_penalized_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize the residuals of each penalized model and strength by predicted fare, to show the bias that it brings.
+
+    One scan fits all fifteen models and a second scores them.
+    """
+    training = read_training(spark, data_dir)
+    settings = [(name, alpha) for name in PENALIZED_FITS for alpha in RESIDUAL_STRENGTHS if training]
+    predictions = [training.model(PENALIZED_FITS[name](training.train, alpha)).prediction() for name, alpha in settings]
+    stacked = F.posexplode(F.array(*predictions).cast("array<double>")).alias("place", "prediction")
+    scored = read_examples(spark, data_dir).select("subset", FARE, stacked)
+    bands = residual_bands(scored.selectExpr("*", f"{FARE} - prediction AS residual"), BAND_DOLLARS, ["place", "subset"])
+    names = small_table(spark, [(i, *each) for i, each in enumerate(settings)], "place int, model string, alpha double")
+    return F.broadcast(names).join(bands, "place").drop("place", "min_residual", "max_residual")

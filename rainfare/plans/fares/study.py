@@ -1,21 +1,22 @@
 """The whole fare study in one run: clean the rides, train seven linear models and compare them."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from rainfare.functions.expressions import named
-from rainfare.functions.hashing import TEST, TRAIN, subset_of
-from rainfare.models.descent import batch_descent, minibatch_descent, stochastic_descent, stochastic_rate
-from rainfare.models.evaluation import compare_models, with_residuals_of_each
+from rainfare.functions.expressions import double, named
+from rainfare.functions.hashing import SUBSETS, TEST, TRAIN, subset_of
+from rainfare.models.descent import batch_descent
+from rainfare.models.evaluation import residual_bands, with_residuals_of_each
 from rainfare.models.linear import least_squares, mean_squared_error, root_mean_squared_error
-from rainfare.models.selection import FOLDS, Trial, best_trial, grid_points
+from rainfare.models.selection import FOLDS, Fitted, Trial, best_trial, closest_fit
 from rainfare.models.training import LinearModel, Training
 from rainfare.operators.cleaning import fit_replacements, replace_invalid
-from rainfare.operators.reshape import fill_grid
-from rainfare.plans.fares.descents import BATCHES, MINIBATCH_EPOCHS, STOCHASTIC_EPOCHS, search_descent
+from rainfare.plans.fares.descents import BATCHES, MINIBATCH_GRID, minibatch_runs, search_descent, stochastic_runs
+from rainfare.plans.fares.diagnostics import BAND_DOLLARS
 from rainfare.plans.fares.examples import FARE_DESIGN, with_features
 from rainfare.plans.fares.penalties import PENALIZED_FITS, search_penalties
 from rainfare.plans.trips.rides import FARE, IMPUTABLE_RULES, KEY, RULES, TIME, read_trips, repairable, screen
@@ -25,31 +26,21 @@ from rainfare.sources.tables import small_table
 DESCENTS = ("batch_gd", "sgd", "minibatch_gd")
 MODELS = ("ols", *DESCENTS, *PENALIZED_FITS)
 
-MINIBATCH_GRID = {"learning_rate": (0.01, 0.03, 0.1, 0.3), "epochs": (5, MINIBATCH_EPOCHS, 40)}
+STUDY_MINIBATCH_GRID = {**MINIBATCH_GRID, "epochs": (5, 20, 40)}
+SETTINGS = ("alpha", "learning_rate", "decay", "epochs", "iterations")
 
 # Settings are passed over if they leave the train RMSE more than this factor above that of least squares. On a few
 # noisy rides, cross-validation alone can prefer a model that has hardly learned anything.
 UNDERFIT_FACTOR = 1.02
 
 
-@dataclass(frozen=True, eq=False)
-class Fitted:
-    """A trained model: its path of standardized coefficients, which ends with the final ones, and its settings."""
-
-    path: np.ndarray
-    settings: Mapping[str, float] = field(default_factory=dict)
-
-    @property
-    def coefficients(self) -> np.ndarray:
-        return self.path[-1]
-
-
 @dataclass(frozen=True)
 class TrainedModels:
-    """The seven models and what they were trained on. Without train rides there are none."""
+    """The seven models, what they were trained on, and all runs that were tried. Without train rides there are none."""
 
     training: Training | None
     fitted: Mapping[str, Fitted]
+    tried: Mapping[str, Sequence[Fitted]]
 
     def unscaled(self) -> dict[str, LinearModel]:
         """Every model in the form that scores rides. One that could not be trained predicts null."""
@@ -68,6 +59,21 @@ class TrainedModels:
         rows = [(name, *setting) for name, model in self.fitted.items() for setting in model.settings.items()]
         return small_table(spark, rows, "model string, setting string, value double")
 
+    def trials(self, spark: SparkSession) -> DataFrame:
+        rows = [
+            (
+                name,
+                *map(run.settings.get, SETTINGS),
+                mean_squared_error(self.training.train, run.coefficients),
+                mean_squared_error(self.training.test, run.coefficients),
+                run is self.fitted[name],
+            )
+            for name, runs in self.tried.items()
+            for run in runs
+        ]
+        settings = ", ".join(f"{name} double" for name in SETTINGS)
+        return small_table(spark, rows, f"model string, {settings}, train_mse double, test_mse double, chosen boolean")
+
     def loss_curves(self, spark: SparkSession) -> DataFrame:
         rows = [
             (name, step, mean_squared_error(self.training.train, point), mean_squared_error(self.training.test, point))
@@ -81,93 +87,107 @@ class TrainedModels:
 def fare_model_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the rides, tune and train seven linear models on the train rides, and rank them on the test rides.
 
-    Saves ``cleaning_report``, ``weights``, ``settings``, the ``loss_curves`` of the three descents, the ``residuals``
-    of the three penalized models, and the ``comparison`` that it returns.
+    Saves ``cleaning_report``, ``weights``, ``settings``, the errors of all ``trials``, the ``loss_curves`` of the three
+    descents, the ``residuals`` and ``residual_bands`` of the three penalized models, and the ``comparison`` that it
+    returns. The pass that writes the residuals also gathers the figures of the report and of the comparison.
     """
+    output = OutputFolder(spark, output_dir, "fare_model_study")
     trips = read_trips(spark, data_dir)
-    examples = imputed_examples(trips)
-    trained = train_models(examples)
-    models = trained.unscaled()
-    penalized = with_residuals_of_each(examples, {name: models[name] for name in PENALIZED_FITS}, FARE)
-    saved = OutputFolder(spark, output_dir).save_all(
-        cleaning_report=lambda: _cleaning_report(trips),
+    medians = _train_medians(trips)
+    trained = train_models(imputed_examples(trips, medians))
+
+    cleaning, errors = Observation(), Observation()
+    examples = imputed_examples(screen(trips).observe(cleaning, *_cleaning_counts()), medians)
+    scored = with_residuals_of_each(examples, trained.unscaled(), FARE).observe(errors, *_error_sums())
+    penalized = {name: f"{name}_residual" for name in PENALIZED_FITS}
+    residuals = output.save("residuals", scored.select(KEY, "subset", FARE, *penalized.values()))
+    stacked = residuals.select("subset", FARE, *named(**penalized)).unpivot(["subset", FARE], None, "model", "residual")
+    stacked = stacked.selectExpr("*", f"{FARE} - residual AS prediction")
+    saved = output.save_all(
+        cleaning_report=lambda: _cleaning_report(spark, cleaning.get),
         weights=lambda: trained.weights(spark),
         settings=lambda: trained.settings(spark),
+        trials=lambda: trained.trials(spark),
         loss_curves=lambda: trained.loss_curves(spark),
-        residuals=lambda: penalized.select(KEY, "subset", FARE, *(f"{name}_residual" for name in PENALIZED_FITS)),
-        comparison=lambda: rank_models(examples, models),
+        residual_bands=lambda: residual_bands(stacked, BAND_DOLLARS, by=["model", "subset"]),
+        comparison=lambda: _ranking(spark, errors.get, trained.training),
     )
     return saved["comparison"]
 
 
-def imputed_examples(trips: DataFrame) -> DataFrame:
+def _train_medians(trips: DataFrame) -> dict[str, float | None]:
+    return fit_replacements(repairable(trips).where(RULES[TIME]).where(subset_of(KEY) == TRAIN), IMPUTABLE_RULES)
+
+
+def imputed_examples(trips: DataFrame, medians: Mapping[str, float | None] | None = None) -> DataFrame:
     """The timed rides in the city with their features, where a lone bad value has become the train median.
 
     If the train rides have no good value to take a median of, the rides that would need it are left out.
     """
-    kept = repairable(trips).where(RULES[TIME])
-    medians = fit_replacements(kept.where(subset_of(KEY) == TRAIN), IMPUTABLE_RULES)
-    return with_features(replace_invalid(kept, IMPUTABLE_RULES, medians).dropna(subset=list(IMPUTABLE_RULES)))
+    imputed = replace_invalid(repairable(trips).where(RULES[TIME]), IMPUTABLE_RULES, medians or _train_medians(trips))
+    return with_features(imputed.dropna(subset=list(IMPUTABLE_RULES)))
 
 
 def train_models(examples: DataFrame) -> TrainedModels:
     """Tune and fit all of ``MODELS`` without looking at the test rides. Only stochastic descent reads rows again."""
     training = Training.gather(examples, FARE_DESIGN, folds=FOLDS, batches=BATCHES)
     if training is None:
-        return TrainedModels(None, {})
+        return TrainedModels(None, {}, {})
     train = training.train
     best_fit = least_squares(train)
     error_limit = UNDERFIT_FACTOR * root_mean_squared_error(train, best_fit)
 
-    def train_error(fitted: Fitted) -> float:
-        return root_mean_squared_error(train, fitted.coefficients)
-
-    def choose(trials: list[Trial], candidates: list[Fitted]) -> Fitted:
-        best = best_trial([trial for trial, fitted in zip(trials, candidates) if train_error(fitted) <= error_limit])
-        return candidates[trials.index(best)] if best else min(candidates, key=train_error)
-
-    models = {"ols": Fitted(np.array([best_fit]))}
-    for name, trials in search_penalties(training).items():
-        fit = PENALIZED_FITS[name]
-        models[name] = choose(trials, [Fitted(np.array([fit(train, **settings)]), settings) for settings, _ in trials])
-
-    trials = search_descent(training)
-    models["batch_gd"] = choose(trials, [Fitted(batch_descent(train, **settings), settings) for settings, _ in trials])
-
-    runs = [Fitted(minibatch_descent(training.batches, **point), point) for point in grid_points(MINIBATCH_GRID)]
-    models["minibatch_gd"] = min(runs, key=train_error)
-
-    settings = {"learning_rate": stochastic_rate(training), "epochs": STOCHASTIC_EPOCHS}
-    models["sgd"] = Fitted(stochastic_descent(examples, training, **settings), settings)
-    return TrainedModels(training, models)
-
-
-def rank_models(examples: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
-    """Score all models on both subsets in one scan, and rank them by test RMSE, then test MAE, then name."""
-    metrics = compare_models(examples, models, FARE, by=["subset"])
-
-    def of(subset: str, metric: str) -> str:
-        return f"max({metric}) FILTER (WHERE subset = '{subset}')"
-
-    side_by_side = metrics.groupBy("model").agg(
-        *named(
-            n_train=of(TRAIN, "n"),
-            n_test=of(TEST, "n"),
-            train_rmse=of(TRAIN, "rmse"),
-            train_mae=of(TRAIN, "mae"),
-            test_rmse=of(TEST, "rmse"),
-            test_mae=of(TEST, "mae"),
-            test_r2=of(TEST, "r2"),
-        )
-    )
-    return fill_grid(side_by_side, {"model": list(models)}, zeros=["n_train", "n_test"]).selectExpr(
-        "*", "row_number() OVER (ORDER BY test_rmse NULLS LAST, test_mae NULLS LAST, model) AS test_rank"
+    def choose(trials: list[Trial], runs: list[Fitted]) -> Fitted:
+        errors = (root_mean_squared_error(train, run.coefficients) for run in runs)
+        best = best_trial([trial for trial, error in zip(trials, errors) if error <= error_limit])
+        return runs[trials.index(best)] if best else closest_fit(runs, train)
+
+    validated = search_penalties(training) | {"batch_gd": search_descent(training)}
+    tried = {
+        "ols": [Fitted(np.array([best_fit]))],
+        **{
+            name: [Fitted(np.array([fit(train, **settings)]), settings) for settings, _ in validated[name]]
+            for name, fit in PENALIZED_FITS.items()
+        },
+        "batch_gd": [Fitted(batch_descent(train, **settings), settings) for settings, _ in validated["batch_gd"]],
+        "minibatch_gd": minibatch_runs(training, STUDY_MINIBATCH_GRID),
+        "sgd": stochastic_runs(examples, training),
+    }
+    return TrainedModels(training, {name: choose(validated.get(name, []), runs) for name, runs in tried.items()}, tried)
+
+
+def _error_sums() -> list[Column]:
+    sums = {f"n_{subset}": f"count_if(subset = '{subset}')" for subset in SUBSETS}
+    for name in MODELS:
+        for subset in SUBSETS:
+            error = f"if(subset = '{subset}', {name}_residual, NULL)"
+            sums[f"{name}_{subset}_squared"] = f"sum({error} * {error})"
+            sums[f"{name}_{subset}_absolute"] = f"sum(abs({error}))"
+    return named(**sums)
+
+
+def _ranking(spark: SparkSession, sums: Mapping[str, float | None], training: Training | None) -> DataFrame:
+    """Score all models on both subsets by their ``_error_sums``, and rank them by test RMSE, test MAE and name."""
+
+    def scores(name: str, subset: str) -> tuple[float | None, float | None]:
+        n, squared, absolute = sums[f"n_{subset}"], sums[f"{name}_{subset}_squared"], sums[f"{name}_{subset}_absolute"]
+        return (None, None) if squared is None else (math.sqrt(squared / n), absolute / n)
+
+    variance = training.test.covariance[-1, -1] if training and training.test else None
+    rows = [(name, sums["n_train"], sums["n_test"], *scores(name, TRAIN), *scores(name, TEST)) for name in MODELS]
+    errors = ", ".join(f"{subset}_{metric} double" for subset in SUBSETS for metric in ("rmse", "mae"))
+    return small_table(spark, rows, f"model string, n_train bigint, n_test bigint, {errors}").selectExpr(
+        "*",
+        f"1 - try_divide(test_rmse * test_rmse, {double(variance)}) AS test_r2",
+        "row_number() OVER (ORDER BY test_rmse NULLS LAST, test_mae NULLS LAST, model) AS test_rank",
     )
 
 
-def _cleaning_report(trips: DataFrame) -> DataFrame:
+def _cleaning_counts() -> list[Column]:
     kept = f"accepted AND {RULES[TIME]}"
-    counts = screen(trips).selectExpr(
-        "count(*) AS n_trips", f"count_if({kept}) AS n_kept", f"count_if({kept} AND n_bad = 1) AS n_values_imputed"
-    )
-    return counts.selectExpr("*", "try_divide(n_trips - n_kept, n_trips) AS removed_share")
+    return named(n_trips="count(*)", n_kept=f"count_if({kept})", n_values_imputed=f"count_if({kept} AND n_bad = 1)")
+
+
+def _cleaning_report(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    report = small_table(spark, [counts.values()], ", ".join(f"{name} bigint" for name in counts))
+    return report.selectExpr("*", "try_divide(n_trips - n_kept, n_trips) AS removed_share")

@@ -75,7 +75,16 @@ def test_the_study_ranks_seven_sound_models_and_saves_them(spark, awkward_dir, t
     assert pd.read_parquet(tmp_path / "cleaning_report").n_kept.tolist() == [n_kept]
     assert set(pd.read_parquet(tmp_path / "loss_curves").model) == {"batch_gd", "sgd", "minibatch_gd"}
     assert set(pd.read_parquet(tmp_path / "settings").model) == {row.model for row in ranking} - {"ols"}
+    trials = pd.read_parquet(tmp_path / "trials")
+    assert (trials.model == "sgd").sum() == 9 and (trials.model == "minibatch_gd").sum() == 36
+    chosen = trials[trials.chosen].set_index("model").train_mse
+    assert [chosen[row.model] for row in ranking] == pytest.approx([row.train_rmse**2 for row in ranking])
     saved = pd.read_parquet(tmp_path / "residuals")
+    bands = pd.read_parquet(tmp_path / "residual_bands").set_index(["model", "subset", "band"]).sort_index()
+    for name in ("ridge", "lasso", "elastic_net"):
+        errors = saved[f"{name}_residual"]
+        means = errors.groupby([saved.subset, (saved.fare_amount - errors) // 5]).mean()
+        assert list(bands.mean_residual[name]) == pytest.approx(list(means))
     assert len(saved) == n_kept
     for row in ranking:
         if row.model in ("ridge", "lasso", "elastic_net"):

@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 
 from rainfare.functions.hashing import bucket_of, subset_of
 from rainfare.models import descent, linear
+from rainfare.models.moments import Moments
 from rainfare.models.naive_bayes import classify_by_naive_bayes
 from rainfare.models.selection import Trial, best_trial, cross_validate
 from rainfare.models.training import Design, LinearModel, Training
@@ -77,6 +78,27 @@ def test_penalized_fits_equal_mllib(rows, examples, training, alpha, l1_ratio):
         assert linear.ridge(training.train, alpha * training.train.n) == expected
 
 
+@pytest.mark.parametrize("gap", [1e-2, 1e-4, 1e-7, 0.0])
+@pytest.mark.parametrize(("alpha", "l1_ratio"), [(1e-6, 1.0), (0.001, 1.0), (0.001, 0.9), (1.0, 1.0)])
+def test_penalized_fits_are_optimal_on_collinear_features(gap, alpha, l1_ratio):
+    for seed in range(60):
+        random = np.random.default_rng(seed)
+        a, b, c, noise = random.normal(size=(4, random.choice([3, 6, 400])))
+        x = np.column_stack([a, a + gap * b, c, a - c + gap * noise, 3 * a, np.zeros(len(a))])
+        table = np.column_stack([x, 10 * x[:, 1] - c + 0.1 * noise])
+        moments = Moments(len(x), table.mean(axis=0), np.cov(table.T, ddof=0), table.min(axis=0), table.max(axis=0))
+        intercept, *weights = linear.elastic_net(moments, alpha, l1_ratio)
+        pull = x.T @ (table[:, -1] - intercept - x @ weights) / len(x) - alpha * (1 - l1_ratio) * np.array(weights)
+        assert np.abs(pull).max() <= alpha * l1_ratio + 1e-9
+        assert pull * np.abs(np.sign(weights)) == pytest.approx(alpha * l1_ratio * np.sign(weights), abs=1e-9)
+
+
+def test_a_penalized_fit_that_is_not_optimal_is_an_error(training, monkeypatch):
+    monkeypatch.setattr(linear, "STEPS_PER_FEATURE", 0)
+    with pytest.raises(ArithmeticError):
+        linear.lasso(training.train, 0.1)
+
+
 def test_an_unscaled_model_predicts_the_same_after_saving(spark, rows, examples, training):
     coefficients = linear.lasso(training.train, 0.1)
     model = LinearModel.from_table(training.model(coefficients).to_table(spark))
@@ -110,7 +132,7 @@ def test_stochastic_descent_equals_a_loop_over_the_rows_of_each_shard(rows, exam
                 coefficients -= 2 * rate / (1 + 2 * rate * x[i] @ x[i]) * (x[i] @ coefficients - y[i]) * x[i]
             average += np.mean(shards == shard) * coefficients
         expected.append(average)
-    path = descent.stochastic_descent(examples.repartition(7), training, 0.004, epochs=2, shard_rows=500)
+    [path] = descent.stochastic_descents(examples.repartition(7), training, [descent.schedule(0.004, 2)], shard_rows=500)
     assert path == pytest.approx(np.array(expected))
 
 
