@@ -51,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``. Each saves its result under its name, and the next reads that."""
-    output, docs = OutputFolder(spark, output_dir), read_as_stored(spark, sf_dir, "documents")
+    output, docs = OutputFolder(spark, output_dir, "corpus_pipeline"), read_as_stored(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = output.save(name, stage(spark, docs, sf_dir))
     return docs

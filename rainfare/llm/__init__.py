@@ -1,8 +1 @@
 """Preparing text corpora for language-model training: extraction, filtering, deduplication, redaction and mixing."""
-
-from pyspark import cloudpickle
-
-import rainfare
-
-# Tasks carry the code that they need, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(rainfare)

@@ -78,7 +78,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The table ``index`` tells where each record lies, and ``quarantine`` which bytes could not be read.
     """
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "archive_round_trip")
     folder = output.claim(f"archives/{uuid.uuid4().hex}")
     write_archives(read_as_stored(spark, data_dir, "pages"), folder)
     index = output.save("index", index_entries(read_archives(spark, folder)))
