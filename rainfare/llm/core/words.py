@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.functions.expressions import quoted
@@ -15,6 +15,8 @@ from rainfare.llm.core.arrays import GOLDEN, mix, slices, unpack
 
 # How much text a task turns into arrays at a time.
 PIECE_BYTES = 1024**2
+BATCH_BYTES = 4 * PIECE_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SPACE = ord(" ")
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -99,6 +101,16 @@ def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[piece]
 
 
+def prefer_small_batches() -> None:
+    """Have the session pass ``BATCH_BYTES`` at a time to Python, unless it has chosen a size itself.
+
+    Spark's default suits narrow rows. Of whole documents, the JVM and every worker would hold several copies of 64 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(
     function: Callable[[pa.Array], pa.Array], text_column: str, result_type: str, piece_bytes: int = PIECE_BYTES
 ) -> Column:
@@ -107,4 +119,5 @@ def map_texts(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[piece]) for piece in slices(unpack(texts)[1], piece_bytes)])
 
+    prefer_small_batches()
     return F.arrow_udf(apply, result_type)(F.col(quoted(text_column)).cast("string"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.expressions import array, literal, named, quoted
+from rainfare.functions.expressions import array, double, literal, named, quoted
 from rainfare.llm.core.groups import ids_and_texts
 from rainfare.llm.core.sampling import labelled_sample
 from rainfare.llm.core.words import Words, map_texts
@@ -113,10 +113,17 @@ class Rates:
         return rates
 
     def column(self, membership: Column) -> Column:
-        def replay(memberships: pa.Array) -> pa.Array:
-            return pa.array(self.of(_matrix(memberships)))
+        """The same replay as an expression, so that a task which classifies texts needs no second Python worker."""
 
-        return F.arrow_udf(replay, "double")(membership)
+        def replay(shares: Column) -> Column:
+            def advance(rate: Column, step: Column) -> Column:
+                moved = F.aggregate(F.zip_with(shares, step, lambda a, b: a * b), rate, lambda a, b: a + b)
+                return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(self.max_rate)))
+
+            steps = F.expr(array(array(map(double, step)) for step in self.steps)).cast("array<array<double>>")
+            return F.aggregate(steps, F.lit(min(1.0, float(self.max_rate))), advance)
+
+        return F.transform(F.array(membership), replay)[0]
 
 
 def _matrix(memberships: pa.Array) -> np.ndarray:

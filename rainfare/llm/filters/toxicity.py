@@ -16,7 +16,7 @@ from rainfare.functions.expressions import quoted
 from rainfare.llm.core.arrays import distinct, sum_rows
 from rainfare.llm.core.groups import ids_and_texts
 from rainfare.llm.core.sampling import labelled_sample
-from rainfare.llm.core.words import map_texts
+from rainfare.llm.core.words import BATCH_BYTES, map_texts
 from rainfare.llm.filters.sentences import Sentences, blamed_words
 from rainfare.llm.filters.string_kernel import SubsequenceKernel, fit_svm
 
@@ -29,7 +29,6 @@ SAMPLE_BYTES = 10 * 1024**2
 _SENTENCES_PER_ROUND = 4000
 _ROUNDS = 3
 _COST = 4.0
-_PIECE_BYTES = 4 * 1024**2
 _CACHED_WORDS = 2**20
 
 
@@ -111,7 +110,7 @@ class ToxicityModel:
 
     def score(self, text_column: str = "text") -> Column:
         """The probability that a text is toxic. Null and wordless texts score as a sentence without words does."""
-        return map_texts(_Scorer(self), text_column, "double", _PIECE_BYTES)
+        return map_texts(_Scorer(self), text_column, "double", 2 * BATCH_BYTES)
 
 
 class _Scorer:
