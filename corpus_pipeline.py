@@ -1,4 +1,4 @@
-"""From raw documents to a training mix: drop toxic texts, near copies and benchmark leaks, mask personal data, resample."""
+"""From documents to a training mix: drop toxic texts, near copies and leaks, mask personal data, and resample."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

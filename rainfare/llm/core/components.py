@@ -17,7 +17,7 @@ Linker = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``id`` of the two-column ``links`` from which a smaller one can be reached, with the smallest: ``component``.
+    """Each ``id`` of the two-column ``links`` that can reach a smaller one, with the smallest as ``component``.
 
     In every pass an id keeps only its smallest parent, moves up to that one's parent, and hands its other links on to
     the parents. Paths halve, and the passes end when all links point straight at a root.

@@ -25,7 +25,8 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 def byte_table(gaps: str) -> bytes:
     """A translation table that lower-cases A to Z and turns ASCII white space and the ``gaps`` into spaces."""
     gaps += string.whitespace
-    return bytes.maketrans((string.ascii_uppercase + gaps).encode(), (string.ascii_lowercase + " " * len(gaps)).encode())
+    before, after = string.ascii_uppercase + gaps, string.ascii_lowercase + " " * len(gaps)
+    return bytes.maketrans(before.encode(), after.encode())
 
 
 _WHITE_SPACE_ONLY = byte_table("")

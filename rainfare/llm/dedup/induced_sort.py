@@ -62,7 +62,7 @@ class _Level:
 def sorted_suffixes(
     text: np.ndarray, alphabet: int, max_prefix: int, memory_bytes: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunks of all suffixes in descending order, each with its common prefix with the one before, up to ``max_prefix``.
+    """Chunks of all suffixes in descending order, with the common prefixes of neighbours up to ``max_prefix``.
 
     ``text`` has symbols from 1 to below ``alphabet``, followed by ``max_prefix + 1`` zeros. The suffix at the first
     zero comes last. No queue or array keeps more than ``memory_bytes`` in memory.

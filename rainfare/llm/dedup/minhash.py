@@ -65,7 +65,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class SignatureIndex:
-    """The shape of the signatures: ``chunks`` times ``chunk_size`` minima, of which ``bits`` bits (up to 16) are kept."""
+    """Signatures of ``chunks`` times ``chunk_size`` minima, of which ``bits`` bits (up to 16) are kept."""
 
     bits: int = 12
     chunks: int = 20
@@ -119,7 +119,7 @@ class SignatureIndex:
 def signature_components(
     signed: DataFrame, index: SignatureIndex, part_documents: int = PART_DOCUMENTS, block_rows: int = BLOCK_SIGNATURES
 ) -> DataFrame:
-    """The ``connected_components`` of all pairs of ``id`` whose ``signature`` differ in at most ``max_distance`` places.
+    """The ``connected_components`` of all pairs of ``id`` whose ``signature`` lie within ``max_distance``.
 
     Keys with the same smallest holder form one group, so that near copies meet a few times and not once per key.
     """

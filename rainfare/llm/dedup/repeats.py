@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.expressions import quoted
 from rainfare.llm.core.arrays import GOLDEN, mix, offsets_of, pack, ranges, runs, slices, stable_order, unpack
-from rainfare.llm.core.groups import dealt
+from rainfare.llm.core.groups import dealt, ids_and_texts
 from rainfare.llm.core.key_exchange import KeyExchange
 from rainfare.llm.core.words import eight_bytes
 from rainfare.llm.dedup.induced_sort import MAX_PREFIX, sorted_suffixes
@@ -41,7 +40,7 @@ _NO_ROUTE = -1
 # In a shard's text, 0 ends the text, 1 ends a segment, and the bytes follow.
 _SEPARATOR, _FIRST_BYTE = 1, 2
 
-# A segment has consecutive windows of a document, from ``offset`` in its block. An odd route belongs to a spread anchor.
+# A segment has consecutive windows of a document, from ``offset`` in its block. An odd route marks a spread anchor.
 # Once its windows are known to repeat, it has no data.
 _SEGMENT = "route long, block long, offset long, windows long, id long, data binary"
 _SEGMENT_COLUMNS = ["route", "block", "offset", "windows", "id", "data"]
@@ -67,7 +66,7 @@ def remove_repeats(
     """
     if not 1 <= min_bytes <= MAX_PREFIX:
         raise ValueError(f"min_bytes must be between 1 and {MAX_PREFIX}")
-    rows = docs.selectExpr(f"bigint({quoted(id_column)}) AS id", f"coalesce(binary({quoted(text_column)}), X'') AS data")
+    rows = ids_and_texts(docs, id_column, text_column).selectExpr("id", "coalesce(binary(text), X'') AS data")
     ranked = rows.where("id IS NOT NULL")
     total_bytes = ranked.selectExpr("sum(octet_length(data) + 16L)").first()[0] or 1
     exchange = KeyExchange(math.ceil(total_bytes / block_bytes), np.uint32)
@@ -89,7 +88,8 @@ def remove_repeats(
     search = partial(_search_shard, min_bytes=min_bytes, memory_bytes=memory_bytes)
     searched = segments.repartition(exchange.n_blocks, "route").mapInArrow(search, _SEGMENT)
     rerouted = searched.withColumn("route", F.expr("if(data IS NULL, xxhash64(block, offset), xxhash64(data)) & -2"))
-    counted = rerouted.repartition(exchange.n_blocks, "route").selectExpr("*", "count(*) OVER (PARTITION BY route) AS n")
+    shards = rerouted.repartition(exchange.n_blocks, "route")
+    counted = shards.selectExpr("*", "count(*) OVER (PARTITION BY route) AS n")
     repeats = counted.where("n > 1 OR data IS NULL").drop("n").mapInArrow(search, _SEGMENT)
 
     spans = "array<struct<start: long, end: long>>"
@@ -223,7 +223,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, memory_byte
 def _segments_at(
     fields: np.ndarray, starts: np.ndarray, positions: np.ndarray, windows: np.ndarray, data: pa.Array
 ) -> pa.RecordBatch:
-    """New segments from ``positions`` of a shard's text, in which the segments with these ``fields`` have ``starts``."""
+    """New segments from ``positions`` of a shard's text, where the segments with these ``fields`` have ``starts``."""
     within = np.searchsorted(starts, positions, "right") - 1
     routes, blocks, offsets, _, ids = fields[:, within]
     return pa.record_batch([routes, blocks, offsets + positions - starts[within], windows, ids, data], _SEGMENT_COLUMNS)

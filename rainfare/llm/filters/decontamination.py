@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rainfare.functions.expressions import named, quoted
 from rainfare.llm.core.arrays import runs
@@ -78,8 +79,8 @@ def _verify(query: _Query, words: np.ndarray, starts: np.ndarray, rules: LeakRul
     """The overlap of the best leak around the passages at ``starts`` of a text, and whether it has the answer."""
     size, best = len(query.words), None
     step, wanted = max(1, size // 2), query.words.tolist()
-    windows = {k for start in starts.tolist() for k in range(max(0, start - size) // step, (start + PASSAGE_WORDS) // step + 1)}
-    for number in sorted(windows):
+    around = (range(max(0, start - size) // step, (start + PASSAGE_WORDS) // step + 1) for start in starts.tolist())
+    for number in sorted(set().union(*around)):
         window = words[number * step : number * step + 2 * size]
         overlap = common_subsequence(wanted, window.tolist()) / size
         if overlap >= rules.min_overlap_with_answer:
@@ -142,7 +143,7 @@ def _search_panel(texts: DataFrame, weights: TermWeights, panel: DataFrame, rule
             yield _batch(list(_leaks_in(piece, index, queries, rules)), _LEAK)
 
     searched = texts if queries else texts.limit(0)
-    return checkpointed(searched.mapInArrow(search, "id long, item_id long, cosine double, overlap double, has_answer boolean"))
+    return checkpointed(searched.mapInArrow(search, from_arrow_schema(_LEAK)))
 
 
 def find_leaks(
@@ -157,8 +158,8 @@ def find_leaks(
 
     It has the latent ``cosine``, the ``overlap`` (the share of the item's words found in order) and ``has_answer``.
     Case and punctuation do not count. Null and empty texts neither hold nor are items, and texts of any length are
-    searched in full. Repeated rows and rows that share an id are reported once. Other columns are ignored, and if either
-    table is empty there are no rows.
+    searched in full. Repeated rows and rows that share an id are reported once. Other columns are ignored, and if
+    either table is empty there are no rows.
     """
     texts = ids_and_texts(docs, id_column, text_column)
     answer = quoted(answer_column) if answer_column else "NULL"

@@ -24,7 +24,7 @@ def terms_of(word_hashes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Passages:
-    """Passage ``i`` is in the text ``owners[i]``, begins at word ``starts[i]`` and has the distinct terms ``terms[i]``."""
+    """Passage ``i`` is in text ``owners[i]``, begins at word ``starts[i]`` and has the distinct ``terms[i]``."""
 
     owners: np.ndarray
     starts: np.ndarray

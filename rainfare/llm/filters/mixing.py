@@ -98,7 +98,7 @@ class DomainClassifier:
 
 @dataclass(frozen=True)
 class Rates:
-    """The course of a descent. Each step adds ``membership @ step`` to a document's rate and projects it into its bounds.
+    """A descent, each step of which adds ``membership @ step`` to a document's rate and clips it to its bounds.
 
     Any task can thus replay a document's rate from its membership, and no step has to store or shuffle rates.
     """
@@ -132,7 +132,7 @@ def _matrix(memberships: pa.Array) -> np.ndarray:
 
 
 def _weighted_moments(members: DataFrame, rates: Rates, size: int) -> np.ndarray:
-    """The sum of ``rate * n_tokens`` times the outer product of ``(*membership, 1)``. Its last row is the expected tokens."""
+    """The sum of ``rate * n_tokens`` times the outer square of ``(*membership, 1)``; tokens in the last row."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size + 1, size + 1))
@@ -215,15 +215,17 @@ def with_rates(
     n_domains = len(classifier.domains)
     weights = [mix.domain_weights.get(name, 0) for name in classifier.domains]
     weights += [mix.source_weights.get(name, 0) for name in [*sources, None][: len(flags)]]
-    rate = fit_rates(members, _targets(members, np.array(weights, float), n_domains, mix.size), mix.max_rate).column(membership)
+    targets = _targets(members, np.array(weights, float), n_domains, mix.size)
+    rate = fit_rates(members, targets, mix.max_rate).column(membership)
 
     names = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
+    likeliest = F.array_position(classified["posterior"], F.array_max(classified["posterior"])) - 1
     draw = F.expr(f"pmod(xxhash64({seed}, {quoted(id_column)}, {quoted(text_column)}), {2**40}) / {2**40}D")
     return docs.withColumns(
         {
             "n_tokens": classified["n_tokens"],
             "posterior": F.map_from_arrays(names, classified["posterior"]),
-            "domain": F.get(names, (F.array_position(classified["posterior"], F.array_max(classified["posterior"])) - 1).cast("int")),
+            "domain": F.get(names, likeliest.cast("int")),
             "rate": rate,
             "n_copies": F.floor(rate + draw).cast("int"),
         }
@@ -235,9 +237,9 @@ def _targets(members: DataFrame, weights: np.ndarray, n_domains: int, size: floa
     cells = members.where("n_tokens > 0").selectExpr(
         "n_tokens", f"array_max(slice(membership, 1, {n_domains})) AS best", "posexplode(membership) AS (place, share)"
     )
-    summary = cells.groupBy("place").agg(*named(tokens="sum(n_tokens * share)", found="any(share >= coalesce(best, 1))"))
+    figures = named(tokens="sum(n_tokens * share)", found="any(share >= coalesce(best, 1))")
     tokens, targets = np.zeros(len(weights)), np.zeros(len(weights))
-    for place, total, found in summary.collect():
+    for place, total, found in cells.groupBy("place").agg(*figures).collect():
         tokens[place], targets[place] = total, weights[place] * found
     for family in (slice(n_domains), slice(n_domains, None)):
         shares = targets[family] if targets[family].any() else tokens[family]

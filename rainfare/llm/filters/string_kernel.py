@@ -63,22 +63,23 @@ class SubsequenceKernel:
             entries = ranges(starts[places[shared]], counts)
             cells = np.repeat(owners[shared] * len(landmarks), counts) + holders[entries]
             shape = (piece.stop - piece.start, len(landmarks))
-            cosines = np.bincount(cells, np.repeat(weights[shared], counts) * held_weights[entries], shape[0] * shape[1])
+            products = np.repeat(weights[shared], counts) * held_weights[entries]
+            cosines = np.bincount(cells, products, shape[0] * shape[1])
             values = cosines = cosines.astype(np.float32).reshape(shape)
             for _ in range(self.power - 1):
                 values = values * cosines
             yield values
 
     def nystroem_map(self, landmarks: pa.Array) -> np.ndarray:
-        """The matrix that turns kernel values with the landmarks into features whose products approximate the kernel."""
+        """The map from kernel values with the landmarks to features whose products approximate the kernel."""
         values, vectors = np.linalg.eigh(self.times(landmarks, landmarks, np.eye(len(landmarks))).astype(float))
         return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights and the bias that minimise half the squared weights plus each row's cost times its squared hinge loss.
+    """The weights and the bias that minimise half the squared weights plus the cost-weighted squared hinge losses.
 
-    Newton's method reaches the minimum exactly once the rows inside the margin stop changing (Keerthi and DeCoste, 2005).
+    Newton's method is exact once the rows inside the margin stop changing (Keerthi and DeCoste, 2005).
     """
     penalty = np.append(np.ones(features.shape[1]), 1e-6)
 

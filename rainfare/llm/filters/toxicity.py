@@ -83,7 +83,8 @@ class ToxicityModel:
             disguised = replace(sentences, vocabulary=_with_insertions(sentences.vocabulary, blamed, random))
             positives = [sentences.select(insulting), disguised.select(insulting)]
             for _ in range(_ROUNDS):
-                model = _fit_sentences(kernel, sentences.vocabulary.take(landmarks), positives, sentences.select(harmless))
+                negatives = sentences.select(harmless)
+                model = _fit_sentences(kernel, sentences.vocabulary.take(landmarks), positives, negatives)
                 word_margins = model.word_margins(sentences.vocabulary)
                 margins = model.bias + sentences.sums(word_margins)
                 harmless = distinct(np.append(harmless, clean[np.argsort(-margins[clean])[:_SENTENCES_PER_ROUND]]))

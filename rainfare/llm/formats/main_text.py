@@ -224,8 +224,8 @@ def _continues(sibling: _Node, best: _Node) -> bool:
     if sibling.tag in _PARAGRAPHS:
         is_prose = sibling.chars > 80 or any(child.text.endswith(".") for child in sibling.children)
         return sibling.link_density < 0.25 and (is_prose or sibling.tag == "h1")
-    bonus = _SIBLING_SHARE * best.score if alike and best.hints else 0
-    return sibling.score > 0 and sibling.score + bonus >= max(_SIBLING_POINTS * (not bonus), _SIBLING_SHARE * best.score)
+    needed = 0 if alike and best.hints else max(_SIBLING_POINTS, _SIBLING_SHARE * best.score)
+    return sibling.score > needed
 
 
 def main_text(html: str | None) -> str:
@@ -239,8 +239,8 @@ def with_main_text(pages: DataFrame, html_column: str = "html", text_column: str
     """Add each page's article, without menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
-    breaks. Null, empty and content-free pages give an empty text. Broken markup is read as far as it goes, at any length
-    and depth. Every row is kept, repeated or not, with all its columns except an earlier ``text_column``.
+    breaks. Null, empty and content-free pages give an empty text. Broken markup is read as far as it goes, at any
+    length and depth. Every row is kept, repeated or not, with all its columns except an earlier ``text_column``.
     """
 
     def extract(pieces: pa.Array) -> pa.Array:

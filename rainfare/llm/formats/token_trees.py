@@ -106,7 +106,7 @@ class TokenTree:
         leaves += [""] * (slots - len(leaves))
         for sums, values in ((self.chars, list(map(len, leaves))), (self.tokens, list(map(count, leaves)))):
             if len(leaves) > slots:
-                sums[:] = _sums_over([value for value in sums[len(sums) // 2 : first] + values + sums[last + 1 :] if value])
+                sums[:] = _sums_over([*filter(None, sums[len(sums) // 2 : first] + values + sums[last + 1 :])])
                 continue
             for node, value in enumerate(values, first):
                 change = value - sums[node]
@@ -178,10 +178,10 @@ def apply_edits(
     edits_column: str = "edits",
     leaf_chars: int = LEAF_CHARS,
 ) -> DataFrame:
-    """Update the text and the tree of every row by its array of edits, each a ``start``, an ``end`` and what is ``inserted``.
+    """Update each row's text and tree by its array of edits, each a ``start``, an ``end`` and what is ``inserted``.
 
     Places are code points of the text as the earlier edits left it, and are moved into the text if they lie outside.
-    An edit without a start does nothing, one without an end only inserts, and one that inserts null only deletes. A null
+    An edit without a start does nothing, one without an end only inserts, and inserting null only deletes. A null
     text is edited as an empty one. A tree that is missing or was made for a text of another length is built anew. The
     tree's ``encoded_chars`` tells how much had to be encoded. All rows and all other columns are kept.
     """
@@ -191,7 +191,8 @@ def apply_edits(
         count = vocabulary.counter()
         for rows in batches:
             fields = (row.as_py().values() for row in rows)
-            yield pa.array([_edited(text, tree, edits or (), count, leaf_chars) for text, tree, edits in fields], arrow_type)
+            results = [_edited(text, tree, edits or (), count, leaf_chars) for text, tree, edits in fields]
+            yield pa.array(results, arrow_type)
 
     inputs = F.struct(F.make_valid_utf8(quoted(text_column)), quoted(tree_column), quoted(edits_column))
     edited = F.arrow_udf(apply, f"struct<text: string, tree: {_TREE}>")(inputs)

@@ -97,7 +97,7 @@ def _possible_endings(rows: DataFrame) -> range:
 def _write_members(members: DataFrame, endings: range, folder: str) -> None:
     """Write through Spark's text writer, so that any store will do and a retried task leaves no second copy.
 
-    That writer passes bytes through unchanged but ends every row with a separator, so a member's last byte serves as it.
+    That writer passes bytes through unchanged but ends every row with a separator, which is a member's last byte.
     """
     spark = members.sparkSession
     for ending in endings:
@@ -118,8 +118,8 @@ def _entry(path: str, found: Record | Gap) -> dict:
         return entry | {"problem": found.problem}
     is_http = found.headers.get("content-type", "").startswith("application/http")
     payload = found.block.partition(BLANK_LINE)[2] if is_http else found.block
-    kind = found.headers["warc-type"]
-    return entry | {"record_type": kind, "headers": found.headers, "payload": payload, "payload_digest": base32_digest(payload)}
+    entry |= {"record_type": found.headers["warc-type"], "headers": found.headers}
+    return entry | {"payload": payload, "payload_digest": base32_digest(payload)}
 
 
 def read_archives(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:

@@ -120,7 +120,7 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings that have a cosine of 0.95, count each one's links, and mark the one to keep of each group."""
+    """Group the embeddings that have a cosine of 0.95, count their links, and mark the one to keep of each group."""
     return similar_vectors(read_as_stored(spark, data_dir, "embeddings"), threshold=0.95)
 
 

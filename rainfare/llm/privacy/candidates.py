@@ -57,10 +57,12 @@ FEATURES = {
     "has_wide_hex": _has("value", r"^\p{XDigit}{4}:"),
     "has_phone_grouping": _has("value", r"(?:^|\D)\d{3}\)?[ .-]\d{3}[ .-]\d{4}$"),
     "has_common_domain": _has("value", r"(?i)\b(?:com|org|net|edu|gov|io|info|uk|de|fr|es)$"),
-    "contact_cue": _cue("phone tel tél call mobil fax cell llam appel ruf contact kontakt mail e-mail email write correo"),
+    "contact_cue": _cue("phone tel tél call mobil fax cell llam appel ruf contact kontakt mail e-?mail write correo"),
     "card_cue": _cue("card visa mastercard amex credit debit paid karte kreditkarte carte tarjeta"),
     "network_cue": _cue("ip host server client address login connect ping"),
-    "other_cue": _cue("order invoice isbn serial tracking ref version release build item ticket total price time score"),
+    "other_cue": _cue(
+        "order invoice isbn serial tracking ref version release build item ticket total price time score"
+    ),
     "continues_before": _has("before", r"(?:[\w$€£#=/]|\w[.-])$"),
     "continues_after": _has("after", r"^(?:[\w%/]|[.,-]\d)"),
 }

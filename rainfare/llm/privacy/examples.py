@@ -19,7 +19,10 @@ _FAMILIES = (
     ),
     (
         "ip",
-        ("1##.!#.#.1##", "!#[.]1##[.]!#[.]#", "2001:db8:%%%%::%%%", "fe80::%%%%:%%%%", "2001:db8:%%:%:%%%%:%%%:%%%%:%%"),
+        (
+            *("1##.!#.#.1##", "!#[.]1##[.]!#[.]#"),
+            *("2001:db8:%%%%::%%%", "fe80::%%%%:%%%%", "2001:db8:%%:%:%%%%:%%%:%%%%:%%"),
+        ),
         ("IP ", "login from ", "server ", *_PLAIN_LEADS),
     ),
     (
@@ -38,8 +41,16 @@ _FAMILIES = (
     (None, ("~ at ~.~", "~ at ~.com", "~ at ~ dot ~", "~ @ #.##", "~ at #.##"), _PLAIN_LEADS),
     (None, ("1#:##:##", "#:##", "%%:%%:%%:%%:%%:%%", "a::b", "9##.!##.###.#", "#.#.#.#.#"), _PLAIN_LEADS),
     (None, ("#.#.9##.#", "!.#.#.3##"), ("version ", "Release ", "build ", "v")),
-    (None, ("978##########", "1############", "!###############", "!#############", "19## 19## 20## 20##"), _PLAIN_LEADS),
-    (None, ("1#########", "!#######", "!########", "19##-20##", "!# ### ###", "!#.######", "!# !# !# !#"), _PLAIN_LEADS),
+    (
+        None,
+        ("978##########", "1############", "!###############", "!#############", "19## 19## 20## 20##"),
+        _PLAIN_LEADS,
+    ),
+    (
+        None,
+        ("1#########", "!#######", "!########", "19##-20##", "!# ### ###", "!#.######", "!# !# !# !#"),
+        _PLAIN_LEADS,
+    ),
     (None, ("!#########", "!##-###-####", "4###########?", "34############?", "####-####-####"), _REFERENCE_LEADS),
 )
 

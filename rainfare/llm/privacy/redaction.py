@@ -84,7 +84,8 @@ def _spans_sql(text: str, model: SpanModel) -> str:
     chosen = marked(f"filter({candidate_spans('searched')}, span -> {model.selects()})", "false")
     added = f"filter({outermost(f'concat(sure, {chosen})')}, span -> NOT span.certain)"
     by_kind = f"span -> struct(array_position(array({literals(KINDS)}), span.kind), span AS span)"
-    body = let("sure", marked(certain_spans("searched"), "true"), f"sort_array(transform(concat(sure, {added}), {by_kind})).span")
+    ordered = f"sort_array(transform(concat(sure, {added}), {by_kind})).span"
+    body = let("sure", marked(certain_spans("searched"), "true"), ordered)
     return let("searched", text, f"if(searched RLIKE {literal(ANY_SIGN)}, {body}, array())")
 
 
@@ -102,6 +103,6 @@ def with_personal_spans(
 
 
 def redact(docs: DataFrame, model: SpanModel, text_column: str = "text") -> DataFrame:
-    """Replace the spans of ``with_personal_spans`` by marks such as ``[EMAIL]``. Nothing else changes, nulls included."""
+    """Replace the spans of ``with_personal_spans`` by marks such as ``[EMAIL]``. All else stays, nulls included."""
     redacted = let("original", quoted(text_column), masked("original", _spans_sql("original", model)))
     return docs.withColumn(text_column, F.expr(redacted))

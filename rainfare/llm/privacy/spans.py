@@ -16,7 +16,7 @@ def let(name: str, value: str, body: str) -> str:
 
 
 def running(numbers: str, combine: str) -> str:
-    """The running totals of non-negative integers under ``combine``, an expression of ``{0}`` and ``{1}``, by doubling."""
+    """Running totals of non-negative integers under ``combine``, an expression of ``{0}`` and ``{1}``, by doubling."""
     combined = combine.format("total", "coalesce(get(totals, place - shiftleft(1, step)), 0)")
     steps = "sequence(0, int(log2(greatest(size(numbers), 1))))"
     body = f"aggregate({steps}, numbers, (totals, step) -> transform(totals, (total, place) -> {combined}))"
@@ -42,7 +42,8 @@ def digits(text: str) -> str:
 def luhn_sum(text: str) -> str:
     """The Luhn sum of the digits in a text, which is a multiple of 10 for a card number."""
     doubled = "array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[int(digit)]"
-    values = f"transform(regexp_extract_all(reverse({text}), '[0-9]', 0), (digit, k) -> if(k % 2 = 0, int(digit), {doubled}))"
+    backwards = f"regexp_extract_all(reverse({text}), '[0-9]', 0)"
+    values = f"transform({backwards}, (digit, k) -> if(k % 2 = 0, int(digit), {doubled}))"
     return f"aggregate({values}, 0, (so_far, addend) -> so_far + addend)"
 
 

@@ -53,7 +53,9 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark):
 
 def test_the_answer_decides_about_a_loose_paraphrase(spark):
     question = prose(1, 40)
-    docs = table(spark, [(1, edited(question, 1, 16) + " It is Forty-two."), (2, edited(question, 1, 16)), (3, "forty two")])
+    docs = table(
+        spark, [(1, edited(question, 1, 16) + " It is Forty-two."), (2, edited(question, 1, 16)), (3, "forty two")]
+    )
     benchmark = table(spark, [(7, question, "forty two")], f"{ITEMS}, solution string")
     leaks = find_leaks(docs, benchmark, answer_column="solution")
     assert_same_rows(leaks.select("doc_id", "item_id", "overlap", "has_answer"), [(1, 7, 0.6, True)])
@@ -72,7 +74,9 @@ def test_odd_rows_and_empty_tables(spark):
 
 def test_the_job_finds_exactly_the_items_that_documents_contain(spark, medium_dir):
     docs, items = (
-        [(row[0], " ".join(re.findall(r"\w+", row[1].lower()))) for row in rows_of(read_as_stored(spark, medium_dir, name))]
+        [
+            (row[0], " ".join(re.findall(r"\w+", row[1].lower()))) for row in rows_of(read_as_stored(spark, medium_dir, name))
+        ]
         for name in ("documents", "benchmark")
     )
     held = {doc_id: [item_id for item_id, item in items if item in text] for doc_id, text in docs}

@@ -48,7 +48,9 @@ def test_short_blocks_references_and_inline_markup():
 
 def test_odd_pages(spark):
     expected = {None: "", "": "", "<nav>menu</nav>": "", "plain": "plain", "<div>" * 20_000 + ONE: ONE, "</p><![x<": ""}
-    expected |= {'cut <a href="x': "cut", "1 < 2" + "<a " * 100_000: "1 < 2", "&#" + "9" * 5000: "\N{REPLACEMENT CHARACTER}"}
+    expected |= {
+        'cut <a href="x': "cut", "1 < 2" + "<a " * 100_000: "1 < 2", "&#" + "9" * 5000: "\N{REPLACEMENT CHARACTER}"
+    }
     expected[f"<p>{ONE}</p>" * 20_000] = "\n".join([ONE] * 20_000)
     pages = table(spark, [(None, page, "old") for page in expected] * 2, "page_id long, html string, text string")
     assert_same_rows(with_main_text(pages).select("html", "text"), list(expected.items()) * 2)

@@ -12,7 +12,9 @@ SYLLABLES = {"law": ["lex", "jus", "res", "pro"], "code": ["def", "int", "var",
 
 def corpus_rows():
     topics = ["code" if i % 5 == 0 else "law" for i in range(900)]
-    return [(i, " ".join(words(i, 20 + i % 30, SYLLABLES[t])), t, "web" if i % 3 else "books") for i, t in enumerate(topics)]
+    return [
+        (i, " ".join(words(i, 20 + i % 30, SYLLABLES[t])), t, "web" if i % 3 else "books") for i, t in enumerate(topics)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +50,9 @@ def test_resampling_meets_domain_and_source_weights_despite_odd_rows(spark, clas
     rows, mixed = rated.toPandas(), resample(rated).toPandas()
     assert len(rows) == 906 and (rows.domain == rows.topic).mean() > 0.98
     for column, value in (("topic", "code"), ("source", "web")):
-        assert (rows.rate * rows.n_tokens)[rows[column] == value].sum() == pytest.approx(0.4 * rows.n_tokens.sum(), 0.01)
+        assert (rows.rate * rows.n_tokens)[rows[column] == value].sum() == pytest.approx(
+            0.4 * rows.n_tokens.sum(), 0.01
+        )
         assert mixed.n_tokens[mixed[column] == value].sum() == pytest.approx(0.4 * rows.n_tokens.sum(), 0.1)
     assert len(mixed) == rows.n_copies.sum() and (abs(rows.n_copies - rows.rate) < 1).all()
 

@@ -8,7 +8,9 @@ from tests.llm.corpus import edited, prose
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir, tmp_path):
-    docs, benchmark, labels = (pq.read_table(f"{medium_dir}/{name}.parquet") for name in ("documents", "benchmark", "labels"))
+    docs, benchmark, labels = (
+        pq.read_table(f"{medium_dir}/{name}.parquet") for name in ("documents", "benchmark", "labels")
+    )
     # These texts, with their insults and their address, are made up for the test.
     base, item = prose(1, 300), benchmark["text"][0].as_py()
     added = {-1: "Stupid idiot. Worthless moron.", -3: base, -2: edited(base, 1, 2), -4: f"Quiz: {item}"}

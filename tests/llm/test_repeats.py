@@ -33,7 +33,9 @@ def brute_force(rows, size):
 
 
 @settings(max_examples=150)
-@given(st.lists(st.integers(1, 3), max_size=40), st.integers(1, 5), st.integers(1, 9), st.sampled_from([8, 2048, 2**20]))
+@given(
+    st.lists(st.integers(1, 3), max_size=40), st.integers(1, 5), st.integers(1, 9), st.sampled_from([8, 2048, 2**20])
+)
 def test_induced_sorting_gives_the_suffix_order_and_common_prefixes(unit, repeats, max_prefix, memory_bytes):
     text = unit * repeats
     chunks = list(sorted_suffixes(np.array(text + [0] * (max_prefix + 1), np.uint16), 4, max_prefix, memory_bytes))

@@ -82,5 +82,7 @@ def test_held_out_labels_are_predicted_well_and_never_read(spark, medium_dir, tm
     assert rates[1] > 0.8 and rates[0] < 0.05
 
     pq.write_table(pq.read_table(f"{medium_dir}/documents.parquet"), tmp_path / "documents.parquet")
-    labels.selectExpr("doc_id", f"if({HELD_OUT}, 1 - toxic, toxic) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    labels.selectExpr(
+        "doc_id", f"if({HELD_OUT}, 1 - toxic, toxic) AS toxic"
+    ).write.parquet(f"{tmp_path}/labels.parquet")
     assert_same_rows(toxicity_scores(spark, str(tmp_path)), scores)

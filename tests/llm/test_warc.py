@@ -22,14 +22,18 @@ from tests.llm.corpus import prose, table
 
 SCHEMA = "page_id long, url string, html string"
 # These records, and all damage done to them below, are made up for the tests.
-MEMBERS = [gzip_record(i, f"http://example.com/{i}", prose(i, 900).encode(), None, "2024-01-01T00:00:00Z") for i in range(6)]
+MEMBERS = [
+    gzip_record(i, f"http://example.com/{i}", prose(i, 900).encode(), None, "2024-01-01T00:00:00Z") for i in range(6)
+]
 PLAIN = list(map(gzip.decompress, MEMBERS))
 
 
 def expected_records(rows):
     pages = [(page_id, (html or "").encode()) for page_id, _, html in rows]
     for page_id, payload in pages:
-        earlier = [other for other, same in pages if None not in (other, page_id) and other < page_id and same == payload]
+        earlier = [
+            other for other, same in pages if None not in (other, page_id) and other < page_id and same == payload
+        ]
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         yield page_id, len(payload), digest, "revisit" if earlier else "response", min(earlier, default=None)
 
@@ -79,7 +83,9 @@ def test_spark_reads_around_the_damage(spark, tmp_path, whole_file_bytes):
 @pytest.mark.parametrize("long_page", ["é" * 100_000, "x" * 17 * 2**20], ids=["long", "over_16_mb"])
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, long_page):
     rows = [(page_id, "http://example.com/é\r\nWARC-Type: x", "<p>same</p>") for page_id in range(50, 10, -1)]
-    rows += [(1, None, None), (2, "", ""), (3, "u", "\r\n\r\n\0"), (3, "u", "\r\n\r\n\0"), (None, "u", ""), (4, "u", long_page)]
+    rows += [
+        (1, None, None), (2, "", ""), (3, "u", "\r\n\r\n\0"), (3, "u", "\r\n\r\n\0"), (None, "u", ""), (4, "u", long_page)
+    ]
     folder = tmp_path / "archives"
     write_archives(table(spark, rows, SCHEMA), str(folder))
     assert_same_rows(resolve_revisits(index_entries(read_archives(spark, str(folder)))), expected_records(rows))
