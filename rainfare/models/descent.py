@@ -131,5 +131,6 @@ def stochastic_descents(
     averaged = np.array([total for _, total in sorted(totals.collect())]) / training.train.n
 
     by_rate = dict(zip(rates, averaged.reshape(-1, size, size)))
-    paths = (accumulate(each, lambda point, rate: by_rate[rate] @ point, initial=np.eye(size)[-1]) for each in schedules)
+    start = np.eye(size)[-1]
+    paths = (accumulate(each, lambda point, rate: by_rate[rate] @ point, initial=start) for each in schedules)
     return [np.array(list(path))[:, :-1] for path in paths]

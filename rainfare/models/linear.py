@@ -15,7 +15,7 @@ COLLINEAR_BELOW = 1e-12
 
 # How far, relative to their terms, the optimality conditions of a penalized fit may be off through rounding.
 OPTIMALITY_TOLERANCE = 1e-13
-# A feature enters or leaves the active set a few times at most. Far more steps mean that the search is going in circles.
+# A feature enters or leaves the active set a few times at most. Far more steps mean that the search goes in circles.
 STEPS_PER_FEATURE = 100
 
 

@@ -106,7 +106,7 @@ class _NewtonStep:
 
 
 def _equations(model: LogisticModel, train: DataFrame, links: Sequence[str]) -> DataFrame:
-    """For each coefficient, as ``term``, and each group: the loss's ``slope``, and its curvature with each coefficient."""
+    """For each coefficient, as ``term``, and each group: the loss's ``slope`` and its mixed curvatures."""
     sums = [*links, "slope", "loss"]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,6 +96,7 @@ def fare_penalized_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = [training.model(PENALIZED_FITS[name](training.train, alpha)).prediction() for name, alpha in settings]
     stacked = F.posexplode(F.array(*predictions).cast("array<double>")).alias("place", "prediction")
     scored = read_examples(spark, data_dir).select("subset", FARE, stacked)
-    bands = residual_bands(scored.selectExpr("*", f"{FARE} - prediction AS residual"), BAND_DOLLARS, ["place", "subset"])
+    scored = scored.selectExpr("*", f"{FARE} - prediction AS residual")
+    bands = residual_bands(scored, BAND_DOLLARS, ["place", "subset"])
     names = small_table(spark, [(i, *each) for i, each in enumerate(settings)], "place int, model string, alpha double")
     return F.broadcast(names).join(bands, "place").drop("place", "min_residual", "max_residual")

@@ -39,7 +39,7 @@ def write_csv(df: DataFrame, output: OutputFolder, name: str) -> str:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files like those of ``write_csv``, with either line ending. Only an empty field is missing.
 
-    A header that names other columns than the schema, or in another order, is an error, as is a field that does not fit.
+    A header with other columns than the schema, or in another order, is an error, as is a field that does not fit.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.schema(schema).csv(path)

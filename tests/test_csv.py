@@ -117,7 +117,9 @@ def test_a_damaged_export_is_an_error(spark, tmp_path):
 
 def test_reading_takes_line_breaks_infinities_and_chosen_tokens(spark, tmp_path):
     (tmp_path / "part.csv").write_text('name,lat,lon\n"A\nB",-Infinity,nan\nC,inf,-999\nNULL,1,#N/A\n')
-    assert_same_rows(read_csv_inferring(spark, str(tmp_path)), [("A\nB", -INF, None), ("C", INF, -999.0), (None, 1.0, None)])
+    assert_same_rows(
+        read_csv_inferring(spark, str(tmp_path)), [("A\nB", -INF, None), ("C", INF, -999.0), (None, 1.0, None)]
+    )
     chosen = read_csv_inferring(spark, str(tmp_path), missing_tokens=["-999", "nan", "#N/A"])
     assert_same_rows(chosen, [("A\nB", -INF, None), ("C", INF, None), ("NULL", 1.0, None)])
 
@@ -126,7 +128,9 @@ def test_either_line_ending_is_read_and_a_wrong_header_refused(spark, tmp_path):
     schema = StructType.fromDDL("station string, lat double, lon double")
     (tmp_path / "a.csv").write_bytes(b"station,lat,lon\r\nA,,\r\nB,-30,140\r\n")
     (tmp_path / "b.csv").write_bytes(b"station,lat,lon\nC,,\n")
-    assert_same_rows(read_csv(spark, str(tmp_path), schema), [("A", None, None), ("B", -30.0, 140.0), ("C", None, None)])
+    assert_same_rows(
+        read_csv(spark, str(tmp_path), schema), [("A", None, None), ("B", -30.0, 140.0), ("C", None, None)]
+    )
     (tmp_path / "c.csv").write_bytes(b"station,lon,lat\nD,140,-30\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_csv(spark, str(tmp_path), schema).collect()

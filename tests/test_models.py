@@ -132,7 +132,9 @@ def test_stochastic_descent_equals_a_loop_over_the_rows_of_each_shard(rows, exam
                 coefficients -= 2 * rate / (1 + 2 * rate * x[i] @ x[i]) * (x[i] @ coefficients - y[i]) * x[i]
             average += np.mean(shards == shard) * coefficients
         expected.append(average)
-    [path] = descent.stochastic_descents(examples.repartition(7), training, [descent.schedule(0.004, 2)], shard_rows=500)
+    [path] = descent.stochastic_descents(
+        examples.repartition(7), training, [descent.schedule(0.004, 2)], shard_rows=500
+    )
     assert path == pytest.approx(np.array(expected))
 
 

@@ -72,7 +72,9 @@ def test_a_refresh_follows_corrections_to_the_given_table(spark, tmp_path):
     def refresh(folder, *positions):
         given = [dict(zip(("station", "lat", "lon"), position)) for position in positions]
         places = [_place(1, "Velm, Australia"), _place(2, "Sorn, Australia")]
-        data = write_tables(tmp_path / folder, station_coords=given, weather_obs=_observations("Velm"), gazetteer=places)
+        data = write_tables(
+            tmp_path / folder, station_coords=given, weather_obs=_observations("Velm"), gazetteer=places
+        )
         return station_coords_refresh(spark, data, str(tmp_path / "out"))
 
     refresh("before", ("Tarvo", -30, 140), ("Sorn", -9, 120), ("Gone", -5, 150))

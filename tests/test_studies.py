@@ -103,7 +103,9 @@ def test_the_nonlinear_model_is_better_and_blind_to_test_fares(spark, medium_dir
 
     tripled = "fare_amount * if(md5('1:' || trip_key) < '33333333', 3, 1) AS fare_amount"
     for rest in range(2):
-        add_file(tmp_path, "trips", run_sql(f"SELECT * REPLACE ({tripled}) FROM trips WHERE trip_key % 2 = {rest}", medium_dir))
+        add_file(
+            tmp_path, "trips", run_sql(f"SELECT * REPLACE ({tripled}) FROM trips WHERE trip_key % 2 = {rest}", medium_dir)
+        )
     again = fare_nonlinear_model(spark, str(tmp_path)).toPandas().sort_values("trip_key")
     np.testing.assert_allclose(again.predicted_fare, result.predicted_fare)
 
@@ -119,7 +121,9 @@ def _logistic_losses(x: np.ndarray, y: np.ndarray, train: np.ndarray) -> tuple[f
 
 
 def test_location_models_equal_dense_logistic_regressions(spark, awkward_dir):
-    obs, climates = (pd.read_parquet(Path(awkward_dir, f"{name}.parquet")) for name in ("weather_obs", "station_climates"))
+    obs, climates = (
+        pd.read_parquet(Path(awkward_dir, f"{name}.parquet")) for name in ("weather_obs", "station_climates")
+    )
     obs = obs[obs.rain_tomorrow.isin(["Yes", "No"])].drop_duplicates("obs_id").merge(climates, how="left")
     train, values = ~obs.obs_id.map(is_test).to_numpy(), obs[list(MEASURES)].replace([np.inf, -np.inf], np.nan)
     scaled = ((values - values[train].mean()) / values[train].std(ddof=0)).fillna(0)
