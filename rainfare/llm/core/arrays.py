@@ -107,3 +107,9 @@ def slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Divide rows with these offsets into stretches of about ``size``. A longer row is never cut."""
     for start, count in zip(*runs(offsets[:-1] // size)):
         yield slice(start, start + count)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python process outlives its task and would otherwise keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.functions.expressions import quoted
-from rainfare.llm.core.arrays import GOLDEN, mix, slices, unpack
+from rainfare.llm.core.arrays import GOLDEN, mix, release_memory, slices, unpack
 
 # How much text a task turns into arrays at a time.
 PIECE_BYTES = 1024**2
@@ -100,6 +100,7 @@ def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in slices(unpack(batch["text"])[1], PIECE_BYTES):
             yield batch[piece]
+    release_memory()
 
 
 def prefer_small_batches() -> None:
@@ -112,13 +113,11 @@ def prefer_small_batches() -> None:
         settings.set(_BATCH_SETTING, BATCH_BYTES)
 
 
-def map_texts(
-    function: Callable[[pa.Array], pa.Array], text_column: str, result_type: str, piece_bytes: int = PIECE_BYTES
-) -> Column:
+def map_texts(function: Callable[[pa.Array], pa.Array], text_column: str, result_type: str) -> Column:
     """A column that holds the result of ``function``, which gets pieces of whole texts, for every text."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[piece]) for piece in slices(unpack(texts)[1], piece_bytes)])
+        return pa.concat_arrays([function(texts[piece]) for piece in slices(unpack(texts)[1], PIECE_BYTES)])
 
     prefer_small_batches()
     return F.arrow_udf(apply, result_type)(F.col(quoted(text_column)).cast("string"))

@@ -249,4 +249,5 @@ def _targets(members: DataFrame, weights: np.ndarray, n_domains: int, size: floa
 
 def resample(rated: DataFrame) -> DataFrame:
     """Repeat each row of ``with_rates`` ``n_copies`` times, numbered from 0 in ``copy``."""
-    return rated.where("n_copies > 0").withColumn("copy", F.expr("explode(sequence(0, n_copies - 1))"))
+    # Spark would push a filter on ``n_copies`` below the classifier, and run that twice in two Python workers.
+    return rated.withColumn("copy", F.expr("explode(slice(sequence(0, n_copies), 1, n_copies))"))

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rainfare.llm.core.arrays import distinct, factorize, offsets_of, pack, ranges, runs, unpack
-from rainfare.llm.core.words import SPACE, Words, blank_wide_punctuation, eight_bytes, translated
+from rainfare.llm.core.arrays import distinct, factorize, offsets_of, pack, ranges, runs, slices, unpack
+from rainfare.llm.core.words import PIECE_BYTES, SPACE, Words, blank_wide_punctuation, eight_bytes, translated
 
 # Marks that part words, and marks that are dropped from within a word, as in "i.d*i-o_t".
 _GAPS = ',;:/|()[]{}<>"' + string.whitespace.replace("\n", "")
@@ -38,6 +38,21 @@ class Sentences:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
+        pieces = list(slices(unpack(texts)[1], PIECE_BYTES))
+        if len(pieces) <= 1:
+            return cls._of_piece(texts)
+        parts = [cls._of_piece(texts[piece]) for piece in pieces]
+        merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        codes, firsts = merged.indices.to_numpy(), offsets_of([len(part.vocabulary) for part in parts])
+        return cls(
+            merged.dictionary,
+            np.concatenate([codes[first + part.codes] for first, part in zip(firsts, parts)]),
+            np.concatenate([part.lengths for part in parts]),
+            np.concatenate([piece.start + part.owners for piece, part in zip(pieces, parts)]),
+        )
+
+    @classmethod
+    def _of_piece(cls, texts: pa.Array) -> "Sentences":
         data, offsets = translated(pc.utf8_lower(texts), _TABLE)
         blank_wide_punctuation(data)
         stops = np.flatnonzero(data == _STOP)

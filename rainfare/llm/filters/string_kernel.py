@@ -93,7 +93,7 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple
     for _ in range(_NEWTON_STEPS):
         curvature, pull = np.diag(penalty), np.zeros(len(penalty))
         inside = np.flatnonzero(slack(solution))
-        for rows in np.array_split(inside, 1 + len(inside) // 4096):
+        for rows in np.array_split(inside, 1 + len(inside) // 1024):
             scales = np.sqrt(2 * costs[rows])
             scaled = np.column_stack([features[rows] * scales[:, None], scales])
             curvature += scaled.T @ scaled

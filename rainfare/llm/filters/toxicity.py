@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from rainfare.functions.expressions import quoted
-from rainfare.llm.core.arrays import distinct, sum_rows
+from rainfare.llm.core.arrays import distinct, release_memory, sum_rows
 from rainfare.llm.core.groups import ids_and_texts
 from rainfare.llm.core.sampling import labelled_sample
-from rainfare.llm.core.words import BATCH_BYTES, map_texts
+from rainfare.llm.core.words import map_texts
 from rainfare.llm.filters.sentences import Sentences, blamed_words
 from rainfare.llm.filters.string_kernel import SubsequenceKernel, fit_svm
 
@@ -26,8 +26,9 @@ TOXIC_FROM = 0.7
 SAMPLE_DOCUMENTS = 6000
 SAMPLE_BYTES = 10 * 1024**2
 
-_SENTENCES_PER_ROUND = 4000
-_ROUNDS = 3
+_SENTENCES_PER_FIT = 4000
+_SENTENCES_AT_ONCE = 1000
+_FITS = 3
 _COST = 4.0
 _CACHED_WORDS = 2**20
 
@@ -61,34 +62,37 @@ class ToxicityModel:
         marks = labels.selectExpr(f"bigint({quoted(id_column)}) AS id", f"int({quoted(label_column)}) AS label")
         texts = ids_and_texts(docs, id_column, text_column)
         sample = labelled_sample(texts, marks.where("label IN (0, 1)"), sample_documents, sample_bytes)
-        return cls.fit_texts(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1)
+        model = cls.fit_texts(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1)
+        release_memory()
+        return model
 
     @classmethod
     def fit_texts(
         cls, texts: pa.Array, toxic: np.ndarray, kernel: SubsequenceKernel = SubsequenceKernel(), n_landmarks: int = 600
     ) -> "ToxicityModel":
-        """Label the sentences of the texts and fit to them. Each round adds the clean ones that scored highest."""
+        """Label the sentences of the texts and fit to them. Each refit adds the clean ones that scored highest."""
         sentences, random = Sentences.of(texts), np.random.default_rng(1)
         blamed = blamed_words(sentences, toxic)
+        release_memory()
         insulting = np.flatnonzero(toxic[sentences.owners] & (sentences.sums(blamed) > 0))
         clean = np.flatnonzero(~toxic[sentences.owners])
         model = cls(kernel, sentences.vocabulary[:0], np.zeros(0), -1.0)
         margins = np.full(len(sentences.owners), model.bias)
 
         if len(insulting) and len(clean):
-            insulting, harmless = (random.permutation(pool)[:_SENTENCES_PER_ROUND] for pool in (insulting, clean))
+            insulting, harmless = (random.permutation(pool)[:_SENTENCES_PER_FIT] for pool in (insulting, clean))
             by_use = np.argsort(-np.bincount(sentences.codes), kind="stable")
             landmarks = by_use[blamed[by_use]][: n_landmarks // 2]
             in_clean = np.bincount(sentences.codes, np.repeat(~toxic[sentences.owners], sentences.lengths)) > 0
             disguised = replace(sentences, vocabulary=_with_insertions(sentences.vocabulary, blamed, random))
             positives = [sentences.select(insulting), disguised.select(insulting)]
-            for _ in range(_ROUNDS):
+            for _ in range(_FITS):
                 negatives = sentences.select(harmless)
                 model = _fit_sentences(kernel, sentences.vocabulary.take(landmarks), positives, negatives)
                 word_margins = model.word_margins(sentences.vocabulary)
                 margins = model.bias + sentences.sums(word_margins)
-                harmless = distinct(np.append(harmless, clean[np.argsort(-margins[clean])[:_SENTENCES_PER_ROUND]]))
-                confusing = np.argsort(-word_margins * in_clean)[: n_landmarks // (2 * _ROUNDS - 2)]
+                harmless = distinct(np.append(harmless, clean[np.argsort(-margins[clean])[:_SENTENCES_PER_FIT]]))
+                confusing = np.argsort(-word_margins * in_clean)[: n_landmarks // (2 * _FITS - 2)]
                 landmarks = distinct(np.append(landmarks, confusing))
         return model._calibrated(sentences.highest(margins, len(toxic), model.bias), toxic)
 
@@ -111,7 +115,7 @@ class ToxicityModel:
 
     def score(self, text_column: str = "text") -> Column:
         """The probability that a text is toxic. Null and wordless texts score as a sentence without words does."""
-        return map_texts(_Scorer(self), text_column, "double", 2 * BATCH_BYTES)
+        return map_texts(_Scorer(self), text_column, "double")
 
 
 class _Scorer:
@@ -147,9 +151,14 @@ def _fit_sentences(
     kernel: SubsequenceKernel, landmarks: pa.Array, toxic: list[Sentences], clean: Sentences
 ) -> ToxicityModel:
     to_features = kernel.nystroem_map(landmarks)
-    features = np.concatenate(
-        [sum_rows(kernel.times(each.vocabulary, landmarks, to_features), each.codes, each.lengths) for each in (clean, *toxic)]
-    )
+    features = np.empty((sum(len(each.lengths) for each in (clean, *toxic)), to_features.shape[1]), np.float32)
+    done = 0
+    for each in (clean, *toxic):
+        for chosen in np.array_split(np.arange(len(each.lengths)), 1 + len(each.lengths) // _SENTENCES_AT_ONCE):
+            some = each.select(chosen)
+            of_words = kernel.times(some.vocabulary, landmarks, to_features)
+            features[done : done + len(chosen)] = sum_rows(of_words, some.codes, some.lengths)
+            done += len(chosen)
     signs = np.where(np.arange(len(features)) < len(clean.lengths), -1.0, 1.0)
     weights, bias = fit_svm(features, signs, np.full(len(signs), _COST))
     return ToxicityModel(kernel, landmarks, to_features @ weights, bias)

@@ -4,6 +4,7 @@ import pytest
 from rainfare.llm.filters.mixing import DomainClassifier, Mix, fit_rates, resample, with_rates
 from rainfare.llm.jobs import LANGUAGE_WEIGHTS, mixing_rates
 from rainfare.sources.tables import read_as_stored, small_table
+from tests.comparison import physical_plan
 from tests.llm.corpus import table, words
 
 SCHEMA = "doc_id long, text string, topic string, source string"
@@ -55,6 +56,7 @@ def test_resampling_meets_domain_and_source_weights_despite_odd_rows(spark, clas
         )
         assert mixed.n_tokens[mixed[column] == value].sum() == pytest.approx(0.4 * rows.n_tokens.sum(), 0.1)
     assert len(mixed) == rows.n_copies.sum() and (abs(rows.n_copies - rows.rate) < 1).all()
+    assert physical_plan(resample(rated)).count(") ArrowEvalPython") == 1
 
 
 def test_an_empty_table_and_no_labels(spark, classifier):
