@@ -2,9 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from rainfare.jobs import JOBS, folders_of
+from rainfare.jobs import JOBS, Job, folders_of
 from rainfare.session import build_session
 from rainfare.sources.folders import OutputFolder
 
@@ -15,10 +15,10 @@ _FOLDER_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rainfare", description="Run a job on weather observations or metered rides.")
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rainfare", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -33,10 +33,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job and show its first rows. One that saves no tables of its own has its result saved under its name."""
-    options = vars(build_parser().parse_args(argv))
-    job = JOBS[options["job"]]
+    options = vars(build_parser(jobs).parse_args(argv))
+    job = jobs[options["job"]]
     folders = {folder: options[folder] for folder in folders_of(job)}
     spark = build_session()
     result = job(spark, **folders)

@@ -19,7 +19,7 @@ def folders_of(job: Job) -> dict[str, bool]:
     return {folder.name: folder.default is folder.empty for folder in folders}
 
 
-def _jobs_in(package: ModuleType) -> Iterator[Job]:
+def jobs_in(package: ModuleType) -> Iterator[Job]:
     """A job is a public function of a session and its input folder, other than the ``read_`` helpers."""
     for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
         for name, member in vars(importlib.import_module(found.name)).items():
@@ -29,4 +29,4 @@ def _jobs_in(package: ModuleType) -> Iterator[Job]:
                     yield member
 
 
-JOBS: dict[str, Job] = {job.__name__: job for package in (plans, streaming) for job in _jobs_in(package)}
+JOBS: dict[str, Job] = {job.__name__: job for package in (plans, streaming) for job in jobs_in(package)}
