@@ -7,9 +7,9 @@ from rainfare.llm.dedup.minhash import drop_near_duplicates
 from rainfare.llm.filters.decontamination import drop_contaminated
 from rainfare.llm.filters.mixing import resample
 from rainfare.llm.filters.toxicity import drop_toxic
-from rainfare.llm.jobs import fit_toxicity, with_balanced_rates
 from rainfare.llm.privacy.examples import invented_examples
 from rainfare.llm.privacy.redaction import SpanModel, redact
+from rainfare.llm.recipes import fit_toxicity, with_balanced_rates
 from rainfare.sources.folders import OutputFolder
 from rainfare.sources.tables import read_as_stored
 

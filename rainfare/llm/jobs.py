@@ -10,23 +10,16 @@ from rainfare.llm.dedup.embeddings import similar_vectors
 from rainfare.llm.dedup.minhash import near_duplicates
 from rainfare.llm.dedup.repeats import remove_repeats
 from rainfare.llm.filters.decontamination import find_leaks
-from rainfare.llm.filters.mixing import DomainClassifier, Mix, with_rates
-from rainfare.llm.filters.toxicity import TOXIC_FROM, ToxicityModel, with_toxicity
+from rainfare.llm.filters.toxicity import TOXIC_FROM, with_toxicity
 from rainfare.llm.formats.main_text import with_main_text
 from rainfare.llm.formats.warc import index_entries, quarantined, read_archives, resolve_revisits, write_archives
 from rainfare.llm.privacy.candidates import KINDS
 from rainfare.llm.privacy.examples import invented_examples
 from rainfare.llm.privacy.redaction import SpanModel, with_personal_spans
+from rainfare.llm.recipes import HELD_OUT, fit_toxicity, with_balanced_rates
 from rainfare.sources.folders import OutputFolder
 from rainfare.sources.tables import read_as_stored
 
-# The third of the documents whose toxicity labels no model learns from.
-HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
-
-LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
-# Sources with a smaller share of the text are mixed as one, so at most a hundred have a target of their own.
-MIN_SOURCE_SHARE = 0.01
-
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 80% of their four-word shingles, and mark the one to keep of each group."""
@@ -86,33 +79,12 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
     return resolve_revisits(index)
 
 
-def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The toxicity model of the labelled documents that are not held out."""
-    labels = read_as_stored(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
-    return ToxicityModel.fit(read_as_stored(spark, data_dir, "documents"), labels)
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and say whether its label was held out from the model."""
     scored = with_toxicity(read_as_stored(spark, data_dir, "documents"), fit_toxicity(spark, data_dir))
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted")
 
 
-def with_balanced_rates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Rate ``docs`` for the ``LANGUAGE_WEIGHTS``, with each source weighted by the root of its size.
-
-    Languages are predicted from the text, by a classifier that trusts ``lang`` only for the documents in ``labels``.
-    """
-    corpus = read_as_stored(spark, data_dir, "documents")
-    reviewed = corpus.select("doc_id", "lang").join(read_as_stored(spark, data_dir, "labels"), "doc_id", "semi")
-    classifier = DomainClassifier.fit(corpus, reviewed.where(F.col("lang").isin(*LANGUAGE_WEIGHTS)), "lang")
-
-    sizes = docs.groupBy("source").agg(*named(size="coalesce(sum(octet_length(text)), 0)"))
-    large = F.col("size") > MIN_SOURCE_SHARE * sizes.agg(F.sum("size")).scalar()
-    pooled = sizes.withColumn("source", F.when(large, F.col("source"))).groupBy("source").agg(F.sqrt(F.sum("size")))
-    return with_rates(docs, classifier, Mix(LANGUAGE_WEIGHTS, dict(sorted(pooled.collect(), key=str))))
-
-
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the rate and the number of copies with which languages and sources meet their weights."""
     rated = with_balanced_rates(spark, read_as_stored(spark, data_dir, "documents"), data_dir)

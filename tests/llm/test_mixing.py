@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from rainfare.llm.filters.mixing import DomainClassifier, Mix, fit_rates, resample, with_rates
-from rainfare.llm.jobs import LANGUAGE_WEIGHTS, mixing_rates
+from rainfare.llm.jobs import mixing_rates
+from rainfare.llm.recipes import LANGUAGE_WEIGHTS
 from rainfare.sources.tables import read_as_stored, small_table
 from tests.comparison import physical_plan
 from tests.llm.corpus import table, words

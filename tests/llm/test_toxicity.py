@@ -10,7 +10,8 @@ import pytest
 
 from rainfare.llm.filters.string_kernel import SubsequenceKernel, fit_svm
 from rainfare.llm.filters.toxicity import ToxicityModel, drop_toxic, with_toxicity
-from rainfare.llm.jobs import HELD_OUT, toxicity_scores
+from rainfare.llm.jobs import toxicity_scores
+from rainfare.llm.recipes import HELD_OUT
 from rainfare.sources.tables import read_as_stored
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, table
