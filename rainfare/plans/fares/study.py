@@ -20,6 +20,7 @@ from rainfare.plans.fares.diagnostics import BAND_DOLLARS
 from rainfare.plans.fares.examples import FARE_DESIGN, with_features
 from rainfare.plans.fares.penalties import PENALIZED_FITS, search_penalties
 from rainfare.plans.trips.rides import FARE, IMPUTABLE_RULES, KEY, RULES, TIME, read_trips, repairable, screen
+from rainfare.session import session_for_observing
 from rainfare.sources.folders import OutputFolder
 from rainfare.sources.tables import small_table
 
@@ -97,7 +98,8 @@ def fare_model_study(spark: SparkSession, data_dir: str, output_dir: str | None
     trained = train_models(imputed_examples(trips, medians))
 
     cleaning, errors = Observation(), Observation()
-    examples = imputed_examples(screen(trips).observe(cleaning, *_cleaning_counts()), medians)
+    screened = screen(read_trips(session_for_observing(spark), data_dir))
+    examples = imputed_examples(screened.observe(cleaning, *_cleaning_counts()), medians)
     scored = with_residuals_of_each(examples, trained.unscaled(), FARE).observe(errors, *_error_sums())
     penalized = {name: f"{name}_residual" for name in PENALIZED_FITS}
     residuals = output.save("residuals", scored.select(KEY, "subset", FARE, *penalized.values()))

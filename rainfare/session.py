@@ -22,6 +22,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def session_for_observing(spark: SparkSession) -> SparkSession:
+    """A copy of the session, with its settings, in which to use an ``Observation``.
+
+    In Spark 4.1 a session that has used one can no longer be serialized, which breaks MLlib models that keep a summary.
+    """
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if copy.conf.isModifiable(key):
+            copy.conf.set(key, value)
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
