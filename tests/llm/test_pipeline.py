@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.llm.corpus import edited, prose
+from tests.llm.test_privacy import certain_spans
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir, tmp_path):
@@ -30,7 +31,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir,
 
     masked = stages[-1].set_index("doc_id", verify_integrity=True)
     assert (masked.text[-5], masked.n_chars[-5]) == ("Mail [EMAIL] now", 16)
-    assert not any(re.search(r"@|\d{16}|555-", text) for text in masked.text.dropna())
+    assert not any(certain_spans(text) or re.search("@|555-", text) for text in masked.text.dropna())
     assert set(result.doc_id) < ids[-1] and not result.duplicated(["doc_id", "copy"]).any()
     assert 0.33 < result.n_tokens[result.lang == "en"].sum() / result.n_tokens.sum() < 0.47
 
