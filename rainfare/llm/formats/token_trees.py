@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.expressions import quoted
+from rainfare.llm.core.words import prefer_small_batches
 
 LEAF_CHARS = 256
 
@@ -145,6 +146,7 @@ def with_token_trees(
             trees = (TokenTree.build(text.as_py() or "", count, leaf_chars) for text in texts)
             yield pa.array([tree.as_row() for tree in trees], _ARROW_TREE)
 
+    prefer_small_batches()
     return docs.withColumn(tree_column, F.arrow_udf(build, _TREE)(F.make_valid_utf8(quoted(text_column))))
 
 
@@ -194,6 +196,7 @@ def apply_edits(
             results = [_edited(text, tree, edits or (), count, leaf_chars) for text, tree, edits in fields]
             yield pa.array(results, arrow_type)
 
+    prefer_small_batches()
     inputs = F.struct(F.make_valid_utf8(quoted(text_column)), quoted(tree_column), quoted(edits_column))
     edited = F.arrow_udf(apply, f"struct<text: string, tree: {_TREE}>")(inputs)
     return docs.withColumns({text_column: edited["text"], tree_column: edited["tree"]})
