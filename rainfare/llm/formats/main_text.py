@@ -3,6 +3,8 @@
 Every paragraph earns points for its length and commas and passes them to its ancestors, less to each further one. A
 container's score is discounted by the share of its text that is links. The best container is kept together with those
 of its siblings that look like more of the same.
+
+Clutter earns nothing. It is known by its tag or its name, and failing those by its heading or its shape.
 """
 
 import re
@@ -30,6 +32,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # Elements by the part that they play in HTML.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | {"p", "pre"}
+_RUNNING_TEXT = _PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
 _BLOCKS = _PARAGRAPHS | set(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup hr li main menu nav ol section summary table tbody td tfoot th thead tr ul".split()
@@ -37,7 +40,7 @@ _BLOCKS = _PARAGRAPHS | set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _IMPLIED = {"html", "head", "body"}
 _NEVER_CONTENT = set(
-    "aside audio button canvas dialog footer header iframe menu nav noscript object select svg template video".split()
+    "aside audio button canvas dialog footer iframe menu nav noscript object select svg template video".split()
 )
 # The open elements that a start tag ends.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -51,6 +54,15 @@ _CLUTTER_WORDS = set(
     "signup social sponsor sponsored subscribe widget".split()
 )
 _CONTENT_WORDS = set("article body content entry main post story text".split())
+# Names such as "has-sidebar" or "tag-advertising" describe the page or its topic, and not the element.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*", re.IGNORECASE)
+# Headings that announce reader comments, adverts or other articles, in English, German, Spanish and French.
+_CLUTTER_HEADING = re.compile(
+    r"""[\W\d]*+(?:(?:readers?'?\ |user\ )?comments | replies | leave\ a\ (?:comment|reply) | advertisement | sponsored
+    | related\ (?:articles|posts|stories) | most\ (?:popular|read)
+    | (?:leser)?kommentare | anzeige | comentarios | publicidad | commentaires | publicité)[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -58,7 +70,8 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _ARTICLE_POINTS, _CONTENT_WORD_POINTS = 25, 5
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
-_MENU_LINK_DENSITY = 0.8
+_MENU_LINK_DENSITY, _PROSE_LINK_DENSITY = 0.8, 0.25
+_BYLINE_CHARS = 60
 
 
 @dataclass(slots=True, eq=False)
@@ -94,10 +107,34 @@ class _Node:
         """A form, or an element with a telling name, unless it is a wrapper around the article."""
         return self.suspect and not self.holds_title
 
+    @property
+    def is_header(self) -> bool:
+        return self.tag == "header" or not self.hints.isdisjoint(("banner", "header", "masthead"))
+
     @property
     def is_menu(self) -> bool:
         return self.tag in ("div", "ol", "section", "ul") and self.link_density > _MENU_LINK_DENSITY
 
+    @property
+    def is_post(self) -> bool:
+        """A container that opens with a byline: a short line with a link, which is neither heading nor sentence."""
+        if self.tag not in ("article", "div", "li") or self.holds_title or len(self.children) < 2:
+            return False
+        line = self.children[0]
+        line = line.children[0] if line.children and line.tag not in _HEADINGS else line
+        return bool(line.link_chars) and 0 < len(line.text) <= _BYLINE_CHARS and not line.text.endswith(".")
+
+    @property
+    def is_announced_as_clutter(self) -> bool:
+        heading = self.children[0] if self.children else self
+        lines = heading.children if heading.tag in _HEADINGS else ()
+        return any(_CLUTTER_HEADING.fullmatch(line.text) for line in lines)
+
+    def thread(self) -> list["_Node"]:
+        """The children that are posts, if there are several."""
+        posts = [child for child in self.children if child.is_post]
+        return posts if len(posts) > 1 else []
+
     def ancestors(self) -> Iterator["_Node"]:
         node = self
         while node := node.parent:
@@ -144,7 +181,8 @@ class _TreeBuilder:
                 self._end(self._block.tag)
         if tag in _VOID or tag in _IMPLIED:
             return
-        node = _Node(tag, self._block, hidden=tag in _NEVER_CONTENT, suspect=tag == "form")
+        heads_page = tag == "header" and not self._open_tags["article"]
+        node = _Node(tag, self._block, hidden=heads_page or tag in _NEVER_CONTENT, suspect=tag in ("form", "header"))
         if attributes:
             self._read_attributes(node, attributes)
         self._open.append(node)
@@ -160,15 +198,14 @@ class _TreeBuilder:
     def _read_attributes(node: _Node, attributes: str) -> None:
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         if names := " ".join(filter(None, map(values.get, ("class", "id", "role")))):
-            node.hints = frozenset(map(str.lower, _HINT_WORD.findall(names)))
+            node.hints = frozenset(map(str.lower, _HINT_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
             node.suspect |= not node.hints.isdisjoint(_CLUTTER_WORDS)
         node.hidden |= "hidden" in values or values.get("aria-hidden") == "true"
         node.hidden |= bool(_HIDING_STYLE.search(values.get("style", ""))) or node.suspect and node.tag not in _BLOCKS
 
-    @staticmethod
-    def _mark_wrappers(node: _Node | None) -> None:
-        """The heading of a page header is the site's name and not the article's."""
-        while node and not node.holds_title and node.hints.isdisjoint(("banner", "header", "masthead")):
+    def _mark_wrappers(self, node: _Node | None) -> None:
+        """The heading of a header is the site's name, unless that header lies in an article."""
+        while node and not node.holds_title and (self._open_tags["article"] or not node.is_header):
             node.holds_title, node = True, node.parent
 
     def _end(self, tag: str) -> None:
@@ -196,6 +233,22 @@ class _TreeBuilder:
         self._pieces, self._link_chars = [], 0
 
 
+def _mark_nameless_clutter(root: _Node) -> None:
+    """Suspect what stands beside the title in an article's header, and the threads and boxes that follow its text.
+
+    Before any text, a run of posts is what the page is about, as in a forum.
+    """
+    has_text = False
+    for node in root.walk():
+        has_text |= node.chars - node.link_chars > _BYLINE_CHARS and node.parent.tag not in _HEADINGS
+        if node.is_header and node.parent.tag == "article":
+            for child in node.children:
+                child.suspect = True
+        elif has_text and not node.holds_title:
+            for child in node.children if node.is_announced_as_clutter else node.thread():
+                child.suspect = True
+
+
 def _best_container(root: _Node) -> _Node:
     nodes = list(root.walk())
     for node in reversed(nodes[1:]):
@@ -223,15 +276,24 @@ def _continues(sibling: _Node, best: _Node) -> bool:
         return alike and sibling.points * (1 - sibling.link_density) >= _SIBLING_SHARE * best.points
     if sibling.tag in _PARAGRAPHS:
         is_prose = sibling.chars > 80 or any(child.text.endswith(".") for child in sibling.children)
-        return sibling.link_density < 0.25 and (is_prose or sibling.tag == "h1")
+        return sibling.link_density < _PROSE_LINK_DENSITY and (is_prose or sibling.tag == "h1")
     needed = 0 if alike and best.hints else max(_SIBLING_POINTS, _SIBLING_SHARE * best.score)
     return sibling.score > needed
 
 
+def _with_siblings(best: _Node) -> list[_Node]:
+    """The best container, the siblings that continue it, and the headings, lists and quotations between those."""
+    siblings = best.parent.children if best.parent else [best]
+    kept = {place for place, node in enumerate(siblings) if node is best or _continues(node, best)}
+    stretch = range(min(kept), max(kept) + 1)
+    return [siblings[place] for place in stretch if place in kept or siblings[place].tag in _RUNNING_TEXT]
+
+
 def main_text(html: str | None) -> str:
     """The article of one page, a block to a line."""
-    best = _best_container(_TreeBuilder().read(html or ""))
-    kept = [node for node in best.parent.children if node is best or _continues(node, best)] if best.parent else [best]
+    root = _TreeBuilder().read(html or "")
+    _mark_nameless_clutter(root)
+    kept = _with_siblings(_best_container(root))
     return "\n".join(node.text for top in kept for node in top.walk(skip_menus=True) if node.text)
 
 

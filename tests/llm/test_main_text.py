@@ -15,6 +15,7 @@ TWO = "Crews worked through the day, clearing drains and moving sandbags, while
 CHATTER = "<p>I was there, honestly, and it was far, far worse than this report says, believe me, friends.</p>" * 5
 LINKS = "<ul>" + '<li><a href="/x">Another story, with commas, that is long enough to score</a></li>' * 9 + "</ul>"
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
+THREAD = f'<div><div><a href="/u">reader7</a> 2 hours ago</div>{CHATTER}</div>' * 4
 
 
 @pytest.mark.parametrize(
@@ -30,6 +31,10 @@ STORY = f"<p>{ONE}</p><p>{TWO}</p>"
         f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}</table>",
         f'<title>T</title><script>a="</p>"</script><!-- x --><div><p><b>{ONE}<p hidden>Secret<p>{TWO}',
         f'<div class="cookie-notice">{CHATTER}</div><div><style>p{{}}</style>{STORY}<p style="display: none">x</div>',
+        f"<div>{STORY}</div><div>{THREAD}</div>",
+        f"<article>{STORY}<section><h3>12 Comments</h3>{CHATTER}</section></article>",
+        f"<div>{STORY}</div><div><h2>Kommentare (5)</h2>{CHATTER}</div>",
+        f'<div class="post has-comments tag-advertising">{STORY}</div><div class="comments">{CHATTER}</div>',
     ],
 )
 def test_only_the_article_is_kept(page):
@@ -41,6 +46,22 @@ def test_a_wrapper_with_a_suspect_name_does_not_hide_the_article():
     assert main_text(page) == f"Flood\n{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize("header", ["<header>{}</header>", '<div class="entry-header">{}</div>'])
+def test_the_header_of_an_article_gives_only_its_title(header):
+    page = header.format("<h1>Site</h1>") + f"<article>{header.format('<h1>Flood</h1><p>3 min read</p>')}{STORY}"
+    assert main_text(page) == f"Flood\n{ONE}\n{TWO}"
+
+
+def test_headings_and_lists_between_the_parts_of_an_article_stay():
+    part = f'<div class="part">{STORY * 3}</div>'
+    lines = main_text(f"<h2>News</h2><div>{LINKS}</div>{part}<h2>Later</h2><ul><li>Sand</ul><div>Buy</div>{part}")
+    assert lines.split("\n") == [*[ONE, TWO] * 3, "Later", "Sand", *[ONE, TWO] * 3]
+
+
+def test_a_thread_that_follows_no_article_is_the_main_text():
+    assert "I was there" in main_text(f"<h1>Forum</h1><div>{THREAD}</div>")
+
+
 def test_short_blocks_references_and_inline_markup():
     page = "<article><h2>A&amp;B</h2><p> caf&eacute;\n\t&#8364;5 <a href=x>l</a><i>ink</i> </p><ul><li>1<li>2</ul><p>Ok"
     assert main_text(page) == "A&B\ncafé €5 link\n1\n2\nOk"
