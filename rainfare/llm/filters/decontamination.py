@@ -8,18 +8,19 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rainfare.functions.expressions import named, quoted
 from rainfare.llm.core.arrays import runs
 from rainfare.llm.core.groups import dealt, ids_and_texts
-from rainfare.llm.core.words import Words, text_pieces
+from rainfare.llm.core.words import Words, map_texts, text_pieces
 from rainfare.llm.filters.latent import PASSAGE_WORDS, LatentIndex, Passages, TermWeights
 from rainfare.sources.folders import checkpointed
 
@@ -43,7 +44,8 @@ class LeakRules:
         answer_words: How many final words serve as the answer of an item that has none.
         min_words: Shorter items are ignored, because they occur by chance.
         rank: The dimensions of the latent space.
-        panel_queries: About how many items are held and searched at once. Each panel reads the corpus twice.
+        panel_queries: About how many items share one latent space.
+        panels_at_once: How many panels a task holds, at some 15 MB each. Together they read the corpus twice.
     """
 
     min_cosine: float = 0.25
@@ -53,6 +55,7 @@ class LeakRules:
     min_words: int = 6
     rank: int = 128
     panel_queries: int = 512
+    panels_at_once: int = 8
 
 
 class _Query(NamedTuple):
@@ -62,6 +65,10 @@ class _Query(NamedTuple):
     words: np.ndarray
     answer: np.ndarray
 
+    @classmethod
+    def of(cls, row: Row) -> "_Query":
+        return cls(row.item_id, np.frombuffer(row.words, np.uint64), np.frombuffer(row.answer, np.uint64))
+
 
 def common_subsequence(first: list[int], second: list[int]) -> int:
     """The length of the longest common subsequence, with a row of the usual table in one integer (Hyyrö, 2004)."""
@@ -93,21 +100,78 @@ def _verify(query: _Query, words: np.ndarray, starts: np.ndarray, rules: LeakRul
     return best
 
 
-def _leaks_in(piece: pa.RecordBatch, index: LatentIndex, queries: list[_Query], rules: LeakRules) -> Iterator[tuple]:
-    words = Words.normalized(piece["text"])
-    hashes = words.hashes()
-    passages = Passages.of(hashes, words.offsets, stride=PASSAGE_WORDS // 2)
-    for first in range(0, len(passages.starts), _PASSAGES_AT_ONCE):
-        some = Passages(*(values[first : first + _PASSAGES_AT_ONCE] for values in vars(passages).values()))
-        cosines = index.cosines(some)
-        close = np.flatnonzero(cosines.max(axis=1) >= rules.min_cosine)
-        columns, rows = np.nonzero(cosines[close].T >= rules.min_cosine)
-        rows = close[rows]
-        for start, count in zip(*runs(columns * len(piece) + some.owners[rows])):
-            found, query, owner = rows[start : start + count], queries[columns[start]], some.owners[rows[start]]
-            low, high = words.offsets[owner : owner + 2]
-            if leak := _verify(query, hashes[low:high], some.starts[found] - low, rules):
-                yield piece["id"][owner].as_py(), query.item_id, float(cosines[found, columns[start]].max()), *leak
+@dataclass(frozen=True)
+class _Search:
+    """Panels of queries with their latent indexes, for one scan of the corpus."""
+
+    panels: list[list[_Query]]
+    indexes: list[LatentIndex]
+    rules: LeakRules
+
+    def leaks(self, texts: pa.Array) -> Iterator[tuple]:
+        """For each leak: its text's place, the item's id, the cosine, the overlap and whether it has the answer."""
+        words = Words.normalized(texts)
+        hashes = words.hashes()
+        passages = Passages.of(hashes, words.offsets, stride=PASSAGE_WORDS // 2)
+        for first in range(0, len(passages.starts), _PASSAGES_AT_ONCE):
+            some = Passages(*(values[first : first + _PASSAGES_AT_ONCE] for values in vars(passages).values()))
+            for query, owner, starts, cosine in self._candidates(some, len(texts)):
+                low, high = words.offsets[owner : owner + 2]
+                if leak := _verify(query, hashes[low:high], starts - low, self.rules):
+                    yield owner, query.item_id, cosine, *leak
+
+    def _candidates(self, passages: Passages, n_texts: int) -> Iterator[tuple[_Query, int, np.ndarray, float]]:
+        """Each query and text that are close, with the starts of the close passages and their best cosine."""
+        for queries, index in zip(self.panels, self.indexes):
+            cosines = index.cosines(passages)
+            close = np.flatnonzero(cosines.max(axis=1) >= self.rules.min_cosine)
+            columns, rows = np.nonzero(cosines[close].T >= self.rules.min_cosine)
+            rows = close[rows]
+            for start, count in zip(*runs(columns * n_texts + passages.owners[rows])):
+                found, column = rows[start : start + count], columns[start]
+                best = float(cosines[found, column].max())
+                yield queries[column], passages.owners[found[0]], passages.starts[found], best
+
+    def report(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_pieces(batches):
+            yield _batch([(piece["id"][owner].as_py(), *leak) for owner, *leak in self.leaks(piece["text"])], _LEAK)
+
+    def are_clean(self, texts: pa.Array) -> pa.Array:
+        return pa.array(np.isin(np.arange(len(texts)), [owner for owner, *_ in self.leaks(texts)], invert=True))
+
+
+@dataclass(frozen=True)
+class _Benchmark:
+    """The distinct queries of a benchmark, dealt into panels. Only the panels of one search are ever collected."""
+
+    queries: DataFrame
+    n_panels: int
+    rules: LeakRules
+
+    @classmethod
+    def of(cls, items: DataFrame, rules: LeakRules, answer_column: str | None) -> "_Benchmark":
+        answer = quoted(answer_column) if answer_column else "NULL"
+        items = items.selectExpr("bigint(item_id) AS item_id", "string(text) AS text", f"string({answer}) AS answer")
+        queries = checkpointed(_queries(items, rules))
+        return cls(queries, math.ceil(queries.count() / rules.panel_queries), rules)
+
+    def searches(self, texts: DataFrame) -> Iterator[_Search]:
+        """Fit the panels' indexes to ``texts``, ``panels_at_once`` at a time."""
+        texts, at_once = texts.select("text"), self.rules.panels_at_once
+        weights = TermWeights.count(texts)
+        for first in range(0, self.n_panels, at_once):
+            numbered = self.queries.withColumn("panel", dealt(self.n_panels, "item_id", "words"))
+            rows = numbered.where(F.col("panel").between(first, first + at_once - 1)).collect()
+            by_panel = groupby(sorted(rows, key=lambda row: (row.panel, row.words)), lambda row: row.panel)
+            if panels := [list(map(_Query.of, panel)) for _, panel in by_panel]:
+                words = [[query.words for query in panel] for panel in panels]
+                yield _Search(panels, LatentIndex.fit(texts, weights, words, self.rules.rank), self.rules)
+
+    def leaks(self, texts: DataFrame) -> DataFrame:
+        """What all searches find in the ``text`` of each ``id``."""
+        schema = from_arrow_schema(_LEAK)
+        found = (checkpointed(texts.mapInArrow(search.report, schema)) for search in self.searches(texts))
+        return reduce(DataFrame.union, found, texts.sparkSession.createDataFrame(_LEAK.empty_table()))
 
 
 def _queries(items: DataFrame, rules: LeakRules) -> DataFrame:
@@ -131,21 +195,6 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def _search_panel(texts: DataFrame, weights: TermWeights, panel: DataFrame, rules: LeakRules) -> DataFrame:
-    queries = [
-        _Query(item_id, np.frombuffer(words, np.uint64), np.frombuffer(answer, np.uint64))
-        for item_id, words, answer in sorted(panel.collect(), key=lambda row: row.words)
-    ]
-    index = queries and LatentIndex.fit(texts.select("text"), weights, [query.words for query in queries], rules.rank)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            yield _batch(list(_leaks_in(piece, index, queries, rules)), _LEAK)
-
-    searched = texts if queries else texts.limit(0)
-    return checkpointed(searched.mapInArrow(search, from_arrow_schema(_LEAK)))
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -161,14 +210,7 @@ def find_leaks(
     searched in full. Repeated rows and rows that share an id are reported once. Other columns are ignored, and if
     either table is empty there are no rows.
     """
-    texts = ids_and_texts(docs, id_column, text_column)
-    answer = quoted(answer_column) if answer_column else "NULL"
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text", f"string({answer}) AS answer")
-    queries = checkpointed(_queries(items, rules))
-    n_panels = max(1, math.ceil(queries.count() / rules.panel_queries))
-    weights = TermWeights.count(texts.select("text"))
-    panels = (queries.where(dealt(n_panels, "item_id", "words") == number) for number in range(n_panels))
-    leaks = reduce(DataFrame.union, (_search_panel(texts, weights, panel, rules) for panel in panels))
+    leaks = _Benchmark.of(benchmark, rules, answer_column).leaks(ids_and_texts(docs, id_column, text_column))
     best = named(cosine="max(cosine)", overlap="max(overlap)", has_answer="any(has_answer)")
     return leaks.groupBy(F.col("id").alias(id_column), "item_id").agg(*best)
 
@@ -181,8 +223,14 @@ def drop_contaminated(
     text_column: str = "text",
     answer_column: str | None = None,
 ) -> DataFrame:
-    """Keep the rows in whose own text ``find_leaks`` finds nothing, as they are. A row needs no id to be judged."""
+    """Keep the rows in whose own text ``find_leaks`` finds nothing, as they are. A row needs no id to be judged.
+
+    If a task can hold the whole benchmark, rows are dropped where they lie. Otherwise they are joined with the leaks.
+    """
+    items, texts = _Benchmark.of(benchmark, rules, answer_column), ids_and_texts(docs, id_column, text_column)
+    if items.n_panels <= rules.panels_at_once:
+        tests = (map_texts(search.are_clean, text_column, "boolean") for search in items.searches(texts))
+        return reduce(DataFrame.where, tests, docs)
     key = f"xxhash64({quoted(id_column)}, {quoted(text_column)})"
-    keyed = docs.selectExpr(f"{key} AS key", f"{quoted(text_column)} AS text", "struct(*) AS row")
-    leaks = find_leaks(keyed, benchmark, rules, "key", "text", answer_column)
-    return keyed.join(leaks, "key", "anti").select("row.*")
+    keyed = docs.selectExpr(f"{key} AS id", f"string({quoted(text_column)}) AS text", "struct(*) AS row")
+    return keyed.join(items.leaks(keyed.select("id", "text")), "id", "anti").select("row.*")

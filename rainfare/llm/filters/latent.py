@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rainfare.llm.core.arrays import distinct, ranges, stable_order, sum_rows
+from rainfare.llm.core.arrays import distinct, offsets_of, ranges, stable_order, sum_rows
 from rainfare.llm.core.groups import sum_over_partitions
 from rainfare.llm.core.words import Words, text_pieces
 
@@ -83,39 +83,30 @@ class LatentIndex:
     together weigh as much as the corpus, or else its sheer size would leave no direction to tell them apart.
     """
 
-    def __init__(self, weights: TermWeights, queries: Sequence[np.ndarray]) -> None:
+    def __init__(self, weights: TermWeights, queries: Sequence[np.ndarray], rank: int) -> None:
         terms = distinct(terms_of(np.concatenate(queries)))
-        self._weights, self._idf = weights, weights.idf[terms, None]
-        self._columns = np.full(N_TERMS + 1, -1, np.int32)
+        self._weights, self._idf, self._words, self._rank = weights, weights.idf[terms, None], queries, rank
+        self._columns = np.full(N_TERMS + 1, -1, np.min_scalar_type(-len(terms)))
         self._columns[terms] = np.arange(len(terms))
         self.basis = self._queries = np.zeros((0, 0), np.float32)
 
     @classmethod
     def fit(
-        cls, texts: DataFrame, weights: TermWeights, queries: Sequence[np.ndarray], rank: int, passes: int = 1
-    ) -> "LatentIndex":
-        """Multiply a random sketch by the Gram matrix in each pass over ``texts`` (Halko et al., 2011).
+        cls, texts: DataFrame, weights: TermWeights, panels: Sequence[Sequence[np.ndarray]], rank: int, passes: int = 1
+    ) -> list["LatentIndex"]:
+        """An index for each panel of queries. All of them share the same ``passes`` over ``texts``.
 
-        The last product gives the singular vectors by the Nyström method, which needs no further pass.
+        A pass multiplies a random sketch by the Gram matrix (Halko et al., 2011). The last product gives the singular
+        vectors by the Nyström method, which needs no further pass.
         """
-        index = cls(weights, queries)
-        vectors = np.zeros((len(queries), len(index._idf)), np.float32)
-        for vector, words in zip(vectors, queries):
-            vector[index._columns[terms_of(words)]] = weights.idf[terms_of(words)]
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-
-        product = vectors.T @ np.random.default_rng(1).standard_normal((len(queries), rank + _OVERSAMPLING), np.float32)
+        indexes = [cls(weights, queries, rank) for queries in panels]
+        products = [index._random_start() for index in indexes]
         for _ in range(passes):
-            sketch = np.linalg.qr(product)[0].astype(np.float32)
-            product = index._corpus_gram_times(texts, sketch) + vectors.T @ (vectors @ sketch) / len(queries)
-        values, rotation = np.linalg.eigh(sketch.T @ product)
-        strong = values > 1e-6 * values[-1]
-        factor = product @ (rotation[:, strong] / np.sqrt(values[strong]))
-        index.basis = np.linalg.svd(factor, full_matrices=False)[0][:, :rank].astype(np.float32)
-
-        latent = vectors @ index.basis
-        index._queries = latent / np.maximum(np.sum(latent**2, axis=1, keepdims=True), 1e-12)
-        return index
+            sketches = [np.linalg.qr(product)[0].astype(np.float32) for product in products]
+            products = cls._gram_times(texts, indexes, sketches)
+        for index, sketch, product in zip(indexes, sketches, products):
+            index._decompose(sketch, product)
+        return indexes
 
     def cosines(self, passages: Passages) -> np.ndarray:
         """The cosine of every passage with every query in the latent space.
@@ -131,16 +122,48 @@ class LatentIndex:
         columns = self._columns.take(passages.terms)
         return columns[columns >= 0], np.count_nonzero(columns >= 0, axis=1)
 
-    def _corpus_gram_times(self, texts: DataFrame, sketch: np.ndarray) -> np.ndarray:
-        weighted = self._idf * sketch
+    def _query_vectors(self) -> np.ndarray:
+        vectors = np.zeros((len(self._words), len(self._idf)), np.float32)
+        for vector, terms in zip(vectors, map(terms_of, self._words)):
+            vector[self._columns[terms]] = self._weights.idf[terms]
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def _random_start(self) -> np.ndarray:
+        shape = (len(self._words), self._rank + _OVERSAMPLING)
+        return self._query_vectors().T @ np.random.default_rng(1).standard_normal(shape, np.float32)
+
+    @staticmethod
+    def _gram_times(texts: DataFrame, indexes: list["LatentIndex"], sketches: list[np.ndarray]) -> list[np.ndarray]:
+        """The Gram matrix of each index times its sketch, from one scan."""
+        bounds = offsets_of([sketch.size for sketch in sketches])
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            total = np.zeros(weighted.shape)
+            totals = np.zeros(bounds[-1])
             for passages in _corpus_passages(batches):
-                columns, counts = self._entries(passages)
-                projected = sum_rows(weighted, columns, counts) / self._weights.norms(passages)[:, None] ** 2
-                by_column = np.repeat(np.arange(len(counts)), counts)[stable_order(columns)]
-                total += sum_rows(projected, by_column, np.bincount(columns, minlength=len(total)))
-            return total
+                for index, sketch, total in zip(indexes, sketches, np.split(totals, bounds[1:-1])):
+                    total += index._passages_gram_times(passages, sketch).ravel()
+            return totals
 
-        return self._idf * sum_over_partitions(texts, multiply, weighted.shape) / max(self._weights.n_passages, 1)
+        totals = np.split(sum_over_partitions(texts, multiply, (bounds[-1],)), bounds[1:-1])
+        return [
+            total.reshape(sketch.shape) / max(index._weights.n_passages, 1) + index._queries_gram_times(sketch)
+            for index, sketch, total in zip(indexes, sketches, totals)
+        ]
+
+    def _passages_gram_times(self, passages: Passages, sketch: np.ndarray) -> np.ndarray:
+        columns, counts = self._entries(passages)
+        projected = sum_rows(self._idf * sketch, columns, counts) / self._weights.norms(passages)[:, None] ** 2
+        by_column = np.repeat(np.arange(len(counts)), counts)[stable_order(columns)]
+        return self._idf * sum_rows(projected, by_column, np.bincount(columns, minlength=len(sketch)))
+
+    def _queries_gram_times(self, sketch: np.ndarray) -> np.ndarray:
+        vectors = self._query_vectors()
+        return vectors.T @ (vectors @ sketch) / len(vectors)
+
+    def _decompose(self, sketch: np.ndarray, product: np.ndarray) -> None:
+        values, rotation = np.linalg.eigh(sketch.T @ product)
+        strong = values > 1e-6 * values[-1]
+        factor = product @ (rotation[:, strong] / np.sqrt(values[strong]))
+        self.basis = np.linalg.svd(factor, full_matrices=False)[0][:, : self._rank].astype(np.float32)
+        latent = self._query_vectors() @ self.basis
+        self._queries = latent / np.maximum(np.sum(latent**2, axis=1, keepdims=True), 1e-12)

@@ -30,7 +30,7 @@ def test_the_randomised_svd_captures_what_the_exact_one_does(spark):
     passages, items = [prose(seed, 30) for seed in range(300)], [prose(seed, 20) for seed in range(500, 540)]
     hashes = [Words.normalized(pa.array([text])).hashes() for text in passages + items]
     texts = small_table(spark, zip(passages), "text string").repartition(4)
-    index = LatentIndex.fit(texts, TermWeights.count(texts), hashes[300:], rank=10, passes=2)
+    _, index = LatentIndex.fit(texts, TermWeights.count(texts), [[hashes[0][:6]], hashes[300:]], rank=10, passes=2)
 
     terms = np.unique(terms_of(np.concatenate(hashes)))
     present = np.array([np.isin(terms, terms_of(each)) for each in hashes])
@@ -72,13 +72,22 @@ def test_odd_rows_and_empty_tables(spark):
     assert find_leaks(docs.limit(0), benchmark).count() == find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_benchmark_too_large_for_one_task_drops_the_same_rows_but_needs_a_join(spark):
+    items = [prose(seed, 25) for seed in range(30)]
+    clean = [(1, None), (2, ""), *((i, prose(100 + i, 80)) for i in range(30))]
+    docs = table(spark, [*clean, *((i or None, f"{prose(200 + i, 40)} {item}") for i, item in enumerate(items))])
+    benchmark = table(spark, list(enumerate(items)), ITEMS)
+    for at_once, joins in ((3, False), (2, True)):
+        kept = drop_contaminated(docs, benchmark, LeakRules(panel_queries=10, panels_at_once=at_once))
+        assert ("Join" in kept._jdf.queryExecution().optimizedPlan().toString()) == joins
+        assert kept.columns == docs.columns
+        assert_same_rows(kept.select("doc_id", "text"), clean)
+    assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
 def test_the_job_finds_exactly_the_items_that_documents_contain(spark, medium_dir):
-    docs, items = (
-        [
-            (row[0], " ".join(re.findall(r"\w+", row[1].lower()))) for row in rows_of(read_as_stored(spark, medium_dir, name))
-        ]
-        for name in ("documents", "benchmark")
-    )
+    tables = (rows_of(read_as_stored(spark, medium_dir, name)) for name in ("documents", "benchmark"))
+    docs, items = ([(row[0], " ".join(re.findall(r"\w+", row[1].lower()))) for row in rows] for rows in tables)
     held = {doc_id: [item_id for item_id, item in items if item in text] for doc_id, text in docs}
     report = contamination_report(spark, medium_dir).select("doc_id", "contaminated", "item_ids")
     assert_same_rows(report, [(doc_id, bool(found), found) for doc_id, found in held.items()])
