@@ -3,7 +3,8 @@
 A *window* is a string of ``min_bytes`` inside a document, and its *anchor* the smallest hash of the shorter strings in
 it. Equal windows have equal anchors, so routing by anchor brings them to one shard, and a window whose anchor no other
 document has cannot repeat. Anchors that the same blocks of documents share take the same route, so that a copied
-passage travels in one piece. In each shard, suffixes with a common prefix of ``min_bytes`` are the repeats.
+passage travels in one piece. Each shard sorts the suffixes of its distinct passages, and those with a common prefix of
+``min_bytes`` are the repeats.
 
 A very frequent anchor is spread over several shards. What survives in each goes to a second search, in which every
 window is its own anchor.
@@ -86,7 +87,7 @@ def remove_repeats(
     routes = exchange.run(blocks, count_anchors, partial(_choose_routes, per_shard=occurrences_per_shard))
     segments = blocks.cogroup(routes).applyInArrow(cut, _SEGMENT)
     search = partial(_search_shard, min_bytes=min_bytes, memory_bytes=memory_bytes)
-    searched = segments.repartition(exchange.n_blocks, "route").mapInArrow(search, _SEGMENT)
+    searched = _merge_copies(segments.repartition(exchange.n_blocks, "route")).mapInArrow(search, _SEGMENT)
     rerouted = searched.withColumn("route", F.expr("if(data IS NULL, xxhash64(block, offset), xxhash64(data)) & -2"))
     shards = rerouted.repartition(exchange.n_blocks, "route")
     counted = shards.selectExpr("*", "count(*) OVER (PARTITION BY route) AS n")
@@ -187,6 +188,11 @@ def _cut_segments(block: _Block, answers: pa.Table, exchange: KeyExchange, size:
     return pa.table([routes[firsts], numbers, starts[firsts], windows, block.ids[rows[firsts]], data], _SEGMENT_COLUMNS)
 
 
+def _merge_copies(shards: DataFrame) -> DataFrame:
+    """Of equal segments, only those with the smallest id keep their data. The others repeat whole and add no suffix."""
+    return shards.withColumn("data", F.expr("if(id = min(id) OVER (PARTITION BY route, data), data, NULL)"))
+
+
 def _search_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, memory_bytes: int) -> Iterator[pa.RecordBatch]:
     """Turn a shard's segments into the runs of windows that repeat, and the surviving windows of spread anchors."""
     text, owners, segments = Tape(np.uint16, memory_bytes), Tape(np.int64, memory_bytes), SpillQueue(memory_bytes)
