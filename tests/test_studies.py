@@ -103,9 +103,8 @@ def test_the_nonlinear_model_is_better_and_blind_to_test_fares(spark, medium_dir
 
     tripled = "fare_amount * if(md5('1:' || trip_key) < '33333333', 3, 1) AS fare_amount"
     for rest in range(2):
-        add_file(
-            tmp_path, "trips", run_sql(f"SELECT * REPLACE ({tripled}) FROM trips WHERE trip_key % 2 = {rest}", medium_dir)
-        )
+        half = run_sql(f"SELECT * REPLACE ({tripled}) FROM trips WHERE trip_key % 2 = {rest}", medium_dir)
+        add_file(tmp_path, "trips", half)
     again = fare_nonlinear_model(spark, str(tmp_path)).toPandas().sort_values("trip_key")
     np.testing.assert_allclose(again.predicted_fare, result.predicted_fare)
 
