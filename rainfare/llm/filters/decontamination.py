@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, copied or paraphrased.
 
 Every passage of every document is compared with the items in a latent space, where it lies; no text is shuffled.
-Around each candidate, the longest common subsequence of words and the item's answer decide.
+Around each candidate, the longest common subsequence of words and the item's answer decide. Phrases that a paraphrase
+has moved count like words of that subsequence, and a long verbatim excerpt is a leak by itself.
 """
 
 import math
@@ -39,8 +40,11 @@ class LeakRules:
 
     Attributes:
         min_cosine: The latent cosine from which a passage is a candidate.
-        min_overlap: The share of the item's words that, found in order within twice its length, make a leak.
+        min_overlap: The share of the item's words that make a leak if they are found within twice its length, either
+            in order or as phrases in any order.
         min_overlap_with_answer: The share that is enough if the item's answer stands there too.
+        phrase_words: The length of such a phrase.
+        excerpt_words: So many consecutive words of an item make a leak whatever their share.
         answer_words: How many final words serve as the answer of an item that has none.
         min_words: Shorter items are ignored, because they occur by chance.
         rank: The dimensions of the latent space.
@@ -51,6 +55,8 @@ class LeakRules:
     min_cosine: float = 0.25
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.45
+    phrase_words: int = 3
+    excerpt_words: int = 13
     answer_words: int = 4
     min_words: int = 6
     rank: int = 128
@@ -82,18 +88,32 @@ def common_subsequence(first: list[int], second: list[int]) -> int:
     return len(first) - row.bit_count()
 
 
+def words_in_common_phrases(first: list[int], second: list[int], length: int) -> int:
+    """How many words of ``first`` lie in a run of ``length`` words that ``second`` has too, at any place."""
+
+    def phrases(words: list[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*(words[skipped:] for skipped in range(length)))
+
+    if not (common := set(phrases(first)).intersection(phrases(second))):
+        return 0
+    starts = (start for start, phrase in enumerate(phrases(first)) if phrase in common)
+    return len({place for start in starts for place in range(start, start + length)})
+
+
 def _verify(query: _Query, words: np.ndarray, starts: np.ndarray, rules: LeakRules) -> tuple[float, bool] | None:
     """The overlap of the best leak around the passages at ``starts`` of a text, and whether it has the answer."""
     size, best = len(query.words), None
     step, wanted = max(1, size // 2), query.words.tolist()
     around = (range(max(0, start - size) // step, (start + PASSAGE_WORDS) // step + 1) for start in starts.tolist())
     for number in sorted(set().union(*around)):
-        window = words[number * step : number * step + 2 * size]
-        overlap = common_subsequence(wanted, window.tolist()) / size
-        if overlap >= rules.min_overlap_with_answer:
+        window = words[number * step : number * step + 2 * size].tolist()
+        in_order = common_subsequence(wanted, window)
+        overlap = max(in_order, words_in_common_phrases(wanted, window, rules.phrase_words)) / size
+        quotes = in_order >= rules.excerpt_words and words_in_common_phrases(wanted, window, rules.excerpt_words) > 0
+        if quotes or overlap >= rules.min_overlap_with_answer:
             nearby = words[max(0, number * step - size) : number * step + 2 * size + len(query.answer)]
             has_answer = query.answer.tobytes() in nearby.tobytes()
-            if has_answer or overlap >= rules.min_overlap:
+            if quotes or has_answer or overlap >= rules.min_overlap:
                 best = max(best or (0.0, False), (overlap, has_answer))
         if best == (1.0, True):
             break
@@ -205,7 +225,7 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each document id and ``item_id`` of the ``benchmark`` (``item_id``, ``text``) that it holds.
 
-    It has the latent ``cosine``, the ``overlap`` (the share of the item's words found in order) and ``has_answer``.
+    It has the latent ``cosine``, the ``overlap`` (the share of the item's words that were found) and ``has_answer``.
     Case and punctuation do not count. Null and empty texts neither hold nor are items, and texts of any length are
     searched in full. Repeated rows and rows that share an id are reported once. Other columns are ignored, and if
     either table is empty there are no rows.

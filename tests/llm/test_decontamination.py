@@ -6,12 +6,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rainfare.llm.core.words import Words
-from rainfare.llm.filters.decontamination import LeakRules, common_subsequence, drop_contaminated, find_leaks
+from rainfare.llm.filters.decontamination import (
+    LeakRules,
+    common_subsequence,
+    drop_contaminated,
+    find_leaks,
+    words_in_common_phrases,
+)
 from rainfare.llm.filters.latent import LatentIndex, TermWeights, terms_of
 from rainfare.llm.jobs import contamination_report
 from rainfare.sources.tables import read_as_stored, small_table
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpus import edited, prose, table
+from tests.llm.corpus import edited, prose, table, words
 
 ITEMS = "item_id long, text string"
 
@@ -26,6 +32,14 @@ def test_common_subsequences_match_the_table(first, second):
     assert common_subsequence(first, second) == lengths[-1, -1]
 
 
+@settings(max_examples=200)
+@given(st.lists(st.integers(0, 2)), st.lists(st.integers(0, 2)), st.integers(1, 4))
+def test_common_phrases_match_a_search_around_every_word(first, second, length):
+    found = [start for start in range(len(first) - length + 1) if bytes(first[start : start + length]) in bytes(second)]
+    expected = sum(any(start <= place < start + length for start in found) for place in range(len(first)))
+    assert words_in_common_phrases(first, second, length) == expected
+
+
 def test_the_randomised_svd_captures_what_the_exact_one_does(spark):
     passages, items = [prose(seed, 30) for seed in range(300)], [prose(seed, 20) for seed in range(500, 540)]
     hashes = [Words.normalized(pa.array([text])).hashes() for text in passages + items]
@@ -51,6 +65,16 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark):
     assert len(leaks) >= 594
 
 
+def test_moved_clauses_and_long_excerpts_are_leaks_but_short_ones_and_scattered_words_are_not(spark):
+    items = [words(seed, 36) for seed in range(40)]
+    leaked = [(i, text) for i, item in enumerate(items) for text in (item[24:] + item[12:24] + item[:12], item[:18])]
+    harmless = [text for item in items for text in (item[5:17], item[::-1])]
+    texts = [text for _, text in leaked] + harmless
+    docs = [(i, " ".join(words(100 + i, 60 + i) + text + words(900 + i, 60))) for i, text in enumerate(texts)]
+    leaks = find_leaks(table(spark, docs), table(spark, list(enumerate(map(" ".join, items))), ITEMS))
+    assert_same_rows(leaks.select("doc_id", "item_id"), list(enumerate(item_id for item_id, _ in leaked)))
+
+
 def test_the_answer_decides_about_a_loose_paraphrase(spark):
     question = prose(1, 40)
     docs = table(
