@@ -20,6 +20,7 @@ _CERTAIN = {
 
 _AT = r"(?: ?@ ?| ?[\[(](?i:at)[\])] ?| (?i:at) )"
 _DOT = r"(?:\.| ?[\[(](?i:dot)[\])] ?| (?i:dot) )"
+_COUNTRY = r"(?:\+\d{1,3}[ .-]?|(?:00\d{1,3}|1)[ .-])"
 # Loose patterns, which also match times, versions, order numbers and prose, and whose matches may overlap.
 _GENERATORS = (
     ("email", rf"(?<![\p{{L}}\d._%+-])[\p{{L}}\d._%+-]++{_AT}[\p{{L}}\d-]++(?:{_DOT}[\p{{L}}\d-]++){{1,5}}+(?!{_AT})"),
@@ -27,8 +28,8 @@ _GENERATORS = (
     ("ip", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){1,7}(?!\w)"),
     ("card", r"(?<!\d)\d{13,19}(?!\d)"),
     ("card", r"(?<!\d)\d{4}([ .-])\d{4,6}(?:\1\d{4,5}){1,2}(?!\d)"),
-    ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ ./-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"),
-    ("phone", r"(?<!\w)\d\d([ .-])\d\d(?:\1\d\d){2,3}(?!\d)"),
+    ("phone", rf"(?<![\w+]){_COUNTRY}?(?:\(\d{{2,5}}\)|\d{{2,5}})[ ./-]?\d{{3,4}}[ .-]?\d{{3,4}}(?!\d)"),
+    ("phone", r"(?<!\w)(?:\d{2,3}([ .-])\d\d(?:\1\d\d){2,3}|(?<![\d)][ .-])\d{3}-\d{4})(?!\d)"),
 )
 # Every span has one of these, so that most texts are done with after one quick search.
 ANY_SIGN = r"[0-9@:\[(]| (?i:dot) "
@@ -39,7 +40,9 @@ def _has(part: str, pattern: str) -> str:
 
 
 def _cue(words: str) -> str:
-    return _has("before", rf"(?iu)(?<!\p{{L}})(?:{words.replace(' ', '|')})")
+    """Whether one of the words stands shortly before the span. A ``*`` stands for any ending."""
+    choices = words.replace(" ", "|").replace("*", r"\p{L}*")
+    return _has("before", rf"(?iu)(?<!\p{{L}})(?:{choices})(?!\p{{L}})")
 
 
 FEATURES = {
@@ -57,11 +60,15 @@ FEATURES = {
     "has_wide_hex": _has("value", r"^\p{XDigit}{4}:"),
     "has_phone_grouping": _has("value", r"(?:^|\D)\d{3}\)?[ .-]\d{3}[ .-]\d{4}$"),
     "has_common_domain": _has("value", r"(?i)\b(?:com|org|net|edu|gov|io|info|uk|de|fr|es)$"),
-    "contact_cue": _cue("phone tel tél call mobil fax cell llam appel ruf contact kontakt mail e-?mail write correo"),
-    "card_cue": _cue("card visa mastercard amex credit debit paid karte kreditkarte carte tarjeta"),
-    "network_cue": _cue("ip host server client address login connect ping"),
+    "contact_cue": _cue(
+        "phone* t[eé]l t[eé]l[eé][fp]* call* dial m[oó][bv]il* fax cell ll[aá]m* appel* ruf* contact* kontakt* "
+        "mail* e-?mail* write correo"
+    ),
+    "card_cue": _cue("cards? visa mastercard amex credit debit paid karte kreditkarte carte tarjeta"),
+    "network_cue": _cue("ip ipv host* server* client* address* login connect* ping"),
     "other_cue": _cue(
-        "order invoice isbn serial tracking ref version release build item ticket total price time score"
+        "order* invoice* isbn serial tracking ref reference* version* release* build item* ticket* total price* "
+        "time* score* pages? pp"
     ),
     "continues_before": _has("before", r"(?:[\w$€£#=/]|\w[.-])$"),
     "continues_after": _has("after", r"^(?:[\w%/]|[.,-]\d)"),

@@ -36,8 +36,16 @@ _FAMILIES = (
         ("(!##) 555-####", "!##-555-####", "!##.555.####", "+1 (!##) 555-####", "+!# !## ### ###", "0! ## ## ## ##"),
         ("Call ", "Tel. ", "Fax: ", *_PLAIN_LEADS),
     ),
-    ("phone", ("0!# #### ####", "(0!) #### ####", "0!#/#######"), ("Telefon ", "phone ", *_PLAIN_LEADS)),
-    ("phone", ("!##555####", "!## ### ###", "0!#########"), ("Call me on ", "Tél : ", "mobile ", "llama al ")),
+    (
+        "phone",
+        ("0!# #### ####", "(0!) #### ####", "0!#/#######", "0!### ######", "1-8##-555-####", "00!# !## ### ###"),
+        ("Telefon ", "phone ", *_PLAIN_LEADS),
+    ),
+    (
+        "phone",
+        ("!##555####", "!## ### ###", "0!#########", "!## ## ## ##", "!##-####", "!#### ######"),
+        ("Call me on ", "Tél : ", "mobile ", "llama al "),
+    ),
     (None, ("~ at ~.~", "~ at ~.com", "~ at ~ dot ~", "~ @ #.##", "~ at #.##"), _PLAIN_LEADS),
     (None, ("1#:##:##", "#:##", "%%:%%:%%:%%:%%:%%", "a::b", "9##.!##.###.#", "#.#.#.#.#"), _PLAIN_LEADS),
     (None, ("#.#.9##.#", "!.#.#.3##"), ("version ", "Release ", "build ", "v")),
@@ -51,6 +59,7 @@ _FAMILIES = (
         ("1#########", "!#######", "!########", "19##-20##", "!# ### ###", "!#.######", "!# !# !# !#"),
         _PLAIN_LEADS,
     ),
+    (None, ("!##-1###", "!##-####", "!## !# !# !#"), ("pages ", "from ", *_PLAIN_LEADS)),
     (None, ("!#########", "!##-###-####", "4###########?", "34############?", "####-####-####"), _REFERENCE_LEADS),
 )
 

@@ -61,6 +61,21 @@ def test_the_model_adds_disguised_data_and_leaves_look_alikes(spark, model):
     assert result.columns == docs.columns and "Python" not in physical_plan(result)
 
 
+def test_national_phone_numbers_are_masked_whole_and_cues_are_whole_words(spark, model):
+    expected = {
+        "Mobile: 07700 900123": "Mobile: [PHONE]",
+        "Llámame al 612 34 56 78 mañana": "Llámame al [PHONE] mañana",
+        "Just call 1-800-555-0199 now": "Just call [PHONE] now",
+        "From abroad, dial 0044 20 7946 0958.": "From abroad, dial [PHONE].",
+        "Our telephone is 555-0142.": "Our telephone is [PHONE].",
+        "It weighs 900-1200 grams.": None,
+        "They tell us that 299 792 458 is the speed of light.": None,
+        "The cardinal counted 4111111111111112 grains.": None,
+    }
+    result = redact(table(spark, list(enumerate(expected))), model)
+    assert_same_rows(result.select("text"), [(masked or text,) for text, masked in expected.items()])
+
+
 def test_accuracy_on_examples_that_the_model_has_not_seen(spark, model):
     rows = with_personal_spans(invented_examples(spark, 1500, first=10**6), model, spans_column="found").collect()
     truth, found = ({(i, *span[:3]) for i, row in enumerate(rows) for span in row[name]} for name in ("spans", "found"))
