@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,10 +19,15 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.expressions import quoted
+from rainfare.functions.expressions import named, quoted
+from rainfare.llm.core.groups import spread_join
 from rainfare.llm.core.words import prefer_small_batches
+from rainfare.operators.ranking import number_rows
+from rainfare.sources.folders import checkpointed
 
 LEAF_CHARS = 256
+# How many logged edits of one document a task holds at a time.
+EDITS_AT_ONCE = 100_000
 
 # How tokenizers of the GPT-2 family split a text into pre-tokens.
 PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -150,14 +155,6 @@ def with_token_trees(
     return docs.withColumn(tree_column, F.arrow_udf(build, _TREE)(F.make_valid_utf8(quoted(text_column))))
 
 
-def with_edits(docs: DataFrame, log: DataFrame, id_column: str = "doc_id", edits_column: str = "edits") -> DataFrame:
-    """Give each document its rows of an edit ``log`` (the id, ``step``, ``start``, ``end``, ``inserted``) in order."""
-    edits = log.groupBy(quoted(id_column)).agg(
-        F.array_sort(F.collect_list(F.struct("step", "start", "end", "inserted"))).alias(edits_column)
-    )
-    return docs.drop(edits_column).join(edits, [id_column], "left")
-
-
 def _edited(text: str | None, stored: dict | None, edits: Sequence[dict | None], count: Count, leaf_chars: int) -> dict:
     current = text or ""
     if stored and stored["chars"][1] == len(current):
@@ -200,3 +197,41 @@ def apply_edits(
     inputs = F.struct(F.make_valid_utf8(quoted(text_column)), quoted(tree_column), quoted(edits_column))
     edited = F.arrow_udf(apply, f"struct<text: string, tree: {_TREE}>")(inputs)
     return docs.withColumns({text_column: edited["text"], tree_column: edited["tree"]})
+
+
+def apply_edit_log(
+    docs: DataFrame,
+    log: DataFrame,
+    vocabulary: Vocabulary,
+    id_column: str = "doc_id",
+    edits_at_once: int = EDITS_AT_ONCE,
+    **options,
+) -> DataFrame:
+    """``apply_edits`` from a ``log`` of the id, ``step``, ``start``, ``end`` and ``inserted``, in that order.
+
+    A document with more than ``edits_at_once`` edits gets them in several turns, which the others sit out; its
+    ``encoded_chars`` is then that of the last turn. Edits without an id or a document do nothing, those without a step
+    come first, and a repeated edit is applied again. All rows and all other columns of ``docs`` are kept.
+    """
+    # Names longer than any of the input cannot clash with one.
+    edits, more = (max(docs.columns, key=len) + ending for ending in ("_edits", "_more"))
+    turns = _in_turns(log, id_column, edits_at_once)
+    n_turns = 1 + (turns.agg(F.max("turn")).first()[0] or 0)
+    waiting, finished = docs, []
+    for turn in range(n_turns):
+        due = turns.where(F.col("turn") == turn).select("id", "edits", "more").toDF(id_column, edits, more)
+        edited = apply_edits(waiting.join(due, [id_column], "left"), vocabulary, edits_column=edits, **options)
+        edited = checkpointed(edited.drop(edits)) if turn + 1 < n_turns else edited
+        finished.append(edited.where(f"{quoted(more)} IS NOT TRUE").selectExpr(*map(quoted, docs.columns)))
+        waiting = edited.where(quoted(more)).drop(more)
+    return reduce(DataFrame.union, finished)
+
+
+def _in_turns(log: DataFrame, id_column: str, size: int) -> DataFrame:
+    """For each ``id`` and ``turn``, up to ``size`` of its ``edits`` in order, and whether ``more`` follow."""
+    log = log.selectExpr(f"{quoted(id_column)} AS id", "step", "start", "end", "inserted").where("id IS NOT NULL")
+    numbered = number_rows(log, list(map(F.col, log.columns)))
+    bounds = numbered.groupBy("id").agg(*named(low="min(ordinal)", high="max(ordinal)"))
+    turns = spread_join(numbered, bounds, "id", "ordinal").groupBy("id", *named(turn=f"(ordinal - low) div {size}"))
+    edits = "sort_array(collect_list(struct(ordinal, start, end, inserted)))"
+    return checkpointed(turns.agg(*named(edits=edits, more="max(ordinal) < max(high)")))

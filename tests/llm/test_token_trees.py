@@ -3,7 +3,7 @@ from functools import cache
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rainfare.llm.formats.token_trees import TokenTree, Vocabulary, apply_edits, with_edits, with_token_trees
+from rainfare.llm.formats.token_trees import TokenTree, Vocabulary, apply_edit_log, with_token_trees
 from rainfare.sources.tables import small_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, table
@@ -42,7 +42,7 @@ def test_saved_trees_follow_an_edit_log_and_encode_little(spark, tmp_path):
 
     log = [(1, 2, 300_000, 300_009, None), (1, 1, 5, None, " new"), (2, 1, -4, 99, "Hello"), (4, 1, None, 2, "x")]
     log = small_table(spark, log, "doc_id long, step int, start long, end long, inserted string")
-    result = apply_edits(with_edits(saved, log), vocabulary)
+    result = apply_edit_log(saved, log, vocabulary)
     once = long[:5] + " new" + long[5:]
     rows[:2] = (1, once[:300_000] + once[300_009:]), (2, "Hello")
     expected = [(i, text, count_whole(text)) for i, text in rows]
@@ -51,7 +51,24 @@ def test_saved_trees_follow_an_edit_log_and_encode_little(spark, tmp_path):
     assert set(docs.columns) < set(result.columns)
 
 
+def test_a_long_history_is_applied_in_turns(spark):
+    vocabulary, _, count_whole = tokenizer()
+    texts = {doc_id: prose(doc_id, 200) for doc_id in range(4)}
+    docs = with_token_trees(table(spark, [*texts.items(), (None, "a b")]), vocabulary)
+    log = [(None, 0, 0, 1, "x"), (99, 0, 0, 1, "x")]
+    for doc_id, n_edits in enumerate((250, 100, 101)):
+        for step in range(n_edits):
+            start = step * 37 % 500
+            log.append((doc_id, 1000 * step, start, start + 2, f" {step}"))
+            texts[doc_id] = f"{texts[doc_id][:start]} {step}{texts[doc_id][start + 2 :]}"
+    log = table(spark, log, "doc_id long, step int, start long, end long, inserted string")
+    result = apply_edit_log(docs, log, vocabulary, edits_at_once=100)
+    expected = [(doc_id, text, count_whole(text)) for doc_id, text in [*texts.items(), (None, "a b")]]
+    assert_same_rows(result.select("doc_id", "text", "token_tree.n_tokens"), expected)
+    assert result.columns == docs.columns
+
+
 def test_an_empty_table(spark):
     vocabulary = tokenizer()[0]
     log = small_table(spark, [], "doc_id long, step int, start long, end long, inserted string")
-    assert apply_edits(with_edits(with_token_trees(table(spark, []), vocabulary), log), vocabulary).collect() == []
+    assert apply_edit_log(with_token_trees(table(spark, []), vocabulary), log, vocabulary).collect() == []
