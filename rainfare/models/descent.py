@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -76,9 +77,20 @@ def stochastic_rate(training: Training, shard_rows: int = SHARD_ROWS) -> float:
     return FIRST_EPOCH_TRAVEL * math.ceil(training.train.n / shard_rows) / training.train.n
 
 
-def schedule(learning_rate: float, epochs: int, decay: float = STOCHASTIC_DECAY) -> list[float]:
+class Rate(NamedTuple):
+    """The learning rate of an epoch.
+
+    If ``per_axis``, it is divided along each principal axis of the features by their variance there. Correlated
+    features then converge as fast as independent ones.
+    """
+
+    size: float
+    per_axis: bool
+
+
+def schedule(learning_rate: float, epochs: int, decay: float = STOCHASTIC_DECAY, per_axis: bool = False) -> list[Rate]:
     """The rate of each epoch, rounded so that schedules which pass through the same rate have it in common."""
-    return [float(f"{learning_rate * decay**epoch:.12g}") for epoch in range(epochs)]
+    return [Rate(float(f"{learning_rate * decay**epoch:.12g}"), per_axis) for epoch in range(epochs)]
 
 
 def stochastic_descents(
@@ -97,8 +109,9 @@ def stochastic_descents(
     design = training.design
     size = len(design.terms) + 1
     rates = list(dict.fromkeys(chain(*schedules)))
+    axis_scales = np.linalg.pinv(training.train.mean_products[:-1, :-1], rcond=1e-10, hermitian=True)
 
-    def epoch_map(rows: np.ndarray, rate: float) -> np.ndarray:
+    def epoch_map(rows: np.ndarray, rate: Rate) -> np.ndarray:
         """The map of ``(coefficients, 1)`` made by one update for each of the ``rows``, which read ``(1, x, -y)``.
 
         Consecutive runs of rows advance side by side and their maps are then chained. A row of zeros changes nothing.
@@ -106,8 +119,9 @@ def stochastic_descents(
         padded = np.pad(rows, [(0, -len(rows) % RUNS_PER_SHARD), (0, 0)])
         maps = np.repeat(np.eye(size)[:, :, None], RUNS_PER_SHARD, axis=2)
         for row in padded.reshape(RUNS_PER_SHARD, -1, size).transpose(1, 2, 0).copy():
+            direction = axis_scales @ row[:-1] if rate.per_axis else row[:-1]
             # The implicit form of the update (Toulis and Airoldi, 2017) cannot overshoot, even on an extreme row.
-            step = row[:-1] * (2 * rate / (1 + 2 * rate * np.sum(row[:-1] ** 2, axis=0)))
+            step = direction * (2 * rate.size / (1 + 2 * rate.size * np.sum(direction * row[:-1], axis=0)))
             maps[:-1] -= step[:, None] * np.einsum("ir,ijr->jr", row, maps)
         return reduce(np.matmul, maps.transpose(2, 0, 1)[::-1])
 

@@ -75,10 +75,13 @@ def stochastic_runs(examples: DataFrame, training: Training, grid: Grid | None =
     """Stochastic descent at every point of the grid, from one shuffle.
 
     The rates and decays of the default grid are powers of one number, so its 45 epochs have only 11 different rates.
+    With that grid comes one more run with a rate per axis, for features too correlated to converge at a single rate.
     """
     rates = [stochastic_rate(training) * STOCHASTIC_DECAY**power for power in range(3)]
     decays = [STOCHASTIC_DECAY**power for power in (1, 0.5, 0)]
     points = grid_points(grid or {"learning_rate": rates, "epochs": (STOCHASTIC_EPOCHS,), "decay": decays})
+    if grid is None:
+        points.append({"learning_rate": rates[1], "epochs": STOCHASTIC_EPOCHS, "decay": decays[0], "per_axis": 1})
     return list(map(Fitted, stochastic_descents(examples, training, [schedule(**point) for point in points]), points))
 
 

@@ -28,7 +28,7 @@ DESCENTS = ("batch_gd", "sgd", "minibatch_gd")
 MODELS = ("ols", *DESCENTS, *PENALIZED_FITS)
 
 STUDY_MINIBATCH_GRID = {**MINIBATCH_GRID, "epochs": (5, 20, 40)}
-SETTINGS = ("alpha", "learning_rate", "decay", "epochs", "iterations")
+SETTINGS = ("alpha", "learning_rate", "decay", "per_axis", "epochs", "iterations")
 
 # Settings are passed over if they leave the train RMSE more than this factor above that of least squares. On a few
 # noisy rides, cross-validation alone can prefer a model that has hardly learned anything.

@@ -76,7 +76,7 @@ def test_the_study_ranks_seven_sound_models_and_saves_them(spark, awkward_dir, t
     assert set(pd.read_parquet(tmp_path / "loss_curves").model) == {"batch_gd", "sgd", "minibatch_gd"}
     assert set(pd.read_parquet(tmp_path / "settings").model) == {row.model for row in ranking} - {"ols"}
     trials = pd.read_parquet(tmp_path / "trials")
-    assert (trials.model == "sgd").sum() == 9 and (trials.model == "minibatch_gd").sum() == 36
+    assert (trials.model == "sgd").sum() == 10 and (trials.model == "minibatch_gd").sum() == 36
     chosen = trials[trials.chosen].set_index("model").train_mse
     assert [chosen[row.model] for row in ranking] == pytest.approx([row.train_rmse**2 for row in ranking])
     saved = pd.read_parquet(tmp_path / "residuals")

@@ -119,8 +119,10 @@ def test_folds_and_batches_each_cover_the_train_rows_once(training):
     assert sum(fold.n for fold in training.folds) == sum(batch.n for batch in training.batches) == training.train.n
 
 
-def test_stochastic_descent_equals_a_loop_over_the_rows_of_each_shard(rows, examples, training):
+@pytest.mark.parametrize("per_axis", [False, True])
+def test_stochastic_descent_equals_a_loop_over_the_rows_of_each_shard(rows, examples, training, per_axis):
     x, y = _train_matrix(rows)
+    along = x @ np.linalg.pinv(x.T @ x / len(x)) if per_axis else x
     shards = np.ravel(examples.where(subset_of("key") == "train").orderBy("key").select(bucket_of("key", 3)).collect())
     orders = {shard: np.random.default_rng(1) for shard in range(3)}
     expected = [np.zeros(4)]
@@ -129,11 +131,11 @@ def test_stochastic_descent_equals_a_loop_over_the_rows_of_each_shard(rows, exam
         for shard, order in orders.items():
             coefficients = expected[-1].copy()
             for i in order.permutation(np.flatnonzero(shards == shard)):
-                coefficients -= 2 * rate / (1 + 2 * rate * x[i] @ x[i]) * (x[i] @ coefficients - y[i]) * x[i]
+                coefficients -= 2 * rate / (1 + 2 * rate * along[i] @ x[i]) * (x[i] @ coefficients - y[i]) * along[i]
             average += np.mean(shards == shard) * coefficients
         expected.append(average)
     [path] = descent.stochastic_descents(
-        examples.repartition(7), training, [descent.schedule(0.004, 2)], shard_rows=500
+        examples.repartition(7), training, [descent.schedule(0.004, 2, per_axis=per_axis)], shard_rows=500
     )
     assert path == pytest.approx(np.array(expected))
 

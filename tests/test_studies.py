@@ -81,14 +81,8 @@ def test_every_descent_trial_reports_the_errors_of_its_own_weights(spark, small_
         assert best <= 1.04 * _least_squares(train)[1]
 
 
-@pytest.mark.parametrize(
-    ("job", "n_rides"),
-    [
-        *((fare_minibatch_descent, n_rides) for n_rides in (12, 20, 30)),
-        *((fare_stochastic_descent, n_rides) for n_rides in (20, 30)),
-        pytest.param(fare_stochastic_descent, 12, marks=pytest.mark.xfail(reason="Only 40 updates", strict=True)),
-    ],
-)
+@pytest.mark.parametrize("job", [fare_minibatch_descent, fare_stochastic_descent])
+@pytest.mark.parametrize("n_rides", [12, 20, 30])
 def test_descents_end_near_least_squares_on_a_few_rides(spark, small_dir, tmp_path, job, n_rides):
     add_file(tmp_path, "trips", pq.read_table(f"{small_dir}/trips.parquet")[:n_rides])
     assert max(job(spark, str(tmp_path)).collect()).train_mse <= 1.04 * _least_squares(_rides(str(tmp_path))[0])[1]
