@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.expressions import array, double, literal, named, quoted
+from rainfare.llm.core.arrays import release_memory, slices, unpack
 from rainfare.llm.core.groups import ids_and_texts
 from rainfare.llm.core.sampling import labelled_sample
-from rainfare.llm.core.words import Words, map_texts
+from rainfare.llm.core.words import PIECE_BYTES, Words, map_texts
 from rainfare.sources.folders import checkpointed
 
 # The bounds of the sample of labelled documents that the classifier is fitted on.
@@ -57,23 +58,26 @@ class DomainClassifier:
         marks = labels.selectExpr(f"bigint({quoted(id_column)}) AS id", f"string({quoted(domain_column)}) AS label")
         sample = labelled_sample(ids_and_texts(docs, id_column, text_column), marks, sample_documents, sample_bytes)
         domains, classes = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
-        features, counts = _features(sample["text"].combine_chunks())
+        texts, held_out = sample["text"].combine_chunks(), np.arange(len(classes)) % 5 == 4
 
         def counted(used: np.ndarray) -> "DomainClassifier":
-            cells = (np.repeat(classes, counts) * _N_FEATURES + features)[np.repeat(used, counts)]
-            seen = np.bincount(cells, minlength=len(domains) * _N_FEATURES).reshape(-1, _N_FEATURES)
+            seen = np.zeros((len(domains), _N_FEATURES), np.int64)
+            for piece in slices(unpack(texts)[1], PIECE_BYTES):
+                features, counts = _features(texts[piece].filter(used[piece]))
+                np.add.at(seen, (np.repeat(classes[piece][used[piece]], counts), features), 1)
             shares = seen / np.maximum(seen.sum(axis=1, keepdims=True), 1)
             return cls(tuple(domains), np.log(0.9 * shares + 0.1 / _N_FEATURES).astype(np.float32))
 
-        held_out = np.arange(len(classes)) % 5 == 4
-        trial = counted(~held_out)
+        trial, unseen = counted(~held_out), _features(texts.filter(held_out))
 
         def held_out_loss(sharpness: float) -> float:
-            posteriors = replace(trial, sharpness=sharpness).posteriors(features, counts)
-            return -np.log(posteriors[held_out, classes[held_out]] + 1e-12).sum()
+            posteriors = replace(trial, sharpness=sharpness).posteriors(*unseen)
+            return -np.log(posteriors[np.arange(len(posteriors)), classes[held_out]] + 1e-12).sum()
 
         sharpness = min(_SHARPNESS_GRID, key=held_out_loss) if held_out.any() else 1.0
-        return replace(counted(np.ones(len(classes), bool)), sharpness=sharpness)
+        model = replace(counted(np.ones(len(classes), bool)), sharpness=sharpness)
+        release_memory()
+        return model
 
     def posteriors(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
         owners = np.repeat(np.arange(len(counts)), counts)

@@ -151,6 +151,7 @@ def _fit_sentences(
     kernel: SubsequenceKernel, landmarks: pa.Array, toxic: list[Sentences], clean: Sentences
 ) -> ToxicityModel:
     to_features = kernel.nystroem_map(landmarks)
+    release_memory()
     features = np.empty((sum(len(each.lengths) for each in (clean, *toxic)), to_features.shape[1]), np.float32)
     done = 0
     for each in (clean, *toxic):
@@ -159,6 +160,7 @@ def _fit_sentences(
             of_words = kernel.times(some.vocabulary, landmarks, to_features)
             features[done : done + len(chosen)] = sum_rows(of_words, some.codes, some.lengths)
             done += len(chosen)
+    release_memory()
     signs = np.where(np.arange(len(features)) < len(clean.lengths), -1.0, 1.0)
     weights, bias = fit_svm(features, signs, np.full(len(signs), _COST))
     return ToxicityModel(kernel, landmarks, to_features @ weights, bias)
