@@ -3,6 +3,8 @@
 A classifier gives each document its *membership*: a probability for every domain. With rates ``r``, a domain expects
 the sum of ``r * tokens * membership`` over all documents. Projected gradient descent finds the rates between 0 and a
 limit that bring those sums closest to the targets. Known groups, such as sources, join in as further domains.
+There may be any number of them: as a document has one source, each is eliminated from a step's equations on its own,
+and its sums and steps stay in a table.
 """
 
 import warnings
@@ -11,21 +13,25 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.functions.expressions import array, double, literal, named, quoted
+from rainfare.functions.expressions import array, double, named, quoted
 from rainfare.llm.core.arrays import release_memory, slices, unpack
 from rainfare.llm.core.groups import ids_and_texts
 from rainfare.llm.core.sampling import labelled_sample
 from rainfare.llm.core.words import PIECE_BYTES, Words, map_texts
+from rainfare.models.moments import sum_products
+from rainfare.operators.joins import lookup_join
 from rainfare.sources.folders import checkpointed
+from rainfare.sources.tables import small_table
 
 # The bounds of the sample of labelled documents that the classifier is fitted on.
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_BYTES = 8 * 1024**2
 
 _N_FEATURES = 2**16
+_SOURCES_PER_TASK = 50_000
 _SHARPNESS_GRID = 2.0 ** np.arange(-6, 3)
 
 
@@ -100,34 +106,42 @@ class DomainClassifier:
         return map_texts(classify, text_column, "struct<n_tokens: long, posterior: array<double>>")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Rates:
-    """A descent, each step of which adds ``membership @ step`` to a document's rate and clips it to its bounds.
+    """A descent, each step of which adds ``membership @ step`` and a shift to a document's rate, and clips the sum.
 
-    Any task can thus replay a document's rate from its membership, and no step has to store or shuffle rates.
+    The table ``sources`` has each ``source`` with its ``shifts``, one for every step. Any task can thus replay a
+    document's rate from its membership and its source's row, and no step has to store rates.
     """
 
     max_rate: float
+    sources: DataFrame
     steps: tuple[np.ndarray, ...] = ()
 
-    def of(self, memberships: np.ndarray) -> np.ndarray:
-        rates = np.full(len(memberships), min(1.0, self.max_rate))
-        for step in self.steps:
-            rates = np.clip(rates + memberships @ step, 0, self.max_rate)
-        return rates
+    def of(self, memberships: np.ndarray, shifts: np.ndarray | float = 0.0) -> np.ndarray:
+        return _replay(self.max_rate, self.steps, memberships, shifts)
+
+    def with_shifts(self, rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, self.sources.select("source", "shifts"), "source")
 
-    def column(self, membership: Column) -> Column:
+    def column(self, membership: Column, shifts: Column) -> Column:
         """The same replay as an expression, so that a task which classifies texts needs no second Python worker."""
 
-        def replay(shares: Column) -> Column:
-            def advance(rate: Column, step: Column) -> Column:
-                moved = F.aggregate(F.zip_with(shares, step, lambda a, b: a * b), rate, lambda a, b: a + b)
-                return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(self.max_rate)))
+        def move(step: Column, shift: Column) -> Column:
+            return F.aggregate(F.zip_with(membership, step, lambda a, b: a * b), shift, lambda a, b: a + b)
+
+        def advance(rate: Column, moved: Column) -> Column:
+            return F.least(F.greatest(rate + moved, F.lit(0.0)), F.lit(float(self.max_rate)))
 
-            steps = F.expr(array(array(map(double, step)) for step in self.steps)).cast("array<array<double>>")
-            return F.aggregate(steps, F.lit(min(1.0, float(self.max_rate))), advance)
+        steps = F.expr(array(array(map(double, step)) for step in self.steps)).cast("array<array<double>>")
+        return F.aggregate(F.zip_with(steps, shifts, move), F.lit(min(1.0, float(self.max_rate))), advance)
 
-        return F.transform(F.array(membership), replay)[0]
+
+def _replay(max_rate: float, steps: tuple, memberships: np.ndarray, shifts: np.ndarray | float) -> np.ndarray:
+    rates = np.full(len(memberships), min(1.0, max_rate))
+    for step, shift in zip(steps, np.broadcast_to(shifts, (len(memberships), len(steps))).T):
+        rates = np.clip(rates + memberships @ step + shift, 0, max_rate)
+    return rates
 
 
 def _matrix(memberships: pa.Array) -> np.ndarray:
@@ -135,52 +149,107 @@ def _matrix(memberships: pa.Array) -> np.ndarray:
     return values.reshape(len(memberships), len(values) // max(1, len(memberships)))
 
 
-def _weighted_moments(members: DataFrame, rates: Rates, size: int) -> np.ndarray:
-    """The sum of ``rate * n_tokens`` times the outer square of ``(*membership, 1)``; tokens in the last row."""
+def _with_expected(members: DataFrame, rates: Rates, n_domains: int, n_tasks: int) -> DataFrame:
+    """Add to each source of the ``rates`` its ``expected`` tokens, and their ``part0``, ``part1``, ... by domain."""
+    sums, max_rate, steps = ["expected", *(f"part{i}" for i in range(n_domains))], rates.max_rate, rates.steps
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size + 1, size + 1))
-        for batch in batches:
-            memberships = _matrix(batch["membership"])
-            extended = np.column_stack([memberships, np.ones(len(batch))])
-            total += extended.T * (rates.of(memberships) * batch["n_tokens"].to_numpy()) @ extended
-        yield pa.record_batch([np.arange(total.size), total.ravel()], ["cell", "value"])
+        for batch in filter(len, batches):
+            memberships, sources = _matrix(batch["membership"]), batch["source"].dictionary_encode()
+            tokens = _replay(max_rate, steps, memberships, _matrix(batch["shifts"])) * batch["n_tokens"].to_numpy()
+            totals = (np.bincount(sources.indices.to_numpy(), tokens * shares) for shares in (1, *memberships.T))
+            yield pa.record_batch([sources.dictionary, *totals], ["source", *sums])
 
-    moments = np.zeros((size + 1, size + 1))
-    for cell, value in members.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value").collect():
-        moments.flat[cell] = value
-    return moments
+    schema = ", ".join(["source string", *(f"{name} double" for name in sums)])
+    parts = rates.with_shifts(members.select("source", "n_tokens", "membership")).mapInArrow(add_up, schema)
+    kept = {name: f"first({name}, true)" for name in rates.sources.columns if name != "source"}
+    totals = named(**kept, **{name: f"coalesce(sum({name}), 0D)" for name in sums})
+    sources = parts.unionByName(rates.sources, allowMissingColumns=True).groupBy("source").agg(*totals)
+    return checkpointed(sources.coalesce(n_tasks))
+
+
+def _second_moments(rows: DataFrame, values: list[str], weight: str) -> np.ndarray:
+    scaled = rows.selectExpr("1D AS one", *(f"{value} * sqrt({weight}) AS x{i}" for i, value in enumerate(values)))
+    return sum_products(scaled, len(values) + 1)[1:, 1:]
 
 
 def fit_rates(
-    members: DataFrame, targets: np.ndarray, max_rate: float, tolerance: float = 1e-4, max_steps: int = 200
+    members: DataFrame,
+    targets: np.ndarray,
+    max_rate: float,
+    tolerance: float = 1e-4,
+    max_steps: int = 200,
+    source_targets: DataFrame | None = None,
 ) -> Rates:
     """Least squares between the expected tokens of ``members`` (``n_tokens``, ``membership``) and the ``targets``.
 
-    Each step is one aggregation. Residuals are weighted by the inverse of the memberships' second moments, which makes
-    1 the right step size however much domains overlap. The descent starts from a rate of 1, and ends once a step moves
-    no domain by more than ``tolerance`` of the largest target. It warns if ``max_steps`` are not enough for that.
+    With ``source_targets`` (``source``, ``target``), each member also has a ``source`` of that table, never null.
+
+    Each step reads the members once. Residuals are weighted by the inverse of the memberships' second moments, which
+    makes 1 the right step size however much domains overlap. The descent starts from a rate of 1, and ends once a step
+    moves no domain by more than ``tolerance`` of the largest target, and no source by more than that share of its own
+    size or target. It warns if ``max_steps`` are not enough for that.
     """
-    rates = Rates(max_rate)
-    moments = _weighted_moments(members, rates, len(targets))
-    inverse = np.linalg.pinv(moments[:-1, :-1] / min(1.0, max_rate), rcond=1e-10, hermitian=True)
-    expected, enough = moments[-1, :-1], tolerance * targets.max(initial=0)
+    if source_targets is None:
+        members = members.withColumn("source", F.lit(""))
+        source_targets = small_table(members.sparkSession, [("", None)], "source string, target double")
+    size, start = len(targets), double(min(1.0, max_rate))
+    parts, means = ([f"{name}{i}" for i in range(size)] for name in ("part", "mean"))
+    unshifted = checkpointed(source_targets.selectExpr("source", "target", "CAST(array() AS array<double>) AS shifts"))
+    n_tasks = 1 + unshifted.count() // _SOURCES_PER_TASK
+    rates = Rates(max_rate, unshifted.coalesce(n_tasks))
+    # A source without tokens or a target has no equation. Its ``tokens`` are null, and it is never shifted.
+    sources = (
+        _with_expected(members, rates, size, n_tasks)
+        .selectExpr("*", f"if(expected > 0 AND target IS NOT NULL, expected / {start}, NULL) AS tokens")
+        .selectExpr("*", *(f"{part} / {start} / tokens AS {mean}" for part, mean in zip(parts, means)))
+        .withColumn("earlier", F.col("expected"))
+    )
+
+    def progress(sources: DataFrame) -> list[np.ndarray]:
+        """The domains' tokens, what they gain as the sources meet their targets, and the worst source gap and move."""
+        terms = [*parts, *(f"{mean} * (target - expected)" for mean in means)]
+        gaps = (f"abs(expected - {other}) / tokens / greatest(1D, target / tokens)" for other in ("target", "earlier"))
+        row = sources.selectExpr(*(f"sum({term})" for term in terms), *(f"max({gap})" for gap in gaps)).first()
+        return np.split(np.array([value or 0.0 for value in row]), [size, 2 * size])
+
+    moments = _second_moments(members, [f"membership[{i}]" for i in range(size)], "n_tokens")
+    values, vectors = np.linalg.eigh(moments - _second_moments(sources.where("tokens > 0"), means, "tokens"))
+    free = values > 1e-10 * moments.trace()
+    inverse, tied = vectors[:, free] / values[free] @ vectors[:, free].T, vectors[:, ~free]
+
+    # Where a source decides the domain, their targets can contradict each other. Both give way by least squares.
+    expected, gained, _ = progress(sources)
+    stiffness = tied.T @ (np.eye(size) + _second_moments(sources.where("tokens > 0"), means, "1D")) @ tied
+    given = tied @ np.linalg.solve(stiffness, tied.T @ (targets - expected - gained))
+    targets, sources = targets - given, sources.withColumn("target", F.expr(f"target + {_dot(means, given)}"))
+
     for _ in range(max_steps):
-        rates = Rates(max_rate, (*rates.steps, inverse @ (targets - expected)))
-        earlier, expected = expected, _weighted_moments(members, rates, len(targets))[-1, :-1]
-        if min(np.abs(expected - other).max(initial=0) for other in (targets, earlier)) <= enough:
+        step = inverse @ (targets - expected - gained)
+        shifts = f"array_append(shifts, coalesce((target - expected) / tokens - {_dot(means, step)}, 0D)) AS shifts"
+        shifted = sources.selectExpr("source", "target", "tokens", *means, "expected AS earlier", shifts)
+        rates = Rates(max_rate, shifted, (*rates.steps, step))
+        earlier, sources = expected, _with_expected(members, rates, size, n_tasks)
+        expected, gained, source_gaps = progress(sources)
+        gaps = np.abs(expected - [targets, earlier]).max(axis=1, initial=0)
+        if np.any((gaps <= tolerance * targets.max(initial=0)) & (source_gaps <= tolerance)):
             return rates
     warnings.warn(f"The mix was still moving after {max_steps} steps", RuntimeWarning, stacklevel=2)
     return rates
 
 
+def _dot(columns: list[str], values: np.ndarray) -> str:
+    return f"({' + '.join(['0D', *(f'{name} * {double(value)}' for name, value in zip(columns, values))])})"
+
+
 @dataclass(frozen=True)
 class Mix:
     """The wanted mix.
 
     Attributes:
         domain_weights: The weight of each domain of the classifier; one that is left out weighs nothing.
-        source_weights: Optional weights of the sources. The key None stands for all that are null or not listed.
+        source_weights: Optional weights of the sources, as a mapping or as a table (``source``, ``weight``) of any
+            size. The source None stands for all that are null or not listed.
         size: The tokens of the result as a multiple of those of the input.
         max_rate: How often a document may be repeated on average.
 
@@ -188,7 +257,7 @@ class Mix:
     """
 
     domain_weights: Mapping[str, float]
-    source_weights: Mapping[str | None, float] = field(default_factory=dict)
+    source_weights: Mapping[str | None, float] | DataFrame = field(default_factory=dict)
     size: float = 1.0
     max_rate: float = 4.0
 
@@ -209,46 +278,73 @@ def with_rates(
     no tokens and equal posteriors, and texts of any length count in full. Every row is kept, repeated or not, with all
     its columns except earlier ones of these five names. An empty table gives no rows.
     """
-    sources = [name for name in mix.source_weights if name is not None]
-    listed = [f"string({quoted(source_column)}) <=> {literal(name)}" for name in sources]
-    flags = [*listed, f"NOT ({' OR '.join(['false', *listed])})"] if mix.source_weights else []
-    classified = classifier.classify(text_column)
-    membership = F.concat(classified["posterior"], F.expr(f"CAST({array(flags)} AS array<double>)"))
-    members = checkpointed(docs.select(classified["n_tokens"].alias("n_tokens"), membership.alias("membership")))
-
-    n_domains = len(classifier.domains)
-    weights = [mix.domain_weights.get(name, 0) for name in classifier.domains]
-    weights += [mix.source_weights.get(name, 0) for name in [*sources, None][: len(flags)]]
-    targets = _targets(members, np.array(weights, float), n_domains, mix.size)
-    rate = fit_rates(members, targets, mix.max_rate).column(membership)
-
-    names = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
-    likeliest = F.array_position(classified["posterior"], F.array_max(classified["posterior"])) - 1
-    draw = F.expr(f"pmod(xxhash64({seed}, {quoted(id_column)}, {quoted(text_column)}), {2**40}) / {2**40}D")
-    return docs.withColumns(
-        {
-            "n_tokens": classified["n_tokens"],
-            "posterior": F.map_from_arrays(names, classified["posterior"]),
-            "domain": F.get(names, likeliest.cast("int")),
-            "rate": rate,
-            "n_copies": F.floor(rate + draw).cast("int"),
-        }
+    weights, classified = _source_weights(docs.sparkSession, mix), classifier.classify(text_column)
+    draw = f"pmod(xxhash64({seed}, {quoted(id_column)}, {quoted(text_column)}), {2**40}) / {2**40}D"
+    rows = docs.select(
+        *named(row="struct(*)", draw=draw, source=_source_key("NULL" if weights is None else quoted(source_column))),
+        classified["n_tokens"].alias("n_tokens"),
+        classified["posterior"].alias("membership"),
     )
-
-
-def _targets(members: DataFrame, weights: np.ndarray, n_domains: int, size: float) -> np.ndarray:
-    """Share out the wanted tokens among the domains to which some text most likely belongs, and among the sources."""
+    members, source_targets = checkpointed(rows.select("source", "n_tokens", "membership")), None
+    if weights is not None:
+        weighted = lookup_join(members, weights, "source")
+        members = checkpointed(weighted.withColumn("source", F.expr("if(weight IS NULL, '', source)")))
+        source_targets = _source_targets(members, mix.size)
+    targets = _targets(members, np.array([mix.domain_weights.get(name, 0) for name in classifier.domains]), mix.size)
+    rates = fit_rates(members, targets, mix.max_rate, source_targets=source_targets)
+
+    rest = rates.sources.where("source = ''").first()
+    shifts = F.expr(array(map(double, rest.shifts if rest else np.zeros(len(rates.steps)))))
+    if weights is not None:
+        rows, shifts = rates.with_shifts(rows), F.coalesce("shifts", shifts)
+    rate = rates.column(F.col("membership"), shifts)
+    names = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
+    columns = {name: F.col("row")[name] for name in docs.columns} | {
+        "n_tokens": F.col("n_tokens"),
+        "posterior": F.map_from_arrays(names, "membership"),
+        "domain": F.get(names, F.expr("int(array_position(membership, array_max(membership))) - 1")),
+        "rate": rate,
+        "n_copies": F.floor(rate + F.col("draw")).cast("int"),
+    }
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _source_key(source: str) -> str:
+    """A source as a join key that is never null. The empty key belongs to the null source alone."""
+    return f"coalesce(concat('=', string({source})), '')"
+
+
+def _source_weights(spark: SparkSession, mix: Mix) -> DataFrame | None:
+    """The ``weight`` of each listed ``source``, by its key, or None if the mix leaves the sources free."""
+    weights = mix.source_weights
+    if isinstance(weights, Mapping):
+        if not weights:
+            return None
+        weights = small_table(spark, zip(weights, map(float, weights.values())), "source string, weight double")
+    keyed = weights.select(*named(source=_source_key("source"), weight="double(weight)"))
+    return checkpointed(keyed.groupBy("source").agg(*named(weight="sum(weight)")))
+
+
+def _source_targets(members: DataFrame, size: float) -> DataFrame:
+    """Share out the wanted tokens among the sources that have some, by ``weight``, or by size if none has weight."""
+    figures = named(tokens="sum(n_tokens)", weight="coalesce(max(if(n_tokens > 0, weight, NULL)), 0D)")
+    sources = members.groupBy("source").agg(*figures)
+    tokens, weight = sources.selectExpr("sum(tokens)", "sum(weight)").first()
+    share = f"weight * {double(tokens / weight)}" if weight else "tokens"
+    return sources.selectExpr("source", f"{double(size)} * {share} AS target")
+
+
+def _targets(members: DataFrame, weights: np.ndarray, size: float) -> np.ndarray:
+    """Share out the wanted tokens among the domains to which some text most likely belongs."""
     cells = members.where("n_tokens > 0").selectExpr(
-        "n_tokens", f"array_max(slice(membership, 1, {n_domains})) AS best", "posexplode(membership) AS (place, share)"
+        "n_tokens", "array_max(membership) AS best", "posexplode(membership) AS (place, share)"
     )
-    figures = named(tokens="sum(n_tokens * share)", found="any(share >= coalesce(best, 1))")
+    figures = named(tokens="sum(n_tokens * share)", found="any(share >= best)")
     tokens, targets = np.zeros(len(weights)), np.zeros(len(weights))
     for place, total, found in cells.groupBy("place").agg(*figures).collect():
         tokens[place], targets[place] = total, weights[place] * found
-    for family in (slice(n_domains), slice(n_domains, None)):
-        shares = targets[family] if targets[family].any() else tokens[family]
-        targets[family] = size * tokens[family].sum() * shares / (shares.sum() or 1)
-    return targets
+    shares = targets if targets.any() else tokens
+    return size * tokens.sum() * shares / (shares.sum() or 1)
 
 
 def resample(rated: DataFrame) -> DataFrame:

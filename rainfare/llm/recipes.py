@@ -12,8 +12,6 @@ from rainfare.sources.tables import read_as_stored
 HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
-# Sources with a smaller share of the text are mixed as one, so at most a hundred have a target of their own.
-MIN_SOURCE_SHARE = 0.01
 
 
 def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -31,7 +29,5 @@ def with_balanced_rates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     reviewed = corpus.select("doc_id", "lang").join(read_as_stored(spark, data_dir, "labels"), "doc_id", "semi")
     classifier = DomainClassifier.fit(corpus, reviewed.where(F.col("lang").isin(*LANGUAGE_WEIGHTS)), "lang")
 
-    sizes = docs.groupBy("source").agg(*named(size="coalesce(sum(octet_length(text)), 0)"))
-    large = F.col("size") > MIN_SOURCE_SHARE * sizes.agg(F.sum("size")).scalar()
-    pooled = sizes.withColumn("source", F.when(large, F.col("source"))).groupBy("source").agg(F.sqrt(F.sum("size")))
-    return with_rates(docs, classifier, Mix(LANGUAGE_WEIGHTS, dict(sorted(pooled.collect(), key=str))))
+    weights = docs.groupBy("source").agg(*named(weight="sqrt(coalesce(sum(octet_length(text)), 0))"))
+    return with_rates(docs, classifier, Mix(LANGUAGE_WEIGHTS, weights))

@@ -3,7 +3,7 @@ import pytest
 
 from rainfare.llm.filters.mixing import DomainClassifier, Mix, fit_rates, resample, with_rates
 from rainfare.llm.jobs import mixing_rates
-from rainfare.llm.recipes import LANGUAGE_WEIGHTS
+from rainfare.llm.recipes import LANGUAGE_WEIGHTS, with_balanced_rates
 from rainfare.sources.tables import read_as_stored, small_table
 from tests.comparison import physical_plan
 from tests.llm.corpus import table, words
@@ -60,6 +60,32 @@ def test_resampling_meets_domain_and_source_weights_despite_odd_rows(spark, clas
     assert physical_plan(resample(rated)).count(") ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("n_hot, broadcasts", [(600, True), (600, False), (0, True)])
+def test_each_of_hundreds_of_sources_is_weighted_by_the_root_of_its_size(spark, tmp_path, request, n_hot, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    small = [None, "", *(f"site{i}" for i in range(298))]
+    sources = ["hot"] * n_hot + [name for i, name in enumerate(small) for _ in range(2 + i % 3 * 2)]
+    kinds = [("en", SYLLABLES["law"]), ("de", SYLLABLES["code"])]
+    rows = [(i, " ".join(words(i, 30, kinds[i % 2][1])), kinds[i % 2][0], name) for i, name in enumerate(sources)]
+    docs = table(spark, rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id").write.parquet(f"{tmp_path}/labels.parquet")
+
+    rated = with_balanced_rates(spark, docs, str(tmp_path)).toPandas()
+    shares = rated.rate * rated.n_tokens / rated.n_tokens.sum()
+    roots = np.sqrt(rated.text.str.len().groupby(rated.source, dropna=False).sum())
+    assert len(rated) == len(rows)
+    np.testing.assert_allclose(shares.groupby(rated.source, dropna=False).sum(), roots / roots.sum(), rtol=5e-3)
+    assert shares[rated.lang == "en"].sum() == pytest.approx(2 / 3, abs=1e-3)
+
+
+def test_a_source_and_a_domain_of_the_same_texts_meet_halfway(spark, classifier):
+    rows = [(i, " ".join(words(0, 200, SYLLABLES[t])), t, t) for i, t in enumerate(["law", "code"] * 3)]
+    rated = with_rates(table(spark, rows, SCHEMA), classifier, Mix({"law": 9, "code": 1}, {"law": 1, "code": 1}))
+    assert dict(rated.select("source", "rate").collect()) == pytest.approx({"law": 1.4, "code": 0.6}, abs=1e-3)
+
+
 def test_an_empty_table_and_no_labels(spark, classifier):
     docs = table(spark, corpus_rows()[:9], SCHEMA)
     assert resample(with_rates(docs.limit(0), classifier, Mix({"law": 1}))).collect() == []
