@@ -2,24 +2,26 @@
 
 Every passage of every document is compared with the items in a latent space, where it lies; no text is shuffled.
 Around each candidate, the longest common subsequence of words and the item's answer decide. Phrases that a paraphrase
-has moved count like words of that subsequence, and a long verbatim excerpt is a leak by itself.
+has moved count like words of that subsequence, and a long verbatim excerpt is a leak by itself. Such an excerpt can
+be far from its item in the latent space, so every run of words is also looked up by its hash.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rainfare.functions.expressions import named, quoted
-from rainfare.llm.core.arrays import runs
+from rainfare.llm.core.arrays import GOLDEN, runs
 from rainfare.llm.core.groups import dealt, ids_and_texts
 from rainfare.llm.core.words import Words, map_texts, text_pieces
 from rainfare.llm.filters.latent import PASSAGE_WORDS, LatentIndex, Passages, TermWeights
@@ -44,7 +46,7 @@ class LeakRules:
             in order or as phrases in any order.
         min_overlap_with_answer: The share that is enough if the item's answer stands there too.
         phrase_words: The length of such a phrase.
-        excerpt_words: So many consecutive words of an item make a leak whatever their share.
+        excerpt_words: So many consecutive words of an item make a leak whatever their share and cosine.
         answer_words: How many final words serve as the answer of an item that has none.
         min_words: Shorter items are ignored, because they occur by chance.
         rank: The dimensions of the latent space.
@@ -120,6 +122,37 @@ def _verify(query: _Query, words: np.ndarray, starts: np.ndarray, rules: LeakRul
     return best
 
 
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` words."""
+    hashes = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for skipped in range(length):
+        hashes *= GOLDEN
+        hashes += words[skipped : skipped + len(hashes)]
+    return hashes
+
+
+class _Excerpts:
+    """Every run of ``length`` words in a panel's queries. A shorter query is one run."""
+
+    def __init__(self, queries: list[_Query], length: int) -> None:
+        self._lengths = {min(length, len(query.words)) for query in queries}
+        each = [_run_hashes(query.words, min(length, len(query.words))) for query in queries]
+        hashes, columns = np.concatenate(each), np.repeat(np.arange(len(each)), list(map(len, each)))
+        self._hashes, self._columns = np.sort(hashes), columns[np.argsort(hashes)]
+
+    def held(self, passages: Passages, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each excerpt that begins in the passages: the last one that has its first word, and its queries."""
+        first, end = passages.starts[0], passages.starts[-1] + PASSAGE_WORDS
+        for length in self._lengths:
+            hashes = _run_hashes(words[first : end + length - 1], length)
+            places = np.flatnonzero(pc.is_in(hashes, pa.array(self._hashes)).to_numpy(zero_copy_only=False))
+            rows = np.searchsorted(passages.starts, first + places, "right") - 1
+            inside = first + places + length <= offsets[passages.owners[rows] + 1]
+            bounds = (np.searchsorted(self._hashes, hashes[places[inside]], side) for side in ("left", "right"))
+            for row, low, high in zip(rows[inside], *bounds):
+                yield row, self._columns[low:high]
+
+
 @dataclass(frozen=True)
 class _Search:
     """Panels of queries with their latent indexes, for one scan of the corpus."""
@@ -135,19 +168,28 @@ class _Search:
         passages = Passages.of(hashes, words.offsets, stride=PASSAGE_WORDS // 2)
         for first in range(0, len(passages.starts), _PASSAGES_AT_ONCE):
             some = Passages(*(values[first : first + _PASSAGES_AT_ONCE] for values in vars(passages).values()))
-            for query, owner, starts, cosine in self._candidates(some, len(texts)):
+            for query, owner, starts, cosine in self._candidates(some, hashes, words.offsets):
                 low, high = words.offsets[owner : owner + 2]
                 if leak := _verify(query, hashes[low:high], starts - low, self.rules):
                     yield owner, query.item_id, cosine, *leak
 
-    def _candidates(self, passages: Passages, n_texts: int) -> Iterator[tuple[_Query, int, np.ndarray, float]]:
-        """Each query and text that are close, with the starts of the close passages and their best cosine."""
-        for queries, index in zip(self.panels, self.indexes):
+    @cached_property
+    def _excerpts(self) -> list[_Excerpts]:
+        return [_Excerpts(queries, self.rules.excerpt_words) for queries in self.panels]
+
+    def _candidates(
+        self, passages: Passages, words: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[_Query, int, np.ndarray, float]]:
+        """Each query and text that are close or share an excerpt, with those passages' starts and best cosine."""
+        for queries, index, excerpts in zip(self.panels, self.indexes, self._excerpts):
             cosines = index.cosines(passages)
-            close = np.flatnonzero(cosines.max(axis=1) >= self.rules.min_cosine)
-            columns, rows = np.nonzero(cosines[close].T >= self.rules.min_cosine)
+            chosen = cosines >= self.rules.min_cosine
+            for row, holders in excerpts.held(passages, words, offsets):
+                chosen[row, holders] = True
+            close = np.flatnonzero(chosen.any(axis=1))
+            columns, rows = np.nonzero(chosen[close].T)
             rows = close[rows]
-            for start, count in zip(*runs(columns * n_texts + passages.owners[rows])):
+            for start, count in zip(*runs(columns * len(offsets) + passages.owners[rows])):
                 found, column = rows[start : start + count], columns[start]
                 best = float(cosines[found, column].max())
                 yield queries[column], passages.owners[found[0]], passages.starts[found], best

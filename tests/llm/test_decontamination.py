@@ -75,6 +75,18 @@ def test_moved_clauses_and_long_excerpts_are_leaks_but_short_ones_and_scattered_
     assert_same_rows(leaks.select("doc_id", "item_id"), list(enumerate(item_id for item_id, _ in leaked)))
 
 
+def test_thirteen_words_are_a_leak_however_common_each_of_them_is(spark):
+    common = [f"common{i}" for i in range(13)]
+    item = [f"rare{i}" for i in range(46)]
+    item[20:20] = common
+    texts = [words(i, i) + common + words(100 + i, i % 3 * 20) for i in range(40)]
+    texts += [words(i, 9) + common[::-1] for i in range(300)] + [common[:12], common[12:], common[1:]]
+    docs = table(spark, list(enumerate(map(" ".join, texts))))
+    leaks = find_leaks(docs, table(spark, [(1, " ".join(item))], ITEMS)).collect()
+    assert {leak.doc_id for leak in leaks} == set(range(40))
+    assert min(leak.cosine for leak in leaks) < LeakRules().min_cosine
+
+
 def test_the_answer_decides_about_a_loose_paraphrase(spark):
     question = prose(1, 40)
     docs = table(
