@@ -32,6 +32,11 @@ def byte_table(gaps: str) -> bytes:
 _WHITE_SPACE_ONLY = byte_table("")
 _ALL_PUNCTUATION = byte_table(string.punctuation)
 
+# What stands in for a word, or for the end of one, in scripts without spaces. All of them take three bytes or more.
+_UNSPACED_WORD = r"\p{Han}|\p{Katakana}[\p{Katakana}\x{30FC}]*"
+_UNSPACED_END = r"[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}][\p{M}\x{0E30}-\x{0E33}\x{0EB0}-\x{0EB3}\x{0F0B}]+"
+_THREE_BYTE_LEAD = 0xE0
+
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes that start at each position, as one integer. Zeros follow the end."""
@@ -79,6 +84,14 @@ class Words:
         blank_wide_punctuation(data)
         return cls.between_spaces(data, offsets)
 
+    @classmethod
+    def segmented(cls, texts: pa.Array) -> "Words":
+        """Like ``normalized``, but scripts without spaces are parted too: into ideographs, kana runs or syllables."""
+        if unpack(texts)[0].max(initial=0) >= _THREE_BYTE_LEAD:
+            texts = pc.replace_substring_regex(texts, _UNSPACED_WORD, r" \0 ")
+            texts = pc.replace_substring_regex(texts, _UNSPACED_END, r"\0 ")
+        return cls.normalized(texts)
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)

@@ -7,6 +7,7 @@ be far from its item in the latent space, so every run of words is also looked u
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -21,13 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rainfare.functions.expressions import named, quoted
-from rainfare.llm.core.arrays import GOLDEN, runs
+from rainfare.llm.core.arrays import GOLDEN, offsets_of, runs
 from rainfare.llm.core.groups import dealt, ids_and_texts
 from rainfare.llm.core.words import Words, map_texts, text_pieces
 from rainfare.llm.filters.latent import PASSAGE_WORDS, LatentIndex, Passages, TermWeights
 from rainfare.sources.folders import checkpointed
 
-# A longer item is cut into equal parts, any of which counts as a leak.
+# A longer item is cut into overlapping parts, any of which counts as a leak.
 QUERY_WORDS = 64
 
 _PASSAGES_AT_ONCE = 8192
@@ -48,7 +49,7 @@ class LeakRules:
         phrase_words: The length of such a phrase.
         excerpt_words: So many consecutive words of an item make a leak whatever their share and cosine.
         answer_words: How many final words serve as the answer of an item that has none.
-        min_words: Shorter items are ignored, because they occur by chance.
+        min_words: Shorter items are left out, because they occur by chance. A warning counts them.
         rank: The dimensions of the latent space.
         panel_queries: About how many items share one latent space.
         panels_at_once: How many panels a task holds, at some 15 MB each. Together they read the corpus twice.
@@ -163,7 +164,7 @@ class _Search:
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """For each leak: its text's place, the item's id, the cosine, the overlap and whether it has the answer."""
-        words = Words.normalized(texts)
+        words = Words.segmented(texts)
         hashes = words.hashes()
         passages = Passages.of(hashes, words.offsets, stride=PASSAGE_WORDS // 2)
         for first in range(0, len(passages.starts), _PASSAGES_AT_ONCE):
@@ -215,7 +216,12 @@ class _Benchmark:
         answer = quoted(answer_column) if answer_column else "NULL"
         items = items.selectExpr("bigint(item_id) AS item_id", "string(text) AS text", f"string({answer}) AS answer")
         queries = checkpointed(_queries(items, rules))
-        return cls(queries, math.ceil(queries.count() / rules.panel_queries), rules)
+        figures = ("count_if(NOT too_short)", "count_if(too_short)", "min(if(too_short, item_id, NULL))")
+        n_queries, n_short, example = queries.selectExpr(*figures).first()
+        if n_short:
+            message = f"{n_short} benchmark item(s) under min_words={rules.min_words} are not searched for"
+            warnings.warn(f"{message}, such as item {example}", RuntimeWarning, stacklevel=3)
+        return cls(queries.where("NOT too_short"), math.ceil(n_queries / rules.panel_queries), rules)
 
     def searches(self, texts: DataFrame) -> Iterator[_Search]:
         """Fit the panels' indexes to ``texts``, ``panels_at_once`` at a time."""
@@ -236,21 +242,30 @@ class _Benchmark:
         return reduce(DataFrame.union, found, texts.sparkSession.createDataFrame(_LEAK.empty_table()))
 
 
+def _parts(words: np.ndarray, excerpt_words: int) -> list[np.ndarray]:
+    """Equal parts of an item, and one more across each cut, so that every excerpt lies whole in some part."""
+    parts = np.array_split(words, math.ceil(len(words) / QUERY_WORDS))
+    reach = max(excerpt_words - 1, len(parts[0]) // 2)
+    return parts + [words[max(0, cut - reach) : cut + reach] for cut in offsets_of(list(map(len, parts)))[1:-1]]
+
+
 def _queries(items: DataFrame, rules: LeakRules) -> DataFrame:
+    schema = pa.schema({"item_id": pa.int64(), "words": pa.binary(), "answer": pa.binary(), "too_short": pa.bool_()})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"item_id": pa.int64(), "words": pa.binary(), "answer": pa.binary()})
         for piece in text_pieces(batches):
-            split = [Words.normalized(piece[name]) for name in ("text", "answer")]
+            split = [Words.segmented(piece[name]) for name in ("text", "answer")]
             texts, answers = (np.split(words.hashes(), words.offsets[1:-1]) for words in split)
+            too_short = (split[0].counts < rules.min_words).tolist()
             rows = [
-                (item_id, part.tobytes(), (answer if len(answer) else part[-rules.answer_words :]).tobytes())
-                for item_id, words, answer in zip(piece["item_id"].to_pylist(), texts, answers)
-                if len(words) >= max(1, rules.min_words)
-                for part in np.array_split(words, math.ceil(len(words) / QUERY_WORDS))
+                (item_id, part.tobytes(), (answer if len(answer) else part[-rules.answer_words :]).tobytes(), short)
+                for item_id, words, answer, short in zip(piece["item_id"].to_pylist(), texts, answers, too_short)
+                if len(words)
+                for part in ([words] if short else _parts(words, rules.excerpt_words))
             ]
             yield _batch(rows, schema)
 
-    return items.mapInArrow(cut, "item_id long, words binary, answer binary").distinct()
+    return items.mapInArrow(cut, from_arrow_schema(schema)).distinct()
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -270,7 +285,8 @@ def find_leaks(
     It has the latent ``cosine``, the ``overlap`` (the share of the item's words that were found) and ``has_answer``.
     Case and punctuation do not count. Null and empty texts neither hold nor are items, and texts of any length are
     searched in full. Repeated rows and rows that share an id are reported once. Other columns are ignored, and if
-    either table is empty there are no rows.
+    either table is empty there are no rows. Items under ``rules.min_words`` are left out with a warning; in scripts
+    without spaces, ideographs and syllables count as words.
     """
     leaks = _Benchmark.of(benchmark, rules, answer_column).leaks(ids_and_texts(docs, id_column, text_column))
     best = named(cosine="max(cosine)", overlap="max(overlap)", has_answer="any(has_answer)")

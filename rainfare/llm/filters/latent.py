@@ -47,7 +47,7 @@ class Passages:
 
 def _corpus_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Passages]:
     for piece in text_pieces(batches):
-        words = Words.normalized(piece["text"])
+        words = Words.segmented(piece["text"])
         yield Passages.of(words.hashes(), words.offsets)
 
 

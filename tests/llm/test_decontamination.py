@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -87,6 +88,18 @@ def test_thirteen_words_are_a_leak_however_common_each_of_them_is(spark):
     assert min(leak.cosine for leak in leaks) < LeakRules().min_cosine
 
 
+def test_excerpts_across_cuts_and_questions_without_spaces_are_found_and_short_items_reported(spark):
+    # The questions are made up for the test.
+    item, chinese, thai = words(1, 140), "哪一条河流经过这座古老的城市？", "แม่น้ำสายใดไหลผ่านเมืองเก่าแห่งนี้มากที่สุด"
+    benchmark = table(spark, [(1, " ".join(item)), (2, chinese), (3, thai), (4, "ba de"), (5, "")], ITEMS)
+    leaked = [(1, " ".join(words(100 + i, 30) + item[i : i + 13] + words(300 + i, 30))) for i in range(128)]
+    leaked += [(2, f"老师今天问{chinese}没有人回答"), (3, f"ครูถามว่า{thai}ในวันนี้")]
+    docs = table(spark, list(enumerate([*(text for _, text in leaked), "ba de", "这座城市很大", "เมืองนี้สวยมาก"])))
+    with pytest.warns(RuntimeWarning, match="^1 benchmark item.*item 4$"):
+        leaks = find_leaks(docs, benchmark)
+    assert_same_rows(leaks.select("doc_id", "item_id"), list(enumerate(item_id for item_id, _ in leaked)))
+
+
 def test_the_answer_decides_about_a_loose_paraphrase(spark):
     question = prose(1, 40)
     docs = table(
