@@ -1,6 +1,7 @@
 """Texts as sentences of words with the usual disguises undone, and sentence labels from document labels."""
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +23,13 @@ _LINE_END, _STOP, _FILLER = b"\n.*"
 _SPELLED_OUT = 4
 _STEM_BYTES = range(4, 9)
 _MIN_TOXIC_SHARE = 0.8
+# A run of words is followed further as long as this much of it is how some cue begins.
+_BEGINNING_BYTES = 16
 
 
 @dataclass(frozen=True)
 class Sentences:
-    """Sentence ``i`` has ``lengths[i]`` distinct words, listed in ``codes`` as places in ``vocabulary``.
+    """Sentence ``i`` has ``lengths[i]`` words, listed in ``codes`` as places in ``vocabulary``.
 
     It belongs to the text ``owners[i]``. Sentences are in text order and never empty.
     """
@@ -37,11 +40,21 @@ class Sentences:
     owners: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Sentences":
+    def of(cls, texts: pa.Array, cues: pa.Array = pa.array([], pa.binary())) -> "Sentences":
+        """The distinct words of each sentence, and the ``cues`` that its neighbouring words spell together."""
+        return cls._in_pieces(texts, lambda piece: cls._of_piece(piece).as_sets(cues))
+
+    @classmethod
+    def in_order(cls, texts: pa.Array) -> "Sentences":
+        """All the words of each sentence, as they follow each other."""
+        return cls._in_pieces(texts, cls._of_piece)
+
+    @classmethod
+    def _in_pieces(cls, texts: pa.Array, read: Callable[[pa.Array], "Sentences"]) -> "Sentences":
         pieces = list(slices(unpack(texts)[1], PIECE_BYTES))
         if len(pieces) <= 1:
-            return cls._of_piece(texts)
-        parts = [cls._of_piece(texts[piece]) for piece in pieces]
+            return read(texts)
+        parts = [read(texts[piece]) for piece in pieces]
         merged = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
         codes, firsts = merged.indices.to_numpy(), offsets_of([len(part.vocabulary) for part in parts])
         return cls(
@@ -70,10 +83,44 @@ class Sentences:
         encoded = pack(data[data != SPACE], np.delete(offsets_of(words.lengths), joined)).dictionary_encode()
 
         numbers = np.repeat(np.arange(len(ends)), np.diff(np.searchsorted(starts, ends), prepend=0))
-        entries = distinct(numbers << 32 | encoded.indices.to_numpy())
-        firsts, lengths = runs(entries >> 32)
-        owners = np.searchsorted(offsets, ends[entries[firsts] >> 32], "right") - 1
-        return cls(encoded.dictionary, entries.astype(np.int32), lengths, owners)
+        firsts, lengths = runs(numbers)
+        owners = np.searchsorted(offsets, ends[numbers[firsts]], "right") - 1
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), lengths, owners)
+
+    def as_sets(self, cues: pa.Array = pa.array([], pa.binary())) -> "Sentences":
+        """Of sentences in word order, each word once. A cue that a run of words spells counts as one more word."""
+        numbers = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        ends, spelled = self._runs_spelling(cues)
+        merged = pa.concat_arrays([self.vocabulary, spelled]).dictionary_encode()
+        added = numbers[ends] << 32 | merged.indices.to_numpy()[len(self.vocabulary) :]
+        entries = distinct(np.append(numbers << 32 | self.codes, added))
+        return Sentences(merged.dictionary, entries.astype(np.int32), runs(entries >> 32)[1], self.owners)
+
+    def _runs_spelling(self, cues: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The last word and the letters of each run of two or more words that is a cue once its spaces are gone."""
+        beginnings = pa.concat_arrays([pc.binary_slice(cues, 0, size + 1) for size in range(_BEGINNING_BYTES)]).unique()
+        longest, goes_on = np.diff(unpack(cues)[1]).max(initial=0), self.goes_on()
+
+        def may_grow(words: pa.Array) -> np.ndarray:
+            begin_alike = among(pc.binary_slice(words, 0, _BEGINNING_BYTES), beginnings)
+            return begin_alike & (pc.binary_length(words).to_numpy() < longest)
+
+        ends = np.flatnonzero(may_grow(self.vocabulary)[self.codes] & goes_on)
+        joined = self.vocabulary.take(self.codes[ends])
+        places, spelled = [ends[:0]], [joined[:0]]
+        while len(ends := ends + 1):
+            joined = pc.binary_join_element_wise(joined, self.vocabulary.take(self.codes[ends]), b"")
+            found, growing = among(joined, cues), may_grow(joined) & goes_on[ends]
+            places.append(ends[found])
+            spelled.append(joined.filter(found))
+            ends, joined = ends[growing], joined.filter(growing)
+        return np.concatenate(places), pa.concat_arrays(spelled)
+
+    def goes_on(self) -> np.ndarray:
+        """For each of the ``codes``, whether its sentence has a further word."""
+        flags = np.ones(len(self.codes), bool)
+        flags[offsets_of(self.lengths)[1:] - 1] = False
+        return flags
 
     def select(self, chosen: np.ndarray) -> "Sentences":
         """The sentences at these places, with a vocabulary of only their words."""
@@ -103,6 +150,43 @@ class Sentences:
         return Sentences(self.vocabulary, codes, self.lengths[chosen], self.owners[chosen])
 
 
+def among(values: pa.Array | np.ndarray, known: pa.Array) -> np.ndarray:
+    return pc.is_in(values, known).to_numpy(zero_copy_only=False)
+
+
+def blamed_cues(texts: pa.Array, toxic: np.ndarray) -> pa.Array:
+    """The words that explain why the ``toxic`` texts are so, and the phrases of other words that do, without spaces."""
+    sentences = Sentences.in_order(texts)
+    blamed = blamed_words(sentences.as_sets(), toxic)
+    phrases = _blamed_phrases(sentences.original(), blamed, toxic)
+    return pa.concat_arrays([sentences.vocabulary.filter(blamed), *phrases]).unique()
+
+
+def _blamed_phrases(sentences: Sentences, blamed: np.ndarray, toxic: np.ndarray) -> list[pa.Array]:
+    """Lengthen the runs of unblamed words that recur in toxic texts, word by word, until they are tied to those."""
+    codes, owners = sentences.codes, np.repeat(sentences.owners.astype(np.int32), sentences.lengths)
+    in_toxic, free, goes_on = toxic[owners], ~blamed[codes], sentences.goes_on()
+    if in_toxic.all() or not in_toxic.any():
+        return []
+
+    ends, found, length = np.flatnonzero(free & goes_on).astype(np.int32), [], 1
+    phrases = codes[ends]
+    while len(ends := ends + 1):
+        keys, length = phrases.astype(np.int64) << 32 | codes[ends], length + 1
+        seen = np.sort(keys[in_toxic[ends]])
+        recurring = among(keys, pa.array(distinct(seen[1:][seen[1:] == seen[:-1]]))) & free[ends]
+        ends = ends[recurring]
+        _, examples, phrases = np.unique(keys[recurring], return_index=True, return_inverse=True)
+        entries = distinct(phrases << 32 | owners[ends])
+        uses, toxic_uses = (np.bincount(entries >> 32, weights) for weights in (None, toxic[entries & 2**32 - 1]))
+        tied = _beyond_chance(toxic_uses, uses, in_toxic.mean(), rivals=len(codes) / uses)
+        words = (sentences.vocabulary.take(codes[ends[examples[tied]] - back]) for back in reversed(range(length)))
+        found.append(pc.binary_join_element_wise(*words, b""))
+        growing = ~tied[phrases] & (toxic_uses[phrases] > 1) & goes_on[ends]
+        ends, phrases = ends[growing], phrases[growing]
+    return found
+
+
 def blamed_words(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     """Flag the words of the vocabulary that explain why the ``toxic`` texts are so, and thus which sentences are.
 
@@ -125,9 +209,10 @@ def blamed_words(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     return blamed & (toxic_uses >= _MIN_TOXIC_SHARE * uses) & (uses > 0)
 
 
-def _beyond_chance(hits: np.ndarray, trials: np.ndarray, rate: float) -> np.ndarray:
-    """Whether Chernoff's bound makes so many hits unlikely even among all the cues that have as many trials."""
+def _beyond_chance(hits: np.ndarray, trials: np.ndarray, rate: float, rivals: np.ndarray | None = None) -> np.ndarray:
+    """Whether Chernoff's bound makes so many hits unlikely even among the ``rivals``: all cues with as many trials."""
     shares = np.clip(hits / np.maximum(trials, 1), 1e-9, 1 - 1e-9)
     surprise = trials * (shares * np.log(shares / rate) + (1 - shares) * np.log((1 - shares) / (1 - rate)))
-    rivals = len(trials) - np.searchsorted(np.sort(trials), trials)
+    if rivals is None:
+        rivals = len(trials) - np.searchsorted(np.sort(trials), trials)
     return (shares >= max(_MIN_TOXIC_SHARE, (3 + rate) / 4)) & (surprise >= np.log(rivals))

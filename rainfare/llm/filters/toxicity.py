@@ -1,11 +1,12 @@
 """Toxicity scores from a support vector machine on sentences, with a subsequence string kernel.
 
 The kernel of two sentences is the sum of the word kernel over all their pairs of words, so an insult still matches
-with letters inserted or left out. Its Nyström landmarks are single words. A sentence's margin is then a sum over its
-words, and a task works out each distinct word only once. A document is as toxic as its two worst sentences.
+with letters inserted or left out. Neighbouring words that together spell a learned insult or abusive phrase count as one
+more word, so its subsequences span their spaces. The Nyström landmarks are such words too. A sentence's margin is then
+a sum over its words, each of which a task works out only once. A document is as toxic as its two worst sentences.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from rainfare.llm.core.arrays import distinct, release_memory, sum_rows
 from rainfare.llm.core.groups import ids_and_texts
 from rainfare.llm.core.sampling import labelled_sample
 from rainfare.llm.core.words import map_texts
-from rainfare.llm.filters.sentences import Sentences, blamed_words
+from rainfare.llm.filters.sentences import Sentences, among, blamed_cues
 from rainfare.llm.filters.string_kernel import SubsequenceKernel, fit_svm
 
 TOXIC_FROM = 0.7
@@ -35,7 +36,10 @@ _CACHED_WORDS = 2**20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its kernel values with the ``landmarks`` times their ``weights``."""
+    """A sentence's margin is ``bias`` plus its kernel values with the ``landmarks`` times their ``weights``.
+
+    The ``cues`` are the words and phrases that are read as one word wherever spaces part them.
+    """
 
     kernel: SubsequenceKernel
     landmarks: pa.Array
@@ -43,6 +47,7 @@ class ToxicityModel:
     bias: float
     slope: float = 1.0
     intercept: float = 0.0
+    cues: pa.Array = field(default_factory=lambda: pa.array([], pa.binary()))
 
     @classmethod
     def fit(
@@ -71,8 +76,9 @@ class ToxicityModel:
         cls, texts: pa.Array, toxic: np.ndarray, kernel: SubsequenceKernel = SubsequenceKernel(), n_landmarks: int = 600
     ) -> "ToxicityModel":
         """Label the sentences of the texts and fit to them. Each refit adds the clean ones that scored highest."""
-        sentences, random = Sentences.of(texts), np.random.default_rng(1)
-        blamed = blamed_words(sentences, toxic)
+        cues = blamed_cues(texts, toxic)
+        sentences, random = Sentences.of(texts, cues), np.random.default_rng(1)
+        blamed = among(sentences.vocabulary, cues)
         release_memory()
         insulting = np.flatnonzero(toxic[sentences.owners] & (sentences.sums(blamed) > 0))
         clean = np.flatnonzero(~toxic[sentences.owners])
@@ -94,7 +100,7 @@ class ToxicityModel:
                 harmless = distinct(np.append(harmless, clean[np.argsort(-margins[clean])[:_SENTENCES_PER_FIT]]))
                 confusing = np.argsort(-word_margins * in_clean)[: n_landmarks // (2 * _FITS - 2)]
                 landmarks = distinct(np.append(landmarks, confusing))
-        return model._calibrated(sentences.highest(margins, len(toxic), model.bias), toxic)
+        return replace(model, cues=cues)._calibrated(sentences.highest(margins, len(toxic), model.bias), toxic)
 
     def word_margins(self, words: pa.Array) -> np.ndarray:
         return self.kernel.times(words, self.landmarks, self.weights)
@@ -128,7 +134,7 @@ class _Scorer:
     def __call__(self, texts: pa.Array) -> pa.Array:
         if len(self._words) > _CACHED_WORDS:
             self._words, self._margins = self._words[: _CACHED_WORDS // 2], self._margins[: _CACHED_WORDS // 2]
-        sentences, model = Sentences.of(texts), self._model
+        sentences, model = Sentences.of(texts, self._model.cues), self._model
         places = pc.index_in(sentences.vocabulary, self._words).fill_null(-1).to_numpy().copy()
         new = sentences.vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))

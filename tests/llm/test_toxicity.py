@@ -71,6 +71,20 @@ def test_disguised_insults_are_caught_and_odd_rows_scored(spark, model):
     assert drop_toxic(docs.limit(0), model).collect() == []
 
 
+def test_insults_parted_by_spaces_and_phrases_of_ordinary_words_are_caught(spark):
+    # The abusive phrase is made up for the test. Its words, and each pair of them, stand in harmless texts too.
+    def text(i):
+        added = ["crawl back", "back under", "under back crawl"][i % 3] if i % 4 else abuse[i // 4 % 4]
+        return ". ".join(f"{prose(10 * i + k, 8)} {added if k < 2 else ''}" for k in range(4))
+
+    abuse = [*INSULTS, "crawl back under"]
+    model = ToxicityModel.fit_texts(pa.array(map(text, range(400))), np.arange(400) % 4 == 0)
+    toxic = ["you di mwit", "nu mbs ku ll", "what a blo ckh ead says", "Just crawl back under!", "cr awl backunder"]
+    clean = ["under back crawl", "crawl back", "back under", "Crawl back. Under", "you di", "mwit", "a dim room"]
+    kept = drop_toxic(table(spark, list(enumerate(toxic + clean))), model)
+    assert_same_rows(kept.select("text"), [(text,) for text in clean])
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_without_toxic_examples_nothing_is_dropped(spark, labels):
     docs = table(spark, [(1, "one"), (2, "two")])
