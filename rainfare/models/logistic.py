@@ -1,8 +1,11 @@
 """Logistic regression with an indicator for each of any number of groups.
 
-MLlib would hold one weight per group on a single machine. Here those weights, the *offsets*, stay in a table. As a row
+MLlib would hold one weight per group on a single machine. Here those weights, the *offsets*, go to a table. As a row
 has at most one indicator, each can be eliminated from Newton's equations on its own, which leaves a system no larger
 than the ordinary features.
+
+A group that lies whole in a block gets its best offset from the task that reads the block. Only the offsets of spread
+groups are carried from step to step, so no step joins or shuffles the rows.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rainfare.functions.expressions import double, named, quoted
-from rainfare.models.moments import as_matrix, sum_products
+from rainfare.functions.expressions import double, quoted
+from rainfare.models.blocks import WHOLE, Block, TrainingBlocks
 from rainfare.operators.joins import lookup_join
+from rainfare.session import session_settings
 from rainfare.sources.folders import checkpointed
 from rainfare.sources.tables import small_table
 
@@ -23,21 +27,30 @@ MAX_STEPS = 100
 # Once a step promises no more than this share of the objective, taking it lands within rounding of the minimum.
 LAST_STEP_GAIN = 1e-9
 
+# Likewise for a single offset, once its step is no longer than this.
+LAST_OFFSET_CHANGE = 1e-7
+
+# Spark would otherwise gather dozens of blocks in memory before Python sees the first.
+_FEW_BLOCKS_AT_ONCE = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 @dataclass(frozen=True, eq=False)
 class LogisticModel:
-    """The intercept and weights of the ``features``, and a table of each ``group`` with its ``offset``."""
+    """The intercept and weights of the ``features``, and a table of each group in ``grouping`` with its ``offset``."""
 
     features: Sequence[str]
+    grouping: str
     coefficients: np.ndarray
     offsets: DataFrame
 
     def with_log_odds(self, rows: DataFrame) -> DataFrame:
-        """Add ``offset`` and ``log_odds``. A ``group`` that is null or was not trained on adds nothing."""
+        """Add ``offset`` and ``log_odds``. A group that is null or was not trained on adds nothing."""
         intercept, *weights = map(double, self.coefficients)
         terms = [intercept, *(f"{weight} * {quoted(name)}" for weight, name in zip(weights, self.features))]
-        joined = lookup_join(rows, self.offsets, "group").fillna(0.0, ["offset"])
-        return joined.selectExpr("*", f"{' + '.join(terms)} + offset AS log_odds")
+        # Summed first, so that a join which has to shuffle moves one number in place of all the features.
+        summed = rows.selectExpr("*", f"{' + '.join(terms)} AS log_odds")
+        joined = lookup_join(summed, self.offsets, self.grouping).fillna(0.0, ["offset"])
+        return joined.selectExpr(*map(quoted, rows.columns), "offset", "log_odds + offset AS log_odds")
 
     def with_log_loss(self, rows: DataFrame) -> DataFrame:
         """Also add the ``log_loss`` of each row's 0/1 ``label``."""
@@ -45,86 +58,127 @@ class LogisticModel:
         return self.with_log_odds(rows).selectExpr("*", f"{loss} AS log_loss")
 
 
-def fit_logistic(train: DataFrame, features: Sequence[str]) -> LogisticModel:
+def fit_logistic(train: TrainingBlocks, grouping: str) -> LogisticModel:
     """Minimize the summed log loss plus half the squared weights and offsets. The intercept is not penalized.
 
-    ``train`` has finite features, a string ``group`` and a ``label`` that takes both 0 and 1. Each step reads it once.
+    The labels of ``train`` take both 0 and 1, and ``grouping`` is one of its groupings. Each step reads it once.
 
     Raises:
         ArithmeticError: The steps do not converge.
     """
-    no_offsets = small_table(train.sparkSession, [], "group string, offset double")
-    model, lowest = LogisticModel(features, np.zeros(len(features) + 1), no_offsets), np.inf
-    for _ in range(MAX_STEPS):
-        step = _NewtonStep.at(model, train)
-        if step.objective <= lowest:
-            accepted, lowest, length = step, step.objective, 1.0
-            if step.gain <= LAST_STEP_GAIN * lowest:
-                return step.taken(length)
-        else:
-            length /= 2
-        model = accepted.taken(length)
+    estimate, lowest = _Estimate(np.zeros(len(train.features) + 1), np.zeros(len(train.spread[grouping]))), np.inf
+    with session_settings(train.table.sparkSession, _FEW_BLOCKS_AT_ONCE):
+        for _ in range(MAX_STEPS):
+            step = _NewtonStep.at(estimate, train, grouping)
+            if step.objective <= lowest:
+                accepted, lowest, length = step, step.objective, 1.0
+                if step.gain <= LAST_STEP_GAIN * lowest:
+                    return _model(step.taken(length), train, grouping)
+            else:
+                length /= 2
+            estimate = accepted.taken(length)
     raise ArithmeticError("The logistic regression did not converge")
 
 
+@dataclass(frozen=True, eq=False)
+class _Estimate:
+    """The coefficients, and the offsets of the spread groups. The first offset, that of the null group, stays 0."""
+
+    coefficients: np.ndarray
+    offsets: np.ndarray
+
+    def completed(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The offset of each group in a block, the best one if it is whole, and the log odds of each row."""
+        whole, shared = block.places == WHOLE, self.coefficients @ block.x
+        offsets, moving = np.where(whole, 0.0, self.offsets[block.places]), whole
+        while moving.any():
+            chances = _chances(shared + offsets[block.codes])
+            slope = np.bincount(block.codes, chances - block.labels) + offsets
+            change = np.where(whole, -slope, 0.0) / (np.bincount(block.codes, chances * (1 - chances)) + 1)
+            # Over a distance d the curvature grows by at most exp(d), so a step shortened like this never overshoots.
+            offsets += np.sign(change) * np.log1p(np.abs(change))
+            moving = np.abs(change) > LAST_OFFSET_CHANGE
+        return offsets, shared + offsets[block.codes]
+
+
 @dataclass(frozen=True, eq=False)
 class _NewtonStep:
-    """A step from ``start``: the ``change`` of its coefficients, and a table of each offset with its ``change``."""
+    """A step from ``start``: the ``change`` of its coefficients and that of its offsets."""
 
-    start: LogisticModel
+    start: _Estimate
     objective: float
     gain: float
     change: np.ndarray
-    offsets: DataFrame
+    offset_change: np.ndarray
 
     @classmethod
-    def at(cls, model: LogisticModel, train: DataFrame) -> "_NewtonStep":
-        size = len(model.coefficients)
-        links = [f"link{i}" for i in range(size)]
-        equations = checkpointed(_equations(model, train, links))
-        dense = np.array(equations.where("term >= 0").orderBy("term").select(*links, "slope", "loss").take(size))
-        groups = equations.where("term < 0").selectExpr("*", "link0 + 1 AS curvature", "slope + offset AS pull")
-        scaled = [f"{name} / sqrt(curvature)" for name in (*links, "pull")]
-        eliminated = sum_products(groups.selectExpr(*scaled, "offset"), size + 2)
+    def at(cls, start: _Estimate, train: TrainingBlocks, grouping: str) -> "_NewtonStep":
+        size = len(start.coefficients)
+        loss, equations, groups = _equations(start, train, grouping)
+        equations = equations - _eliminated(groups, start.offsets)
 
         penalty = np.append(0.0, np.ones(size - 1))
-        curvature = dense[:, :size] + np.diag(penalty) - eliminated[:size, :size]
-        slope = dense[:, size] + penalty * model.coefficients - eliminated[:size, size]
-        change = -np.linalg.solve(curvature, slope)
-        coupled = " + ".join(f"{name} * {double(value)}" for name, value in zip(links, change))
+        slope = equations[:size, size] + penalty * start.coefficients
+        change = -np.linalg.solve(equations[:size, :size] + np.diag(penalty), slope)
         return cls(
-            model,
-            dense[0, -1] + (penalty @ model.coefficients**2 + eliminated[-1, -1]) / 2,
-            eliminated[size, size] - slope @ change,
+            start,
+            loss + (penalty @ start.coefficients**2 + start.offsets @ start.offsets) / 2,
+            -equations[size, size] - slope @ change,
             change,
-            groups.selectExpr("group", "offset", f"-(pull + {coupled}) / curvature AS change"),
+            -(groups[:, size] + start.offsets + groups[:, :size] @ change) / (groups[:, 0] + 1),
         )
 
-    def taken(self, length: float) -> LogisticModel:
-        offsets = self.offsets.selectExpr("group", f"offset + {double(length)} * change AS offset")
-        return LogisticModel(self.start.features, self.start.coefficients + length * self.change, offsets)
-
-
-def _equations(model: LogisticModel, train: DataFrame, links: Sequence[str]) -> DataFrame:
-    """For each coefficient, as ``term``, and each group: the loss's ``slope`` and its mixed curvatures."""
-    sums = [*links, "slope", "loss"]
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (offsets, log_odds, labels, losses), x = as_matrix(batch.columns[1:5]).T, as_matrix(batch.columns[5:])
-            chances = (1 + np.tanh(log_odds / 2)) / 2
-            parts = np.column_stack([x * (chances * (1 - chances))[:, None], chances - labels, losses])
-            groups = batch["group"].dictionary_encode(null_encoding="encode")
-            codes = groups.indices.to_numpy()
-            names = pa.concat_arrays([pa.nulls(len(links), pa.string()), groups.dictionary])
-            terms = np.append(np.arange(len(links)), np.full(len(groups.dictionary), -1))
-            held = np.zeros(len(names))
-            held[len(links) + codes] = offsets
-            totals = (np.append(column @ x, np.bincount(codes, column)) for column in parts.T)
-            yield pa.record_batch([names, terms, held, *totals], ["group", "term", "offset", *sums])
-
-    inputs = ["group", "offset", "log_odds", "label", "log_loss", "1D AS one", *map(quoted, model.features)]
-    schema = ", ".join(["group string, term long, offset double", *(f"{name} double" for name in sums)])
-    parts = model.with_log_loss(train).selectExpr(*inputs).mapInArrow(add_up, schema)
-    totals = named(offset="first(offset)", **{name: f"sum({name})" for name in sums})
-    return parts.where("term >= 0 OR group IS NOT NULL").groupBy("group", "term").agg(*totals)
+    def taken(self, length: float) -> _Estimate:
+        start = self.start
+        return _Estimate(start.coefficients + length * self.change, start.offsets + length * self.offset_change)
+
+
+def _chances(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _eliminated(groups: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """What eliminating these groups takes from the equations. The last entry is the gain of moving only the offsets."""
+    scaled = np.column_stack([groups[:, :-1], groups[:, -1] + offsets]) / np.sqrt(groups[:, :1] + 1)
+    return scaled.T @ scaled
+
+
+def _equations(estimate: _Estimate, train: TrainingBlocks, grouping: str) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss, and a row of its mixed curvatures and its slope for each coefficient and for each spread group.
+
+    The whole groups are already eliminated, and their penalty is part of the loss.
+    """
+    width = len(estimate.coefficients) + 1
+    n_cells = 1 + (width + len(estimate.offsets)) * width
+
+    def add_up(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_cells)
+        equations, spread = np.split(total[1:].reshape(-1, width), [width])
+        for block in blocks:
+            offsets, log_odds = estimate.completed(block)
+            chances, whole, carried = _chances(log_odds), block.places == WHOLE, block.places > 0
+            weighted, errors = block.x * (chances * (1 - chances)), chances - block.labels
+            groups = np.column_stack([np.bincount(block.codes, part) for part in (*weighted, errors)])
+            losses = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds))) - block.labels * log_odds
+            total[0] += losses.sum() + offsets[whole] @ offsets[whole] / 2
+            equations[:-1] += np.column_stack([block.x @ weighted.T, block.x @ errors])
+            equations -= _eliminated(groups[whole], offsets[whole])
+            spread[block.places[carried]] += groups[carried]
+        cells = np.flatnonzero(total)
+        yield pa.record_batch([cells, total[cells]], ["cell", "part"])
+
+    cells, sums = train.map(grouping, add_up, "cell long, part double").groupBy("cell").sum("part").toArrow().columns
+    totals = np.bincount(cells.to_numpy(), sums.to_numpy(), n_cells)
+    return totals[0], *np.split(totals[1:].reshape(-1, width), [width])
+
+
+def _model(estimate: _Estimate, train: TrainingBlocks, grouping: str) -> LogisticModel:
+    def whole_offsets(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            whole, offsets = block.places == WHOLE, estimate.completed(block)[0]
+            yield pa.record_batch([block.groups.filter(whole), offsets[whole]], ["group", "offset"])
+
+    schema = "group string, offset double"
+    spread = small_table(train.table.sparkSession, zip(train.spread[grouping][1:], estimate.offsets[1:]), schema)
+    offsets = checkpointed(train.map(grouping, whole_offsets, schema).union(spread).toDF(grouping, "offset"))
+    return LogisticModel(train.features, grouping, estimate.coefficients, offsets)

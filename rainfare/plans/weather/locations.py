@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.functions.expressions import finite, literals
 from rainfare.functions.hashing import TEST, TRAIN
+from rainfare.models.blocks import TrainingBlocks
 from rainfare.models.logistic import fit_logistic
 from rainfare.operators.scaling import Scaler
 from rainfare.plans.weather.observations import (
@@ -20,7 +21,7 @@ from rainfare.plans.weather.observations import (
 from rainfare.sources.folders import checkpointed
 from rainfare.sources.tables import small_table
 
-# For each way to encode the location, the indicator that is 1 in a row.
+# For each way to encode the location, the indicator that is 1 in a row. The one with the most indicators comes last.
 ENCODINGS = {
     "none": "string(NULL)",
     "climate": f"if(climate IN ({literals(CLIMATES)}), climate, NULL)",
@@ -45,11 +46,15 @@ def rain_location_study(spark: SparkSession, data_dir: str) -> DataFrame:
         f"count(DISTINCT if(subset = '{TRAIN}', station, NULL))",
     ).first()
 
+    groups = [f"{group} AS {encoding}" for encoding, group in ENCODINGS.items()]
+    rows = scaled.selectExpr(KEY, "subset", "label", *groups, *features)
+    train = TrainingBlocks.pack(train_rows(rows), KEY, MEASURES, list(ENCODINGS)) if 0 < n_wet < n_train else None
+
     results = []
-    for (encoding, group), n_indicators in zip(ENCODINGS.items(), (0, len(CLIMATES), n_stations)):
-        rows, losses = scaled.selectExpr("subset", "label", f"{group} AS group", *features), {}
-        if 0 < n_wet < n_train:
-            scored = fit_logistic(train_rows(rows), MEASURES).with_log_loss(rows)
+    for encoding, n_indicators in zip(ENCODINGS, (0, len(CLIMATES), n_stations)):
+        losses = {}
+        if train:
+            scored = fit_logistic(train, encoding).with_log_loss(rows)
             losses = dict(scored.groupBy("subset").avg("log_loss").collect())
         results.append((encoding, n_indicators, n_train, n_test, losses.get(TRAIN), losses.get(TEST)))
     counts = "encoding string, n_indicators bigint, n_train bigint, n_test bigint"

@@ -14,7 +14,7 @@ from rainfare.plans.trips.sql import USABLE
 from rainfare.plans.weather.locations import rain_location_study
 from rainfare.plans.weather.observations import CLIMATES, MEASURES
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import add_file, is_test
+from tests.tables import add_file, is_test, write_tables
 
 FEATURES = ["distance", "passenger_count", "hour", "weekday", "year"]
 
@@ -132,6 +132,29 @@ def test_location_models_equal_dense_logistic_regressions(spark, awkward_dir):
     assert_same_rows(rain_location_study(spark, awkward_dir), expected)
 
 
+def test_the_location_study_does_not_convert_its_rows_anew_for_each_step(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(5)
+    obs = [
+        {"obs_id": i, "station": f"s{i % 7}", "rainfall": rain, "rain_tomorrow": "Yes" if rain > noise else "No"}
+        for i, (rain, noise) in enumerate(random.exponential(3, (2_000, 2)))
+    ]
+    frame, passed = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    map_in_arrow = frame.mapInArrow
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    def counting_map(df, function, schema):
+        return map_in_arrow(df, lambda batches: function(counted(batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", counting_map)
+    result = rain_location_study(spark, write_tables(tmp_path, weather_obs=obs)).first()
+    assert result.n_train + result.n_test == len(obs)
+    assert result.n_train <= passed.value < 2 * result.n_train
+
+
 def test_studies_without_rows(spark, empty_dir):
     for job in (fare_outlier_study, fare_penalized_residuals, fare_descent_trials, fare_nonlinear_model):
         assert job(spark, empty_dir).collect() == []
